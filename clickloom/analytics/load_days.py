@@ -1,0 +1,11 @@
+"""Load dates as calendar days, for reports that count days between loads."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickloom.functions.times import calendar_day
+
+
+def with_day(rows: DataFrame) -> DataFrame:
+    """Add `event_date` as the date `day`, and skip the rows in which it is no yyyy-MM-dd date."""
+    return rows.withColumn("day", calendar_day(F.col("event_date"))).where(F.col("day").isNotNull())
