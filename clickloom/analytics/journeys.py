@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.actions import REACTIONS, did, is_video_click
 from clickloom.functions.times import MICROS_PER_SECOND, VISIT_GAP
-from clickloom.operators.joins import lookup_join
+from clickloom.operators.joins import lookup_join, with_group_total
 from clickloom.operators.pagerank import pagerank
 from clickloom.operators.sequences import with_latest_mark, with_predecessors
 
@@ -77,9 +77,22 @@ def transitions(detail: DataFrame) -> DataFrame:
         .groupBy("video_id", "next_video_id")
         .agg(F.count("*").alias("move_count"), F.count_distinct("user_id").alias("user_count"))
     )
-    leaving = counts.groupBy("video_id").agg(F.sum("move_count").alias("leaving"))
-    share = (F.col("move_count") / F.col("leaving")).alias("move_share")
-    return lookup_join(counts, leaving, ["video_id"]).select(*counts.columns, share)
+    share = (F.col("move_count") / F.col("total")).alias("move_share")
+    return with_group_total(counts, ["video_id"], "move_count").select(*counts.columns, share)
+
+
+def companions(detail: DataFrame, depth: int = 3) -> DataFrame:
+    """Both ways for each two videos clicked within `depth` steps: (video_id, companion, weight).
+
+    Each such meeting adds to the weight: 1 for neighbours, and half as much for each step between.
+    """
+    both_ways = F.stack(F.lit(2), "video_id", "next_video_id", "next_video_id", "video_id")
+    return (
+        moves(detail, depth)
+        .select(both_ways.alias("video_id", "companion"), "distance")
+        .groupBy("video_id", "companion")
+        .agg(F.sum(F.pow(0.5, F.col("distance") - 1)).alias("weight"))
+    )
 
 
 def path_rank(detail: DataFrame, damping: float = 0.85) -> DataFrame:

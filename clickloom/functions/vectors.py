@@ -10,3 +10,9 @@ def weighted_sum(columns: Sequence[Column], weights: Iterable[float]) -> Column:
     """The dot product of a row's columns with fixed weights."""
     terms = (column * float(weight) for column, weight in zip(columns, weights, strict=True))
     return sum(terms, F.lit(0.0))
+
+
+def dot(left: Column, right: Column) -> Column:
+    """The dot product of two array columns."""
+    products = F.zip_with(left, right, lambda x, y: x * y)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

@@ -20,3 +20,8 @@ def lookup_join(
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(lookup.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
+
+
+def with_group_total(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Add `total`, the sum of `column` over the row's group, without gathering it in one task."""
+    return lookup_join(rows, rows.groupBy(*keys).agg(F.sum(column).alias("total")), keys)

@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def product_sums(rows: DataFrame, columns: Sequence[Column]) -> np.ndarray:
+def product_sums(rows: DataFrame, columns: Sequence[Column | str]) -> np.ndarray:
     """The matrix whose entry (i, j) is the sum of column i times column j over all rows.
 
     It is aggregated by Spark; only its k * k entries are collected.
     """
     names = [f"value_{index}" for index in range(len(columns))]
-    values = rows.select(*(column.cast("double") for column in columns)).toDF(*names)
+    values = rows.select(*columns).toDF(*names)
     lines = (
         values.select(*names, F.posexplode(F.array(*names)).alias("line", "factor"))
         .groupBy("line")

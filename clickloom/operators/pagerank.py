@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.vectors import weighted_sum
-from clickloom.operators.joins import lookup_join
+from clickloom.operators.joins import lookup_join, with_group_total
 from clickloom.operators.moments import product_sums
 from clickloom.scratch import materialize
 
@@ -42,11 +42,10 @@ def pagerank(
 
 def _routes(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     """The edges with the `share` that each passes on, and a loop per node that `stays`."""
-    leaving = edges.groupBy("node").agg(F.sum("weight").alias("leaving"))
-    moves = lookup_join(edges, leaving, ["node"]).select(
+    moves = with_group_total(edges, ["node"], "weight").select(
         "node",
         "target",
-        (damping * F.col("weight") / F.col("leaving")).alias("share"),
+        (damping * F.col("weight") / F.col("total")).alias("share"),
         F.lit(False).alias("stays"),
     )
     return moves.union(nodes.select("node", "node", F.lit(0.0), F.lit(True)))
