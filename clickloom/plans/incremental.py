@@ -76,7 +76,7 @@ class VideoTotals:
 
         A date up to a video's stored `last_date` counts as merged, so a repeat changes nothing.
         """
-        stored = self._table.read()
+        stored = self._table.read_for_update()
         event_date = F.col("event_date")
         new_days = (
             detail.where(F.col("video_id").isNotNull())

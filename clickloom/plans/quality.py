@@ -27,7 +27,9 @@ QUALITY_REPORT = Layout(
     layers.BY_LOAD_DATE,
 )
 QUARANTINE = Layout(
-    "dq_quarantine", "raw_json string, reason string, event_date string", layers.BY_LOAD_DATE,
+    "dq_quarantine",
+    "raw_json string, reason string, event_date string",
+    layers.BY_LOAD_DATE,
     regroup=True,
 )
 
@@ -109,7 +111,7 @@ def remove_repeats(raw_layer: Table, dates: list[str] | None = None) -> DataFram
     Events have no id, so resent and truly equal events collapse too. Prefer running the day
     again as long as the topic still holds it.
     """
-    texts = materialize(distinct_texts(raw_layer.read(dates)))
+    texts = materialize(distinct_texts(raw_layer.read_for_update(dates)))
     raw_layer.rewrite(texts)
     removed = texts.groupBy("event_date").agg(F.sum(F.col("copies") - 1))
     for event_date, rows in sorted(removed.collect()):

@@ -80,7 +80,7 @@ class Warehouse:
 
     def backfill(self, first_date: str, last_date: str) -> LoadReport:
         """Rebuild the dates of a range that have raw rows. Dates without any keep their detail."""
-        landed = partitions_of(self.raw.read(dates_between(first_date, last_date)))
+        landed = partitions_of(self.raw.read_for_update(dates_between(first_date, last_date)))
         return LoadReport(0, *self._rebuild(landed))
 
     def serve(self, topic: Topic, requests: DataFrame) -> DataFrame:

@@ -3,9 +3,11 @@
 import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickloom.folders import Folder, OwnFolder
 from clickloom.operators.joins import lookup_join
@@ -80,7 +82,6 @@ class Table:
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The stored rows, of all partitions or only of those given."""
-        self._finish_interrupted_rewrite()
         rows = self._spark.table(self.name)
         if not self.layout.partition_by:
             return rows
@@ -90,6 +91,11 @@ class Table:
             rows = rows.fillna("", [key])
         return rows if partitions is None else rows.where(F.col(key).isin(list(partitions)))
 
+    def read_for_update(self, partitions: Collection | None = None) -> DataFrame:
+        """Like `read`, for the table's writer: a rewrite that was interrupted is finished first."""
+        self._finish_interrupted_rewrite()
+        return self.read(partitions)
+
     def append(self, rows: DataFrame) -> int:
         """Add `rows` to what is stored and return their number."""
         self._finish_interrupted_rewrite()
@@ -107,12 +113,11 @@ class Table:
         """Like `replace`, for rows that are computed from the very partitions they replace.
 
         A stop during the swap would leave nothing to compute them from, so they are saved beside
-        the table first. The next use of the table finishes an interrupted rewrite.
+        the table first, where the next writer finds them. Build `rows` on `read_for_update`.
         """
-        self._finish_interrupted_rewrite()
         staged = OwnFolder(self._spark, self._staging.uri, "rows")
         with scoped_settings(rows.sparkSession, PARTITIONED_WRITE_SETTINGS):
-            rows.to(self._schema()).write.mode("append").parquet(staged.uri)
+            rows.to(self._schema).write.mode("append").parquet(staged.uri)
         written = self._publish(staged, partitions)
         staged.remove()
         return written
@@ -122,7 +127,8 @@ class Table:
         with cached(changed):
             touched = partitions_of(changed, self.layout.partition_by[0])
             if touched:
-                kept = lookup_join(self.read(touched), changed.select(*keys), keys, "left_anti")
+                stored = self.read_for_update(touched)
+                kept = lookup_join(stored, changed.select(*keys), keys, "left_anti")
                 self.rewrite(changed.unionByName(kept))
 
     def _create(self, folder: Folder) -> None:
@@ -139,12 +145,13 @@ class Table:
         if holds_partitions:
             self._spark.catalog.recoverPartitions(self.name)
 
-    def _schema(self):
+    @cached_property
+    def _schema(self) -> StructType:
         return self._spark.table(self.name).schema
 
     def _write(self, rows: DataFrame, overwrite: bool, partitions: Collection = ()) -> int:
         layout = self.layout
-        rows = rows.select(*self._schema().names)
+        rows = rows.select(*self._schema.names)
         if layout.regroup:
             rows = rows.hint("rebalance", *layout.partition_by)
         written = Observation()
@@ -178,7 +185,7 @@ class Table:
             self._spark.sql(statement, {"value": value}, rows=no_rows)
 
     def _publish(self, staged: Folder, partitions: Collection = ()) -> int:
-        rows = self._spark.read.schema(self._schema()).parquet(staged.uri)
+        rows = self._spark.read.schema(self._schema).parquet(staged.uri)
         return self._write(rows, overwrite=True, partitions=partitions)
 
     def _finish_interrupted_rewrite(self) -> None:

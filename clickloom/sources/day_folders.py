@@ -22,7 +22,9 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     Lines are not parsed here, so a bad one can affect no other, and they go through the same
     cleaning as messages from the topic. Compressed files are recognized by their extension.
     """
-    return _with_folder_day(spark.read.schema("raw_json string, event_date string").text(path))
+    lines = spark.read.schema("raw_json string, event_date string").text(path)
+    # Without any day folder Spark would look for the date inside the files, and fail.
+    return _with_folder_day(lines if lines.inputFiles() else lines.limit(0))
 
 
 def read_csv(spark: SparkSession, path: str, columns: str) -> DataFrame:

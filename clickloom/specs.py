@@ -9,8 +9,12 @@ from importlib.resources import files
 
 def spec_sql(package: str, name: str) -> str:
     """The statement `name` of a package, with the views that all statements share."""
-    views = _read("clickloom.sources", "shared_views")
-    return f"WITH\n{views}\nSELECT * FROM (\n{_read(package, name)})"
+    return with_shared_views(_read(package, name))
+
+
+def with_shared_views(statement: str) -> str:
+    """Make a statement that reads the shared views complete in itself."""
+    return f"WITH\n{_read('clickloom.sources', 'shared_views')}\nSELECT * FROM (\n{statement})"
 
 
 def _read(package: str, name: str) -> str:

@@ -14,7 +14,7 @@ from clickloom.sinks.targets import Target
 from clickloom.sources.topic import POSITION, arrival_date
 from clickloom.streaming.combining import combine_in_task
 from clickloom.streaming.event_clock import EventClock, true_time
-from clickloom.streaming.live_job import AppendingJob, LiveJob
+from clickloom.streaming.live_job import AppendingJob, ClockedJob, LiveJob
 
 # Senders that were offline upload and resend events for about three days.
 UPLOAD_HORIZON = 4 * DAY
@@ -40,16 +40,17 @@ class DistinctEvents(AppendingJob):
         self._remember_seconds = remember_seconds
 
     def transform(self, messages: DataFrame) -> DataFrame:
+        events = read_messages(messages, "payload", keep=["arrived_at"])
         latest_copy = {"arrived_at": ("arrived_at", "max")}
         return (
-            combine_in_task(_timed_events(messages), EVENT_COLUMNS, latest_copy)
+            combine_in_task(events.where(is_valid() & is_timed()), EVENT_COLUMNS, latest_copy)
             .withWatermark("arrived_at", f"{self._remember_seconds} seconds")
             .dropDuplicatesWithinWatermark(list(EVENT_COLUMNS))
             .select(*EVENT_COLUMNS)
         )
 
 
-class UserSessions(AppendingJob):
+class UserSessions(ClockedJob):
     """Each user's visit, put out once the user has been quiet for 30 minutes."""
 
     name = "user_sessions"
@@ -64,14 +65,13 @@ class UserSessions(AppendingJob):
     # Sessions are merged before the shuffle, so a shared account sends sessions and not events.
     settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
-    def __init__(self, target: Target, clock: EventClock = EventClock(), gap: int = VISIT_GAP):
-        super().__init__(target)
-        self._clock = clock
+    def __init__(self, target: Target, clock: EventClock | None = None, gap: int = VISIT_GAP):
+        super().__init__(target, clock)
         self._gap = gap
 
     def transform(self, messages: DataFrame) -> DataFrame:
         return (
-            self._clock.attach(_timed_events(messages).where(self._clock.trusts()))
+            self.clock.attach(self._events(messages, is_valid()))
             .groupBy("user_id", F.session_window("clock", f"{self._gap} seconds"))
             .agg(
                 F.timestamp_seconds(F.max("event_ts")).alias("session_end"),
@@ -83,7 +83,7 @@ class UserSessions(AppendingJob):
         )
 
 
-class ReactionsAfterClick(AppendingJob):
+class ReactionsAfterClick(ClockedJob):
     """Likes, comments and shares that follow the user's click on the video within 30 minutes.
 
     Either may arrive first. Both sides wait for the other as long as the clock's allowance.
@@ -97,25 +97,17 @@ class ReactionsAfterClick(AppendingJob):
         sort_by=("event_ts", *POSITION),
         regroup=True,
     )
+    clock = EventClock(allowance=UPLOAD_HORIZON)
 
-    def __init__(
-        self,
-        target: Target,
-        clock: EventClock = EventClock(allowance=UPLOAD_HORIZON),
-        within: int = VISIT_GAP,
-    ):
-        super().__init__(target)
-        self._clock = clock
+    def __init__(self, target: Target, clock: EventClock | None = None, within: int = VISIT_GAP):
+        super().__init__(target, clock)
         self._within = within
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        events = (
-            _timed_events(messages)
-            .where(F.col("video_id").isNotNull() & self._clock.trusts())
-            .withColumn("block", floor_to(F.col("event_ts"), self._within))
-        )
-        reaction = self._clock.attach(self._reactions(events)).alias("reaction")
-        click = self._clock.attach(self._clicks(events)).alias("click")
+        events = self._events(messages, is_valid() & F.col("video_id").isNotNull())
+        events = events.withColumn("block", floor_to(F.col("event_ts"), self._within))
+        reaction = self.clock.attach(self._reactions(events)).alias("reaction")
+        click = self.clock.attach(self._clicks(events)).alias("click")
         same_block = [
             F.col(f"reaction.{key}") == F.col(f"click.{key}")
             for key in ("user_id", "video_id", "block")
@@ -170,7 +162,7 @@ class NewUsers(LiveJob):
         return read_messages(messages, "payload", keep).where(is_valid()).drop("event_ts")
 
     def store(self, rows: DataFrame, delivery: str) -> None:
-        registered = self._register.read().select(
+        registered = self._register.read_for_update().select(
             "user_id", _topic_order().alias("stored_order"), F.col("event_date").alias("stored_date")
         )
         news = (
@@ -192,11 +184,6 @@ class NewUsers(LiveJob):
         return self._register.read().select("user_id", *firsts)
 
 
-def _timed_events(messages: DataFrame) -> DataFrame:
-    events = read_messages(messages, "payload", keep=["arrived_at", *POSITION])
-    return events.where(is_valid() & is_timed())
-
-
 def _topic_order() -> Column:
     return F.struct("arrived_at", *POSITION)
 

@@ -74,6 +74,7 @@ class CorrectedTraffic(LiveJob):
     """
 
     name = "corrected_traffic"
+    usual_interval = "6 hours"
 
     def __init__(self, database: Database):
         self._tables = LedgerSummary(

@@ -3,14 +3,16 @@
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.folders import Folder
+from clickloom.functions.messages import read_messages
 from clickloom.session import scoped_settings, shuffle_width, where_unset
 from clickloom.sinks.tables import Layout
 from clickloom.sinks.targets import Target
-from clickloom.sources.topic import Topic
+from clickloom.sources.topic import POSITION, Topic
+from clickloom.streaming.event_clock import EventClock
 
 # State lives on disk rather than on the heap, and a batch uploads only what it changed.
 STATE_DEFAULTS = {
@@ -39,6 +41,7 @@ class LiveJob(ABC):
     """
 
     name: ClassVar[str]
+    usual_interval: str = "1 minute"
     output_mode: ClassVar[str] = "append"
     # Whether results wait for the clock, and so may become due after the last message of a batch.
     waits_for_clock: ClassVar[bool] = False
@@ -110,3 +113,18 @@ class AppendingJob(LiveJob):
 
     def results(self) -> DataFrame:
         return self._table.read()
+
+
+class ClockedJob(AppendingJob):
+    """An appending job that goes by the timestamps of the events."""
+
+    clock = EventClock()
+
+    def __init__(self, target: Target, clock: EventClock | None = None):
+        super().__init__(target)
+        self.clock = clock or self.clock
+
+    def _events(self, messages: DataFrame, wanted: Column) -> DataFrame:
+        """The wanted events whose timestamps the clock trusts."""
+        events = read_messages(messages, "payload", keep=["arrived_at", *POSITION])
+        return events.where(wanted & self.clock.trusts())

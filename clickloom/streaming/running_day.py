@@ -87,7 +87,7 @@ class DailyHotVideos(RunningDayJob):
         with cached(rows):
             dates = partitions_of(rows)
             if dates:
-                contenders = rows.unionByName(self._table.read(dates).drop("rank"))
+                contenders = rows.unionByName(self._table.read_for_update(dates).drop("rank"))
                 latest = contenders.groupBy(*_KEY).agg(F.max("pv").alias("pv"))
                 self._table.rewrite(layers.hot_list(latest))
 

@@ -9,33 +9,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.actions import SUMMARY_FIGURES, add_counters, count_actions, is_video_click
-from clickloom.functions.messages import is_valid, read_messages
+from clickloom.functions.messages import is_valid
 from clickloom.functions.times import MINUTE
 from clickloom.operators.ranking import highest, top_n
 from clickloom.sinks.tables import Layout
 from clickloom.sinks.targets import Target
 from clickloom.streaming.event_clock import WINDOW_SECONDS, EventClock, true_time
-from clickloom.streaming.live_job import AppendingJob
+from clickloom.streaming.live_job import ClockedJob
 
 LIVE_LIST_LENGTH = 5
 
 
-class WindowJob(AppendingJob):
+class WindowJob(ClockedJob):
     """A job that puts out one window every `step` seconds of event time."""
 
     waits_for_clock = True
     step = WINDOW_SECONDS
 
-    def __init__(self, target: Target, clock: EventClock = EventClock(), step: int | None = None):
-        super().__init__(target)
-        self.clock = clock
+    def __init__(self, target: Target, clock: EventClock | None = None, step: int | None = None):
+        super().__init__(target, clock)
         self.step = step or self.step
+        self.usual_interval = f"{self.step} seconds"
 
     def _windowed(self, messages: DataFrame, wanted: Column, steps: int = 1) -> DataFrame:
         """The wanted events, each in the windows of `steps` steps that hold it."""
-        events = read_messages(messages, "payload", keep=["arrived_at"])
-        counted = events.where(wanted & self.clock.trusts())
-        return self.clock.in_windows(counted, steps * self.step, self.step)
+        return self.clock.in_windows(self._events(messages, wanted), steps * self.step, self.step)
 
     def _window_end(self) -> Column:
         return true_time("window.end", self.step).alias("window_end")
@@ -150,10 +148,8 @@ class SpikeAlerts(WindowJob):
         return (
             self._windowed(messages, is_valid() & is_video_click(), steps=2)
             .groupBy("window", "video_id")
-            .agg(
-                F.count_if(in_last_step).alias("pv"),
-                F.count_if(~in_last_step).alias("previous_pv"),
-            )
+            .agg(F.count_if(in_last_step).alias("pv"), F.count("*").alias("both_steps"))
+            .withColumn("previous_pv", F.col("both_steps") - pv)
             .where((pv >= self.min_clicks) & (pv >= self.min_growth * previous_pv))
             .select(self._window_end(), "video_id", pv, previous_pv)
         )

@@ -17,7 +17,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
             path = Path(data_dir, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
+
+
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of `run_sql` as tuples."""
+    return list(zip(*(column.to_pylist() for column in run_sql(sql, data_dir).columns)))
 
 
 def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
