@@ -26,7 +26,9 @@ def segment_users(detail: DataFrame, attempts: int = 2) -> DataFrame:
         return users.withColumn("segment", F.lit(0))
 
     points = users.withColumn("features", array_to_vector(F.array(*RATES)))
-    fits = [KMeans(k=len(ACTIONS), seed=seed, maxIter=50).fit(points) for seed in range(attempts)]
+    # The default solver fails when there are fewer distinct points than segments.
+    k_means = KMeans(k=len(ACTIONS), maxIter=50, solver="row")
+    fits = [k_means.setSeed(seed).fit(points) for seed in range(attempts)]
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
     numbers = F.lit(_number_by_leading_action(np.array(model.clusterCenters())))
     segment = F.get(numbers, F.col("prediction")).alias("segment")

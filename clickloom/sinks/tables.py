@@ -150,19 +150,18 @@ class Table:
         return self._spark.table(self.name).schema
 
     def _write(self, rows: DataFrame, overwrite: bool, partitions: Collection = ()) -> int:
-        layout = self.layout
-        rows = rows.select(*self._schema.names)
-        if layout.regroup:
-            rows = rows.hint("rebalance", *layout.partition_by)
-        written = Observation()
+        layout, written = self.layout, Observation()
         figures = [F.count("*").alias("rows")]
         if partitions:
             figures.append(F.collect_set(layout.partition_by[0]).alias("partitions"))
-        rows = rows.observe(written, *figures)
-        if layout.sort_by:
-            rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
-
+        # Spark drops the hint unless adaptive execution is on at the moment it is given.
         with scoped_settings(rows.sparkSession, self._write_settings()):
+            rows = rows.select(*self._schema.names)
+            if layout.regroup:
+                rows = rows.hint("rebalance", *layout.partition_by)
+            rows = rows.observe(written, *figures)
+            if layout.sort_by:
+                rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
             rows.write.insertInto(self.name, overwrite=overwrite)
         self._spark.catalog.refreshTable(self.name)
         self._empty(set(partitions) - set(written.get.get("partitions", ())))
@@ -176,13 +175,11 @@ class Table:
         """Overwrite with no rows those of `partitions` that hold any."""
         if not partitions:
             return
-        key = self.layout.partition_by[0]
-        stored = self._spark.table(self.name)
-        stale = stored.select(key).where(F.col(key).isin(list(partitions))).distinct().collect()
+        key, stored = self.layout.partition_by[0], self.read(partitions)
         no_rows = self._spark.createDataFrame([], stored.drop(key).schema)
-        for (value,) in stale:
-            statement = f"INSERT OVERWRITE {self.name} PARTITION ({key} = :value) TABLE {{rows}}"
-            self._spark.sql(statement, {"value": value}, rows=no_rows)
+        statement = f"INSERT OVERWRITE {self.name} PARTITION ({key} = :value) TABLE {{rows}}"
+        for value in partitions_of(stored, key):
+            self._spark.sql(statement, {"value": None if value == "" else value}, rows=no_rows)
 
     def _publish(self, staged: Folder, partitions: Collection = ()) -> int:
         rows = self._spark.read.schema(self._schema).parquet(staged.uri)

@@ -1,46 +1,75 @@
 """Append-only result tables of live jobs, in the catalog or in a SQL database.
 
-After a stop, Spark hands the last micro-batch to the sink again. Both targets take the same
-delivery any number of times and hold its rows once.
+The `sort_by` columns of a result table are its key. The first of them is a time, held either as a
+timestamp or as an epoch second.
 """
 
 import dataclasses
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.functions.times import utc_day
 from clickloom.operators.joins import lookup_join
 from clickloom.scratch import cached
 from clickloom.sinks.tables import Database, Layout
 
 
-class ResultTable(Protocol):
-    """A table that grows by deliveries."""
+class ResultTable(ABC):
+    """A table that grows by deliveries and holds the rows of a repeated delivery once."""
 
-    def add(self, rows: DataFrame, delivery: str) -> None:
-        """Store the rows of one delivery, unless they are stored already."""
+    def __init__(self, layout: Layout):
+        self._key = layout.sort_by
+        self._second = F.col(self._key[0]).cast("bigint")
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """All stored rows."""
 
+    def add(self, rows: DataFrame, may_repeat: bool = True) -> None:
+        """Append `rows`. If they `may_repeat` an earlier write, stored keys are left out.
+
+        Only the rows' own span of time is read back for that. A write that broke off halfway is
+        completed the same way.
+        """
+        if not may_repeat:
+            self._append(rows)
+            return
+        with cached(rows):
+            first, last = rows.agg(F.min(self._second), F.max(self._second)).first()
+            if first is not None:
+                stored = self._read_seconds(first, last).select(*self._key)
+                self._append(lookup_join(rows, stored, self._key, "left_anti"))
+
+    @abstractmethod
+    def _append(self, rows: DataFrame) -> None:
+        """Write all of `rows`."""
+
+    def _read_seconds(self, first: int, last: int) -> DataFrame:
+        stored = self.read()
+        time = stored.schema[self._key[0]]
+        start, end = (F.lit(second).cast(time.dataType) for second in (first, last + 1))
+        return stored.where((F.col(time.name) >= start) & (F.col(time.name) < end))
+
 
 class Target(Protocol):
     """A place for result tables."""
 
     def open(self, layout: Layout) -> ResultTable:
-        """Open a table, creating it if absent. `layout.sort_by` must identify a row."""
+        """Open a table, creating it if absent."""
 
 
 @dataclasses.dataclass(frozen=True)
 class TableTarget:
-    """Parquet tables in which each delivery owns a partition, and replaces it when repeated."""
+    """Parquet tables, partitioned by an added `event_date`: the UTC day of the key's time."""
 
     database: Database
 
     def open(self, layout: Layout) -> ResultTable:
-        return _DeliveryTable(self.database, layout)
+        return _CatalogTable(self.database, layout)
 
 
 @dataclasses.dataclass(frozen=True)
@@ -48,7 +77,7 @@ class JdbcTarget:
     """Tables in any database that Spark reaches over JDBC.
 
     `options` are Spark's JDBC options: credentials, `batchsize`, `numPartitions` to limit the
-    connections, and `createTableOptions`, in which `{key}` stands for the table's sort key, as in
+    connections, and `createTableOptions`, in which `{key}` stands for the table's key, as in
     `ENGINE = ReplacingMergeTree ORDER BY ({key})`. Spark may run a task again that has already
     committed its rows, so the database should enforce that key.
     """
@@ -61,45 +90,39 @@ class JdbcTarget:
         return _JdbcTable(self, layout)
 
 
-class _DeliveryTable:
+class _CatalogTable(ResultTable):
     def __init__(self, database: Database, layout: Layout):
-        by_delivery = dataclasses.replace(
-            layout,
-            columns=f"{layout.columns}, delivery string",
-            partition_by=(*layout.partition_by, "delivery"),
+        super().__init__(layout)
+        by_day = dataclasses.replace(
+            layout, columns=f"{layout.columns}, event_date string", partition_by=("event_date",)
         )
-        self._table = database.table(by_delivery)
-
-    def add(self, rows: DataFrame, delivery: str) -> None:
-        self._table.replace(rows.withColumn("delivery", F.lit(delivery)))
+        self._table = database.table(by_day)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("delivery")
+        return self._table.read()
+
+    def _append(self, rows: DataFrame) -> None:
+        self._table.append(rows.withColumn("event_date", utc_day(self._second).cast("string")))
+
+    def _read_seconds(self, first: int, last: int) -> DataFrame:
+        days = (utc_day(F.lit(second)).cast("string") for second in (first, last))
+        return super()._read_seconds(first, last).where(F.col("event_date").between(*days))
 
 
-class _JdbcTable:
+class _JdbcTable(ResultTable):
     def __init__(self, target: JdbcTarget, layout: Layout):
+        super().__init__(layout)
         self._spark = target.spark
-        self._key = layout.sort_by
         self._options = {**target.options, "url": target.url, "dbtable": layout.name}
         clause = self._options.get("createTableOptions", "")
         self._options["createTableOptions"] = clause.replace("{key}", ", ".join(self._key))
         no_rows = self._spark.createDataFrame([], layout.columns)
         self._columns = no_rows.columns
-        self._insert(no_rows.limit(0))
-
-    def add(self, rows: DataFrame, delivery: str) -> None:
-        """Insert the rows whose key is absent. Only the delivery's own key range is read back."""
-        leading = F.col(self._key[0])
-        with cached(rows):
-            low, high = rows.agg(F.min(leading), F.max(leading)).first()
-            if low is not None:
-                stored = self.read().where(leading.between(low, high)).select(*self._key)
-                self._insert(lookup_join(rows, stored, self._key, "left_anti"))
+        self._append(no_rows.limit(0))
 
     def read(self) -> DataFrame:
         return self._spark.read.format("jdbc").options(**self._options).load()
 
-    def _insert(self, rows: DataFrame) -> None:
+    def _append(self, rows: DataFrame) -> None:
         ordered = rows.select(*self._columns).sortWithinPartitions(*self._key)
         ordered.write.format("jdbc").options(**self._options).mode("append").save()

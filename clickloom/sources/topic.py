@@ -13,6 +13,7 @@ from clickloom.functions.times import DAY, date_text
 
 TOPIC_SCHEMA = "partition_id bigint, msg_offset bigint, arrived_at timestamp, payload string"
 POSITION = ("partition_id", "msg_offset")
+TOPIC_ORDER = ("arrived_at", *POSITION)
 
 
 def arrival_date() -> Column:

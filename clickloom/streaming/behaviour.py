@@ -11,10 +11,10 @@ from clickloom.functions.times import DAY, VISIT_GAP, floor_to
 from clickloom.scratch import cached, materialize
 from clickloom.sinks.tables import Database, Layout, partitions_of
 from clickloom.sinks.targets import Target
-from clickloom.sources.topic import POSITION, arrival_date
+from clickloom.sources.topic import POSITION, TOPIC_ORDER, arrival_date
 from clickloom.streaming.combining import combine_in_task
 from clickloom.streaming.event_clock import EventClock, true_time
-from clickloom.streaming.live_job import AppendingJob, ClockedJob, LiveJob
+from clickloom.streaming.live_job import AppendingJob, ClockedJob, Delivery, LiveJob
 
 # Senders that were offline upload and resend events for about three days.
 UPLOAD_HORIZON = 4 * DAY
@@ -158,10 +158,10 @@ class NewUsers(LiveJob):
         self._known = materialize(detail.select("user_id").distinct())
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        keep = ["arrived_at", *POSITION, arrival_date()]
+        keep = [*TOPIC_ORDER, arrival_date()]
         return read_messages(messages, "payload", keep).where(is_valid()).drop("event_ts")
 
-    def store(self, rows: DataFrame, delivery: str) -> None:
+    def store(self, rows: DataFrame, delivery: Delivery) -> None:
         registered = self._register.read_for_update().select(
             "user_id", _topic_order().alias("stored_order"), F.col("event_date").alias("stored_date")
         )
@@ -185,9 +185,9 @@ class NewUsers(LiveJob):
 
 
 def _topic_order() -> Column:
-    return F.struct("arrived_at", *POSITION)
+    return F.struct(*TOPIC_ORDER)
 
 
 def _first_messages(events: DataFrame) -> DataFrame:
-    message = F.struct("arrived_at", *POSITION, "video_id", "action", "event_date")
+    message = F.struct(*TOPIC_ORDER, "video_id", "action", "event_date")
     return events.groupBy("user_id").agg(F.min(message).alias("first")).select("user_id", "first.*")

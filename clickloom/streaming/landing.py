@@ -6,25 +6,24 @@ from pyspark.sql import functions as F
 from clickloom.functions.actions import is_video_click
 from clickloom.functions.messages import is_timed, is_valid, read_messages
 from clickloom.functions.times import time_of, utc_day, window_end
-from clickloom.plans.layers import BY_LOAD_DATE
 from clickloom.sinks.ledger import LedgerSummary
 from clickloom.sinks.tables import Database, Layout
 from clickloom.sinks.targets import TableTarget
-from clickloom.sources.topic import POSITION, arrival_date
+from clickloom.sources.topic import TOPIC_ORDER
 from clickloom.streaming.event_clock import WINDOW_SECONDS
-from clickloom.streaming.live_job import LiveJob
+from clickloom.streaming.live_job import Delivery, LiveJob
 
-# The live layers also hold each message's position, so they lie beside the nightly ones.
+# The live layers also hold each message's place in the topic, so they lie beside the nightly ones.
 LIVE_RAW = Layout(
     "ods_user_behavior_live",
-    "partition_id bigint, msg_offset bigint, raw_json string, event_date string",
-    BY_LOAD_DATE,
+    "partition_id bigint, msg_offset bigint, raw_json string, arrived_at timestamp",
+    sort_by=TOPIC_ORDER,
 )
 LIVE_DETAIL = Layout(
     "dwd_event_detail_live",
     "partition_id bigint, msg_offset bigint, user_id int, video_id string, action string, "
-    "event_ts bigint, event_time timestamp, event_date string",
-    BY_LOAD_DATE,
+    "event_ts bigint, event_time timestamp, arrived_at timestamp",
+    sort_by=TOPIC_ORDER,
 )
 
 CLICK_LEDGER = Layout(
@@ -54,16 +53,16 @@ class LandAndClean(LiveJob):
         self.detail = target.open(LIVE_DETAIL)
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return messages.select(*POSITION, F.col("payload").alias("raw_json"), arrival_date())
+        return messages.withColumnRenamed("payload", "raw_json")
 
-    def store(self, rows: DataFrame, delivery: str) -> None:
-        self.raw.add(rows, delivery)
-        events = read_messages(rows, "raw_json", keep=[*POSITION, "event_date"]).where(is_valid())
+    def store(self, rows: DataFrame, delivery: Delivery) -> None:
+        self.raw.add(rows, delivery.may_repeat)
+        events = read_messages(rows, "raw_json", keep=TOPIC_ORDER).where(is_valid())
         event_time = time_of(F.col("event_ts"), earliest=0)
-        self.detail.add(events.withColumn("event_time", event_time), delivery)
+        self.detail.add(events.withColumn("event_time", event_time), delivery.may_repeat)
 
     def results(self) -> DataFrame:
-        return self.detail.read()
+        return self.detail.read().drop("arrived_at")
 
 
 class CorrectedTraffic(LiveJob):
@@ -94,9 +93,9 @@ class CorrectedTraffic(LiveJob):
             )
         )
 
-    def store(self, rows: DataFrame, delivery: str) -> None:
+    def store(self, rows: DataFrame, delivery: Delivery) -> None:
         entries = rows.groupBy(*rows.columns).agg(F.count("*").alias("pv"))
-        self._tables.merge(entries.withColumn("delivery", F.lit(delivery)), [delivery])
+        self._tables.merge(entries.withColumn("delivery", F.lit(delivery.name)), [delivery.name])
 
     def results(self) -> DataFrame:
         return self._tables.summary.read().drop("own_date")

@@ -1,6 +1,8 @@
 """What all live jobs share: saved progress, state settings and repeatable writes."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +13,7 @@ from clickloom.functions.messages import read_messages
 from clickloom.session import scoped_settings, shuffle_width, where_unset
 from clickloom.sinks.tables import Layout
 from clickloom.sinks.targets import Target
-from clickloom.sources.topic import POSITION, Topic
+from clickloom.sources.topic import TOPIC_ORDER, Topic
 from clickloom.streaming.event_clock import EventClock
 
 # State lives on disk rather than on the heap, and a batch uploads only what it changed.
@@ -34,6 +36,18 @@ MOUNTED_DISK_DEFAULTS = {
 }
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """One micro-batch on its way into the tables.
+
+    After a stop, Spark hands the unfinished batch to the job again under the same `name`. Only
+    the first batch of a resumed job `may_repeat` one that was stored in whole or in part.
+    """
+
+    name: str
+    may_repeat: bool
+
+
 class LiveJob(ABC):
     """A streaming query from the topic to stored results.
 
@@ -52,7 +66,7 @@ class LiveJob(ABC):
         """The streaming part of the job."""
 
     @abstractmethod
-    def store(self, rows: DataFrame, delivery: str) -> None:
+    def store(self, rows: DataFrame, delivery: Delivery) -> None:
         """Store what one micro-batch put out. Storing a `delivery` again must change nothing."""
 
     @abstractmethod
@@ -69,14 +83,15 @@ class LiveJob(ABC):
         """
         progress_dir = f"{progress_root}/{self.name}"
         rows = self.transform(topic.stream(progress_dir, from_newest))
+        checkpoint = Folder(rows.sparkSession, f"{progress_dir}/checkpoint")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             rows.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{progress_dir}/checkpoint")
-            .foreachBatch(self._store_batch)
+            .option("checkpointLocation", checkpoint.uri)
+            .foreachBatch(self._batch_writer(resumed=checkpoint.exists()))
             .trigger(**trigger)
         )
-        with scoped_settings(rows.sparkSession, self._settings(rows.sparkSession, progress_dir)):
+        with scoped_settings(rows.sparkSession, self._settings(rows.sparkSession, checkpoint)):
             return writer.start()
 
     def catch_up(self, topic: Topic, progress_root: str, from_newest: bool = False) -> None:
@@ -87,14 +102,21 @@ class LiveJob(ABC):
         finally:
             query.stop()
 
-    def _store_batch(self, rows: DataFrame, batch_id: int) -> None:
-        # Batch numbers start again with a new progress folder, and so does the query id.
-        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.store(rows, f"{query_id}-{batch_id}")
+    def _batch_writer(self, resumed: bool) -> Callable[[DataFrame, int], None]:
+        may_repeat = resumed
+
+        def store_batch(rows: DataFrame, batch_id: int) -> None:
+            nonlocal may_repeat
+            # Batch numbers start again with a new progress folder, and so does the query id.
+            query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            self.store(rows, Delivery(f"{query_id}-{batch_id}", may_repeat))
+            may_repeat = False
+
+        return store_batch
 
-    def _settings(self, spark: SparkSession, progress_dir: str) -> dict[str, str]:
+    def _settings(self, spark: SparkSession, checkpoint: Folder) -> dict[str, str]:
         defaults = STATE_DEFAULTS | {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
-        if Folder(spark, progress_dir).is_mounted():
+        if checkpoint.is_mounted():
             defaults |= MOUNTED_DISK_DEFAULTS
         idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(self.waits_for_clock)}
         return where_unset(spark, defaults) | idle_batches | self.settings
@@ -108,11 +130,11 @@ class AppendingJob(LiveJob):
     def __init__(self, target: Target):
         self._table = target.open(self.layout)
 
-    def store(self, rows: DataFrame, delivery: str) -> None:
-        self._table.add(rows, delivery)
+    def store(self, rows: DataFrame, delivery: Delivery) -> None:
+        self._table.add(rows, delivery.may_repeat)
 
     def results(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().drop("event_date")
 
 
 class ClockedJob(AppendingJob):
@@ -126,5 +148,5 @@ class ClockedJob(AppendingJob):
 
     def _events(self, messages: DataFrame, wanted: Column) -> DataFrame:
         """The wanted events whose timestamps the clock trusts."""
-        events = read_messages(messages, "payload", keep=["arrived_at", *POSITION])
+        events = read_messages(messages, "payload", keep=TOPIC_ORDER)
         return events.where(wanted & self.clock.trusts())

@@ -17,7 +17,7 @@ from clickloom.plans import layers
 from clickloom.scratch import cached
 from clickloom.sinks.tables import Database, Layout, partitions_of
 from clickloom.streaming.combining import combine_in_task
-from clickloom.streaming.live_job import LiveJob
+from clickloom.streaming.live_job import Delivery, LiveJob
 
 _KEY = ("event_date", "video_id")
 
@@ -37,7 +37,7 @@ class RunningDayJob(LiveJob):
         self._table = database.table(self.layout)
         self._open_days = open_days
 
-    def store(self, rows: DataFrame, delivery: str) -> None:
+    def store(self, rows: DataFrame, delivery: Delivery) -> None:
         self._table.upsert(rows, _KEY)
 
     def results(self) -> DataFrame:
@@ -82,7 +82,7 @@ class DailyHotVideos(RunningDayJob):
             .select(_event_date(), "video_id", "pv")
         )
 
-    def store(self, rows: DataFrame, delivery: str) -> None:
+    def store(self, rows: DataFrame, delivery: Delivery) -> None:
         """Counts only grow, so the new list lies within the old list and the changed videos."""
         with cached(rows):
             dates = partitions_of(rows)

@@ -15,7 +15,7 @@ from clickloom.operators.ranking import highest, top_n
 from clickloom.sinks.tables import Layout
 from clickloom.sinks.targets import Target
 from clickloom.streaming.event_clock import WINDOW_SECONDS, EventClock, true_time
-from clickloom.streaming.live_job import ClockedJob
+from clickloom.streaming.live_job import ClockedJob, Delivery
 
 LIVE_LIST_LENGTH = 5
 
@@ -88,7 +88,7 @@ class HotVideos(WindowJob):
             .select(self._window_end(), "video_id", "pv")
         )
 
-    def store(self, rows: DataFrame, delivery: str) -> None:
+    def store(self, rows: DataFrame, delivery: Delivery) -> None:
         super().store(top_n(rows, ["window_end"], highest("pv"), self.length), delivery)
 
 

@@ -211,14 +211,14 @@ def test_a_flood_of_copies_is_merged_before_any_shuffle(spark):
     assert all(row["last"] == row["all"][-1] for row in merged)
 
 
-def embedded_database(spark) -> JdbcTarget:
+def embedded_database(spark, **options: str) -> JdbcTarget:
     """A database inside the test's own JVM. It opens no port, and the password is made up."""
-    options = {"user": "app", "password": "made-up", "createTableColumnTypes": "video_id VARCHAR(400)"}
-    return JdbcTarget(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", options)
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    return JdbcTarget(spark, url, {"user": "app", "password": "made-up", **options})
 
 
 def test_a_sql_database_gets_each_row_once(spark, inbox):
-    target = embedded_database(spark)
+    target = embedded_database(spark, createTableColumnTypes="video_id VARCHAR(400)")
     assert HotVideos(target).results().isEmpty()
     expected = [(10, 1, "b", 2), (10, 2, "a", 1)]
     assert feed(HotVideos(target), inbox, at(0), *[at(1, video="b")] * 2, at(15)) == expected
@@ -226,12 +226,22 @@ def test_a_sql_database_gets_each_row_once(spark, inbox):
     assert feed(HotVideos(target), inbox) == expected
 
 
-def test_a_half_inserted_delivery_is_completed(spark):
-    table = embedded_database(spark).open(DistinctEvents.layout)
-    rows = [(1, "a", "click", 5), (1, None, "like", 6), (2, "a", "click", 7)]
-    table.add(frame(spark, rows[:2], DistinctEvents.layout.columns), "delivery")
-    table.add(frame(spark, rows, DistinctEvents.layout.columns), "delivery")
-    assert rows_of(table.read()) == rows
+@pytest.mark.parametrize("in_catalog", [True, False])
+def test_a_half_inserted_delivery_is_completed(spark, target, in_catalog):
+    table = (target if in_catalog else embedded_database(spark)).open(DistinctEvents.layout)
+    rows = [(1, "a", "click", -5), (1, None, "like", 6), (2, "a", "click", DAY)]
+    table.add(frame(spark, rows[:2], DistinctEvents.layout.columns))
+    table.add(frame(spark, rows, DistinctEvents.layout.columns))
+    assert rows_of(table.read().drop("event_date")) == rows
+
+
+def test_a_batch_adds_one_small_file_and_no_partition_of_its_own(spark, database, inbox, target):
+    job = VideoTraffic(target)
+    for start in (0, 20):
+        feed(job, inbox, *(at(start, video=video) for video in range(50)), at(start + 15))
+    partitions = spark.sql(f"SHOW PARTITIONS {database.name}.video_pv")
+    assert rows_of(partitions) == [("event_date=2026-03-30",)]
+    assert len(job.results().inputFiles()) == 2
 
 
 def test_kafka_is_asked_for_the_right_positions(spark):
