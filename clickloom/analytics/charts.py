@@ -9,6 +9,7 @@ from clickloom.functions.times import DAYS_PER_WEEK, MINUTE, floor_to
 from clickloom.operators.joins import lookup_join
 from clickloom.operators.ranking import highest, top_n
 from clickloom.plans.layers import HOT_LIST_LENGTH
+from clickloom.scratch import materialize
 
 OTHER_METRICS = ["uv", "like_count", "comment_count", "share_count"]
 
@@ -51,11 +52,14 @@ def trending(detail: DataFrame, length: int = HOT_LIST_LENGTH) -> DataFrame:
 def without_floods(
     detail: DataFrame, max_clicks_per_minute: int = 30, length: int = HOT_LIST_LENGTH
 ) -> DataFrame:
-    """The hot list without the day's clicks of users who flooded any video in one of its minutes."""
+    """The hot list without the day's clicks of users who flooded a video in one of its minutes.
+
+    The flooders are stored first. Spark then knows how few they are and need not shuffle clicks.
+    """
     minute = floor_to(F.unix_seconds("event_time"), MINUTE).alias("minute")
     floods = F.col("minute").isNotNull() & (F.col("clicks") > max_clicks_per_minute)
     clicks = detail.where(is_video_click())
-    flooders = (
+    flooders = materialize(
         clicks.groupBy("event_date", "user_id", "video_id", minute)
         .agg(F.count("*").alias("clicks"))
         .where(floods)

@@ -1,8 +1,6 @@
 """Series for the dashboard of the whole site."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import DAY, HOUR, MINUTE, floor_to
@@ -14,34 +12,60 @@ def traffic_rollup(detail: DataFrame) -> DataFrame:
     """Events and exact distinct users and videos per minute, hour and day of event time.
 
     Each bucket has a row per action, and one with a null action for all of them together.
+
+    A user or video is counted in the first minute in which it appears in a bucket. Distinct counts
+    then add up like plain ones, and all six series come from the same small table of minutes.
     """
-    timed = detail.where(F.col("event_time").isNotNull())
-    # Each event is counted under its user and under its video, in rows that have only one of them.
-    subjects = F.stack(F.lit(2), "user_id", F.lit(None), F.lit(None), "video_id")
-    level = timed.select(
-        F.unix_seconds("event_time").alias("start"),
-        "action",
-        subjects.alias("user_id", "video_id"),
-        F.lit(1).alias("events"),
-    )
-    # Each grain is aggregated from the finer one, so only the first pass sees every event.
-    levels = []
-    for grain, width in GRAINS.items():
-        start = floor_to(F.col("start"), width).alias("start")
-        level = level.groupBy(start, "action", "user_id", "video_id").agg(
-            F.sum("events").alias("events")
+    grains = F.stack(F.lit(len(GRAINS)), *(F.lit(part) for pair in GRAINS.items() for part in pair))
+    series = F.stack(F.lit(2), "action", "opens_for_action", F.lit(None), "opens")
+    start = F.timestamp_seconds(floor_to(F.col("minute"), F.col("width"))).alias("bucket_start")
+
+    def distinct(subjects: str) -> Column:
+        return F.sum(F.when(F.col("opens") >= F.col("width"), F.col(subjects)).otherwise(0))
+
+    return (
+        _appearances(detail.where(F.col("event_time").isNotNull()))
+        .select("minute", "events", "users", "videos", series.alias("action", "opens"))
+        .select("*", grains.alias("grain", "width"))
+        .groupBy("grain", start, "action")
+        .agg(
+            F.sum("events").alias("event_count"),
+            distinct("users").alias("user_count"),
+            distinct("videos").alias("video_count"),
         )
-        levels.append(level.withColumn("grain", F.lit(grain)))
-    by_action = reduce(DataFrame.unionByName, levels)
-    overall = by_action.groupBy("grain", "start", "user_id", "video_id").agg(
-        F.sum("events").alias("events")
     )
+
+
+def _appearances(events: DataFrame) -> DataFrame:
+    """Events, users and videos per minute and action, split by the widest bucket that they open.
+
+    A window partition holds one user's or video's day: at most one row per minute and action.
+    """
+    # Each event appears under its user and under its video, in rows that have only one of them.
+    subjects = F.stack(F.lit(2), "user_id", F.lit(None), F.lit(None), "video_id")
+    minute = floor_to(F.unix_seconds("event_time"), MINUTE).alias("minute")
+    subject_day = ["day", "user_id", "video_id"]
     return (
-        by_action.unionByName(overall, allowMissingColumns=True)
-        .groupBy("grain", F.timestamp_seconds("start").alias("bucket_start"), "action")
+        events.select(minute, "action", subjects.alias("user_id", "video_id"))
+        .groupBy("minute", "action", "user_id", "video_id")
+        .agg(F.count("user_id").alias("events"))
+        .withColumn("day", floor_to(F.col("minute"), DAY))
+        .withColumn("opens", _widest_bucket_opened(subject_day))
+        .withColumn("opens_for_action", _widest_bucket_opened([*subject_day, "action"]))
+        .groupBy("minute", "action", "opens", "opens_for_action")
         .agg(
-            F.sum(F.when(F.col("user_id").isNotNull(), F.col("events"))).alias("event_count"),
-            F.count("user_id").alias("user_count"),
-            F.count("video_id").alias("video_count"),
+            F.sum("events").alias("events"),
+            F.count("user_id").alias("users"),
+            F.count("video_id").alias("videos"),
         )
     )
+
+
+def _widest_bucket_opened(group: list[str]) -> Column:
+    """The width of the widest bucket in which a row is the first of its group, or null if none."""
+    before = F.lag("minute").over(Window.partitionBy(*group).orderBy("minute"))
+    return (
+        F.when(before.isNull(), DAY)
+        .when(before < floor_to(F.col("minute"), HOUR), HOUR)
+        .when(before < F.col("minute"), MINUTE)
+    )

@@ -1,9 +1,9 @@
 """What users do after a click: react to the video, or move on to another."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.actions import REACTIONS, did, is_video_click
+from clickloom.functions.actions import ACTIONS, did, is_video_click
 from clickloom.functions.times import MICROS_PER_SECOND, VISIT_GAP
 from clickloom.operators.joins import lookup_join, with_group_total
 from clickloom.operators.pagerank import pagerank
@@ -13,43 +13,43 @@ _VIEWING = ["user_id", "video_id"]
 
 
 def engagement_funnel(detail: DataFrame) -> DataFrame:
-    """Per video, the users who clicked it, then liked it, and then commented on or shared it."""
+    """Per video, the users who clicked it, then liked it, and then commented on or shared it.
+
+    The join meets one row per user and video with the distinct times at which they liked it, so
+    neither a hot video nor a flood of copies reaches it.
+    """
     timed = detail.where(F.col("video_id").isNotNull() & F.col("event_time").isNotNull())
 
-    def time_if(action: str):
-        return F.when(did(action), F.col("event_time"))
+    def time_if(condition: Column) -> Column:
+        return F.when(condition, F.col("event_time"))
 
-    viewings = (
-        timed.groupBy(*_VIEWING)
-        .agg(
-            F.min(time_if("click")).alias("first_click"),
-            F.max(time_if("comment")).alias("last_comment"),
-            F.max(time_if("share")).alias("last_share"),
-        )
-        .where(F.col("first_click").isNotNull())
+    viewings = timed.groupBy(*_VIEWING).agg(
+        F.min(time_if(did("click"))).alias("first_click"),
+        F.max(time_if(did("comment"))).alias("last_comment"),
+        F.max(time_if(did("share"))).alias("last_share"),
     )
-    likes = (
-        lookup_join(timed.where(did("like")), viewings, _VIEWING)
-        .where(F.col("event_time") >= F.col("first_click"))
-        .groupBy(*_VIEWING, "last_comment", "last_share")
-        .agg(F.min("event_time").alias("liked_at"))
+    likes = timed.where(did("like")).select(*_VIEWING, "event_time").distinct()
+    return (
+        viewings.where(F.col("first_click").isNotNull())
+        .join(likes, _VIEWING, "left")
+        .groupBy(*viewings.columns)
+        .agg(F.min(time_if(F.col("event_time") >= F.col("first_click"))).alias("liked_at"))
         .groupBy("video_id")
         .agg(
-            F.count("*").alias("liked_users"),
+            F.count("*").alias("clicked_users"),
+            F.count("liked_at").alias("liked_users"),
             F.count_if(F.col("last_comment") >= F.col("liked_at")).alias("commented_users"),
             F.count_if(F.col("last_share") >= F.col("liked_at")).alias("shared_users"),
         )
     )
-    clicks = viewings.groupBy("video_id").agg(F.count("*").alias("clicked_users"))
-    return clicks.join(likes, "video_id", "left").fillna(0)
 
 
 def attribute_reactions(detail: DataFrame, within_seconds: int = VISIT_GAP) -> DataFrame:
     """Each like, comment and share with the user's latest click on the video shortly before it."""
-    reactions = detail.where(did(*REACTIONS)).select(*_VIEWING, "action", "event_time")
+    events = detail.where(did(*ACTIONS)).select(*_VIEWING, "action", "event_time")
     matched = with_latest_mark(
-        reactions, detail.where(did("click")), _VIEWING, "event_time", within_seconds, "click_time"
-    )
+        events, did("click"), ~did("click"), _VIEWING, "event_time", within_seconds
+    ).withColumnRenamed("latest_mark", "click_time")
     micros = F.unix_micros("event_time") - F.unix_micros("click_time")
     return matched.withColumn("seconds_after_click", F.floor(micros / MICROS_PER_SECOND))
 
@@ -72,10 +72,13 @@ def moves(detail: DataFrame, depth: int = 1) -> DataFrame:
 
 def transitions(detail: DataFrame) -> DataFrame:
     """The moves from each video to each next one: their number, their users and their share."""
+    # Counting per user first lets the totals reuse that shuffle instead of finding the moves again.
     counts = (
         moves(detail)
+        .groupBy("video_id", "next_video_id", "user_id")
+        .count()
         .groupBy("video_id", "next_video_id")
-        .agg(F.count("*").alias("move_count"), F.count_distinct("user_id").alias("user_count"))
+        .agg(F.sum("count").alias("move_count"), F.count("*").alias("user_count"))
     )
     share = (F.col("move_count") / F.col("total")).alias("move_share")
     return with_group_total(counts, ["video_id"], "move_count").select(*counts.columns, share)

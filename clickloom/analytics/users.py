@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from clickloom.analytics.load_days import with_day
 from clickloom.functions.actions import add_counters, count_actions, did
 from clickloom.functions.times import DAYS_PER_WEEK, VISIT_GAP
-from clickloom.operators.sequences import with_session_start
+from clickloom.operators.joins import lookup_join
+from clickloom.operators.sequences import session_block, session_starts
 from clickloom.operators.trailing import distinct_within, spread_over_span, with_days_until_return
 
 DAYS_PER_MONTH = 30
@@ -86,13 +87,19 @@ def profiles(detail: DataFrame) -> DataFrame:
 def sessions(detail: DataFrame, gap_seconds: int = VISIT_GAP) -> DataFrame:
     """Each user's visits: runs of events with no pause longer than `gap_seconds`."""
     timed = detail.where(F.col("event_time").isNotNull())
+    viewings = timed.groupBy("user_id", session_block("event_time", gap_seconds), "video_id").agg(
+        F.max("event_time").alias("last_time"),
+        F.count("*").alias("events"),
+        F.count_if(did("click")).alias("clicks"),
+    )
+    starts = session_starts(timed, "user_id", "event_time", gap_seconds)
     return (
-        with_session_start(timed, "user_id", "event_time", gap_seconds)
+        lookup_join(viewings, starts, ["user_id", "block"])
         .groupBy("user_id", "session_start")
         .agg(
-            F.max("event_time").alias("session_end"),
-            F.count("*").alias("event_count"),
-            F.count_if(did("click")).alias("click_count"),
+            F.max("last_time").alias("session_end"),
+            F.sum("events").alias("event_count"),
+            F.sum("clicks").alias("click_count"),
             F.count_distinct("video_id").alias("video_count"),
         )
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clickloom.operators.joins import lookup_join
 from clickloom.operators.ranking import highest, top_n
+from clickloom.operators.running import BEFORE_THIS_ROW
 from clickloom.scratch import materialize
 from clickloom.session import shuffle_width
 
@@ -63,7 +64,7 @@ def similar_pairs(
     rest. The members set aside are looked up only for pairs that they could lift over the bar.
     """
     rows = materialize(_with_breadth(memberships))
-    items = _prefix_bounds(rows, threshold, min_size, min_shared)
+    items = materialize(_prefix_bounds(rows, threshold, min_size, min_shared))
     marked = lookup_join(rows, items, ["item"])
     in_prefix = F.col("breadth") <= F.col("cutoff")
     size, other_size = F.col("size"), F.col("other_size")
@@ -197,7 +198,7 @@ def _prefix_bounds(rows: DataFrame, threshold: Fraction, min_size: int, min_shar
     The window runs over an item's distinct breadths, of which there are few even for a hot item.
     """
     of_item = Window.partitionBy("item")
-    broader = of_item.orderBy(F.desc("breadth")).rowsBetween(Window.unboundedPreceding, -1)
+    broader = of_item.orderBy(F.desc("breadth")).rowsBetween(*BEFORE_THIS_ROW)
     set_aside, size = F.col("set_aside"), F.col("size")
     return (
         rows.groupBy("item", "breadth")

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from clickloom.operators.joins import lookup_join
 from clickloom.scratch import materialize
+from clickloom.session import shuffle_width
+
+UP_TO_THIS_ROW = (Window.unboundedPreceding, Window.currentRow)
+BEFORE_THIS_ROW = (Window.unboundedPreceding, -1)
 
 
 def with_running(
@@ -32,7 +36,7 @@ def with_running(
         rows.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id())
     )
 
-    before = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(*BEFORE_THIS_ROW)
     carried = (
         sliced.groupBy(*piece)
         .agg(*(fold[name](value).alias(name) for name, value in values.items()))
@@ -44,7 +48,7 @@ def with_running(
         .where(F.col("_slices_before") > 0)
     )
 
-    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(*UP_TO_THIS_ROW)
 
     def resumed(name: str) -> Column:
         own, earlier = fold[name](values[name]).over(so_far), F.col(f"_carried_{name}")
@@ -52,6 +56,8 @@ def with_running(
             return (F.zeroifnull(own) + F.zeroifnull(earlier)).alias(name)
         return F.greatest(own, earlier).alias(name)
 
+    # Hashing the slice numbers would give some tasks several slices and others none.
+    one_per_task = sliced.repartitionById(shuffle_width(rows.sparkSession), "_slice")
     # Only the first group of a slice can continue an earlier one: at most one row per slice.
-    continued = lookup_join(sliced, F.broadcast(carried), piece, "left")
+    continued = lookup_join(one_per_task, F.broadcast(carried), piece, "left")
     return continued.select(*rows.columns, *map(resumed, values))

@@ -7,11 +7,12 @@ are handled by separate tasks.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import MICROS_PER_SECOND, floor_to
 from clickloom.operators.joins import lookup_join
+from clickloom.operators.running import UP_TO_THIS_ROW
 
 # A block is this many look-back spans long, so one row in this many is sent to two blocks.
 SPANS_PER_BLOCK = 4
@@ -47,60 +48,57 @@ def with_predecessors(
 
 
 def with_latest_mark(
-    rows: DataFrame,
-    marks: DataFrame,
+    events: DataFrame,
+    is_mark: Column,
+    is_wanted: Column,
     keys: Sequence[str],
     time: str,
     within_seconds: int,
-    name: str,
 ) -> DataFrame:
-    """As-of join: add to each row, as `name`, the time of the latest mark with the same keys.
+    """As-of join: the wanted events, each with the time of the `latest_mark` of the same keys.
 
-    The mark lies at or before the row and at most `within_seconds` before it. Without one, or
-    with a null key or time, the new column is null. Rows are neither dropped nor multiplied.
+    The mark lies at or before the event and at most `within_seconds` before it. Without one, or
+    with a null key or time, the new column is null. No wanted event is dropped or multiplied.
     """
     reach = within_seconds * MICROS_PER_SECOND
-
-    def moments(events: DataFrame, is_mark: bool) -> DataFrame:
-        at = F.unix_micros(time).alias("_at")
-        return events.select(*keys, at, F.lit(is_mark).alias("_is_mark")).dropna()
-
-    distinct_moments = (
-        moments(rows, False)
-        .unionByName(moments(marks, True))
-        .groupBy(*keys, "_at")
-        .agg(F.bool_or("_is_mark").alias("_marked"), F.bool_or(~F.col("_is_mark")).alias("_asked"))
+    at = F.col("_at")
+    moments = (
+        events.dropna(subset=[*keys, time])
+        .groupBy(*keys, F.unix_micros(time).alias("_at"))
+        .agg(F.bool_or(is_mark).alias("_marked"), F.bool_or(is_wanted).alias("_wanted"))
     )
-    timeline = Window.partitionBy(*keys, "_block").orderBy("_at")
+    so_far = Window.partitionBy(*keys, "_block").orderBy(at).rowsBetween(*UP_TO_THIS_ROW)
     matches = (
-        _in_overlapping_blocks(distinct_moments, reach)
-        .withColumn("_mark", F.max(F.when(F.col("_marked"), F.col("_at"))).over(timeline))
-        .where(F.col("_asked") & (F.col("_at") >= F.col("_block")))
-        .where(F.col("_at") - F.col("_mark") <= reach)
-        .select(*keys, F.timestamp_micros("_at").alias(time), F.timestamp_micros("_mark").alias(name))
+        _in_overlapping_blocks(moments, reach)
+        .withColumn("_mark", F.max(F.when(F.col("_marked"), at)).over(so_far))
+        .where(F.col("_wanted") & (at >= F.col("_block")) & (at - F.col("_mark") <= reach))
+        .select(*keys, F.timestamp_micros(at), F.timestamp_micros("_mark"))
+        .toDF(*keys, time, "latest_mark")
     )
-    return lookup_join(rows, matches, [*keys, time], "left")
+    return lookup_join(events.where(is_wanted), matches, [*keys, time], "left")
+
 
+def session_block(time: str, gap_seconds: int) -> Column:
+    """The `block` of an event: a stretch so short that a key's events in it share a session."""
+    return floor_to(F.unix_micros(time), max(gap_seconds * MICROS_PER_SECOND, 1)).alias("block")
 
-def with_session_start(events: DataFrame, key: str, time: str, gap_seconds: int) -> DataFrame:
-    """Add `session_start`, which changes when a key has been quiet for more than `gap_seconds`.
 
-    Events in one block of that length always share a session, so only the first and last time of
-    each block need to be put in order. `time` must not be null.
+def session_starts(events: DataFrame, key: str, time: str, gap_seconds: int) -> DataFrame:
+    """The (key, block, session_start) of each `session_block` that has events.
+
+    A session ends when its key has been quiet for more than `gap_seconds`. Only the first and last
+    time of each block are put in order, however many events it has. `time` must not be null.
     """
-    gap = gap_seconds * MICROS_PER_SECOND
     at = F.unix_micros(time)
-    in_blocks = events.withColumn("_block", floor_to(at, max(gap, 1)))
-    timeline = Window.partitionBy(key).orderBy("_block")
-    quiet_for = F.col("_first") - F.lag("_last").over(timeline)
-    starts = (
-        in_blocks.groupBy(key, "_block")
+    timeline = Window.partitionBy(key).orderBy("block")
+    continues = F.col("_first") - F.lag("_last").over(timeline) <= gap_seconds * MICROS_PER_SECOND
+    return (
+        events.groupBy(key, session_block(time, gap_seconds))
         .agg(F.min(at).alias("_first"), F.max(at).alias("_last"))
-        .withColumn("_opens", F.when(quiet_for <= gap, None).otherwise(F.col("_first")))
+        .withColumn("_opens", F.when(continues, None).otherwise(F.col("_first")))
         .withColumn("session_start", F.timestamp_micros(F.max("_opens").over(timeline)))
-        .select(key, "_block", "session_start")
+        .select(key, "block", "session_start")
     )
-    return lookup_join(in_blocks, starts, [key, "_block"]).drop("_block")
 
 
 def _in_overlapping_blocks(rows: DataFrame, reach: int) -> DataFrame:

@@ -13,7 +13,12 @@ from clickloom.operators.components import connected_components
 from clickloom.operators.overlap import MASK_BITS, similar_pairs, top_partners
 from clickloom.operators.pagerank import pagerank
 from clickloom.operators.running import with_running
-from clickloom.operators.sequences import with_latest_mark, with_predecessors, with_session_start
+from clickloom.operators.sequences import (
+    session_block,
+    session_starts,
+    with_latest_mark,
+    with_predecessors,
+)
 from clickloom.session import scoped_settings
 from tests.building import frame, in_order, rows_of
 
@@ -76,7 +81,7 @@ def test_the_latest_mark_is_found_across_blocks(timelines):
         marks = (at for of, at, item in rows if item == "a" and of == key and 0 <= time - at <= 10)
         return max(marks, default=None)
 
-    found = with_latest_mark(events, events.where("item = 'a'"), ["key"], "time", 10, "mark")
+    found = with_latest_mark(events, F.col("item") == "a", F.lit(True), ["key"], "time", 10)
     assert rows_of(found) == in_order((*row, latest(*row[:2])) for row in rows)
 
 
@@ -86,7 +91,9 @@ def test_sessions_are_joined_across_blocks(timelines):
     for key, time, item in sorted(rows):
         continues = expected and expected[-1][0] == key and time - expected[-1][1] <= 7
         expected.append((key, time, item, expected[-1][3] if continues else time))
-    assert rows_of(with_session_start(events, "key", "time", gap_seconds=7)) == expected
+    starts = session_starts(events, "key", "time", gap_seconds=7)
+    found = events.select("*", session_block("time", 7)).join(starts, ["key", "block"])
+    assert rows_of(found.drop("block")) == expected
 
 
 def overlapping_sets(spark, broad_members: int):
