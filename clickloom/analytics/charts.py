@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.analytics.load_days import with_day
 from clickloom.functions.actions import is_video_click
-from clickloom.functions.times import DAYS_PER_WEEK, MINUTE, floor_to
+from clickloom.functions.times import DAYS_PER_WEEK, MINUTE, floor_to, with_day
 from clickloom.operators.joins import lookup_join
 from clickloom.operators.ranking import highest, top_n
 from clickloom.plans.layers import HOT_LIST_LENGTH

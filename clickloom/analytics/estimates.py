@@ -5,10 +5,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.analytics.load_days import with_day
 from clickloom.functions.actions import is_video_click
 from clickloom.functions.sketches import user_digest
-from clickloom.functions.times import periods_of
+from clickloom.functions.times import periods_of, with_day
 from clickloom.plans.layers import BY_LOAD_DATE
 from clickloom.sinks.tables import Layout
 

@@ -122,6 +122,11 @@ def late_clicks_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.late_clicks(topic(spark, data_dir).read())
 
 
+def late_clicks_by_allowance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of clicks that the live jobs would drop if they waited less or longer."""
+    return lateness.losses_by_allowance(topic(spark, data_dir).read())
+
+
 def live_vs_daily_pv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why live and warehouse click counts differ for a video and day."""
     return lateness.live_against_daily(topic(spark, data_dir).read())

@@ -5,17 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.analytics.load_days import with_day
 from clickloom.functions.actions import is_video_click
 from clickloom.functions.messages import is_timed, is_valid, read_messages
-from clickloom.functions.times import HOUR, floor_to, usable_second, utc_day, window_end
+from clickloom.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    floor_to,
+    usable_second,
+    utc_day,
+    window_end,
+    with_day,
+)
 from clickloom.operators.running import with_running
 from clickloom.scratch import cached
-from clickloom.sources.topic import POSITION
+from clickloom.sources.topic import POSITION, arrival_date
 from clickloom.streaming.event_clock import ALLOWANCE_SECONDS, WINDOW_SECONDS
 
 # A reported percentile is off by at most one in this many positions.
 PERCENTILE_ACCURACY = 10_000
+TRIED_ALLOWANCES = (0, ALLOWANCE_SECONDS, 15, MINUTE, 5 * MINUTE, HOUR, DAY)
 
 
 def late_clicks(messages: DataFrame) -> DataFrame:
@@ -34,6 +43,29 @@ def late_clicks(messages: DataFrame) -> DataFrame:
     )
 
 
+def losses_by_allowance(
+    messages: DataFrame, allowances: Sequence[int] = TRIED_ALLOWANCES
+) -> DataFrame:
+    """Per day of arrival, the share of clicks that a live job drops with each of `allowances`.
+
+    It shows what waiting longer would gain, at the price of windows that are written later.
+    """
+    late_counts = F.array(*(F.count_if(_is_late(allowance)) for allowance in allowances))
+    return (
+        _clicks_with_clock(messages)
+        .where(F.col("event_ts").isNotNull())
+        .groupBy(arrival_date())
+        .agg(
+            F.lit(list(allowances)).alias("allowance_seconds"),
+            F.count("*").alias("clicks"),
+            late_counts.alias("late_clicks"),
+        )
+        .select("event_date", "clicks", F.inline(F.arrays_zip("allowance_seconds", "late_clicks")))
+        .select("event_date", "allowance_seconds", "clicks", "late_clicks")
+        .withColumn("late_share", F.col("late_clicks") / F.col("clicks"))
+    )
+
+
 def live_against_daily(messages: DataFrame) -> DataFrame:
     """Per day and video, the clicks that the warehouse counts and those a live job keeps or drops.
 

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.analytics.load_days import with_day
 from clickloom.functions.actions import add_counters, count_actions, did
-from clickloom.functions.times import DAYS_PER_WEEK, VISIT_GAP
+from clickloom.functions.times import DAYS_PER_WEEK, VISIT_GAP, with_day
 from clickloom.operators.joins import lookup_join
 from clickloom.operators.sequences import session_block, session_starts
 from clickloom.operators.trailing import distinct_within, spread_over_span, with_days_until_return

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.analytics.load_days import with_day
 from clickloom.functions.actions import did, is_video_click
-from clickloom.functions.times import DAYS_PER_WEEK, periods_of
+from clickloom.functions.times import DAYS_PER_WEEK, periods_of, with_day
 from clickloom.operators.ranking import highest
 from clickloom.operators.running import with_running
 from clickloom.operators.trailing import distinct_within, spread_over_span, with_days_until_return

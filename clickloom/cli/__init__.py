@@ -4,7 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from clickloom.cli import live, reports, warehouse
+from clickloom.cli import live, reports, upkeep, warehouse
 from clickloom.session import build_session
 
 
@@ -14,7 +14,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     parser.add_argument("--hive", action="store_true", help="keep tables in the Hive metastore")
     commands = parser.add_subparsers(dest="command", required=True)
-    for group in (warehouse, live, reports):
+    for group in (warehouse, upkeep, live, reports):
         group.add_commands(commands)
     return parser
 

@@ -15,7 +15,7 @@ from clickloom.cli.options import (
 )
 from clickloom.plans import layers
 from clickloom.sinks.targets import JdbcTarget, TableTarget
-from clickloom.streaming import behaviour, landing, running_day, traffic
+from clickloom.streaming import behaviour, landing, monitoring, running_day, traffic
 from clickloom.streaming.live_job import AppendingJob, ClockedJob, LiveJob
 
 LIVE_JOBS = {
@@ -26,6 +26,7 @@ LIVE_JOBS = {
         traffic.SlidingHotVideos,
         traffic.SiteTraffic,
         traffic.SpikeAlerts,
+        monitoring.MessageQuality,
         behaviour.DistinctEvents,
         behaviour.UserSessions,
         behaviour.ReactionsAfterClick,

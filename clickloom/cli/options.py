@@ -5,16 +5,17 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.plans.run_dates import InvalidRunDate, dates_between, parse_run_date
-from clickloom.sinks.tables import Database
+from clickloom.sinks.tables import Database, Layout
 from clickloom.sources.topic import KafkaTopic, Topic, TopicFiles
 
 Command = Callable[[SparkSession, Namespace], int | None]
+ArgumentGroup = Callable[[ArgumentParser], None]
 
 
-def add_command(commands, run: Command, *groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
+def add_command(commands, run: Command, *groups: ArgumentGroup) -> ArgumentParser:
     """Add a command that is named after `run` and described by its docstring."""
     name = run.__name__.replace("_", "-")
     parser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -24,15 +25,23 @@ def add_command(commands, run: Command, *groups: Callable[[ArgumentParser], None
     return parser
 
 
+def run_date(text: str) -> str:
+    """The type of arguments that name a day."""
+    try:
+        return str(parse_run_date(text))
+    except InvalidRunDate as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def add_date(parser: ArgumentParser) -> None:
     """`--date`, the run date."""
-    parser.add_argument("--date", type=_run_date, required=True, help="run date, yyyy-MM-dd")
+    parser.add_argument("--date", type=run_date, required=True, help="run date, yyyy-MM-dd")
 
 
 def add_range(parser: ArgumentParser) -> None:
     """`--first` and `--last`, read by `dates_of`."""
-    parser.add_argument("--first", type=_run_date, required=True, help="first date, yyyy-MM-dd")
-    parser.add_argument("--last", type=_run_date, required=True, help="last date, included")
+    parser.add_argument("--first", type=run_date, required=True, help="first date, yyyy-MM-dd")
+    parser.add_argument("--last", type=run_date, required=True, help="last date, included")
     parser.set_defaults(check=dates_of)
 
 
@@ -52,6 +61,16 @@ def database_of(spark: SparkSession, arguments: Namespace) -> Database:
     return Database(spark, arguments.database, arguments.location)
 
 
+def stored_days(spark: SparkSession, arguments: Namespace, layout: Layout) -> DataFrame:
+    """The rows that a table of the named database holds for the named range."""
+    return database_of(spark, arguments).table(layout).read(dates_of(arguments))
+
+
+def add_day_folders(parser: ArgumentParser) -> None:
+    """`--path`, where files are read or written."""
+    parser.add_argument("--path", required=True, help="folder of the event_date=<day> folders")
+
+
 def add_topic(parser: ArgumentParser) -> None:
     """Where the messages come from, read by `topic_of`."""
     source = parser.add_mutually_exclusive_group(required=True)
@@ -81,10 +100,3 @@ def _read_options(path: str) -> dict[str, str]:
         raise argparse.ArgumentTypeError(str(error)) from error
     pairs = (line.split("=", 1) for line in lines if line and not line.startswith("#"))
     return {key.strip(): value.strip() for key, value in pairs}
-
-
-def _run_date(text: str) -> str:
-    try:
-        return str(parse_run_date(text))
-    except InvalidRunDate as error:
-        raise argparse.ArgumentTypeError(str(error)) from error

@@ -1,37 +1,143 @@
-"""The command that runs any job of the `jobs` modules over a snapshot folder."""
+"""Commands that run reports and models over the warehouse, the topic or a snapshot folder."""
 
 import inspect
-from argparse import Namespace, RawDescriptionHelpFormatter
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from collections.abc import Callable, Mapping
+from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.analytics import jobs as analytics
-from clickloom.cli.options import add_command
-from clickloom.models import jobs as models
-from clickloom.plans import jobs as plans
-from clickloom.streaming import jobs as streaming
+from clickloom.analytics import (
+    audiences,
+    charts,
+    dashboard,
+    estimates,
+    journeys,
+    lateness,
+    users,
+    videos,
+)
+from clickloom.analytics import jobs as analytics_jobs
+from clickloom.cli.options import (
+    add_command,
+    add_database,
+    add_range,
+    add_topic,
+    dates_of,
+    run_date,
+    stored_days,
+    topic_of,
+)
+from clickloom.models import anomalies, churn, embeddings, forecast, likes, recommend, segments
+from clickloom.models import jobs as model_jobs
+from clickloom.plans import jobs as warehouse_jobs
+from clickloom.plans import quality
+from clickloom.plans.layers import DETAIL, HOT_LIST, RAW, SUMMARY
+from clickloom.streaming import jobs as streaming_jobs
 
+# Each report with the stored table that it reads.
+WAREHOUSE_REPORTS = {
+    "raw_schema_drift": (quality.schema_drift, RAW),
+    "event_date_drift": (lateness.date_drift, DETAIL),
+    "traffic_rollup": (dashboard.traffic_rollup, DETAIL),
+    "video_period_summary": (videos.period_summary, DETAIL),
+    "video_rolling_7d": (videos.rolling_week, DETAIL),
+    "video_age_curve": (videos.age_curve, DETAIL),
+    "click_concentration": (videos.click_concentration, DETAIL),
+    "hot_videos_by_metric": (charts.by_metric, SUMMARY),
+    "hot_list_movement": (charts.movement, HOT_LIST),
+    "trending_videos": (charts.trending, DETAIL),
+    "hot_videos_without_floods": (charts.without_floods, DETAIL),
+    "frequent_videos_approx": (estimates.frequent_videos, DETAIL),
+    "video_uv_mergeable_approx": (estimates.users_per_period, estimates.USER_DIGESTS),
+    "active_users": (users.active_users, DETAIL),
+    "user_profiles": (users.profiles, DETAIL),
+    "retention_cohorts": (users.retention_cohorts, DETAIL),
+    "user_sessions": (users.sessions, DETAIL),
+    "engagement_funnel": (journeys.engagement_funnel, DETAIL),
+    "reaction_attribution": (journeys.attribute_reactions, DETAIL),
+    "next_video_transitions": (journeys.transitions, DETAIL),
+    "video_pagerank": (journeys.path_rank, DETAIL),
+    "co_viewed_videos": (audiences.co_viewed, DETAIL),
+    "similar_audiences_approx": (audiences.similar_audiences, DETAIL),
+    "video_groups": (audiences.video_groups, DETAIL),
+    "user_segments": (segments.segment_users, DETAIL),
+    "video_embeddings": (embeddings.embed_videos, DETAIL),
+    "abnormal_user_scores": (anomalies.score_users, DETAIL),
+}
+TOPIC_REPORTS = {
+    "late_clicks_audit": lateness.late_clicks,
+    "late_clicks_by_allowance": lateness.losses_by_allowance,
+    "live_vs_daily_pv": lateness.live_against_daily,
+    "arrival_delay_quantiles": lateness.delay_percentiles,
+}
+PREDICTIONS = {
+    "recommend_videos": recommend.recommend,
+    "video_pv_forecast": forecast.forecast_next_day,
+    "user_churn_scores": churn.churn_scores,
+    "like_probability": likes.like_probabilities,
+}
 SNAPSHOT_JOBS = {
     name: job
-    for module in (plans, streaming, analytics, models)
+    for module in (warehouse_jobs, streaming_jobs, analytics_jobs, model_jobs)
     for name, job in inspect.getmembers(module, inspect.isfunction)
     if job.__module__ == module.__name__ and not name.startswith("_")
 }
 
 
 def add_commands(commands) -> None:
-    """Add the `report` command to the command line."""
+    """Add the reporting commands to the command line."""
+    reports = {name: compute for name, (compute, _) in WAREHOUSE_REPORTS.items()}
+    _add_jobs(add_command(commands, analyze, add_range, add_database), reports)
+    _add_jobs(add_command(commands, analyze_topic, add_range, add_topic), TOPIC_REPORTS)
+
+    parser = add_command(commands, predict, add_range, add_database)
+    _add_jobs(parser, PREDICTIONS)
+    parser.add_argument("--as-of", type=run_date, help="last day to learn from; default: --last")
+
     parser = add_command(commands, report)
-    parser.formatter_class = RawDescriptionHelpFormatter
-    parser.epilog = "\n".join(f"{name:28} {job.__doc__}" for name, job in SNAPSHOT_JOBS.items())
-    parser.add_argument("job", choices=SNAPSHOT_JOBS, metavar="JOB", help="one of those below")
+    _add_jobs(parser, SNAPSHOT_JOBS)
     parser.add_argument("--snapshot", required=True, help="folder with the Parquet tables")
-    parser.add_argument("--output", help="new folder for the whole result, as Parquet")
+    parser.set_defaults(check=_refuse_metastore)
+
+
+def analyze(spark: SparkSession, arguments: Namespace) -> None:
+    """Run a report over stored days of the warehouse."""
+    compute, layout = WAREHOUSE_REPORTS[arguments.job]
+    _deliver(compute(stored_days(spark, arguments, layout)), arguments)
+
+
+def analyze_topic(spark: SparkSession, arguments: Namespace) -> None:
+    """Run a report on lateness over the messages that arrived on some days."""
+    messages = topic_of(spark, arguments).read_days(dates_of(arguments))
+    _deliver(TOPIC_REPORTS[arguments.job](messages), arguments)
+
+
+def predict(spark: SparkSession, arguments: Namespace) -> None:
+    """Train a model on stored days of the detail layer, and predict what follows them."""
+    as_of = date.fromisoformat(arguments.as_of or arguments.last)
+    _deliver(PREDICTIONS[arguments.job](stored_days(spark, arguments, DETAIL), as_of), arguments)
 
 
 def report(spark: SparkSession, arguments: Namespace) -> None:
-    """Run a job over a snapshot folder, and save its result or print the first rows."""
-    result = SNAPSHOT_JOBS[arguments.job](spark, arguments.snapshot)
+    """Run any job over a snapshot folder, without touching the warehouse."""
+    _deliver(SNAPSHOT_JOBS[arguments.job](spark, arguments.snapshot), arguments)
+
+
+def _add_jobs(parser: ArgumentParser, jobs: Mapping[str, Callable]) -> None:
+    summaries = (f"{name:28} {job.__doc__.splitlines()[0]}" for name, job in jobs.items())
+    parser.formatter_class = RawDescriptionHelpFormatter
+    parser.epilog = "\n".join(summaries)
+    parser.add_argument("job", choices=jobs, metavar="JOB", help="one of those below")
+    parser.add_argument("--output", help="new folder for the result as Parquet; else it is shown")
+
+
+def _refuse_metastore(arguments: Namespace) -> None:
+    if arguments.hive:
+        raise ValueError("snapshot runs make scratch tables, which do not belong in the metastore")
+
+
+def _deliver(result: DataFrame, arguments: Namespace) -> None:
     if arguments.output:
         result.write.parquet(arguments.output)
     else:

@@ -1,22 +1,23 @@
-"""Commands that load, check, repair and export the warehouse."""
+"""Commands that load and export the warehouse."""
 
 from argparse import Namespace
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from clickloom.analytics import estimates
 from clickloom.cli.options import (
     add_command,
     add_database,
     add_date,
+    add_day_folders,
     add_range,
     add_topic,
     database_of,
     dates_of,
+    stored_days,
     topic_of,
 )
-from clickloom.plans import exports, layers, quality, window_rebuild
+from clickloom.plans import exports, layers, window_rebuild
 from clickloom.plans.incremental import OwnDaySummary, VideoTotals
 from clickloom.plans.warehouse import Warehouse
 from clickloom.sources.day_folders import read_json_lines
@@ -29,19 +30,15 @@ def add_commands(commands) -> None:
     )
     add_command(commands, land, add_date, add_topic, add_database)
     add_command(commands, merge, add_date, add_database)
-    add_command(commands, reconcile, add_range, add_topic, add_database)
-    for command in (backfill, check, quarantine, remove_repeats):
-        add_command(commands, command, add_range, add_database)
-    add_command(commands, load_files, add_database).add_argument(
-        "--path", required=True, help="folder with one event_date=<day> folder per day"
-    )
+    add_command(commands, backfill, add_range, add_database)
+    add_command(commands, load_files, add_database, add_day_folders)
     for command in (export_messages, export_report):
-        add_command(commands, command, add_range, add_database).add_argument(
-            "--path", required=True, help="folder that gets one event_date=<day> folder per day"
-        )
-    add_command(commands, rebuild_windows, add_database).add_argument(
+        add_command(commands, command, add_range, add_database, add_day_folders)
+    parser = add_command(commands, rebuild_windows, add_range, add_database)
+    parser.add_argument(
         "--widths", type=int, nargs="+", default=window_rebuild.DASHBOARD_WIDTHS, metavar="SECONDS"
     )
+    parser.set_defaults(check=_check_windows)
 
 
 def daily(spark: SparkSession, arguments: Namespace) -> None:
@@ -76,52 +73,22 @@ def merge(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def rebuild_windows(spark: SparkSession, arguments: Namespace) -> None:
-    """Rebuild the live traffic and top-five tables from the detail layer."""
-    database, widths = database_of(spark, arguments), arguments.widths
-    detail = database.table(layers.DETAIL).read()
-    traffic = window_rebuild.window_traffic(detail, widths)
-    database.table(window_rebuild.WINDOW_TRAFFIC).replace(traffic, widths)
-    hot_lists = window_rebuild.window_hot_lists(detail, widths)
-    database.table(window_rebuild.WINDOW_HOT_LISTS).replace(hot_lists, widths)
-
-
-def check(spark: SparkSession, arguments: Namespace) -> int:
-    """Store and print the quality report of landed days. The status is 1 if any day fails."""
-    database, dates = database_of(spark, arguments), dates_of(arguments)
-    report = database.table(quality.QUALITY_REPORT)
-    report.replace(quality.quality_report(database.table(layers.RAW).read(dates)), dates)
-    report.read(dates).orderBy("event_date").show(len(dates))
-    return 0 if report.read(dates).where(~F.col("passed")).isEmpty() else 1
-
-
-def quarantine(spark: SparkSession, arguments: Namespace) -> None:
-    """Clean landed days again, and keep the rejected rows with their reasons."""
+    """Rebuild the days' traffic and top-five windows from the detail layer."""
     database = database_of(spark, arguments)
-    quality.clean_with_quarantine(database, database.table(layers.RAW).read(dates_of(arguments)))
-
-
-def remove_repeats(spark: SparkSession, arguments: Namespace) -> None:
-    """Keep each raw text of the days once, and rebuild their other layers."""
-    warehouse = Warehouse(database_of(spark, arguments))
-    quality.remove_repeats(warehouse.raw, dates_of(arguments))
-    warehouse.backfill(arguments.first, arguments.last)
-
-
-def reconcile(spark: SparkSession, arguments: Namespace) -> None:
-    """Print for each day the messages that the raw layer lacks or holds too often."""
-    dates = dates_of(arguments)
-    raw = database_of(spark, arguments).table(layers.RAW).read(dates)
-    messages = topic_of(spark, arguments).read_days(dates)
-    quality.reconcile(messages, raw).orderBy("event_date").show(len(dates))
+    detail = database.table(layers.DETAIL).read()
+    window_rebuild.rebuild_days(database, detail, dates_of(arguments), arguments.widths)
 
 
 def export_messages(spark: SparkSession, arguments: Namespace) -> None:
     """Write the detail of the days as JSON lines."""
-    detail = database_of(spark, arguments).table(layers.DETAIL)
-    exports.export_messages(detail.read(dates_of(arguments)), arguments.path)
+    exports.export_messages(stored_days(spark, arguments, layers.DETAIL), arguments.path)
 
 
 def export_report(spark: SparkSession, arguments: Namespace) -> None:
     """Write the hot lists of the days with their figures as CSV."""
-    summary = database_of(spark, arguments).table(layers.SUMMARY)
-    exports.export_report(summary.read(dates_of(arguments)), arguments.path)
+    exports.export_report(stored_days(spark, arguments, layers.SUMMARY), arguments.path)
+
+
+def _check_windows(arguments: Namespace) -> None:
+    dates_of(arguments)
+    window_rebuild.check_widths(arguments.widths)

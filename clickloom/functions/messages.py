@@ -11,9 +11,11 @@ from clickloom.functions.times import FIRST_SECOND, LAST_SECOND
 # The declared fields of a message; `timestamp` is in epoch seconds on the sender's clock.
 MESSAGE_FIELDS = {"user_id": "int", "video_id": "string", "action": "string", "timestamp": "bigint"}
 EVENT_COLUMNS = ("user_id", "video_id", "action", "event_ts")
+REJECTION_REASONS = ("unreadable", "no_user", "bad_action")
 
 _MESSAGE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in MESSAGE_FIELDS.items())
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_INTEGER = r"\A-?[0-9]+\z"
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
 
 
@@ -51,6 +53,13 @@ def rejection_reason() -> Column:
     )
 
 
+def loose_user_id(text: Column) -> Column:
+    """The user of a message whose sender may have quoted the id or named the field `userId`."""
+    fields = F.from_json(text, "user_id string, userId string", _STRICT_JSON)
+    digits = F.coalesce(fields["user_id"], fields["userId"])
+    return F.when(digits.rlike(_INTEGER), digits.try_cast("int"))
+
+
 def message_text() -> Column:
     """The one-line JSON message of an event row."""
     fields = (F.col(column).alias(name) for column, name in zip(EVENT_COLUMNS, MESSAGE_FIELDS))
@@ -81,6 +90,6 @@ def _json_type(marked_value: Column) -> Column:
         .when(marked_value.startswith("{"), "object")
         .when(marked_value.startswith("["), "array")
         .when(marked_value.isin("true", "false"), "boolean")
-        .when(marked_value.rlike(r"\A-?[0-9]+\z"), "integer")
+        .when(marked_value.rlike(_INTEGER), "integer")
         .otherwise("decimal")
     )

@@ -3,7 +3,10 @@
 Everything is computed from epoch seconds, so no result depends on the session's time zone.
 """
 
-from pyspark.sql import Column
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MINUTE = 60
@@ -53,11 +56,28 @@ def date_text(time: Column) -> Column:
     return utc_day(F.unix_seconds(time)).cast("string")
 
 
+def span_of(days: Collection[str]) -> tuple[int, int]:
+    """The epoch seconds at which the first of some yyyy-MM-dd days begins and the last one ends."""
+    numbers = [(date.fromisoformat(day) - date(1970, 1, 1)).days for day in days]
+    return min(numbers) * DAY, (max(numbers) + 1) * DAY
+
+
+def on_days(time: Column, days: Collection[str]) -> Column:
+    """Whether a timestamp falls on one of the UTC days. The outer bounds reach the file scan."""
+    start, end = (F.timestamp_seconds(F.lit(second)) for second in span_of(days))
+    return (time >= start) & (time < end) & date_text(time).isin(*days)
+
+
 def calendar_day(text: Column) -> Column:
     """The date that `text` spells exactly as yyyy-MM-dd, or null for any other text."""
     return F.when(text.rlike(rf"\A{DATE_PATTERN}\z"), text.try_cast("date"))
 
 
+def with_day(rows: DataFrame) -> DataFrame:
+    """Add `event_date` as the date `day`, and skip the rows in which it is no yyyy-MM-dd date."""
+    return rows.withColumn("day", calendar_day(F.col("event_date"))).where(F.col("day").isNotNull())
+
+
 def periods_of(day: Column, kinds: tuple[str, ...]) -> Column:
     """Expand a date to one (period_kind, period_start) row for each of day, week and month asked.
 

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.analytics.load_days import with_day
+from clickloom.functions.times import with_day
 from clickloom.models.regression import fit_logistic
 
 FORTNIGHT = 14

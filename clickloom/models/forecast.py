@@ -1,12 +1,12 @@
 """Next-day clicks of each video."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.analytics.load_days import with_day
 from clickloom.functions.actions import is_video_click
+from clickloom.functions.times import with_day
 from clickloom.models.regression import fit_linear
 from clickloom.scratch import materialize
 
@@ -35,6 +35,12 @@ def forecast_clicks(detail: DataFrame, first_target: date, last_target: date) ->
     )
 
 
+def forecast_next_day(detail: DataFrame, as_of: date) -> DataFrame:
+    """Each video's predicted clicks for the day after `as_of`."""
+    target = as_of + timedelta(days=1)
+    return forecast_clicks(detail, target, target)
+
+
 def _daily_series(detail: DataFrame, first_target: date, last_target: date) -> DataFrame:
     """A row for every day after a video's first click, clicked or not, with its look-backs."""
     first_example = F.date_sub(F.lit(first_target), TRAINING_DAYS)

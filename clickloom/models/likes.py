@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.analytics.load_days import with_day
 from clickloom.functions.actions import did
+from clickloom.functions.times import with_day
 from clickloom.models.regression import fit_logistic
 from clickloom.operators.joins import lookup_join
 from clickloom.scratch import materialize

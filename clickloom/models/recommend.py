@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.analytics.journeys import companions
-from clickloom.analytics.load_days import with_day
+from clickloom.functions.times import with_day
 from clickloom.operators.joins import lookup_join, with_group_total
 from clickloom.operators.ranking import highest, top_n
 from clickloom.operators.running import with_running

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.operators.joins import lookup_join
-from clickloom.plans import exports, layers, quality, window_rebuild
+from clickloom.plans import audits, exports, layers, quality, window_rebuild
 from clickloom.plans.incremental import OwnDaySummary, VideoTotals
 from clickloom.plans.warehouse import Warehouse, clean_into_detail, in_list_order
 from clickloom.scratch import scratch_folder
@@ -120,13 +120,13 @@ def scheduled_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 def video_pv_window_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the live traffic table from the detail layer, by 10 seconds, hour and day."""
     traffic = window_rebuild.window_traffic(snapshot.event_history(spark, data_dir))
-    return _leading("width_seconds", _stored(traffic, window_rebuild.WINDOW_TRAFFIC))
+    return _stored(traffic, window_rebuild.WINDOW_TRAFFIC).drop("own_date")
 
 
 def hot_videos_window_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the live top-five table from the detail layer, by 10 seconds, hour and day."""
     lists = window_rebuild.window_hot_lists(snapshot.event_history(spark, data_dir))
-    return _leading("width_seconds", _stored(lists, window_rebuild.WINDOW_HOT_LISTS))
+    return _stored(lists, window_rebuild.WINDOW_HOT_LISTS).drop("own_date")
 
 
 def export_events_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,6 +161,11 @@ def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _leading("event_date", quarantine.read())
 
 
+def mend_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the events of rejected rows that only misspell their user id or action."""
+    return quality.mend_rejected(snapshot.raw_events(spark, data_dir))
+
+
 def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields and JSON types that senders really use on each day."""
     return quality.schema_drift(snapshot.raw_events(spark, data_dir))
@@ -176,7 +181,18 @@ def ods_remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def ods_reconcile_with_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the days on which the raw layer lacks messages of the topic or holds too many."""
     messages = snapshot.topic(spark, data_dir).read()
-    return quality.reconcile(messages, snapshot.raw_events(spark, data_dir))
+    return audits.raw_against_topic(messages, snapshot.raw_events(spark, data_dir))
+
+
+def dwd_reconcile_with_ods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the landed days whose detail is stale or was never built."""
+    raw = snapshot.raw_events(spark, data_dir)
+    return audits.detail_against_raw(raw, snapshot.event_history(spark, data_dir))
+
+
+def dwd_load_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days of the detail layer that were never loaded, loaded twice or cut short."""
+    return audits.load_calendar(snapshot.event_history(spark, data_dir))
 
 
 def dws_merge_late_events(

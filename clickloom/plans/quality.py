@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.messages import (
+    EVENT_COLUMNS,
     MESSAGE_FIELDS,
     field_types,
     is_timed,
     is_valid,
+    loose_user_id,
     read_messages,
     rejection_reason,
 )
 from clickloom.plans import layers
 from clickloom.scratch import cached, materialize
 from clickloom.sinks.tables import Database, Layout, Table, partitions_of
-from clickloom.sources.topic import arrival_date
 
 log = logging.getLogger(__name__)
 
@@ -88,6 +89,22 @@ def clean_with_quarantine(database: Database, raw: DataFrame) -> Table:
     return quarantine
 
 
+def mend_rejected(raw: DataFrame) -> DataFrame:
+    """The rejected rows whose meaning is beyond doubt, each with the event that it stands for.
+
+    Mended are a quoted user id, the field name `userId`, and a padded or wrongly cased action.
+    Exporting the result gives well-formed messages that can be sent again.
+    """
+    mended = {"user_id": loose_user_id(F.col("raw_json")), "action": F.lower(F.trim("action"))}
+    return (
+        read_messages(raw, "raw_json", keep=["event_date", "raw_json"])
+        .where(~is_valid())
+        .withColumns(mended)
+        .where(is_valid())
+        .select("event_date", "raw_json", *EVENT_COLUMNS)
+    )
+
+
 def schema_drift(raw: DataFrame) -> DataFrame:
     """How many rows of each date use each top-level field with each JSON type.
 
@@ -117,28 +134,3 @@ def remove_repeats(raw_layer: Table, dates: list[str] | None = None) -> DataFram
     for event_date, rows in sorted(removed.collect()):
         log.info("removed %d repeated rows of %s", rows, event_date)
     return texts
-
-
-def reconcile(messages: DataFrame, raw: DataFrame) -> DataFrame:
-    """Per date, the rows of the topic and of the raw layer, and the copies missing or surplus.
-
-    Both sides are counted in one aggregation, so a text with many copies needs no join.
-    """
-    in_topic = messages.select(arrival_date(), "payload", F.lit(True).alias("in_topic"))
-    in_raw = raw.select("event_date", "raw_json", F.lit(False))
-    lacking = F.col("topic_rows") - F.col("raw_rows")
-    return (
-        in_topic.union(in_raw)
-        .groupBy("event_date", "payload")
-        .agg(
-            F.count_if("in_topic").alias("topic_rows"),
-            F.count_if(~F.col("in_topic")).alias("raw_rows"),
-        )
-        .groupBy("event_date")
-        .agg(
-            F.sum("topic_rows").alias("topic_rows"),
-            F.sum("raw_rows").alias("raw_rows"),
-            F.sum(F.greatest(lacking, F.lit(0))).alias("missing_rows"),
-            F.sum(F.greatest(-lacking, F.lit(0))).alias("surplus_rows"),
-        )
-    )

@@ -1,58 +1,84 @@
-"""The live tables rebuilt from stored detail, at any window widths. No click is late here."""
+"""The live tables rebuilt from stored detail, at several window widths. No click is late here."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.actions import is_video_click
-from clickloom.functions.times import DAY, HOUR, window_end
+from clickloom.functions.times import DAY, HOUR, on_days, utc_day, window_end
 from clickloom.operators.ranking import highest, top_n
-from clickloom.sinks.tables import Layout
+from clickloom.sinks.tables import Database, Layout
 from clickloom.streaming.event_clock import WINDOW_SECONDS
 from clickloom.streaming.traffic import LIVE_LIST_LENGTH
 
 DASHBOARD_WIDTHS = (WINDOW_SECONDS, HOUR, DAY)
 
+_WINDOW = ("width_seconds", "window_end")
+
 WINDOW_TRAFFIC = Layout(
     "video_pv_rebuilt",
-    "video_id string, pv bigint, uv bigint, window_end timestamp, width_seconds int",
-    ("width_seconds",),
-    sort_by=("window_end",),
+    "width_seconds int, video_id string, pv bigint, uv bigint, window_end timestamp, "
+    "own_date string",
+    ("own_date",),
+    sort_by=_WINDOW,
+    regroup=True,
 )
 WINDOW_HOT_LISTS = Layout(
     "hot_videos_topn_rebuilt",
-    "window_end timestamp, rank int, video_id string, pv bigint, width_seconds int",
-    ("width_seconds",),
-    sort_by=("window_end", "rank"),
+    "width_seconds int, window_end timestamp, rank int, video_id string, pv bigint, "
+    "own_date string",
+    ("own_date",),
+    sort_by=(*_WINDOW, "rank"),
+    regroup=True,
 )
 
-_WINDOW = ("width_seconds", "window_end")
+
+def rebuild_days(
+    database: Database,
+    detail: DataFrame,
+    days: Collection[str],
+    widths: Sequence[int] = DASHBOARD_WIDTHS,
+) -> None:
+    """Replace the windows of `days` in both tables, whichever loads their clicks came with."""
+    clicks = detail.where(on_days(F.col("event_time"), days))
+    database.table(WINDOW_TRAFFIC).replace(window_traffic(clicks, widths), days)
+    traffic = database.table(WINDOW_TRAFFIC).read(days)
+    database.table(WINDOW_HOT_LISTS).replace(_most_clicked(traffic, LIVE_LIST_LENGTH), days)
 
 
 def window_traffic(detail: DataFrame, widths: Sequence[int] = DASHBOARD_WIDTHS) -> DataFrame:
     """Clicks (`pv`) and distinct clickers (`uv`) per width, window and video."""
-    return (
-        _clicks_by_window(detail, widths)
-        .groupBy(*_WINDOW, "video_id")
-        .agg(F.count("*").alias("pv"), F.count_distinct("user_id").alias("uv"))
-    )
+    return _per_window_and_video(detail, widths, F.count_distinct("user_id").alias("uv"))
 
 
 def window_hot_lists(
     detail: DataFrame, widths: Sequence[int] = DASHBOARD_WIDTHS, length: int = LIVE_LIST_LENGTH
 ) -> DataFrame:
     """The most clicked videos of each window at each width."""
-    clicks = _clicks_by_window(detail, widths)
-    counts = clicks.groupBy(*_WINDOW, "video_id").agg(F.count("*").alias("pv"))
+    return _most_clicked(_per_window_and_video(detail, widths), length)
+
+
+def check_widths(widths: Sequence[int]) -> None:
+    """Refuse widths whose windows would straddle midnight, and so belong to two stored days."""
+    for width in widths:
+        if width <= 0 or DAY % width:
+            raise ValueError(f"a day is not a whole number of windows of {width} seconds")
+
+
+def _most_clicked(counts: DataFrame, length: int) -> DataFrame:
     return top_n(counts, _WINDOW, highest("pv"), length)
 
 
-def _clicks_by_window(detail: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Each click once per width, so that one scan of the detail serves all widths."""
+def _per_window_and_video(detail: DataFrame, widths: Sequence[int], *figures: Column) -> DataFrame:
+    """Each click is counted once per width, so that one scan of the detail serves all widths."""
+    check_widths(widths)
     end = window_end(F.unix_seconds("event_time"), F.col("width_seconds"))
     return (
         detail.where(is_video_click() & F.col("event_time").isNotNull())
         .withColumn("width_seconds", F.explode(F.lit(sorted(set(widths)))))
         .withColumn("window_end", F.timestamp_seconds(end))
+        .groupBy(*_WINDOW, "video_id")
+        .agg(F.count("*").alias("pv"), *figures)
+        .withColumn("own_date", utc_day(F.unix_seconds("window_end") - 1).cast("string"))
     )

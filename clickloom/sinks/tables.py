@@ -131,6 +131,10 @@ class Table:
                 kept = lookup_join(stored, changed.select(*keys), keys, "left_anti")
                 self.rewrite(changed.unionByName(kept))
 
+    def compact(self, partitions: Collection) -> None:
+        """Merge the many small files that appends leave in `partitions` into few large ones."""
+        self.rewrite(self.read_for_update(partitions).hint("rebalance", *self.layout.partition_by))
+
     def _create(self, folder: Folder) -> None:
         partition_by = ", ".join(self.layout.partition_by)
         holds_partitions = partition_by and folder.exists()

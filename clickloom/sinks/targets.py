@@ -90,13 +90,16 @@ class JdbcTarget:
         return _JdbcTable(self, layout)
 
 
+def by_day(layout: Layout) -> Layout:
+    """The layout in which a `TableTarget` stores a result table."""
+    columns = f"{layout.columns}, event_date string"
+    return dataclasses.replace(layout, columns=columns, partition_by=("event_date",))
+
+
 class _CatalogTable(ResultTable):
     def __init__(self, database: Database, layout: Layout):
         super().__init__(layout)
-        by_day = dataclasses.replace(
-            layout, columns=f"{layout.columns}, event_date string", partition_by=("event_date",)
-        )
-        self._table = database.table(by_day)
+        self._table = database.table(by_day(layout))
 
     def read(self) -> DataFrame:
         return self._table.read()

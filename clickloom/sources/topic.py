@@ -3,13 +3,12 @@
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.folders import Folder
-from clickloom.functions.times import DAY, date_text
+from clickloom.functions.times import date_text, on_days, span_of
 
 TOPIC_SCHEMA = "partition_id bigint, msg_offset bigint, arrived_at timestamp, payload string"
 POSITION = ("partition_id", "msg_offset")
@@ -37,15 +36,8 @@ class Topic(ABC):
 
     def read_days(self, days: Collection[str]) -> DataFrame:
         """The messages that arrived on the given UTC days, with that day as `event_date`."""
-        start, end = _midnight(min(days)), _midnight(max(days)) + DAY
-        arrived_at = F.col("arrived_at")
-        return (
-            self._read_span(start, end)
-            .where(arrived_at >= F.timestamp_seconds(F.lit(start)))
-            .where(arrived_at < F.timestamp_seconds(F.lit(end)))
-            .select("*", arrival_date())
-            .where(F.col("event_date").isin(*days))
-        )
+        messages = self._read_span(*span_of(days))
+        return messages.where(on_days(F.col("arrived_at"), days)).select("*", arrival_date())
 
     def _read_span(self, start: int, end: int) -> DataFrame:
         """At least the messages that arrived between two epoch seconds."""
@@ -123,7 +115,3 @@ class KafkaTopic(Topic):
             F.col("timestamp").alias("arrived_at"),
             F.col("value").cast("string").alias("payload"),
         )
-
-
-def _midnight(day: str) -> int:
-    return (date.fromisoformat(day) - date(1970, 1, 1)).days * DAY

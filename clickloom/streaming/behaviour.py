@@ -119,7 +119,7 @@ class ReactionsAfterClick(ClockedJob):
         return matched.select(F.inline(F.arrays_zip(*POSITION)), *EVENT_COLUMNS)
 
     def _reactions(self, events: DataFrame) -> DataFrame:
-        """Reactions, with the copies in an Arrow batch folded into lists of their positions."""
+        """Reactions, with the copies that a task reads folded into lists of their positions."""
         positions = {column: (column, "list") for column in POSITION}
         return combine_in_task(events.where(did(*REACTIONS)), [*EVENT_COLUMNS, "block"], positions)
 

@@ -1,28 +1,32 @@
 """Partial aggregation for the streaming operators that Spark gives none."""
 
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Arrow batches have 10,000 rows. This bounds the memory of a task and the length of a merged list.
+BATCHES_PER_CHUNK = 20
+
 
 def combine_in_task(
     rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, tuple[str, str]]
 ) -> DataFrame:
-    """Merge rows with equal `keys` within each Arrow batch, without a shuffle or any state.
+    """Merge rows with equal `keys` within each chunk of a task, without a shuffle or any state.
 
     Streaming deduplication and joins shuffle every row, so a flood of copies would all reach one
-    task. After this step, one row per ten thousand does. Equal keys can still occur more than
-    once. `aggregates` maps each new column to a (column, function) with min, max or list.
+    task. After this step, one row per chunk does. Equal keys can still occur more than once.
+    `aggregates` maps each new column to a (column, function) with min, max or list.
     """
     keys, wanted = list(keys), list(aggregates.values())
     produced = [*keys, *(f"{column}_{function}" for column, function in wanted)]
     names = [*keys, *aggregates]
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.Table.from_batches([batch]).group_by(keys, use_threads=False)
+        while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
+            groups = pa.Table.from_batches(chunk).group_by(keys, use_threads=False)
             yield from groups.aggregate(wanted).select(produced).rename_columns(names).to_batches()
 
     shapes = [

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickloom.sinks.tables import Database
 from clickloom.sinks.targets import TableTarget
 from clickloom.sources import snapshot
-from clickloom.streaming import behaviour, landing, running_day, traffic
+from clickloom.streaming import behaviour, landing, monitoring, running_day, traffic
 from clickloom.streaming.live_job import AppendingJob, LiveJob
 
 
@@ -39,6 +39,11 @@ def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay_appending(spark, data_dir, traffic.SpikeAlerts)
 
 
+def stream_message_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected and mistimed messages in each closed minute of arrival."""
+    return _replay_appending(spark, data_dir, monitoring.MessageQuality)
+
+
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event once, without its resent copies."""
     return _replay_appending(spark, data_dir, behaviour.DistinctEvents)

@@ -4,7 +4,9 @@ import pytest
 
 from clickloom.analytics.jobs import active_users
 from clickloom.cli import build_parser, main
-from tests.building import NOON, Inbox, message, rows_of
+from clickloom.plans import layers
+from clickloom.plans.warehouse import Warehouse
+from tests.building import NOON, Inbox, message, raw_frame, rows_of
 
 DAY = "2026-03-30"
 RANGE = ["--first", DAY, "--last", DAY]
@@ -34,6 +36,8 @@ def stored(spark, database):
         "daily --date 2026-03-30",
         "daily --topic-files t --date 2026-3-30",
         "backfill --first 2026-03-30 --last 2026-03-29",
+        "rebuild-windows --first 2026-03-30 --last 2026-03-30 --widths 7",
+        "--hive report active_users --snapshot s",
         "stream no_such_job --topic-files t --progress p",
         "stream video_daily --topic-files t --progress p --jdbc-url u",
         "stream distinct_events --topic-files t --progress p --allowance 9",
@@ -53,7 +57,7 @@ def test_a_nightly_sequence(run, stored, inbox, tmp_path, capsys):
     run("merge", "--date", DAY)
     assert stored("dws_video_totals", "video_id", "pv") == [("a", 2), ("b", 1)]
     assert stored("dws_video_own_day", "video_id", "uv") == [("a", 2), ("b", 1)]
-    run("rebuild-windows", "--widths", 60)
+    run("rebuild-windows", *RANGE, "--widths", 60)
     assert stored("hot_videos_topn_rebuilt", "rank", "video_id") == [(1, "a"), (2, "b")]
     run("export-report", *RANGE, "--path", tmp_path / "report")
     assert list((tmp_path / "report" / f"event_date={DAY}").glob("*.csv"))
@@ -63,9 +67,11 @@ def test_a_doubled_load_is_found_and_repaired(run, stored, inbox, capsys):
     for _ in range(2):
         run("land", "--date", DAY, "--topic-files", inbox.folder)
     assert run("check", *RANGE) == 1
-    run("reconcile", *RANGE, "--topic-files", inbox.folder)
+    assert run("reconcile", *RANGE, "--topic-files", inbox.folder) == 1
     assert f"|{DAY}|3|6|0|3|" in capsys.readouterr().out.replace(" ", "")
+    assert run("reconcile-detail", *RANGE) == 1
     run("remove-repeats", *RANGE)
+    assert run("reconcile-detail", *RANGE) == 0
     assert stored("ads_hot_videos", "video_id", "pv") == [("a", 2), ("b", 1)]
 
 
@@ -82,6 +88,44 @@ def test_files_are_loaded_sorted_out_and_exported(run, stored, tmp_path):
     assert file.read_text() == message().replace(" ", "") + "\n"
 
 
+def test_rejected_rows_are_mended_into_messages(spark, database, run, tmp_path):
+    texts = [message(user="1", action="Click "), message(), message(user="one")]
+    database.table(layers.RAW).append(raw_frame(spark, [(text, DAY) for text in texts]))
+    run("mend", *RANGE, "--path", tmp_path)
+    (file,) = tmp_path.glob("*/part-*")
+    assert file.read_text() == message().replace(" ", "") + "\n"
+
+
+def test_compacting_leaves_the_same_rows_in_one_file(database, run, inbox):
+    for _ in range(3):
+        run("land", "--date", DAY, "--topic-files", inbox.folder)
+    raw_layer = database.table(layers.RAW)
+    before = rows_of(raw_layer.read())
+    run("compact", "ods_user_behavior", *RANGE)
+    assert rows_of(raw_layer.read()) == before
+    assert len(raw_layer.read().inputFiles()) == 1
+
+
+def test_reports_and_models_read_the_warehouse_and_the_topic(
+    spark, database, run, inbox, tmp_path, capsys
+):
+    def saved(name: str, *columns: str) -> list[tuple]:
+        return rows_of(spark.read.parquet(str(tmp_path / name)).select(*columns))
+
+    Warehouse(database).run_day(inbox.topic, DAY)
+    run("analyze", "hot_list_movement", *RANGE, "--output", tmp_path / "lists")
+    assert saved("lists", "video_id", "days_in_a_row") == [("a", 1), ("b", 1)]
+    run("predict", "recommend_videos", *RANGE, "--output", tmp_path / "unseen")
+    assert saved("unseen", "user_id", "video_id") == [(1, "b")]
+
+    source = ["--topic-files", str(inbox.folder), "--output", str(tmp_path / "delays")]
+    main(["analyze-topic", "arrival_delay_quantiles", *RANGE, *source])
+    assert saved("delays", "percentile", "delay_ms") == [(50, 0), (90, 0), (95, 0), (99, 0)]
+
+    assert run("calendar", "--first", DAY, "--last", "2026-03-31") == 1
+    assert "|cut_short|\n|2026-03-31|0|0|0|0|missing|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_a_live_job_is_run_by_name(run, stored, inbox):
     source = ["--topic-files", inbox.folder, "--progress", inbox.progress, "--once"]
     run("stream", "video_traffic", *source, "--start", "oldest")

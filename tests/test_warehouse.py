@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 
 from clickloom.functions.times import DAY
-from clickloom.plans import exports, jobs, layers, quality
+from clickloom.plans import audits, exports, jobs, layers, quality, window_rebuild
 from clickloom.plans.incremental import OwnDaySummary, VideoTotals
 from clickloom.plans.run_dates import InvalidRunDate
 from clickloom.plans.warehouse import LoadReport, Warehouse, clean_into_detail
@@ -111,6 +111,28 @@ def test_a_repair_stores_each_text_once_and_reports_what_it_removed(spark, datab
     assert {row.copies for row in quality.remove_repeats(raw_layer).collect()} == {1}
 
 
+def test_the_calendar_tells_a_doubled_load_from_a_flood(spark):
+    def full_day(day: str) -> list[tuple]:
+        return [event(hour, second=second_of(day) + hour * 3600, date=day) for hour in range(24)]
+
+    flooded = full_day(MONDAY) + [event()] * 500
+    days = flooded + full_day(WEDNESDAY) * 2 + full_day("2026-04-02")[:13]
+    calendar = audits.load_calendar(detail_frame(spark, days)).orderBy("day").collect()
+    assert [day.status for day in calendar] == ["ok", "missing", "doubled", "cut_short"]
+
+
+def test_rebuilt_windows_take_late_loads_and_leave_other_days_alone(spark, database):
+    last_second = second_of(TUESDAY) - 1
+    on_time = [event(second=last_second), event(video="b", second=last_second + 1, date=TUESDAY)]
+    window_rebuild.rebuild_days(database, detail_frame(spark, on_time), [MONDAY, TUESDAY], [10])
+    with_late = [on_time[0], event(2, second=last_second, date=WEDNESDAY)]
+    window_rebuild.rebuild_days(database, detail_frame(spark, with_late), [MONDAY], [10])
+    assert rows_of(database.table(window_rebuild.WINDOW_TRAFFIC).read(), since=last_second) == [
+        (10, "a", 2, 2, 1, MONDAY),
+        (10, "b", 1, 1, 11, TUESDAY),
+    ]
+
+
 def test_a_late_load_rewrites_only_the_days_it_touches(spark, database):
     summary = OwnDaySummary(database)
     detail = detail_frame(
