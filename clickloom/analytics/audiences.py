@@ -33,7 +33,9 @@ def similar_audiences(
     return pairs.toDF("video_id", "other_video_id", "shared_users", "similarity")
 
 
-def video_groups(detail: DataFrame, threshold: Fraction = SIMILAR, min_shared: int = 3) -> DataFrame:
+def video_groups(
+    detail: DataFrame, threshold: Fraction = SIMILAR, min_shared: int = 3
+) -> DataFrame:
     """Group the videos that chains of similar audiences connect, under their least id.
 
     Videos with the very same audience are all linked to each other. Only one of them is compared

@@ -34,7 +34,7 @@ def movement(hot_lists: DataFrame) -> DataFrame:
 
 
 def trending(detail: DataFrame, length: int = HOT_LIST_LENGTH) -> DataFrame:
-    """Each day's videos with the highest `lift`: clicks over one more than last week's daily mean."""
+    """Each day's top videos by `lift`: clicks over one more than last week's daily mean."""
     week_before = (
         Window.partitionBy("video_id").orderBy(F.unix_date("day")).rangeBetween(-DAYS_PER_WEEK, -1)
     )

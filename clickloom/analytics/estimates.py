@@ -43,7 +43,7 @@ def frequent_videos(detail: DataFrame, min_share: float = 0.01) -> DataFrame:
     quarters. Each task shuffles one sketch per day, whatever the size of the catalogue.
     """
     tracked, most_reported = math.ceil(16 / min_share), math.ceil(2 / min_share)
-    sketch = F.call_function("approx_top_k", F.col("video_id"), F.lit(most_reported), F.lit(tracked))
+    sketch = F.call_function("approx_top_k", "video_id", F.lit(most_reported), F.lit(tracked))
     return (
         detail.where(is_video_click())
         .groupBy("event_date")

@@ -1,6 +1,7 @@
 -- Distinct users over the 1, 7 and 30 days that end with each loaded day.
 WITH visits AS (
-    SELECT DISTINCT user_id, day, min(day) OVER (PARTITION BY user_id) AS first_day FROM dated_history
+    SELECT DISTINCT user_id, day, min(day) OVER (PARTITION BY user_id) AS first_day
+    FROM dated_history
 )
 SELECT event_date,
        count(DISTINCT user_id) FILTER (visits.day = loaded.day) AS dau,

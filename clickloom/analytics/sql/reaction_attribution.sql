@@ -8,4 +8,5 @@ WITH matched AS (
     FROM event_history reaction
     WHERE action IN ('like', 'comment', 'share')
 )
-SELECT *, (epoch_us(event_time) - epoch_us(click_time)) // 1000000 AS seconds_after_click FROM matched
+SELECT *, (epoch_us(event_time) - epoch_us(click_time)) // 1000000 AS seconds_after_click
+FROM matched

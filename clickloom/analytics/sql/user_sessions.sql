@@ -6,7 +6,8 @@ WITH gaps AS (
     WINDOW timeline AS (PARTITION BY user_id ORDER BY event_time)
 ),
 visits AS (
-    SELECT *, count(*) FILTER (gap > 1800000000) OVER (PARTITION BY user_id ORDER BY event_time) AS visit
+    SELECT *, count(*) FILTER (gap > 1800000000) OVER (PARTITION BY user_id ORDER BY event_time)
+              AS visit
     FROM gaps
 )
 SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end,

@@ -13,7 +13,7 @@ DAYS_PER_MONTH = 30
 
 
 def active_users(detail: DataFrame) -> DataFrame:
-    """For each loaded day, the exact users of the last 1, 7 and 30 days and the first-time users."""
+    """Per loaded day, the exact users of the last 1, 7 and 30 days and the first-time users."""
     counts = (
         with_days_until_return(_active_days(detail), ["user_id"])
         .groupBy("day", "days_until_return")

@@ -56,7 +56,9 @@ def _signals(detail: DataFrame) -> DataFrame:
     clicks = F.sum("clicks")
     habits = (
         detail.groupBy("user_id", "video_id", "event_date")
-        .agg(F.count_if(did("click")).alias("clicks"), F.count_if(did(*REACTIONS)).alias("reactions"))
+        .agg(
+            F.count_if(did("click")).alias("clicks"), F.count_if(did(*REACTIONS)).alias("reactions")
+        )
         .groupBy("user_id")
         .agg(
             clicks.alias("click_count"),

@@ -61,7 +61,8 @@ def _by_popularity(seen: DataFrame) -> DataFrame:
     videos = seen.groupBy("video_id").agg(_settled(F.sum("interest")).alias("interest"))
     (total,) = seen.agg(F.sum("interest")).first()
     ranked = with_running(videos, highest("interest"), totals={"place": F.lit(1)})
-    return ranked.select("video_id", "place", (F.col("interest") / F.lit(total)).alias("popularity"))
+    popularity = F.col("interest") / F.lit(total)
+    return ranked.select("video_id", "place", popularity.alias("popularity"))
 
 
 def _neighbours(training: DataFrame, places: DataFrame) -> DataFrame:
@@ -75,13 +76,13 @@ def _neighbours(training: DataFrame, places: DataFrame) -> DataFrame:
 def _leading_places(seen: DataFrame, length: int) -> DataFrame:
     """Per user, enough of the most popular places to hold `length` videos they have not seen."""
     last, first = F.col("last"), F.col("first")
+    places = F.sequence(first, F.least(first + _PLACES_PER_ROW - 1, last))
     return (
         seen.groupBy("user_id")
         .agg((F.count("*") + length).alias("last"))
         .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))))
         .repartition("user_id", "first")
-        .withColumn("place", F.explode(F.sequence(first, F.least(first + _PLACES_PER_ROW - 1, last))))
-        .select("user_id", "place")
+        .select("user_id", F.explode(places).alias("place"))
     )
 
 

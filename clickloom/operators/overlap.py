@@ -192,7 +192,9 @@ def _mask_partners(items: DataFrame, n: int) -> DataFrame:
     return partners.select("item", "other", "shared")
 
 
-def _prefix_bounds(rows: DataFrame, threshold: Fraction, min_size: int, min_shared: int) -> DataFrame:
+def _prefix_bounds(
+    rows: DataFrame, threshold: Fraction, min_size: int, min_shared: int
+) -> DataFrame:
     """Per item its `size`, the `cutoff` breadth of its prefix, and the members `set_aside`.
 
     The window runs over an item's distinct breadths, of which there are few even for a hot item.

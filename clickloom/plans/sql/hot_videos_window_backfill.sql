@@ -8,7 +8,8 @@ WITH counts AS (
     GROUP BY ALL
 )
 SELECT width_seconds, window_end,
-       row_number() OVER (PARTITION BY width_seconds, window_end ORDER BY pv DESC, video_id)::INTEGER
+       row_number() OVER (PARTITION BY width_seconds, window_end
+                          ORDER BY pv DESC, video_id)::INTEGER
            AS rank,
        video_id, pv
 FROM counts

@@ -1,7 +1,9 @@
 -- The hot lists after the landed dates of the range have replaced their old detail.
 WITH landed AS (
     SELECT * FROM landed_events
-    WHERE event_date IN (SELECT strftime(DATE '2026-03-22' + n::INTEGER, '%Y-%m-%d') FROM range(8) r(n))
+    WHERE event_date IN (
+        SELECT strftime(DATE '2026-03-22' + n::INTEGER, '%Y-%m-%d') FROM range(8) r(n)
+    )
 ),
 detail AS (
     SELECT event_date, video_id, action FROM landed WHERE is_valid

@@ -163,7 +163,9 @@ class NewUsers(LiveJob):
 
     def store(self, rows: DataFrame, delivery: Delivery) -> None:
         registered = self._register.read_for_update().select(
-            "user_id", _topic_order().alias("stored_order"), F.col("event_date").alias("stored_date")
+            "user_id",
+            _topic_order().alias("stored_order"),
+            F.col("event_date").alias("stored_date"),
         )
         news = (
             _first_messages(rows)
@@ -180,8 +182,8 @@ class NewUsers(LiveJob):
                 self._register.rewrite(merged, dates)
 
     def results(self) -> DataFrame:
-        firsts = (F.col(name).alias(f"first_{name}") for name in ("arrived_at", "video_id", "action"))
-        return self._register.read().select("user_id", *firsts)
+        firsts = {name: f"first_{name}" for name in ("arrived_at", "video_id", "action")}
+        return self._register.read().select("user_id", *firsts).withColumnsRenamed(firsts)
 
 
 def _topic_order() -> Column:

@@ -45,7 +45,7 @@ class EventClock:
 
 
 def true_time(clock: Column | str, alignment: int = 1) -> Column:
-    """The time that a `clock` value, or a bound of a window that slides by `alignment`, stands for."""
+    """The true time of a `clock` value, or of a bound of a window that slides by `alignment`."""
     return F.timestamp_seconds(F.unix_seconds(clock) - _shift(alignment))
 
 

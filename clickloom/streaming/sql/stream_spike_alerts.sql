@@ -8,6 +8,7 @@ WITH minutes AS (
 SELECT make_timestamp(this.last_ts * 1000000) AS window_end, this.video_id, this.pv,
        coalesce(earlier.pv, 0) AS previous_pv
 FROM minutes this
-LEFT JOIN minutes earlier ON earlier.video_id = this.video_id AND earlier.last_ts = this.last_ts - 60
+LEFT JOIN minutes earlier
+    ON earlier.video_id = this.video_id AND earlier.last_ts = this.last_ts - 60
 WHERE this.pv >= 10 AND this.pv >= 3 * previous_pv
   AND this.last_ts <= (SELECT max(ts) - 5 FROM topic_clicks WHERE is_valid)

@@ -26,7 +26,7 @@ def sql_rows(sql: str, data_dir: str) -> list[tuple]:
 
 
 def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
-    """Columns, types and rows must be equal. Row order is free, and fractions may differ by 1e-12."""
+    """Columns, types and rows must be equal. Order is free, and fractions may differ by 1e-12."""
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert _column_types(actual) == _column_types(expected)
     actual_rows, expected_rows = _sorted_rows(actual), _sorted_rows(expected)

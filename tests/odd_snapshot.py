@@ -20,7 +20,8 @@ ODD_DATES = [
 ]
 ODD_SECONDS = [
     None, -1, 0, 9, -86_401, FIRST_SECOND, FIRST_SECOND - 1, LAST_SECOND + 1,
-    second_of("1582-10-10"), second_of("1899-12-31 23:59:59"), 1_774_872_281_000, 2**63 - 1, -(2**63),
+    second_of("1582-10-10"), second_of("1899-12-31 23:59:59"), 1_774_872_281_000,
+    2**63 - 1, -(2**63),
 ]
 ODD_TEXTS = [
     None, "", "  ", "null", "[]", "{}", "17", '"text"', "upstream fault", f"[{message()}]",
@@ -62,7 +63,8 @@ def _events(chance: random.Random, first_day: str, days: int, visits: int, users
         second = second_of(first_day) + chance.randrange(days) * DAY + int(hour * 3600)
         for _ in range(chance.randint(1, 10)):
             second += chance.choice(PAUSES)
-            video = _sometimes(chance, str(3 * (series + user % 7) + chance.randrange(3)), ODD_VIDEOS)
+            episode = 3 * (series + user % 7) + chance.randrange(3)
+            video = _sometimes(chance, str(episode), ODD_VIDEOS)
             copies = chance.choice([1] * 90 + [2] * 8 + [30, 31])
             yield from [(user, video, chance.choice(ACTIONS), second)] * copies
 
@@ -72,7 +74,7 @@ def _texts(chance: random.Random, events):
     for user, video, action, second in events:
         fields = {
             "user_id": _sometimes(chance, user, ODD_USERS),
-            "video_id": int(video) if video and video.isdigit() and chance.random() < 0.5 else video,
+            "video_id": int(video) if str(video).isdigit() and chance.random() < 0.5 else video,
             "action": _sometimes(chance, action, ODD_ACTIONS),
             "timestamp": _sometimes(chance, second, [*ODD_SECONDS, 2**63]),
         }
@@ -86,7 +88,7 @@ def _topic(chance: random.Random) -> list[tuple]:
         ((second + chance.choice([0] * 8 + [-20, 3, 16, 7200, DAY])) * 1_000_000, text)
         for text, second in _texts(chance, _events(chance, "2026-03-29", 3, 250, users))
     ]
-    return [(n % 3, n // 3, micros + n % 2 * 999, text) for n, (micros, text) in enumerate(arrivals)]
+    return [(n % 3, n // 3, at + n % 2 * 999, text) for n, (at, text) in enumerate(arrivals)]
 
 
 def _raw(chance: random.Random) -> list[tuple]:
@@ -105,7 +107,8 @@ def _history(chance: random.Random) -> list[tuple]:
         micros = sent * 1_000_000 + _sometimes(chance, 0, [1, 999_999]) if usable else None
         action = _sometimes(chance, action, ODD_ACTIONS[1:])
         if _day(second) not in ("2026-02-18", "2026-03-17"):
-            rows.append((user, video, action, sent, micros, _sometimes(chance, _day(second), ODD_DATES)))
+            load_date = _sometimes(chance, _day(second), ODD_DATES)
+            rows.append((user, video, action, sent, micros, load_date))
     return rows
 
 

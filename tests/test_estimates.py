@@ -59,14 +59,16 @@ def assert_frequent_videos(reported: list[tuple], exact: list[tuple]) -> None:
     for day, video, clicks, day_clicks in exact:
         if (day, video) in estimates_of:
             assert 200 * clicks >= day_clicks
-            assert estimates_of[day, video] == (pytest.approx(clicks, abs=day_clicks / 200), day_clicks)
+            about_right = pytest.approx(clicks, abs=day_clicks / 200)
+            assert estimates_of[day, video] == (about_right, day_clicks)
         else:
             assert 100 * clicks < day_clicks
 
 
 def test_frequent_videos_of_each_day(spark, data_dir):
     exact = """
-        SELECT event_date, video_id, count(*), (sum(count(*)) OVER (PARTITION BY event_date))::BIGINT
+        SELECT event_date, video_id, count(*),
+               (sum(count(*)) OVER (PARTITION BY event_date))::BIGINT
         FROM history_clicks GROUP BY event_date, video_id
     """
     reported = jobs.frequent_videos_approx(spark, data_dir).collect()

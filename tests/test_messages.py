@@ -42,8 +42,8 @@ def read_by_hand(text):
     fields = as_object(text) or {}
 
     def integer(name, bits):
-        value = fields.get(name)
-        return value if type(value) is int and -(2 ** (bits - 1)) <= value < 2 ** (bits - 1) else None
+        value, limit = fields.get(name), 2 ** (bits - 1)
+        return value if type(value) is int and -limit <= value < limit else None
 
     video = None if fields.get("video_id") is None else str(fields["video_id"])
     return integer("user_id", 32), video, fields.get("action"), integer("timestamp", 64)
@@ -70,7 +70,8 @@ def test_field_types_are_those_a_strict_json_parser_sees(spark):
         dict: "object",
     }
     texts = [*TEXTS, json.dumps({"note": '\\"' * 40_000})]
-    for text, found in texts_frame(spark, texts).select("text", field_types(F.col("text"))).collect():
+    typed = texts_frame(spark, texts).select("text", field_types(F.col("text")))
+    for text, found in typed.collect():
         fields = as_object(text)
         if fields is None:
             assert found is None, text

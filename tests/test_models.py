@@ -82,7 +82,9 @@ def test_recommendations_beat_the_most_popular_videos(spark, sample_dir, history
 
     users_of = Counter(video for videos in seen.values() for video in videos)
     popular = sorted(users_of, key=lambda video: (-users_of[video], video))
-    plain = {user: set([video for video in popular if video not in seen[user]][:10]) for user in seen}
+    plain = {
+        user: set([video for video in popular if video not in seen[user]][:10]) for user in seen
+    }
     hits, plain_hits = (sum(bool(of[user] & later[user]) for user in seen) for of in (lists, plain))
     assert hits > plain_hits
     assert sum(len(lists[user] - plain[user]) for user in seen) >= 0.2 * len(rows)
@@ -166,9 +168,12 @@ def test_like_probabilities_beat_any_constant_without_seeing_later_likes(history
     assert_same_predictions(rows, rows_of(like_probabilities(blind, date.fromisoformat(CUT))), 3)
 
 
-@pytest.mark.parametrize("known", [[], [event(date=CUT)], [event(date=CUT), event(1, "a", "like", date=CUT)]])
+@pytest.mark.parametrize(
+    "known", [[], [event(date=CUT)], [event(date=CUT), event(1, "a", "like", date=CUT)]]
+)
 def test_likes_can_be_scored_with_one_outcome_or_none_to_learn_from(spark, known):
-    (row,) = like_probabilities(detail_frame(spark, [*known, event()]), date.fromisoformat(CUT)).collect()
+    detail = detail_frame(spark, [*known, event()])
+    (row,) = like_probabilities(detail, date.fromisoformat(CUT)).collect()
     assert 0 < row.probability < 1
 
 
@@ -180,13 +185,15 @@ def test_segments_are_tight_and_users_lie_nearest_to_their_own(spark, data_dir):
                avg((action = 'share')::INTEGER)
         FROM event_history GROUP BY user_id
     """
-    assert users[["user_id", *RATES]].to_numpy() == pytest.approx(np.array(exact_rows(expected, data_dir)))
+    exact = np.array(exact_rows(expected, data_dir))
+    assert users[["user_id", *RATES]].to_numpy() == pytest.approx(exact)
 
     assert set(segments) == {0, 1, 2, 3}
     means = users.groupby("segment")[RATES].mean().to_numpy()
     nearest = ((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1)
     assert np.mean(nearest == segments) >= 0.95
-    assert ((points - means[segments]) ** 2).sum() <= 0.6 * ((points - points.mean(axis=0)) ** 2).sum()
+    spread = ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - means[segments]) ** 2).sum() <= 0.6 * spread
 
 
 @pytest.mark.parametrize("actions", [["click", "like", "comment", "share"], ["click"]])
@@ -209,7 +216,8 @@ def test_embeddings_tell_later_moves_from_moves_between_shuffled_videos(history)
 
 def test_every_clicked_video_gets_a_unit_vector(spark, odd_dir):
     rows = rows_of(jobs.video_embeddings(spark, odd_dir))
-    assert [row[:1] for row in rows] == exact_rows("SELECT DISTINCT video_id FROM history_clicks", odd_dir)
+    clicked = exact_rows("SELECT DISTINCT video_id FROM history_clicks", odd_dir)
+    assert [row[:1] for row in rows] == clicked
     assert np.linalg.norm([row[2] for row in rows], axis=1) == pytest.approx(1)
 
 
@@ -241,5 +249,6 @@ def test_floods_and_slow_inflation_are_abnormal_and_few_others(spark, sample_dir
 
 def test_every_user_of_odd_rows_gets_a_finite_score(spark, odd_dir):
     scores = rows_of(jobs.abnormal_user_scores(spark, odd_dir).select("user_id", "anomaly_score"))
-    assert [row[:1] for row in scores] == exact_rows("SELECT DISTINCT user_id FROM event_history", odd_dir)
+    users = exact_rows("SELECT DISTINCT user_id FROM event_history", odd_dir)
+    assert [row[:1] for row in scores] == users
     assert all(0 <= score < np.inf for _, score in scores)

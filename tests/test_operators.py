@@ -143,7 +143,8 @@ def test_no_similar_pair_is_missed(spark, broad_members, threshold, min_size, mi
 def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
     chain = [(node, node + 1) for node in range(200)]
     hub = [(node, 1000) for node in range(1001, 1200)]
-    links = frame(spark, [*chain, *hub, (-1, -2), (-2, -1), (-1, -1)], "node bigint, neighbour bigint")
+    pair = [(-1, -2), (-2, -1), (-1, -1)]
+    links = frame(spark, [*chain, *hub, *pair], "node bigint, neighbour bigint")
     components = defaultdict(list)
     for node, component in rows_of(connected_components(links)):
         components[component].append(node)
@@ -153,7 +154,7 @@ def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
 def test_pagerank_solves_the_linear_system(spark):
     chance = random.Random(3)
     ring = [(node, (node + 1) % 20, 1) for node in range(20)]
-    tangle = [(node, chance.randrange(60), chance.randint(1, 9)) for node in list(range(20, 50)) * 2]
+    tangle = [(node, chance.randrange(60), chance.randint(1, 9)) for node in [*range(20, 50)] * 2]
     size = 62
     weights = np.zeros((size, size))
     for node, target, weight in ring + tangle:

@@ -15,7 +15,9 @@ SPECIFIED_JOBS = sorted(
 )
 
 
-@pytest.mark.parametrize(("package", "name"), SPECIFIED_JOBS, ids=[job[1] for job in SPECIFIED_JOBS])
+@pytest.mark.parametrize(
+    ("package", "name"), SPECIFIED_JOBS, ids=[name for _, name in SPECIFIED_JOBS]
+)
 def test_job_returns_what_its_statement_returns(spark, data_dir, package, name):
     job = getattr(import_module(f"{package}.jobs"), name)
     assert_same_table(job(spark, data_dir), run_sql(spec_sql(package, name), data_dir))

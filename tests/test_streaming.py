@@ -13,7 +13,12 @@ from clickloom.sinks.targets import JdbcTarget, TableTarget
 from clickloom.sources import snapshot
 from clickloom.sources.topic import KafkaTopic
 from clickloom.specs import spec_sql
-from clickloom.streaming.behaviour import DistinctEvents, NewUsers, ReactionsAfterClick, UserSessions
+from clickloom.streaming.behaviour import (
+    DistinctEvents,
+    NewUsers,
+    ReactionsAfterClick,
+    UserSessions,
+)
 from clickloom.streaming.combining import combine_in_task
 from clickloom.streaming.event_clock import EventClock
 from clickloom.streaming.landing import CorrectedTraffic, LandAndClean
@@ -141,7 +146,7 @@ def test_ranking_and_traffic_keep_their_own_positions(inbox, target):
         (
             ReactionsAfterClick,
             [at(0), at(50, video="b", action="like")],
-            [at(1800, action="share"), at(1801, action="like"), at(40, video="b"), at(45, video="b")],
+            [at(1800, action="share"), at(1801, action="like"), at(40, 1, "b"), at(45, 1, "b")],
             [(0, 1, 1, "b", "like", NOON + 50), (0, 2, 1, "a", "share", NOON + 1800)],
         ),
     ],
@@ -165,8 +170,11 @@ def test_state_survives_a_restart_and_a_replay_adds_nothing(
         (NewUsers, "stream_new_users"),
     ],
 )
-def test_the_split_into_deliveries_does_not_matter(spark, database, inbox, odd_dir, kind, statement):
-    job = kind(database, snapshot.event_history(spark, odd_dir)) if kind is NewUsers else kind(database)
+def test_the_split_into_deliveries_does_not_matter(
+    spark, database, inbox, odd_dir, kind, statement
+):
+    history = snapshot.event_history(spark, odd_dir)
+    job = kind(database, history) if kind is NewUsers else kind(database)
     messages = pq.read_table(f"{odd_dir}/topic_messages.parquet")
     third = len(messages) // 3 + 1
     for part in range(3):
@@ -205,7 +213,8 @@ def test_estimated_users_count_once_across_deliveries(database, inbox):
 
 def test_a_flood_of_copies_is_merged_before_any_shuffle(spark):
     flood = spark.range(0, 50_000, 1, 1).select(F.lit(None).cast("string").alias("key"), "id")
-    merged = combine_in_task(flood, ["key"], {"last": ("id", "max"), "all": ("id", "list")}).collect()
+    aggregates = {"last": ("id", "max"), "all": ("id", "list")}
+    merged = combine_in_task(flood, ["key"], aggregates).collect()
     assert len(merged) <= 5
     assert [number for row in merged for number in row["all"]] == list(range(50_000))
     assert all(row["last"] == row["all"][-1] for row in merged)
@@ -251,7 +260,8 @@ def test_kafka_is_asked_for_the_right_positions(spark):
     reader = Mock()
     reader.format.return_value = reader.options.return_value = reader
     reader.load.return_value = spark.createDataFrame([record], schema)
-    topic = KafkaTopic(Mock(read=reader, readStream=reader), "host:1", "events", {"minPartitions": "9"})
+    session = Mock(read=reader, readStream=reader)
+    topic = KafkaTopic(session, "host:1", "events", {"minPartitions": "9"})
     common = {"kafka.bootstrap.servers": "host:1", "subscribe": "events", "minPartitions": "9"}
 
     assert rows_of(topic.read_days(["2026-03-30"])) == [(2, 7, NOON, "é", "2026-03-30")]

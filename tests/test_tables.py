@@ -75,7 +75,8 @@ def test_a_new_catalog_finds_the_files_of_an_earlier_one(spark, database, table)
 
 
 def test_a_table_that_someone_else_created_keeps_its_other_partitions(spark, database):
-    spark.sql(f"CREATE TABLE {database.name}.amounts ({COLUMNS}) USING parquet PARTITIONED BY (day)")
+    name = f"{database.name}.amounts"
+    spark.sql(f"CREATE TABLE {name} ({COLUMNS}) USING parquet PARTITIONED BY (day)")
     table = database.table(LAYOUT)
     table.append(frame(spark, STORED, COLUMNS))
     table.replace(frame(spark, STORED[:1], COLUMNS))

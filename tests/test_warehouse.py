@@ -78,7 +78,8 @@ def test_a_stopped_run_writes_no_later_layer_and_its_retry_doubles_nothing(datab
 
 
 def test_a_backfill_equals_its_days_one_by_one(spark):
-    stale = detail_frame(spark, [event(video="old", date=day) for day in (MONDAY, TUESDAY, WEDNESDAY)])
+    days = (MONDAY, TUESDAY, WEDNESDAY)
+    stale = detail_frame(spark, [event(video="old", date=day) for day in days])
     raw = raw_frame(spark, [(message(video="new"), MONDAY), ("nothing valid", TUESDAY)])
     at_once, singly = (Warehouse(Database.scratch(spark, "test")) for _ in range(2))
     for warehouse in (at_once, singly):
@@ -86,7 +87,7 @@ def test_a_backfill_equals_its_days_one_by_one(spark):
         warehouse.raw.append(raw)
 
     at_once.backfill(MONDAY, WEDNESDAY)
-    for day in (MONDAY, TUESDAY, WEDNESDAY):
+    for day in days:
         singly.backfill(day, day)
     assert at_once.hot_videos().collect() == [(MONDAY, "new", 1, 1), (WEDNESDAY, "old", 1, 1)]
     assert all_layers(at_once) == all_layers(singly)
@@ -185,7 +186,8 @@ def test_exported_lines_hold_exactly_the_detail_rows(spark, data_dir):
 
 
 def test_an_export_replaces_its_days_and_can_be_loaded_again(spark, database, tmp_path):
-    detail = detail_frame(spark, [event(video=video) for video in ODD_VIDEOS] + [event(second=None)])
+    events = [event(video=video) for video in ODD_VIDEOS]
+    detail = detail_frame(spark, [*events, event(second=None)])
     (tmp_path / "_notes.txt").write_text("not part of the export")
     for _ in range(2):
         exports.export_messages(detail, str(tmp_path))
