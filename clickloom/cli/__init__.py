@@ -13,7 +13,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clickloom", description="Video behaviour analytics.")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     parser.add_argument("--hive", action="store_true", help="keep tables in the Hive metastore")
-    commands = parser.add_subparsers(dest="command", required=True)
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web page during the run")
+    commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     for group in (warehouse, upkeep, live, reports):
         group.add_commands(commands)
     return parser
@@ -30,5 +31,6 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("clickloom").setLevel(logging.INFO)
-    spark = build_session(f"clickloom {arguments.command}", arguments.master, arguments.hive)
+    name, settings = f"clickloom {arguments.command}", {"spark.ui.enabled": str(arguments.ui)}
+    spark = build_session(name, arguments.master, arguments.hive, settings)
     return arguments.run(spark, arguments) or 0

@@ -1,6 +1,7 @@
 """Partitioned Parquet tables in Spark's catalog, with writes that are safe to repeat."""
 
 import re
+import secrets
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -135,6 +136,10 @@ class Table:
         """Merge the many small files that appends leave in `partitions` into few large ones."""
         self.rewrite(self.read_for_update(partitions).hint("rebalance", *self.layout.partition_by))
 
+    def register_partitions(self) -> None:
+        """Tell the catalog of partitions that have files but were never entered in it."""
+        self._spark.catalog.recoverPartitions(self.name)
+
     def _create(self, folder: Folder) -> None:
         partition_by = ", ".join(self.layout.partition_by)
         holds_partitions = partition_by and folder.exists()
@@ -147,7 +152,7 @@ class Table:
             {"folder": folder.uri},
         )
         if holds_partitions:
-            self._spark.catalog.recoverPartitions(self.name)
+            self.register_partitions()
 
     @cached_property
     def _schema(self) -> StructType:
@@ -172,8 +177,10 @@ class Table:
         return written.get.get("rows", 0)
 
     def _write_settings(self) -> dict[str, str]:
+        # Under Hadoop's fixed attempt number, a commit would also publish a killed write's files.
+        own_attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
         uses_hive = self._spark.conf.get("spark.sql.catalogImplementation") == "hive"
-        return PARTITIONED_WRITE_SETTINGS | (_HIVE_WRITE_SETTINGS if uses_hive else {})
+        return PARTITIONED_WRITE_SETTINGS | own_attempt | (_HIVE_WRITE_SETTINGS if uses_hive else {})
 
     def _empty(self, partitions: Collection) -> None:
         """Overwrite with no rows those of `partitions` that hold any."""

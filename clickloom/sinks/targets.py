@@ -108,6 +108,8 @@ class _CatalogTable(ResultTable):
         self._table.append(rows.withColumn("event_date", utc_day(self._second).cast("string")))
 
     def _read_seconds(self, first: int, last: int) -> DataFrame:
+        # The earlier write may have stopped between moving a new day's files and registering it.
+        self._table.register_partitions()
         days = (utc_day(F.lit(second)).cast("string") for second in (first, last))
         return super()._read_seconds(first, last).where(F.col("event_date").between(*days))
 

@@ -24,7 +24,8 @@ def spark(tmp_path_factory):
         # Far from UTC, off the full hour and with daylight saving: no result may depend on it.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    return build_session("tests", "local[*]", settings=settings)
+    # As on a cluster, a task that fails gets a second attempt.
+    return build_session("tests", "local[*,2]", settings=settings)
 
 
 @pytest.fixture(scope="session")
