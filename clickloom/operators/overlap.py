@@ -202,13 +202,15 @@ def _prefix_bounds(
     of_item = Window.partitionBy("item")
     broader = of_item.orderBy(F.desc("breadth")).rowsBetween(*BEFORE_THIS_ROW)
     set_aside, size = F.col("set_aside"), F.col("size")
+    # The union with the smallest partner that has nothing in common but the members set aside.
+    least_union = size + F.greatest(min_size - set_aside, F.lit(0))
     return (
         rows.groupBy("item", "breadth")
         .agg(F.count("*").alias("members"))
         .withColumn("size", F.sum("members").over(of_item))
         .withColumn("set_aside", F.zeroifnull(F.sum("members").over(broader)))
         .where(size >= max(min_size, min_shared))
-        .where((set_aside < min_shared) | ~_reaches(set_aside, size, threshold))
+        .where((set_aside < min_shared) | ~_reaches(set_aside, least_union, threshold))
         .groupBy("item", "size")
         .agg(F.min("breadth").alias("cutoff"), F.max("set_aside").alias("set_aside"))
     )

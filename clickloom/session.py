@@ -5,13 +5,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Each stream runs in a session of its own. Isolated, they would all compile their code anew.
+SHARED_CLASS_LOADER = {"spark.sql.artifact.isolation.enabled": "false"}
+
 SESSION_DEFAULTS = {
     # Results never depend on the session's zone; UTC only makes printed times match stored ones.
     "spark.sql.session.timeZone": "UTC",
     # Unlike INT96, this encoding carries the statistics that let readers skip row groups by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Each stream runs in a session of its own. Isolated, they would all compile their code anew.
-    "spark.sql.artifact.isolation.enabled": "false",
+    **SHARED_CLASS_LOADER,
 }
 
 # On one machine, opening a file or listing a folder is cheap, so small inputs can use all cores.

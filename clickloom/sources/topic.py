@@ -85,6 +85,10 @@ class KafkaTopic(Topic):
     The topic should stamp records with `LogAppendTime`, so that arrival times are the broker's.
     """
 
+    # Spark would read each partition of the topic in a single task, however much it holds.
+    MESSAGES_PER_TASK = 2_000_000
+    MESSAGES_PER_LIVE_TASK = 100_000
+
     def __init__(
         self, spark: SparkSession, servers: str, name: str, options: Mapping[str, str] | None = None
     ):
@@ -93,22 +97,27 @@ class KafkaTopic(Topic):
         self._options = {"kafka.bootstrap.servers": servers, "subscribe": name, **(options or {})}
 
     def read(self) -> DataFrame:
-        return self._load(self._spark.read)
+        return self._load(self._spark.read, self.MESSAGES_PER_TASK)
 
     def stream(self, progress_dir: str, from_newest: bool = False) -> DataFrame:
-        start = "latest" if from_newest else "earliest"
-        return self._load(self._spark.readStream, startingOffsets=start)
+        return self._load(
+            self._spark.readStream,
+            self.MESSAGES_PER_LIVE_TASK,
+            startingOffsets="latest" if from_newest else "earliest",
+        )
 
     def _read_span(self, start: int, end: int) -> DataFrame:
         return self._load(
             self._spark.read,
+            self.MESSAGES_PER_TASK,
             startingTimestamp=str(max(start, 0) * 1000),
             endingTimestamp=str(max(end, 0) * 1000),
             startingOffsetsByTimestampStrategy="latest",
         )
 
-    def _load(self, reader, **position: str) -> DataFrame:
-        records = reader.format("kafka").options(**(self._options | position)).load()
+    def _load(self, reader, messages_per_task: int, **position: str) -> DataFrame:
+        options = {"maxRecordsPerPartition": str(messages_per_task)} | self._options | position
+        records = reader.format("kafka").options(**options).load()
         return records.select(
             F.col("partition").cast("bigint").alias("partition_id"),
             F.col("offset").alias("msg_offset"),

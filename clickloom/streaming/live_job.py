@@ -10,19 +10,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.folders import Folder
 from clickloom.functions.messages import read_messages
-from clickloom.session import scoped_settings, shuffle_width, where_unset
+from clickloom.session import SHARED_CLASS_LOADER, scoped_settings, shuffle_width, where_unset
 from clickloom.sinks.tables import Layout
 from clickloom.sinks.targets import Target
 from clickloom.sources.topic import TOPIC_ORDER, Topic
 from clickloom.streaming.event_clock import EventClock
 
-# State lives on disk rather than on the heap, and a batch uploads only what it changed.
-STATE_DEFAULTS = {
+STREAM_DEFAULTS = {
+    # State lives on disk rather than on the heap, and a batch uploads only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    **SHARED_CLASS_LOADER,
 }
 
 # On a mounted disk Hadoop already keeps a checksum of each file, and Spark's default way of
@@ -115,7 +116,7 @@ class LiveJob(ABC):
         return store_batch
 
     def _settings(self, spark: SparkSession, checkpoint: Folder) -> dict[str, str]:
-        defaults = STATE_DEFAULTS | {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
+        defaults = STREAM_DEFAULTS | {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
         if checkpoint.is_mounted():
             defaults |= MOUNTED_DISK_DEFAULTS
         idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(self.waits_for_clock)}

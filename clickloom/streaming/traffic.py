@@ -4,11 +4,12 @@ Events for a window that has been written are dropped.
 """
 
 import dataclasses
+from abc import abstractmethod
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.actions import SUMMARY_FIGURES, add_counters, count_actions, is_video_click
+from clickloom.functions.actions import add_counters, count_actions, is_video_click
 from clickloom.functions.messages import is_valid
 from clickloom.functions.times import MINUTE
 from clickloom.operators.ranking import highest, top_n
@@ -21,7 +22,11 @@ LIVE_LIST_LENGTH = 5
 
 
 class WindowJob(ClockedJob):
-    """A job that puts out one window every `step` seconds of event time."""
+    """A job that puts out one window every `step` seconds of event time.
+
+    All state rows of a window are put out by the batch that closes it. Whatever remains to be done
+    per window is therefore a plain batch step, `finish`, and needs no state of its own.
+    """
 
     waits_for_clock = True
     step = WINDOW_SECONDS
@@ -31,12 +36,19 @@ class WindowJob(ClockedJob):
         self.step = step or self.step
         self.usual_interval = f"{self.step} seconds"
 
+    @abstractmethod
+    def finish(self, closed: DataFrame) -> DataFrame:
+        """Turn the state rows of closed windows, which carry their `window_end`, into results."""
+
+    def store(self, rows: DataFrame, delivery: Delivery) -> None:
+        super().store(self.finish(rows.withColumn("window_end", self._window_end())), delivery)
+
     def _windowed(self, messages: DataFrame, wanted: Column, steps: int = 1) -> DataFrame:
         """The wanted events, each in the windows of `steps` steps that hold it."""
         return self.clock.in_windows(self._events(messages, wanted), steps * self.step, self.step)
 
     def _window_end(self) -> Column:
-        return true_time("window.end", self.step).alias("window_end")
+        return true_time("window.end", self.step)
 
 
 class VideoTraffic(WindowJob):
@@ -55,41 +67,33 @@ class VideoTraffic(WindowJob):
     )
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return (
-            self._windowed(messages, is_valid() & is_video_click())
-            .groupBy("window", "video_id", "user_id")
-            .agg(F.count("*").alias("pv"))
-            .groupBy("window", "video_id")
-            .agg(F.sum("pv").alias("pv"), F.count("*").alias("uv"))
-            .select("video_id", "pv", "uv", self._window_end())
-        )
+        clicks = self._windowed(messages, is_valid() & is_video_click())
+        return clicks.groupBy("window", "video_id", "user_id").agg(F.count("*").alias("pv"))
 
+    def finish(self, closed: DataFrame) -> DataFrame:
+        videos = closed.groupBy("window_end", "video_id")
+        return videos.agg(F.sum("pv").alias("pv"), F.count("*").alias("uv"))
 
-class HotVideos(WindowJob):
-    """The five most clicked videos of every 10 seconds. Clicks without a user count too.
 
-    All videos of a window are put out by the batch that closes it, so that batch can rank them.
-    """
+class HotVideos(WindowJob):
+    """The five most clicked videos of every 10 seconds. Clicks without a user count too."""
 
     name = "hot_videos"
     layout = Layout(
         "hot_videos_topn",
         "window_end timestamp, rank int, video_id string, pv bigint",
         sort_by=("window_end", "rank"),
+        regroup=True,
     )
     length = LIVE_LIST_LENGTH
     steps_per_window = 1
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return (
-            self._windowed(messages, is_video_click(), self.steps_per_window)
-            .groupBy("window", "video_id")
-            .agg(F.count("*").alias("pv"))
-            .select(self._window_end(), "video_id", "pv")
-        )
+        clicks = self._windowed(messages, is_video_click(), self.steps_per_window)
+        return clicks.groupBy("window", "video_id").agg(F.count("*").alias("pv"))
 
-    def store(self, rows: DataFrame, delivery: Delivery) -> None:
-        super().store(top_n(rows, ["window_end"], highest("pv"), self.length), delivery)
+    def finish(self, closed: DataFrame) -> DataFrame:
+        return top_n(closed, ["window_end"], highest("pv"), self.length)
 
 
 class SlidingHotVideos(HotVideos):
@@ -115,14 +119,11 @@ class SiteTraffic(WindowJob):
     step = MINUTE
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return (
-            self._windowed(messages, is_valid())
-            .groupBy("window", "user_id")
-            .agg(*count_actions())
-            .groupBy("window")
-            .agg(*add_counters(), F.count("*").alias("uv"))
-            .select(self._window_end(), *SUMMARY_FIGURES)
-        )
+        events = self._windowed(messages, is_valid())
+        return events.groupBy("window", "user_id").agg(*count_actions())
+
+    def finish(self, closed: DataFrame) -> DataFrame:
+        return closed.groupBy("window_end").agg(*add_counters(), F.count("*").alias("uv"))
 
 
 class SpikeAlerts(WindowJob):
@@ -144,12 +145,11 @@ class SpikeAlerts(WindowJob):
 
     def transform(self, messages: DataFrame) -> DataFrame:
         in_last_step = F.col("event_ts") >= F.unix_seconds(self._window_end()) - self.step
-        pv, previous_pv = F.col("pv"), F.col("previous_pv")
-        return (
-            self._windowed(messages, is_valid() & is_video_click(), steps=2)
-            .groupBy("window", "video_id")
-            .agg(F.count_if(in_last_step).alias("pv"), F.count("*").alias("both_steps"))
-            .withColumn("previous_pv", F.col("both_steps") - pv)
-            .where((pv >= self.min_clicks) & (pv >= self.min_growth * previous_pv))
-            .select(self._window_end(), "video_id", pv, previous_pv)
+        clicks = self._windowed(messages, is_valid() & is_video_click(), steps=2)
+        return clicks.groupBy("window", "video_id").agg(
+            F.count_if(in_last_step).alias("pv"), F.count_if(~in_last_step).alias("previous_pv")
         )
+
+    def finish(self, closed: DataFrame) -> DataFrame:
+        pv, previous_pv = F.col("pv"), F.col("previous_pv")
+        return closed.where((pv >= self.min_clicks) & (pv >= self.min_growth * previous_pv))

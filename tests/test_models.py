@@ -211,7 +211,7 @@ def test_embeddings_tell_later_moves_from_moves_between_shuffled_videos(history)
     targets = random.Random(0).sample([target for _, target in real], len(real))
     shuffled = [(video, target) for (video, _), target in zip(real, targets) if video != target]
     similarities = [vectors[video] @ vectors[target] for video, target in real + shuffled]
-    assert area_under_roc([True] * len(real) + [False] * len(shuffled), similarities) >= 0.65
+    assert area_under_roc([True] * len(real) + [False] * len(shuffled), similarities) >= 0.75
 
 
 def test_every_clicked_video_gets_a_unit_vector(spark, odd_dir):

@@ -269,8 +269,12 @@ def test_kafka_is_asked_for_the_right_positions(spark):
         "startingTimestamp": f"{second_of('2026-03-30')}000",
         "endingTimestamp": f"{second_of('2026-03-31')}000",
         "startingOffsetsByTimestampStrategy": "latest",
+        "maxRecordsPerPartition": "2000000",
     }
     for from_newest, start in ((True, "latest"), (False, "earliest")):
         topic.stream("unused", from_newest)
-        assert reader.options.call_args.kwargs == common | {"startingOffsets": start}
+        assert reader.options.call_args.kwargs == common | {
+            "startingOffsets": start,
+            "maxRecordsPerPartition": "100000",
+        }
     reader.format.assert_called_with("kafka")
