@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.actions import ACTIONS, did, is_video_click
+from clickloom.functions.actions import REACTIONS, did, is_video_click
 from clickloom.functions.times import MICROS_PER_SECOND, VISIT_GAP
 from clickloom.operators.joins import lookup_join, with_group_total
 from clickloom.operators.pagerank import pagerank
@@ -46,9 +46,9 @@ def engagement_funnel(detail: DataFrame) -> DataFrame:
 
 def attribute_reactions(detail: DataFrame, within_seconds: int = VISIT_GAP) -> DataFrame:
     """Each like, comment and share with the user's latest click on the video shortly before it."""
-    events = detail.where(did(*ACTIONS)).select(*_VIEWING, "action", "event_time")
+    events = detail.select(*_VIEWING, "action", "event_time")
     matched = with_latest_mark(
-        events, did("click"), ~did("click"), _VIEWING, "event_time", within_seconds
+        events, is_video_click(), did(*REACTIONS), _VIEWING, "event_time", within_seconds
     ).withColumnRenamed("latest_mark", "click_time")
     micros = F.unix_micros("event_time") - F.unix_micros("click_time")
     return matched.withColumn("seconds_after_click", F.floor(micros / MICROS_PER_SECOND))

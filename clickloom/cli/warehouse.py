@@ -69,7 +69,9 @@ def merge(spark: SparkSession, arguments: Namespace) -> None:
     detail = database.table(layers.DETAIL).read(dates)
     OwnDaySummary(database).merge(detail, dates)
     database.table(estimates.USER_DIGESTS).replace(estimates.daily_digests(detail), dates)
-    VideoTotals(database).merge(detail)
+    totals, summary = VideoTotals(database), database.table(layers.SUMMARY).read()
+    if not totals.merge(summary, dates):
+        totals.rebuild(summary)
 
 
 def rebuild_windows(spark: SparkSession, arguments: Namespace) -> None:

@@ -9,6 +9,7 @@ from clickloom.analytics.journeys import companions
 from clickloom.functions.times import with_day
 from clickloom.operators.joins import lookup_join, with_group_total
 from clickloom.operators.ranking import highest, top_n
+from clickloom.operators.repeating import repeat_rows
 from clickloom.operators.running import with_running
 from clickloom.scratch import materialize
 
@@ -18,7 +19,6 @@ NEIGHBOURS = 20
 HALF_LIFE_DAYS = 7
 # The part of a score that is the video's recent popularity; the rest is personal.
 POPULARITY_WEIGHT = 0.5
-_PLACES_PER_ROW = 1024
 
 
 def recommend(detail: DataFrame, trained_until: date, length: int = 10) -> DataFrame:
@@ -75,15 +75,8 @@ def _neighbours(training: DataFrame, places: DataFrame) -> DataFrame:
 
 def _leading_places(seen: DataFrame, length: int) -> DataFrame:
     """Per user, enough of the most popular places to hold `length` videos they have not seen."""
-    last, first = F.col("last"), F.col("first")
-    places = F.sequence(first, F.least(first + _PLACES_PER_ROW - 1, last))
-    return (
-        seen.groupBy("user_id")
-        .agg((F.count("*") + length).alias("last"))
-        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))))
-        .repartition("user_id", "first")
-        .select("user_id", F.explode(places).alias("place"))
-    )
+    needed = seen.groupBy("user_id").agg((F.count("*") + length).alias("places"))
+    return repeat_rows(needed, "places").withColumnRenamed("copy", "place")
 
 
 def _settled(value: Column) -> Column:

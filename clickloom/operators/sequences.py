@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import MICROS_PER_SECOND, floor_to
-from clickloom.operators.joins import lookup_join
-from clickloom.operators.running import UP_TO_THIS_ROW
+from clickloom.operators.repeating import repeat_rows
 
 # A block is this many look-back spans long, so one row in this many is sent to two blocks.
 SPANS_PER_BLOCK = 4
@@ -55,27 +54,22 @@ def with_latest_mark(
     time: str,
     within_seconds: int,
 ) -> DataFrame:
-    """As-of join: the wanted events, each with the time of the `latest_mark` of the same keys.
+    """As-of match: the wanted events, each with the time of the `latest_mark` of the same keys.
 
     The mark lies at or before the event and at most `within_seconds` before it. Without one, or
-    with a null key or time, the new column is null. No wanted event is dropped or multiplied.
+    without a time, the new column is null. Equal events travel as one row with their count.
     """
     reach = within_seconds * MICROS_PER_SECOND
     at = F.col("_at")
-    moments = (
-        events.dropna(subset=[*keys, time])
-        .groupBy(*keys, F.unix_micros(time).alias("_at"))
-        .agg(F.bool_or(is_mark).alias("_marked"), F.bool_or(is_wanted).alias("_wanted"))
+    counted = events.groupBy(*events.columns).agg(F.count("*").alias("_copies"))
+    # The frame takes in all rows of the same instant, so a mark also serves events tied with it.
+    mark = F.max(F.when(is_mark, at)).over(Window.partitionBy(*keys, "_block").orderBy(at))
+    matched = (
+        _in_overlapping_blocks(counted.withColumn("_at", F.unix_micros(time)), reach)
+        .withColumn("latest_mark", F.when(at - mark <= reach, F.timestamp_micros(mark)))
+        .where(is_wanted & (at.isNull() | (at >= F.col("_block"))))
     )
-    so_far = Window.partitionBy(*keys, "_block").orderBy(at).rowsBetween(*UP_TO_THIS_ROW)
-    matches = (
-        _in_overlapping_blocks(moments, reach)
-        .withColumn("_mark", F.max(F.when(F.col("_marked"), at)).over(so_far))
-        .where(F.col("_wanted") & (at >= F.col("_block")) & (at - F.col("_mark") <= reach))
-        .select(*keys, F.timestamp_micros(at), F.timestamp_micros("_mark"))
-        .toDF(*keys, time, "latest_mark")
-    )
-    return lookup_join(events.where(is_wanted), matches, [*keys, time], "left")
+    return repeat_rows(matched.drop("_at", "_block"), "_copies").drop("copy")
 
 
 def session_block(time: str, gap_seconds: int) -> Column:
@@ -102,8 +96,11 @@ def session_starts(events: DataFrame, key: str, time: str, gap_seconds: int) ->
 
 
 def _in_overlapping_blocks(rows: DataFrame, reach: int) -> DataFrame:
-    """Add `_block`, the start of the row's block. A row that the next block can reach back to is
-    repeated there, and can be told from that block's own rows by lying before its start."""
+    """Add `_block`, the start of the row's block, or null if the row has no time.
+
+    A row that the next block can reach back to is repeated there, and can be told from that
+    block's own rows by lying before its start.
+    """
     length = SPANS_PER_BLOCK * max(reach, MICROS_PER_SECOND)
     own, reached = floor_to(F.col("_at"), length), floor_to(F.col("_at") + reach, length)
-    return rows.withColumn("_block", F.explode(F.sequence(own, reached, F.lit(length))))
+    return rows.withColumn("_block", F.explode_outer(F.sequence(own, reached, F.lit(length))))

@@ -66,48 +66,53 @@ def _own_day_figures(entries: DataFrame) -> DataFrame:
 
 
 class VideoTotals:
-    """Lifetime totals per video."""
+    """Lifetime totals per video, from rows of the daily summary."""
 
     def __init__(self, database: Database):
         self._table = database.table(VIDEO_TOTALS)
 
-    def merge(self, detail: DataFrame) -> None:
-        """Merge the detail rows of one or more new dates. Dates must come in ascending order.
+    def merge(self, summary: DataFrame, load_dates: Collection[str]) -> list[str]:
+        """Add those of `load_dates` that lie after all stored ones, and return them.
 
-        A date up to a video's stored `last_date` counts as merged, so a repeat changes nothing.
+        Earlier dates count as merged, so a repeat changes nothing. After one of them has been
+        corrected or loaded belatedly, use `rebuild`.
         """
         stored = self._table.read_for_update()
-        event_date = F.col("event_date")
-        new_days = (
-            detail.where(F.col("video_id").isNotNull())
-            .groupBy("video_id", "event_date")
-            .agg(*count_actions())
-            .join(stored.select("video_id", "last_date"), "video_id", "left")
-            .where(F.col("last_date").isNull() | (event_date > F.col("last_date")))
-            .select(
-                "video_id",
-                event_date.alias("first_date"),
-                event_date.alias("last_date"),
-                F.lit(1).alias("active_days"),
-                *COUNTERS,
-                F.col("pv").alias("peak_pv"),
-                event_date.alias("peak_date"),
-            )
-        )
-        totals = (
-            stored.unionByName(new_days)
-            .groupBy("video_id")
-            .agg(
-                F.min("first_date").alias("first_date"),
-                F.max("last_date").alias("last_date"),
-                F.sum("active_days").alias("active_days"),
-                *add_counters(),
-                F.max("peak_pv").alias("peak_pv"),
-                F.min_by("peak_date", F.struct(-F.col("peak_pv"), "peak_date")).alias("peak_date"),
-            )
-        )
-        self._table.rewrite(totals)
+        (merged_until,) = stored.agg(F.max("last_date")).first()
+        new_dates = [date for date in load_dates if merged_until is None or date > merged_until]
+        if new_dates:
+            new_days = _single_day_totals(summary.where(F.col("event_date").isin(new_dates)))
+            self._table.rewrite(_add_up(stored.unionByName(new_days)))
+        return new_dates
+
+    def rebuild(self, summary: DataFrame) -> None:
+        """Replace the totals by those of all dates in `summary`."""
+        self._table.rewrite(_add_up(_single_day_totals(summary)))
 
     def read(self) -> DataFrame:
         """The stored totals."""
         return self._table.read()
+
+
+def _single_day_totals(summary: DataFrame) -> DataFrame:
+    event_date = F.col("event_date")
+    return summary.where(F.col("video_id").isNotNull()).select(
+        "video_id",
+        event_date.alias("first_date"),
+        event_date.alias("last_date"),
+        F.lit(1).alias("active_days"),
+        *COUNTERS,
+        F.col("pv").alias("peak_pv"),
+        event_date.alias("peak_date"),
+    )
+
+
+def _add_up(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("video_id").agg(
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.sum("active_days").alias("active_days"),
+        *add_counters(),
+        F.max("peak_pv").alias("peak_pv"),
+        F.min_by("peak_date", F.struct(-F.col("peak_pv"), "peak_date")).alias("peak_date"),
+    )

@@ -213,7 +213,7 @@ def video_totals_upsert(
     history = snapshot.event_history(spark, data_dir)
     totals = VideoTotals(Database.scratch(spark, "totals"))
     for load_dates in _merge_schedule(history, merge_from):
-        totals.merge(history.where(F.col("event_date").isin(load_dates)))
+        totals.merge(layers.summarize(history), load_dates)
     return totals.read()
 
 

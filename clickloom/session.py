@@ -41,10 +41,9 @@ def build_session(
         builder = builder.enableHiveSupport()
     spark = builder.getOrCreate()
 
-    defaults = dict(SESSION_DEFAULTS)
+    defaults = SESSION_DEFAULTS | {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
     if runs_on_one_machine(spark):
         defaults |= SINGLE_MACHINE_DEFAULTS
-        defaults["spark.sql.shuffle.partitions"] = str(shuffle_width(spark))
     for key, value in where_unset(spark, defaults).items():
         spark.conf.set(key, value)
     return spark
@@ -56,11 +55,12 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks for shuffles that adaptive execution cannot or should not resize."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    if configured is None and runs_on_one_machine(spark):
-        return spark.sparkContext.defaultParallelism
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks in a shuffle: as configured, or else enough to keep all cores busy."""
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is not None:
+        return width
+    cores = spark.sparkContext.defaultParallelism
+    return cores if runs_on_one_machine(spark) else max(width, 2 * cores)
 
 
 def where_unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:

@@ -6,7 +6,7 @@ from clickloom.analytics.jobs import active_users
 from clickloom.cli import build_parser, main
 from clickloom.plans import layers
 from clickloom.plans.warehouse import Warehouse
-from tests.building import NOON, Inbox, message, raw_frame, rows_of
+from tests.building import NOON, Inbox, detail_frame, event, message, raw_frame, rows_of
 
 DAY = "2026-03-30"
 RANGE = ["--first", DAY, "--last", DAY]
@@ -63,6 +63,13 @@ def test_a_nightly_sequence(run, stored, inbox, tmp_path, capsys):
     assert list((tmp_path / "report" / f"event_date={DAY}").glob("*.csv"))
 
 
+def test_a_day_that_is_loaded_belatedly_still_reaches_the_totals(spark, database, run, stored):
+    for day in (DAY, "2026-03-29"):
+        Warehouse(database).load_detail(detail_frame(spark, [event(date=day)]))
+        run("merge", "--date", day)
+    assert stored("dws_video_totals", "first_date", "last_date", "pv") == [("2026-03-29", DAY, 2)]
+
+
 def test_a_doubled_load_is_found_and_repaired(run, stored, inbox, capsys):
     for _ in range(2):
         run("land", "--date", DAY, "--topic-files", inbox.folder)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clickloom.analytics import charts, dashboard, journeys, users, videos
 from clickloom.operators.joins import lookup_join
+from clickloom.operators.repeating import repeat_rows
 from clickloom.operators.running import with_running
 from clickloom.plans import layers, quality, window_rebuild
 from clickloom.session import scoped_settings
@@ -106,3 +107,10 @@ def test_a_running_total_over_one_group_is_spread_evenly(spark):
         ranked = with_running(spark.range(80_000), [F.desc("id")], totals={"rank": F.lit(1)})
         loads = rows_per_task(ranked, "rank")
     assert len(loads) == 8 and max(loads) < 15_000
+
+
+def test_the_copies_of_one_row_are_made_by_all_tasks(spark):
+    copies = repeat_rows(spark.range(1).withColumn("times", F.lit(400_001)), "times")
+    loads = rows_per_task(copies, "copy")
+    assert len(loads) == 8 and max(loads) < 80_000
+    assert sorted(copies.toArrow()["copy"].to_pylist()) == list(range(1, 400_002))

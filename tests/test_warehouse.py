@@ -162,10 +162,10 @@ def test_a_late_load_rewrites_only_the_days_it_touches(spark, database):
 
 def test_totals_take_each_date_once_and_keep_the_earliest_peak(spark, database):
     totals = VideoTotals(database)
-    totals.merge(detail_frame(spark, [event(date=MONDAY)]))
+    totals.merge(layers.summarize(detail_frame(spark, [event(date=MONDAY)])), [MONDAY])
     tuesday = detail_frame(spark, [event(date=TUESDAY), event(1, "b", "like", date=TUESDAY)])
-    totals.merge(tuesday)
-    totals.merge(tuesday)
+    assert totals.merge(layers.summarize(tuesday), [TUESDAY]) == [TUESDAY]
+    assert totals.merge(layers.summarize(tuesday), [TUESDAY]) == []
     assert rows_of(totals.read()) == [
         ("a", MONDAY, TUESDAY, 2, 2, 0, 0, 0, 1, MONDAY),
         ("b", TUESDAY, TUESDAY, 1, 0, 1, 0, 0, 0, TUESDAY),
