@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.actions import REACTIONS, did, is_video_click
 from clickloom.functions.times import MICROS_PER_SECOND, VISIT_GAP
-from clickloom.operators.joins import lookup_join, with_group_total
+from clickloom.operators.joins import with_group_total
 from clickloom.operators.pagerank import pagerank
 from clickloom.operators.sequences import with_latest_mark, with_predecessors
 

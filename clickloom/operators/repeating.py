@@ -5,17 +5,19 @@ from pyspark.sql import functions as F
 
 from clickloom.session import shuffle_width
 
-COPIES_PER_PIECE = 1024
+SHORTEST_PIECE = 1024
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Replace the positive count `times` by that many copies of its row, numbered as `copy` from 1.
 
     A large count is first cut into pieces that are dealt out, so that no task makes all its copies.
+    Pieces grow with the root of the count, which keeps both their number and their length small.
     """
     first, last = F.col("_first"), F.col(times)
-    piece_starts = F.sequence(F.lit(1), last, F.lit(COPIES_PER_PIECE))
-    copies = F.sequence(first, F.least(first + COPIES_PER_PIECE - 1, last))
+    length = F.greatest(F.lit(SHORTEST_PIECE), F.ceil(F.sqrt(last)))
+    piece_starts = F.sequence(F.lit(1), last, length)
+    copies = F.sequence(first, F.least(first + length - 1, last))
     return (
         rows.withColumn("_first", F.explode(piece_starts))
         .repartition(shuffle_width(rows.sparkSession), *rows.columns, first)

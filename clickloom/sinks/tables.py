@@ -22,7 +22,6 @@ PARTITIONED_WRITE_SETTINGS = {
     # A write costs per file more than per byte, so small partitions should not share one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
 }
-_HIVE_WRITE_SETTINGS = {"hive.exec.dynamic.partition.mode": "nonstrict"}
 _PUBLISHED = "_PUBLISHED"
 
 
@@ -178,10 +177,12 @@ class Table:
         return written.get.get("rows", 0)
 
     def _write_settings(self) -> dict[str, str]:
+        settings = dict(PARTITIONED_WRITE_SETTINGS)
         # Under Hadoop's fixed attempt number, a commit would also publish a killed write's files.
-        own_attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
-        uses_hive = self._spark.conf.get("spark.sql.catalogImplementation") == "hive"
-        return PARTITIONED_WRITE_SETTINGS | own_attempt | (_HIVE_WRITE_SETTINGS if uses_hive else {})
+        settings["mapreduce.job.application.attempt.id"] = str(secrets.randbits(31))
+        if self._spark.conf.get("spark.sql.catalogImplementation") == "hive":
+            settings["hive.exec.dynamic.partition.mode"] = "nonstrict"
+        return settings
 
     def _empty(self, partitions: Collection) -> None:
         """Overwrite with no rows those of `partitions` that hold any."""
