@@ -2,6 +2,8 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +25,10 @@ SINGLE_MACHINE_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 
+# Per session and setting: the values of the open scopes, newest first, and then the original one.
+_scoped_values: WeakKeyDictionary[SparkSession, dict[str, list[str | None]]] = WeakKeyDictionary()
+_scopes_lock = Lock()
+
 
 def build_session(
     app_name: str,
@@ -70,15 +76,30 @@ def where_unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, s
 
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings inside a `with` block and put the earlier values back after it."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
+    """Apply session settings inside a `with` block and put the earlier values back after it.
+
+    Blocks of several threads may overlap. A setting is undone only when the last of them ends.
+    """
+    applied = {}
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        with _scopes_lock:
+            values = _scoped_values.setdefault(spark, {})
+            for key, value in settings.items():
+                values.setdefault(key, [spark.conf.get(key, None)]).insert(0, value)
+                applied[key] = value
+                _assign(spark, key, value)
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _scopes_lock:
+            for key, value in applied.items():
+                values[key].remove(value)
+                _assign(spark, key, values[key][0])
+                if len(values[key]) == 1:
+                    del values[key]
+
+
+def _assign(spark: SparkSession, key: str, value: str | None) -> None:
+    if value is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, value)

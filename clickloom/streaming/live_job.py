@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +37,9 @@ MOUNTED_DISK_DEFAULTS = {
     ),
 }
 
+# A stream copies the session's settings as it starts, and must not get those of another job.
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -84,7 +88,8 @@ class LiveJob(ABC):
         """
         progress_dir = f"{progress_root}/{self.name}"
         rows = self.transform(topic.stream(progress_dir, from_newest))
-        checkpoint = Folder(rows.sparkSession, f"{progress_dir}/checkpoint")
+        spark = rows.sparkSession
+        checkpoint = Folder(spark, f"{progress_dir}/checkpoint")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             rows.writeStream.outputMode(self.output_mode)
@@ -92,7 +97,7 @@ class LiveJob(ABC):
             .foreachBatch(self._batch_writer(resumed=checkpoint.exists()))
             .trigger(**trigger)
         )
-        with scoped_settings(rows.sparkSession, self._settings(rows.sparkSession, checkpoint)):
+        with _starting, scoped_settings(spark, self._settings(spark, checkpoint)):
             return writer.start()
 
     def catch_up(self, topic: Topic, progress_root: str, from_newest: bool = False) -> None:

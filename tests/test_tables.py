@@ -1,5 +1,6 @@
 """Stored tables: what a write replaces, and what survives a failure."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -96,6 +97,16 @@ def test_scoped_settings_are_undone_after_an_error(spark):
     assert {key: spark.conf.get(key, None) for key in changes} == before
 
 
+def test_a_write_that_ends_first_leaves_the_settings_of_an_overlapping_one(spark):
+    key = "spark.sql.sources.partitionOverwriteMode"
+    with ExitStack() as first:
+        first.enter_context(scoped_settings(spark, {key: "DYNAMIC"}))
+        with scoped_settings(spark, {key: "DYNAMIC"}):
+            first.close()
+            assert spark.conf.get(key, None) == "DYNAMIC"
+    assert spark.conf.get(key, None) is None
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(shared_root(spark).removeprefix("file:") in file for file in files)
