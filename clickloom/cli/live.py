@@ -54,6 +54,7 @@ def add_commands(commands) -> None:
     pace = parser.add_mutually_exclusive_group()
     pace.add_argument("--every", help='interval between batches, such as "10 seconds"')
     pace.add_argument("--once", action="store_true", help="work off what is there and end")
+    parser.add_argument("--step", type=int, help="seconds from one window's end to the next")
     parser.add_argument("--allowance", type=int, help="seconds to wait for events out of order")
     parser.add_argument("--max-lead", type=int, help="ignore clocks more seconds ahead than this")
     parser.add_argument("--jdbc-url", help="append to this database instead of a catalog table")
@@ -74,6 +75,8 @@ def _check(arguments: Namespace) -> None:
         raise ValueError(f"{kind.name} writes to catalog tables only")
     if _clock_changes(arguments) and not issubclass(kind, ClockedJob):
         raise ValueError(f"{kind.name} does not go by the events' clock")
+    if arguments.step and not issubclass(kind, traffic.WindowJob):
+        raise ValueError(f"{kind.name} has no windows")
 
 
 def _clock_changes(arguments: Namespace) -> dict[str, int]:
@@ -93,6 +96,7 @@ def _build_job(spark: SparkSession, arguments: Namespace) -> LiveJob:
         target = JdbcTarget(spark, arguments.jdbc_url, arguments.jdbc_options)
     else:
         target = TableTarget(database_of(spark, arguments))
-    if issubclass(kind, ClockedJob):
-        return kind(target, dataclasses.replace(kind.clock, **_clock_changes(arguments)))
-    return kind(target)
+    if not issubclass(kind, ClockedJob):
+        return kind(target)
+    clock = dataclasses.replace(kind.clock, **_clock_changes(arguments))
+    return kind(target, clock, step=arguments.step) if arguments.step else kind(target, clock)

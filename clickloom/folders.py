@@ -25,9 +25,13 @@ class Folder:
         """Whether anything is stored under the path."""
         return self._files.exists(self._path)
 
-    def is_complete(self) -> bool:
-        """Whether a Spark write into the folder has finished."""
-        return (self / "_SUCCESS").exists()
+    def mark(self, state: str) -> None:
+        """Record that the folder has reached a state, in an entry that Spark's readers skip."""
+        (self / f"_{state}").make()
+
+    def is_marked(self, state: str) -> bool:
+        """Whether this run or an earlier one has recorded the state."""
+        return (self / f"_{state}").exists()
 
     def children(self) -> list["Folder"]:
         """The folder's entries, or none if it does not exist."""

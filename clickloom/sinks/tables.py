@@ -22,7 +22,6 @@ PARTITIONED_WRITE_SETTINGS = {
     # A write costs per file more than per byte, so small partitions should not share one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
 }
-_PUBLISHED = "_PUBLISHED"
 
 
 @dataclass(frozen=True)
@@ -119,6 +118,7 @@ class Table:
         staged = OwnFolder(self._spark, self._staging.uri, "rows")
         with scoped_settings(rows.sparkSession, PARTITIONED_WRITE_SETTINGS):
             rows.to(self._schema).write.mode("append").parquet(staged.uri)
+        staged.mark("complete")
         written = self._publish(staged, partitions)
         staged.remove()
         return written
@@ -201,9 +201,9 @@ class Table:
     def _finish_interrupted_rewrite(self) -> None:
         """Publish rows that a stopped run saved. Its folder is marked and left in place."""
         for staged in self._staging.children():
-            if staged.is_complete() and not (staged / _PUBLISHED).exists():
+            if staged.is_marked("complete") and not staged.is_marked("published"):
                 self._publish(staged)
-                (staged / _PUBLISHED).make()
+                staged.mark("published")
 
 
 def partitions_of(rows: DataFrame, column: str = "event_date") -> list:

@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 from clickloom.functions.times import utc_day
 from clickloom.operators.joins import lookup_join
 from clickloom.scratch import cached
+from clickloom.session import scoped_settings
 from clickloom.sinks.tables import Database, Layout
 
+# A batch has only seconds to be written, so it is split over tasks sooner than a nightly load.
+_QUICK_WRITES = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
+
 
 class ResultTable(ABC):
     """A table that grows by deliveries and holds the rows of a repeated delivery once."""
@@ -105,7 +109,8 @@ class _CatalogTable(ResultTable):
         return self._table.read()
 
     def _append(self, rows: DataFrame) -> None:
-        self._table.append(rows.withColumn("event_date", utc_day(self._second).cast("string")))
+        with scoped_settings(rows.sparkSession, _QUICK_WRITES):
+            self._table.append(rows.withColumn("event_date", utc_day(self._second).cast("string")))
 
     def _read_seconds(self, first: int, last: int) -> DataFrame:
         # The earlier write may have stopped between moving a new day's files and registering it.

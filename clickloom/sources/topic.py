@@ -73,10 +73,14 @@ class TopicFiles(Topic):
     def _offsets_at_first_start(self, progress_dir: str) -> DataFrame:
         """One row per topic partition, saved so that a restart passes over the same messages."""
         saved = Folder(self._spark, progress_dir) / "first_start"
-        if not saved.is_complete():
-            ends = self.read().groupBy("partition_id").agg(F.max("msg_offset").alias("last_offset"))
-            ends.repartition(1).write.mode("overwrite").parquet(saved.uri)
-        return self._spark.read.schema("partition_id bigint, last_offset bigint").parquet(saved.uri)
+        last_offset = F.max("msg_offset")
+        if not saved.is_marked("complete"):
+            ends = self.read().groupBy("partition_id").agg(last_offset.alias("msg_offset"))
+            ends.write.mode("append").parquet(saved.uri)
+            saved.mark("complete")
+        # A start that broke off before the mark has left offsets of its own.
+        ends = self._spark.read.schema("partition_id bigint, msg_offset bigint").parquet(saved.uri)
+        return ends.groupBy("partition_id").agg(last_offset.alias("last_offset"))
 
 
 class KafkaTopic(Topic):

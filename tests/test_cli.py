@@ -41,6 +41,7 @@ def stored(spark, database):
         "stream no_such_job --topic-files t --progress p",
         "stream video_daily --topic-files t --progress p --jdbc-url u",
         "stream distinct_events --topic-files t --progress p --allowance 9",
+        "stream user_sessions --topic-files t --progress p --step 9",
         "stream hot_videos --topic-files t --progress p --jdbc-options /no/such/file",
     ],
 )
@@ -139,6 +140,8 @@ def test_a_live_job_is_run_by_name(run, stored, inbox):
     assert stored("video_pv", "video_id", "pv", "uv") == [("a", 2, 2)]
     run("stream", "hot_videos", *source)
     assert stored("hot_videos_topn", "video_id") == []
+    run("stream", "site_traffic", *source, "--start", "oldest", "--step", 15, "--allowance", 0)
+    assert stored("site_traffic", "window_end", "pv") == [(NOON + 15, 2)]
 
 
 def test_options_are_read_from_a_file(tmp_path):
