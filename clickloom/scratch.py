@@ -7,7 +7,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.folders import OwnFolder
-from clickloom.session import runs_on_one_machine
+from clickloom.session import runs_on_one_machine, scoped_settings
+
+# Without this, cached rows keep every shuffle partition, however few the rows are.
+_RESIZE_CACHED_ROWS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -49,7 +52,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
     The lineage stays, so partitions of a lost executor are computed again.
     """
-    rows.persist()
+    with scoped_settings(rows.sparkSession, _RESIZE_CACHED_ROWS):
+        rows.persist()
     try:
         yield rows
     finally:
