@@ -53,6 +53,16 @@ class OwnFolder(Folder):
         super().__init__(spark, f"{parent}/{self.name}")
         self.make()
 
+    def add_file(self, name: str, content: bytes) -> str:
+        """Store a small file in the folder and return its address."""
+        file = self / name
+        stream = self._files.create(file._path)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return file.uri
+
     def remove(self) -> None:
         """Remove the folder with all that was written into it."""
         self._files.delete(self._path, True)

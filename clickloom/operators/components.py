@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.joins import lookup_join
-from clickloom.scratch import materialize
+from clickloom.scratch import Step, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,17 +17,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     shape, so a long chain takes logarithmically many passes. Only aggregations and lookups touch
     the links, so a hub needs no task of its own size.
     """
-    links = materialize(_without_loops(links))
+    graph = Step(_without_loops(links))
     merges = []
     for seed in count():
-        if links.isEmpty():
+        if graph.rows.isEmpty():
             break
-        merged_into = materialize(_pick_leaders(links, seed))
+        merged_into = materialize(_pick_leaders(graph.rows, seed))
         merges.append(merged_into)
-        contracted = _relabel(_relabel(links, "node", merged_into), "neighbour", merged_into)
-        links = materialize(_without_loops(contracted))
+        contracted = _relabel(_relabel(graph.rows, "node", merged_into), "neighbour", merged_into)
+        superseded, graph = graph, Step(_without_loops(contracted))
+        superseded.release()
 
-    labels = links.select("node", F.col("neighbour").alias("leader"))
+    labels = graph.rows.select("node", F.col("neighbour").alias("leader"))
     for merged_into in reversed(merges):
         labels = _relabel(merged_into, "leader", labels)
     return labels.withColumnRenamed("leader", "component")

@@ -11,6 +11,8 @@ from clickloom.session import runs_on_one_machine, scoped_settings
 
 # Without this, cached rows keep every shuffle partition, however few the rows are.
 _RESIZE_CACHED_ROWS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+# A stored step is never computed again, so its shuffle files need not wait for garbage collection.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -35,15 +37,27 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     return folder
 
 
+class Step:
+    """Rows computed once into the shared folder, for a loop that frees them when it moves on."""
+
+    def __init__(self, rows: DataFrame):
+        spark = rows.sparkSession
+        self._folder = scratch_folder(spark, "step")
+        with scoped_settings(spark, _FREE_SHUFFLE_FILES):
+            rows.write.mode("append").parquet(self._folder.uri)
+        self.rows = spark.read.schema(rows.schema).parquet(self._folder.uri)
+
+    def release(self) -> None:
+        """Remove the stored rows. Nothing may read them afterwards."""
+        self._folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and continue from there.
 
     This cuts the lineage and shows the optimizer the true size of the result.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    rows.write.mode("append").parquet(folder.uri)
-    return spark.read.schema(rows.schema).parquet(folder.uri)
+    return Step(rows).rows
 
 
 @contextmanager
