@@ -9,13 +9,14 @@ from importlib.resources import files
 
 def spec_sql(package: str, name: str) -> str:
     """The statement `name` of a package, with the views that all statements share."""
-    return with_shared_views(_read(package, name))
+    return with_shared_views(read_sql(package, name))
 
 
 def with_shared_views(statement: str) -> str:
     """Make a statement that reads the shared views complete in itself."""
-    return f"WITH\n{_read('clickloom.sources', 'shared_views')}\nSELECT * FROM (\n{statement})"
+    return f"WITH\n{read_sql('clickloom.sources', 'shared_views')}\nSELECT * FROM (\n{statement})"
 
 
-def _read(package: str, name: str) -> str:
+def read_sql(package: str, name: str) -> str:
+    """The statement `name` of a package as it is written."""
     return (files(package) / "sql" / f"{name}.sql").read_text(encoding="utf-8")

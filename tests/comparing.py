@@ -1,6 +1,7 @@
 """Comparison of a job's rows with those of its SQL statement."""
 
 import math
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
@@ -10,10 +11,10 @@ from pyspark.sql import DataFrame
 TABLES = ("topic_messages", "raw_events", "event_history", "load_requests")
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def run_sql(sql: str, data_dir: str, tables: Sequence[str] = TABLES) -> pa.Table:
     """Run a statement in DuckDB, with the tables of a snapshot as views."""
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in tables:
             path = Path(data_dir, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
