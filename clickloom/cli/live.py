@@ -14,7 +14,8 @@ from clickloom.cli.options import (
     topic_of,
 )
 from clickloom.plans import layers
-from clickloom.sinks.targets import JdbcTarget, TableTarget
+from clickloom.sinks.jdbc import JdbcTarget
+from clickloom.sinks.targets import TableTarget
 from clickloom.streaming import behaviour, landing, monitoring, running_day, traffic
 from clickloom.streaming.live_job import AppendingJob, ClockedJob, LiveJob
 

@@ -9,17 +9,14 @@ class Folder:
     """A path with the few questions that jobs ask about it, answered by Hadoop's file API."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+        self.spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._files.makeQualified(self._path).toString()
+        self.name: str = self._path.getName()
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self._spark, f"{self.uri}/{name}")
-
-    def is_mounted(self) -> bool:
-        """Whether the folder is on a mounted disk rather than in HDFS or an object store."""
-        return self.uri.startswith("file:")
+        return Folder(self.spark, f"{self.uri}/{name}")
 
     def exists(self) -> bool:
         """Whether anything is stored under the path."""
@@ -38,7 +35,7 @@ class Folder:
         if not self.exists():
             return []
         entries = self._files.listStatus(self._path)
-        return [Folder(self._spark, entry.getPath().toString()) for entry in entries]
+        return [Folder(self.spark, entry.getPath().toString()) for entry in entries]
 
     def make(self) -> None:
         """Create the folder and its parents."""
@@ -49,8 +46,7 @@ class OwnFolder(Folder):
     """A folder that this run creates under a fresh name, and therefore the only kind it removes."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.name = f"{label}_{uuid.uuid4().hex}"
-        super().__init__(spark, f"{parent}/{self.name}")
+        super().__init__(spark, f"{parent}/{label}_{uuid.uuid4().hex}")
         self.make()
 
     def add_file(self, name: str, content: bytes) -> str:

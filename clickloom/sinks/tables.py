@@ -2,9 +2,9 @@
 
 import re
 import secrets
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from clickloom.folders import Folder, OwnFolder
 from clickloom.operators.joins import lookup_join
 from clickloom.scratch import cached, scratch_folder
-from clickloom.session import scoped_settings
+from clickloom.session import scoped_settings, shuffle_width
 
 PARTITIONED_WRITE_SETTINGS = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
@@ -22,6 +22,10 @@ PARTITIONED_WRITE_SETTINGS = {
     # A write costs per file more than per byte, so small partitions should not share one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
 }
+# Spark files an empty text under its null partition. No key is null, so that stands for empty.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+Arrangement = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -30,7 +34,8 @@ class Layout:
 
     `columns` is DDL and ends with the `partition_by` columns. `regroup` shuffles rows by partition
     before a write, so that each partition gets few, evenly sized files. Tables whose rows reach
-    the write already grouped by partition do without that shuffle.
+    the write already grouped by partition do without that shuffle. A table that is stored in
+    buckets by the column `bucket_by` can be joined on it without being shuffled.
     """
 
     name: str
@@ -38,6 +43,7 @@ class Layout:
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     regroup: bool = False
+    bucket_by: str | None = None
 
 
 class Database:
@@ -67,33 +73,47 @@ class Database:
         """Open a table, creating it if absent. Existing tables and files are kept."""
         return Table(self, layout)
 
+    def existing_table(self, name: str) -> "Table":
+        """Open any table of the catalog, with the columns and partitions that it has there."""
+        columns = self.spark.catalog.listColumns(f"`{self.name}`.`{name}`")
+        declared = ", ".join(f"`{column.name}` {column.dataType}" for column in columns)
+        partition_by = tuple(column.name for column in columns if column.isPartition)
+        return self.table(Layout(name, declared, partition_by))
+
 
 class Table:
-    """A table with one writer at a time. Partitions are named by the first partition column."""
+    """A table with one writer at a time. Partitions are named by the first partition column.
+
+    Jobs may open one table with different layouts. It then has the columns of all of them, and is
+    null where the writer of a row did not know a column.
+    """
 
     def __init__(self, database: Database, layout: Layout):
         self._spark = database.spark
+        self._folder = database.folder / layout.name
         self._staging = database.folder / f"_staged/{layout.name}"
+        self._declared = StructType.fromDDL(layout.columns)
         self.layout = layout
         self.name = f"`{database.name}`.`{layout.name}`"
-        if not self._spark.catalog.tableExists(self.name):
-            self._create(database.folder / layout.name)
+        if self._spark.catalog.tableExists(self.name):
+            self._add_missing_columns()
+        else:
+            self._create(self._folder)
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
-        """The stored rows, of all partitions or only of those given."""
-        rows = self._spark.table(self.name)
-        if not self.layout.partition_by:
-            return rows
-        key = self.layout.partition_by[0]
-        if partitions is None or "" in partitions:
-            # Spark files an empty text under its null partition. No key is null, so it was empty.
-            rows = rows.fillna("", [key])
-        return rows if partitions is None else rows.where(F.col(key).isin(list(partitions)))
+        """The layout's columns of the stored rows, of all partitions or only of those given."""
+        return self._stored_rows(partitions).select(*self._declared.names)
 
     def read_for_update(self, partitions: Collection | None = None) -> DataFrame:
-        """Like `read`, for the table's writer: a rewrite that was interrupted is finished first."""
+        """All stored columns, for the table's writer: an interrupted rewrite is finished first."""
         self._finish_interrupted_rewrite()
-        return self.read(partitions)
+        return self._stored_rows(partitions)
+
+    def partitions(self) -> list[tuple[str, ...]]:
+        """The values of each partition that the catalog knows, emptied ones included."""
+        paths = (row[0] for row in self._spark.sql(f"SHOW PARTITIONS {self.name}").collect())
+        values = ([level.split("=", 1)[1] for level in path.split("/")] for path in paths)
+        return [tuple(unquote(v.replace(_NULL_PARTITION, "")) for v in each) for each in values]
 
     def append(self, rows: DataFrame) -> int:
         """Add `rows` to what is stored and return their number."""
@@ -108,21 +128,38 @@ class Table:
         self._finish_interrupted_rewrite()
         return self._write(rows, overwrite=True, partitions=partitions)
 
-    def rewrite(self, rows: DataFrame, partitions: Collection = ()) -> int:
+    def rewrite(
+        self, rows: DataFrame, partitions: Collection = (), arrange: Arrangement | None = None
+    ) -> int:
         """Like `replace`, for rows that are computed from the very partitions they replace.
 
         A stop during the swap would leave nothing to compute them from, so they are saved beside
         the table first, where the next writer finds them. Build `rows` on `read_for_update`.
+        `arrange` deals the saved rows into the tasks that write the table's files.
         """
-        self._finish_interrupted_rewrite()
-        staged = OwnFolder(self._spark, self._staging.uri, "rows")
-        with scoped_settings(rows.sparkSession, PARTITIONED_WRITE_SETTINGS):
-            rows.to(self._schema).write.mode("append").parquet(staged.uri)
-        staged.mark("complete")
-        written = self._publish(staged, partitions)
+        staged = self._stage(rows)
+        written = self._publish(staged, partitions, arrange)
         staged.remove()
         return written
 
+    def rewrite_and_keep(self, rows: DataFrame) -> DataFrame:
+        """Like `rewrite`, but the saved rows are returned and last until the application ends."""
+        staged = self._stage(rows)
+        self._publish(staged)
+        staged.mark("published")
+        staged.remove_on_exit()
+        return self._spark.read.schema(rows.schema).parquet(staged.uri)
+
+    def clear(self, partitions: Iterable[Sequence[str]]) -> None:
+        """Overwrite partitions with no rows. Each is given by the values of all its columns."""
+        keys = self.layout.partition_by
+        named = ", ".join(f"{key} = :{key}" for key in keys)
+        statement = f"INSERT OVERWRITE {self.name} PARTITION ({named}) TABLE {{rows}}"
+        for values in partitions:
+            no_rows = self._spark.createDataFrame([], self._schema).drop(*keys).limit(0)
+            arguments = {key: None if value == "" else value for key, value in zip(keys, values)}
+            self._spark.sql(statement, arguments, rows=no_rows)
+
     def upsert(self, changed: DataFrame, keys: Sequence[str]) -> None:
         """Insert new rows and update stored ones by `keys`, in the partitions they fall in."""
         with cached(changed):
@@ -132,10 +169,6 @@ class Table:
                 kept = lookup_join(stored, changed.select(*keys), keys, "left_anti")
                 self.rewrite(changed.unionByName(kept))
 
-    def compact(self, partitions: Collection) -> None:
-        """Merge the many small files that appends leave in `partitions` into few large ones."""
-        self.rewrite(self.read_for_update(partitions).hint("rebalance", *self.layout.partition_by))
-
     def register_partitions(self) -> None:
         """Tell the catalog of partitions that have files but were never entered in it."""
         self._spark.catalog.recoverPartitions(self.name)
@@ -143,31 +176,50 @@ class Table:
     def _create(self, folder: Folder) -> None:
         partition_by = ", ".join(self.layout.partition_by)
         holds_partitions = partition_by and folder.exists()
+        bucket_by = self.layout.bucket_by
         folder.make()
         self._spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.layout.columns}) USING parquet "
             "OPTIONS (partitionOverwriteMode 'dynamic') "
             + (f"PARTITIONED BY ({partition_by}) " if partition_by else "")
+            + (f"CLUSTERED BY ({bucket_by}) INTO {_buckets(folder)} BUCKETS " if bucket_by else "")
             + "LOCATION :folder",
             {"folder": folder.uri},
         )
         if holds_partitions:
             self.register_partitions()
 
-    @cached_property
+    def _add_missing_columns(self) -> None:
+        stored = self._schema.names
+        missing = StructType([column for column in self._declared if column.name not in stored])
+        if missing.fields:
+            self._spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({missing.toDDL()})")
+
+    @property
     def _schema(self) -> StructType:
         return self._spark.table(self.name).schema
 
-    def _write(self, rows: DataFrame, overwrite: bool, partitions: Collection = ()) -> int:
+    def _stored_rows(self, partitions: Collection | None) -> DataFrame:
+        rows, keys = self._spark.table(self.name), self.layout.partition_by
+        maybe_empty = keys if partitions is None or "" in partitions else keys[1:]
+        if maybe_empty:
+            rows = rows.fillna("", list(maybe_empty))
+        return rows if partitions is None else rows.where(F.col(keys[0]).isin(list(partitions)))
+
+    def _write(
+        self,
+        rows: DataFrame,
+        overwrite: bool,
+        partitions: Collection = (),
+        arrange: Arrangement | None = None,
+    ) -> int:
         layout, written = self.layout, Observation()
         figures = [F.count("*").alias("rows")]
         if partitions:
             figures.append(F.collect_set(layout.partition_by[0]).alias("partitions"))
         # Spark drops the hint unless adaptive execution is on at the moment it is given.
         with scoped_settings(rows.sparkSession, self._write_settings()):
-            rows = rows.select(*self._schema.names)
-            if layout.regroup:
-                rows = rows.hint("rebalance", *layout.partition_by)
+            rows = self._in_stored_columns((arrange or self._arrange)(rows))
             rows = rows.observe(written, *figures)
             if layout.sort_by:
                 rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
@@ -176,6 +228,16 @@ class Table:
         self._empty(set(partitions) - set(written.get.get("partitions", ())))
         return written.get.get("rows", 0)
 
+    def _in_stored_columns(self, rows: DataFrame) -> DataFrame:
+        known = {*self._declared.names, *rows.columns}
+        names = self._schema.names
+        return rows.select(*(name if name in known else F.lit(None).alias(name) for name in names))
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        if self.layout.bucket_by:
+            return rows.repartition(_buckets(self._folder), self.layout.bucket_by)
+        return rows.hint("rebalance", *self.layout.partition_by) if self.layout.regroup else rows
+
     def _write_settings(self) -> dict[str, str]:
         settings = dict(PARTITIONED_WRITE_SETTINGS)
         # Under Hadoop's fixed attempt number, a commit would also publish a killed write's files.
@@ -186,17 +248,21 @@ class Table:
 
     def _empty(self, partitions: Collection) -> None:
         """Overwrite with no rows those of `partitions` that hold any."""
-        if not partitions:
-            return
-        key, stored = self.layout.partition_by[0], self.read(partitions)
-        no_rows = self._spark.createDataFrame([], stored.drop(key).schema)
-        statement = f"INSERT OVERWRITE {self.name} PARTITION ({key} = :value) TABLE {{rows}}"
-        for value in partitions_of(stored, key):
-            self._spark.sql(statement, {"value": None if value == "" else value}, rows=no_rows)
-
-    def _publish(self, staged: Folder, partitions: Collection = ()) -> int:
-        rows = self._spark.read.schema(self._schema).parquet(staged.uri)
-        return self._write(rows, overwrite=True, partitions=partitions)
+        if partitions:
+            self.clear(self.read(partitions).select(*self.layout.partition_by).distinct().collect())
+
+    def _stage(self, rows: DataFrame) -> OwnFolder:
+        self._finish_interrupted_rewrite()
+        staged = OwnFolder(self._spark, self._staging.uri, "rows")
+        with scoped_settings(rows.sparkSession, PARTITIONED_WRITE_SETTINGS):
+            rows.write.mode("append").parquet(staged.uri)
+        staged.mark("complete")
+        return staged
+
+    def _publish(
+        self, staged: Folder, partitions: Collection = (), arrange: Arrangement | None = None
+    ) -> int:
+        return self._write(self._spark.read.parquet(staged.uri), True, partitions, arrange)
 
     def _finish_interrupted_rewrite(self) -> None:
         """Publish rows that a stopped run saved. Its folder is marked and left in place."""
@@ -209,3 +275,11 @@ class Table:
 def partitions_of(rows: DataFrame, column: str = "event_date") -> list:
     """The distinct values of a day column in ascending order: at most one per calendar day."""
     return sorted(row[0] for row in rows.select(column).distinct().collect())
+
+
+def _buckets(folder: Folder) -> int:
+    """A table's number of buckets. It is noted with the files, which may outlive the catalog."""
+    noted = folder / "_buckets"
+    if not noted.children():
+        (noted / str(shuffle_width(folder.spark))).make()
+    return int(noted.children()[0].name)

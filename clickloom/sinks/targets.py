@@ -6,11 +6,12 @@ timestamp or as an epoch second.
 
 import dataclasses
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
-from typing import Protocol
+from collections.abc import Sequence
+from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from clickloom.functions.times import utc_day
 from clickloom.operators.joins import lookup_join
@@ -22,6 +23,14 @@ from clickloom.sinks.tables import Database, Layout
 _QUICK_WRITES = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
 
 
+class DaySpan(NamedTuple):
+    """The first and last epoch second that some rows have on one UTC day."""
+
+    day: str
+    first: int
+    last: int
+
+
 class ResultTable(ABC):
     """A table that grows by deliveries and holds the rows of a repeated delivery once."""
 
@@ -33,30 +42,31 @@ class ResultTable(ABC):
     def read(self) -> DataFrame:
         """All stored rows."""
 
-    def add(self, rows: DataFrame, may_repeat: bool = True) -> None:
-        """Append `rows`. If they `may_repeat` an earlier write, stored keys are left out.
+    def add(self, rows: DataFrame, may_repeat: bool | Column = True) -> None:
+        """Append `rows`. Of those that `may_repeat` an earlier write, stored keys are left out.
 
-        Only the rows' own span of time is read back for that. A write that broke off halfway is
-        completed the same way.
+        Only their own days are read back for that. A write that broke off halfway is completed the
+        same way.
         """
-        if not may_repeat:
+        if may_repeat is False:
             self._append(rows)
             return
         with cached(rows):
-            first, last = rows.agg(F.min(self._second), F.max(self._second)).first()
-            if first is not None:
-                stored = self._read_seconds(first, last).select(*self._key)
-                self._append(lookup_join(rows, stored, self._key, "left_anti"))
+            days = rows.where(F.lit(may_repeat)).groupBy(utc_day(self._second).cast("string"))
+            spans = days.agg(F.min(self._second), F.max(self._second)).collect()
+            new = rows
+            if spans:
+                stored = self._read_spans([DaySpan(*span) for span in spans])
+                new = lookup_join(rows, stored.select(*self._key), self._key, "left_anti")
+            self._append(new)
 
     @abstractmethod
     def _append(self, rows: DataFrame) -> None:
         """Write all of `rows`."""
 
-    def _read_seconds(self, first: int, last: int) -> DataFrame:
+    def _read_spans(self, spans: Sequence[DaySpan]) -> DataFrame:
         stored = self.read()
-        time = stored.schema[self._key[0]]
-        start, end = (F.lit(second).cast(time.dataType) for second in (first, last + 1))
-        return stored.where((F.col(time.name) >= start) & (F.col(time.name) < end))
+        return stored.where(_within(stored.schema[self._key[0]], spans))
 
 
 class Target(Protocol):
@@ -76,24 +86,6 @@ class TableTarget:
         return _CatalogTable(self.database, layout)
 
 
-@dataclasses.dataclass(frozen=True)
-class JdbcTarget:
-    """Tables in any database that Spark reaches over JDBC.
-
-    `options` are Spark's JDBC options: credentials, `batchsize`, `numPartitions` to limit the
-    connections, and `createTableOptions`, in which `{key}` stands for the table's key, as in
-    `ENGINE = ReplacingMergeTree ORDER BY ({key})`. Spark may run a task again that has already
-    committed its rows, so the database should enforce that key.
-    """
-
-    spark: SparkSession
-    url: str = dataclasses.field(repr=False)
-    options: Mapping[str, str] = dataclasses.field(default_factory=dict, repr=False)
-
-    def open(self, layout: Layout) -> ResultTable:
-        return _JdbcTable(self, layout)
-
-
 def by_day(layout: Layout) -> Layout:
     """The layout in which a `TableTarget` stores a result table."""
     columns = f"{layout.columns}, event_date string"
@@ -112,27 +104,17 @@ class _CatalogTable(ResultTable):
         with scoped_settings(rows.sparkSession, _QUICK_WRITES):
             self._table.append(rows.withColumn("event_date", utc_day(self._second).cast("string")))
 
-    def _read_seconds(self, first: int, last: int) -> DataFrame:
+    def _read_spans(self, spans: Sequence[DaySpan]) -> DataFrame:
         # The earlier write may have stopped between moving a new day's files and registering it.
         self._table.register_partitions()
-        days = (utc_day(F.lit(second)).cast("string") for second in (first, last))
-        return super()._read_seconds(first, last).where(F.col("event_date").between(*days))
+        stored = self._table.read_for_update([span.day for span in spans])
+        return stored.where(_within(stored.schema[self._key[0]], spans))
 
 
-class _JdbcTable(ResultTable):
-    def __init__(self, target: JdbcTarget, layout: Layout):
-        super().__init__(layout)
-        self._spark = target.spark
-        self._options = {**target.options, "url": target.url, "dbtable": layout.name}
-        clause = self._options.get("createTableOptions", "")
-        self._options["createTableOptions"] = clause.replace("{key}", ", ".join(self._key))
-        no_rows = self._spark.createDataFrame([], layout.columns)
-        self._columns = no_rows.columns
-        self._append(no_rows.limit(0))
-
-    def read(self) -> DataFrame:
-        return self._spark.read.format("jdbc").options(**self._options).load()
-
-    def _append(self, rows: DataFrame) -> None:
-        ordered = rows.select(*self._columns).sortWithinPartitions(*self._key)
-        ordered.write.format("jdbc").options(**self._options).mode("append").save()
+def _within(time: StructField, spans: Sequence[DaySpan]) -> Column:
+    """Whether a time lies in one of the spans. Halving keeps the expression shallow."""
+    if len(spans) > 1:
+        return _within(time, spans[::2]) | _within(time, spans[1::2])
+    ((_, first, last),) = spans
+    start, end = (F.lit(second).cast(time.dataType) for second in (first, last + 1))
+    return (F.col(time.name) >= start) & (F.col(time.name) < end)

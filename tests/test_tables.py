@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clickloom.scratch import materialize, shared_root
 from clickloom.session import scoped_settings
+from clickloom.sinks.parts import FOLD_EVERY, Delivery, PartsTable
 from clickloom.sinks.tables import Database, Layout, Table
 from tests.building import frame, rows_of
 
@@ -43,6 +44,7 @@ def test_any_text_can_name_a_partition(spark, database):
     table = database.table(LAYOUT)
     table.replace(frame(spark, rows, COLUMNS), days)
     assert rows_of(table.read()) == rows_of(table.read(days)) == rows
+    assert sorted(table.partitions()) == sorted((day,) for day in days)
     table.replace(frame(spark, [], COLUMNS), days)
     assert table.read().isEmpty()
 
@@ -55,7 +57,7 @@ def test_upsert_updates_and_inserts_by_keys_that_may_be_null(spark, table):
 
 
 def test_the_next_writer_finishes_an_interrupted_rewrite(spark, database, table, monkeypatch):
-    def lose_the_partition_and_stop(self, staged, partitions=()):
+    def lose_the_partition_and_stop(self, *arguments):
         self._empty(["mon"])
         raise InterruptedError
 
@@ -84,6 +86,35 @@ def test_a_table_that_someone_else_created_keeps_its_other_partitions(spark, dat
     assert rows_of(table.read()) == [STORED[0], *STORED[2:]]
 
 
+def test_a_wider_layout_adds_columns_that_other_readers_do_not_see(spark, database, table):
+    wider = Layout("amounts", f"note string, {COLUMNS}", ("day",))
+    database.table(wider).append(frame(spark, [("kept", "e", 5, "wed")], wider.columns))
+    table.rewrite(table.read_for_update(["wed"]))
+    table.append(frame(spark, [("f", 6, "wed")], COLUMNS))
+    assert rows_of(table.read(["wed"])) == [("d", 4, "wed"), ("e", 5, "wed"), ("f", 6, "wed")]
+    assert rows_of(database.table(wider).read().dropna()) == [("kept", "e", 5, "wed")]
+
+
+def test_a_new_catalog_finds_the_number_of_buckets(spark, database):
+    layout = Layout("bucketed", COLUMNS, ("day",), bucket_by="name")
+    database.table(layout).append(frame(spark, STORED, COLUMNS))
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        later = Database(spark, f"{database.name}_later", database.folder.uri).table(layout)
+    assert ("Num Buckets", "8", "") in spark.sql(f"DESCRIBE EXTENDED {later.name}").collect()
+
+
+def test_parts_are_folded_without_counting_a_repeated_delivery_twice(spark, database):
+    totals = PartsTable(database, LAYOUT, [F.sum("amount").alias("amount")])
+    part = frame(spark, [("a", 1, "mon"), (None, 2, "mon")], COLUMNS)
+    for number in (0, 1):
+        totals.add(part, ["mon"], Delivery("query", number, may_repeat=False))
+    totals.add(part.dropna(), ["mon"], Delivery("query", FOLD_EVERY - 1, may_repeat=False))
+    for _ in range(2):
+        totals.add(part, ["mon"], Delivery("query", FOLD_EVERY - 1, may_repeat=True))
+    assert rows_of(totals.read()) == [("a", "mon", 3), (None, "mon", 6)]
+    assert spark.table(f"{database.name}.amounts").count() == 4
+
+
 def test_a_database_name_cannot_carry_sql(spark):
     with pytest.raises(ValueError):
         Database(spark, "a`; DROP TABLE b")
