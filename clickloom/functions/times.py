@@ -26,14 +26,14 @@ LAST_SECOND = 253_402_300_799
 DATE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
-def usable_second(seconds: Column, earliest: int = FIRST_SECOND) -> Column:
+def usable_second(seconds: Column) -> Column:
     """The epoch second, or null if no timestamp can hold it, as when a sender used milliseconds."""
-    return F.when(seconds.between(earliest, LAST_SECOND), seconds)
+    return F.when(seconds.between(FIRST_SECOND, LAST_SECOND), seconds)
 
 
-def time_of(seconds: Column, earliest: int = FIRST_SECOND) -> Column:
+def time_of(seconds: Column) -> Column:
     """The timestamp of an epoch second, or null if the second is unusable."""
-    return F.timestamp_seconds(usable_second(seconds, earliest))
+    return F.timestamp_seconds(usable_second(seconds))
 
 
 def floor_to(value: Column, step: Column | int) -> Column:

@@ -8,23 +8,45 @@ from pyspark.sql import functions as F
 from clickloom.functions.actions import REACTIONS, did
 from clickloom.functions.messages import EVENT_COLUMNS, is_timed, is_valid, read_messages
 from clickloom.functions.times import DAY, VISIT_GAP, floor_to
-from clickloom.scratch import cached, materialize
-from clickloom.sinks.tables import Database, Layout, partitions_of
+from clickloom.scratch import cached
+from clickloom.sinks.parts import Delivery
+from clickloom.sinks.tables import Database, Layout
 from clickloom.sinks.targets import Target
 from clickloom.sources.topic import POSITION, TOPIC_ORDER, arrival_date
 from clickloom.streaming.combining import combine_in_task
 from clickloom.streaming.event_clock import EventClock, true_time
-from clickloom.streaming.live_job import AppendingJob, ClockedJob, Delivery, LiveJob
+from clickloom.streaming.live_job import AppendingJob, ClockedJob, LiveJob
 
 # Senders that were offline upload and resend events for about three days.
 UPLOAD_HORIZON = 4 * DAY
 
+KNOWN_USERS = Layout("known_users", "user_id int", sort_by=("user_id",), bucket_by="user_id")
 
-class DistinctEvents(AppendingJob):
+
+class RememberingJob(AppendingJob):
+    """A job that remembers what it has read for `remember_seconds` of its own running time.
+
+    Neither a sender's clock nor the broker's moves that time. No message is ever too late for it,
+    however far behind its partition is read, and a wrong clock harms nobody else's events.
+    """
+
+    def __init__(self, target: Target, remember_seconds: int = UPLOAD_HORIZON):
+        super().__init__(target)
+        self._memory = timedelta(seconds=remember_seconds)
+
+    def _timed_events(self, messages: DataFrame) -> DataFrame:
+        return read_messages(messages, "payload", keep=TOPIC_ORDER).where(is_valid() & is_timed())
+
+    def _with_read_time(self, rows: DataFrame, delay: timedelta) -> DataFrame:
+        stamped = rows.withColumn("read_at", F.current_timestamp())
+        return stamped.withWatermark("read_at", f"{delay // timedelta(seconds=1)} seconds")
+
+
+class DistinctEvents(RememberingJob):
     """Each event once, however often it is resent and however its text is spelled.
 
-    Events are forgotten by the broker's clock and not by their own. A late upload or a wrong
-    clock can therefore never cause an event to be lost.
+    An event that happened or arrived longer ago than the job remembers is looked up in the stored
+    table, under its own day.
     """
 
     name = "distinct_events"
@@ -35,19 +57,16 @@ class DistinctEvents(AppendingJob):
         regroup=True,
     )
 
-    def __init__(self, target: Target, remember_seconds: int = UPLOAD_HORIZON):
-        super().__init__(target)
-        self._remember_seconds = remember_seconds
-
     def transform(self, messages: DataFrame) -> DataFrame:
-        events = read_messages(messages, "payload", keep=["arrived_at"])
-        latest_copy = {"arrived_at": ("arrived_at", "max")}
-        return (
-            combine_in_task(events.where(is_valid() & is_timed()), EVENT_COLUMNS, latest_copy)
-            .withWatermark("arrived_at", f"{self._remember_seconds} seconds")
-            .dropDuplicatesWithinWatermark(list(EVENT_COLUMNS))
-            .select(*EVENT_COLUMNS)
-        )
+        first_copy = {"arrived_at": ("arrived_at", "min")}
+        events = combine_in_task(self._timed_events(messages), EVENT_COLUMNS, first_copy)
+        remembered = self._with_read_time(events, self._memory)
+        return remembered.dropDuplicatesWithinWatermark(list(EVENT_COLUMNS))
+
+    def store(self, rows: DataFrame, delivery: Delivery) -> None:
+        born = F.least("arrived_at", F.timestamp_seconds("event_ts"))
+        maybe_forgotten = born <= F.col("read_at") - F.lit(self._memory)
+        self._table.add(rows, delivery.may_repeat or maybe_forgotten)
 
 
 class UserSessions(ClockedJob):
@@ -83,10 +102,10 @@ class UserSessions(ClockedJob):
         )
 
 
-class ReactionsAfterClick(ClockedJob):
+class ReactionsAfterClick(RememberingJob):
     """Likes, comments and shares that follow the user's click on the video within 30 minutes.
 
-    Either may arrive first. Both sides wait for the other as long as the clock's allowance.
+    Either may arrive first. Each waits for the other as long as the job remembers.
     """
 
     name = "reactions_after_click"
@@ -97,25 +116,28 @@ class ReactionsAfterClick(ClockedJob):
         sort_by=("event_ts", *POSITION),
         regroup=True,
     )
-    clock = EventClock(allowance=UPLOAD_HORIZON)
+    # The machines that run the job before and after a restart may differ by this much in time.
+    _CLOCK_SKEW = timedelta(hours=1)
 
-    def __init__(self, target: Target, clock: EventClock | None = None, within: int = VISIT_GAP):
-        super().__init__(target, clock)
+    def __init__(
+        self, target: Target, remember_seconds: int = UPLOAD_HORIZON, within: int = VISIT_GAP
+    ):
+        super().__init__(target, remember_seconds)
         self._within = within
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        events = self._events(messages, is_valid() & F.col("video_id").isNotNull())
+        events = self._timed_events(messages).where(F.col("video_id").isNotNull())
         events = events.withColumn("block", floor_to(F.col("event_ts"), self._within))
-        reaction = self.clock.attach(self._reactions(events)).alias("reaction")
-        click = self.clock.attach(self._clicks(events)).alias("click")
+        reaction = self._with_read_time(self._reactions(events), self._CLOCK_SKEW).alias("reaction")
+        click = self._with_read_time(self._clicks(events), self._CLOCK_SKEW).alias("click")
         same_block = [
             F.col(f"reaction.{key}") == F.col(f"click.{key}")
             for key in ("user_id", "video_id", "block")
         ]
-        follows = F.col("reaction.clock").between(
-            F.col("click.clock"), F.col("click.clock") + F.lit(timedelta(seconds=self._within))
-        )
-        matched = reaction.join(click, [*same_block, follows], "left_semi")
+        follows = (F.col("reaction.event_ts") - F.col("click.event_ts")).between(0, self._within)
+        click_read, memory = F.col("click.read_at"), F.lit(self._memory)
+        remembered = F.col("reaction.read_at").between(click_read - memory, click_read + memory)
+        matched = reaction.join(click, [*same_block, follows, remembered], "left_semi")
         return matched.select(F.inline(F.arrays_zip(*POSITION)), *EVENT_COLUMNS)
 
     def _reactions(self, events: DataFrame) -> DataFrame:
@@ -149,37 +171,47 @@ class NewUsers(LiveJob):
         "user_id int, arrived_at timestamp, partition_id bigint, msg_offset bigint, "
         "video_id string, action string, event_date string",
         ("event_date",),
-        regroup=True,
+        bucket_by="user_id",
     )
 
     def __init__(self, database: Database, detail: DataFrame):
         """The users of `detail` are listed once, so that no batch scans the detail layer."""
         self._register = database.table(self.layout)
-        self._known = materialize(detail.select("user_id").distinct())
+        self._known = database.table(KNOWN_USERS)
+        self._known.replace(detail.select(F.col("user_id").try_cast("int")).dropna().distinct())
 
     def transform(self, messages: DataFrame) -> DataFrame:
         keep = [*TOPIC_ORDER, arrival_date()]
         return read_messages(messages, "payload", keep).where(is_valid()).drop("event_ts")
 
     def store(self, rows: DataFrame, delivery: Delivery) -> None:
+        """Newcomers are appended. Days are rewritten only if an earlier message displaces one."""
+        if delivery.may_repeat:
+            self._register.register_partitions()
+        with cached(self.news(rows)) as news:
+            dates = news.agg(F.collect_set("event_date"), F.collect_set("stored_date"))
+            entered, displaced = dates.first()
+            entries = news.drop("stored_order", "stored_date")
+            if displaced:
+                days = {*entered, *displaced}
+                merged = _first_messages(entries.unionByName(self._register.read(days)))
+                self._register.rewrite(merged, days)
+            elif entered:
+                self._register.append(entries)
+
+    def news(self, events: DataFrame) -> DataFrame:
+        """First messages that the register lacks. Both stored tables are read bucket by bucket."""
         registered = self._register.read_for_update().select(
             "user_id",
             _topic_order().alias("stored_order"),
             F.col("event_date").alias("stored_date"),
         )
-        news = (
-            _first_messages(rows)
-            .join(self._known, "user_id", "left_anti")
+        return (
+            _first_messages(events)
+            .join(self._known.read(), "user_id", "left_anti")
             .join(registered, "user_id", "left")
             .where(F.col("stored_order").isNull() | (_topic_order() < F.col("stored_order")))
         )
-        with cached(news):
-            both_dates = F.explode(F.array_compact(F.array("event_date", "stored_date")))
-            dates = partitions_of(news.select(both_dates.alias("event_date")))
-            if dates:
-                entries = news.drop("stored_order", "stored_date")
-                merged = _first_messages(entries.unionByName(self._register.read(dates)))
-                self._register.rewrite(merged, dates)
 
     def results(self) -> DataFrame:
         firsts = {name: f"first_{name}" for name in ("arrived_at", "video_id", "action")}

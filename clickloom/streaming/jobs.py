@@ -40,8 +40,8 @@ def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_message_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected and mistimed messages in each closed minute of arrival."""
-    return _replay_appending(spark, data_dir, monitoring.MessageQuality)
+    """Rejected and mistimed messages in each minute of arrival."""
+    return _replay(spark, data_dir, monitoring.MessageQuality)
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,38 +1,36 @@
 """Live jobs that take every message however late it is, and keep no state but their tables."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.actions import is_video_click
 from clickloom.functions.messages import is_timed, is_valid, read_messages
 from clickloom.functions.times import time_of, utc_day, window_end
-from clickloom.sinks.ledger import LedgerSummary
+from clickloom.operators.joins import lookup_join
+from clickloom.plans import layers
+from clickloom.sinks.parts import Delivery
 from clickloom.sinks.tables import Database, Layout
 from clickloom.sinks.targets import TableTarget
 from clickloom.sources.topic import TOPIC_ORDER
 from clickloom.streaming.event_clock import WINDOW_SECONDS
-from clickloom.streaming.live_job import Delivery, LiveJob
+from clickloom.streaming.live_job import LiveJob, TotallingJob
 
-# The live layers also hold each message's place in the topic, so they lie beside the nightly ones.
+# The warehouse's own layers, with each message's place in the topic to recognise a replay by.
 LIVE_RAW = Layout(
-    "ods_user_behavior_live",
+    layers.RAW.name,
     "partition_id bigint, msg_offset bigint, raw_json string, arrived_at timestamp",
     sort_by=TOPIC_ORDER,
 )
 LIVE_DETAIL = Layout(
-    "dwd_event_detail_live",
+    layers.DETAIL.name,
     "partition_id bigint, msg_offset bigint, user_id int, video_id string, action string, "
     "event_ts bigint, event_time timestamp, arrived_at timestamp",
     sort_by=TOPIC_ORDER,
 )
 
-CLICK_LEDGER = Layout(
-    "video_user_pv",
-    "own_date string, window_end timestamp, video_id string, user_id int, pv bigint, "
-    "delivery string",
-    ("delivery",),
-    sort_by=("window_end",),
-)
+_WINDOW_OF_VIDEO = ("own_date", "window_end", "video_id")
 CORRECTED_TRAFFIC = Layout(
     "video_pv_corrected",
     "video_id string, pv bigint, uv bigint, window_end timestamp, own_date string",
@@ -43,7 +41,10 @@ CORRECTED_TRAFFIC = Layout(
 
 
 class LandAndClean(LiveJob):
-    """The raw and detail layers, fed continuously instead of once a night."""
+    """The warehouse's raw and detail layers, fed continuously instead of once a night.
+
+    `Warehouse.publish` builds a day's summary and hot list from them, during the day or after it.
+    """
 
     name = "land_and_clean"
 
@@ -58,27 +59,33 @@ class LandAndClean(LiveJob):
     def store(self, rows: DataFrame, delivery: Delivery) -> None:
         self.raw.add(rows, delivery.may_repeat)
         events = read_messages(rows, "raw_json", keep=TOPIC_ORDER).where(is_valid())
-        event_time = time_of(F.col("event_ts"), earliest=0)
+        event_time = time_of(F.col("event_ts"))
         self.detail.add(events.withColumn("event_time", event_time), delivery.may_repeat)
 
     def results(self) -> DataFrame:
         return self.detail.read().drop("arrived_at")
 
 
-class CorrectedTraffic(LiveJob):
+class CorrectedTraffic(TotallingJob):
     """The 10-second traffic table with no click dropped: late clicks correct stored windows.
 
-    Each batch rewrites the days that its clicks happened on, so this job is meant to run a few
-    times a day beside the live traffic job, not every few seconds.
+    Clicks are kept per user, and a batch recounts only the windows and videos that it touches. It
+    rewrites their days, so this job is meant to run a few times a day and not every few seconds.
     """
 
     name = "corrected_traffic"
     usual_interval = "6 hours"
+    layout = Layout(
+        "video_user_pv",
+        "window_end timestamp, video_id string, user_id int, pv bigint, own_date string",
+        ("own_date",),
+        sort_by=("window_end",),
+        regroup=True,
+    )
 
     def __init__(self, database: Database):
-        self._tables = LedgerSummary(
-            database.table(CLICK_LEDGER), database.table(CORRECTED_TRAFFIC), _window_figures
-        )
+        super().__init__(database)
+        self._traffic = database.table(CORRECTED_TRAFFIC)
 
     def transform(self, messages: DataFrame) -> DataFrame:
         second = F.col("event_ts")
@@ -93,15 +100,20 @@ class CorrectedTraffic(LiveJob):
             )
         )
 
-    def store(self, rows: DataFrame, delivery: Delivery) -> None:
-        entries = rows.groupBy(*rows.columns).agg(F.count("*").alias("pv"))
-        self._tables.merge(entries.withColumn("delivery", F.lit(delivery.name)), [delivery.name])
-
     def results(self) -> DataFrame:
-        return self._tables.summary.read().drop("own_date")
-
-
-def _window_figures(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("own_date", "window_end", "video_id").agg(
-        F.sum("pv").alias("pv"), F.count_distinct("user_id").alias("uv")
-    )
+        return self._traffic.read().drop("own_date")
+
+    def _count(self, events: DataFrame) -> DataFrame:
+        return events.groupBy(*events.columns).agg(F.count("*").alias("pv"))
+
+    def _folds(self) -> list[Column]:
+        return [F.sum("pv").alias("pv")]
+
+    def _add(self, counts: DataFrame, days: Collection[str], delivery: Delivery) -> None:
+        touched = counts.select(*_WINDOW_OF_VIDEO).distinct()
+        stored = self._totals.parts_before(delivery, days)
+        clicks = counts.unionByName(lookup_join(stored, touched, _WINDOW_OF_VIDEO, "left_semi"))
+        users = F.count_distinct("user_id").alias("uv")
+        recounted = clicks.groupBy(*_WINDOW_OF_VIDEO).agg(*self._folds(), users)
+        self._traffic.upsert(recounted, _WINDOW_OF_VIDEO)
+        self._totals.add(counts, days, delivery)

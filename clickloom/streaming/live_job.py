@@ -1,8 +1,7 @@
 """What all live jobs share: saved progress, state settings and repeatable writes."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Collection
 from threading import Lock
 from typing import ClassVar
 
@@ -11,8 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.folders import Folder
 from clickloom.functions.messages import read_messages
+from clickloom.scratch import cached
 from clickloom.session import SHARED_CLASS_LOADER, scoped_settings, shuffle_width, where_unset
-from clickloom.sinks.tables import Layout
+from clickloom.sinks.parts import Delivery, PartsTable
+from clickloom.sinks.tables import Database, Layout, partitions_of
 from clickloom.sinks.targets import Target
 from clickloom.sources.topic import TOPIC_ORDER, Topic
 from clickloom.streaming.event_clock import EventClock
@@ -27,9 +28,9 @@ STREAM_DEFAULTS = {
     **SHARED_CLASS_LOADER,
 }
 
-# On a mounted disk Hadoop already keeps a checksum of each file, and Spark's default way of
-# renaming files starts several shell commands for each of them.
-MOUNTED_DISK_DEFAULTS = {
+# For a session whose progress lies on its own disk; no job applies these by itself. There Hadoop
+# already keeps a checksum of each file, and Spark's usual way of renaming starts shell commands.
+LOCAL_DISK_SETTINGS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"
@@ -41,18 +42,6 @@ MOUNTED_DISK_DEFAULTS = {
 _starting = Lock()
 
 
-@dataclass(frozen=True)
-class Delivery:
-    """One micro-batch on its way into the tables.
-
-    After a stop, Spark hands the unfinished batch to the job again under the same `name`. Only
-    the first batch of a resumed job `may_repeat` one that was stored in whole or in part.
-    """
-
-    name: str
-    may_repeat: bool
-
-
 class LiveJob(ABC):
     """A streaming query from the topic to stored results.
 
@@ -61,7 +50,6 @@ class LiveJob(ABC):
 
     name: ClassVar[str]
     usual_interval: str = "1 minute"
-    output_mode: ClassVar[str] = "append"
     # Whether results wait for the clock, and so may become due after the last message of a batch.
     waits_for_clock: ClassVar[bool] = False
     settings: ClassVar[dict[str, str]] = {}
@@ -92,12 +80,11 @@ class LiveJob(ABC):
         checkpoint = Folder(spark, f"{progress_dir}/checkpoint")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
-            rows.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", checkpoint.uri)
+            rows.writeStream.option("checkpointLocation", checkpoint.uri)
             .foreachBatch(self._batch_writer(resumed=checkpoint.exists()))
             .trigger(**trigger)
         )
-        with _starting, scoped_settings(spark, self._settings(spark, checkpoint)):
+        with _starting, scoped_settings(spark, self._settings(spark)):
             return writer.start()
 
     def catch_up(self, topic: Topic, progress_root: str, from_newest: bool = False) -> None:
@@ -113,21 +100,43 @@ class LiveJob(ABC):
 
         def store_batch(rows: DataFrame, batch_id: int) -> None:
             nonlocal may_repeat
-            # Batch numbers start again with a new progress folder, and so does the query id.
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self.store(rows, Delivery(f"{query_id}-{batch_id}", may_repeat))
+            self.store(rows, Delivery(query_id, batch_id, may_repeat))
             may_repeat = False
 
         return store_batch
 
-    def _settings(self, spark: SparkSession, checkpoint: Folder) -> dict[str, str]:
+    def _settings(self, spark: SparkSession) -> dict[str, str]:
         defaults = STREAM_DEFAULTS | {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
-        if checkpoint.is_mounted():
-            defaults |= MOUNTED_DISK_DEFAULTS
         idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(self.waits_for_clock)}
         return where_unset(spark, defaults) | idle_batches | self.settings
 
 
+class TotallingJob(LiveJob):
+    """A live job that counts each batch on its own and adds the counts to stored totals."""
+
+    layout: ClassVar[Layout]
+
+    def __init__(self, database: Database):
+        self._totals = PartsTable(database, self.layout, self._folds())
+
+    def store(self, rows: DataFrame, delivery: Delivery) -> None:
+        with cached(self._count(rows)) as counts:
+            if days := partitions_of(counts, self.layout.partition_by[0]):
+                self._add(counts, days, delivery)
+
+    @abstractmethod
+    def _count(self, events: DataFrame) -> DataFrame:
+        """What one batch contributes."""
+
+    @abstractmethod
+    def _folds(self) -> list[Column]:
+        """The aggregates that merge the contributions of several batches."""
+
+    def _add(self, counts: DataFrame, days: Collection[str], delivery: Delivery) -> None:
+        self._totals.add(counts, days, delivery)
+
+
 class AppendingJob(LiveJob):
     """A live job whose rows are final once they are put out, and go to one table of a target."""
 

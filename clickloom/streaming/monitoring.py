@@ -1,6 +1,6 @@
 """A live watch on the messages themselves. The other live jobs skip bad ones without a trace."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.messages import (
@@ -10,45 +10,51 @@ from clickloom.functions.messages import (
     read_messages,
     rejection_reason,
 )
-from clickloom.functions.times import MINUTE, usable_second
+from clickloom.functions.times import MINUTE, usable_second, window_end
+from clickloom.plans.layers import BY_LOAD_DATE
 from clickloom.sinks.tables import Layout
+from clickloom.sources.topic import arrival_date
 from clickloom.streaming.event_clock import ALLOWANCE_SECONDS
-from clickloom.streaming.live_job import AppendingJob
+from clickloom.streaming.live_job import TotallingJob
 
+_COUNTS = ("messages", *REJECTION_REASONS, "no_time", "behind", "ahead")
 
-class MessageQuality(AppendingJob):
+
+class MessageQuality(TotallingJob):
     """Per minute of arrival, the messages that are rejected or whose timestamps are off.
 
     Among valid events, `no_time` have no usable timestamp. `behind` and `ahead` differ from their
     arrival by more than the live jobs' allowance: the former may be dropped as late, and the
-    latter close windows early. Minutes go by the broker's clock, so no sender can disturb them.
+    latter close windows early. No minute is ever closed, so every message is counted.
     """
 
     name = "message_quality"
     layout = Layout(
-        "message_quality",
+        "message_quality_parts",
         "window_end timestamp, messages bigint, unreadable bigint, no_user bigint, "
-        "bad_action bigint, no_time bigint, behind bigint, ahead bigint",
+        "bad_action bigint, no_time bigint, behind bigint, ahead bigint, event_date string",
+        BY_LOAD_DATE,
         sort_by=("window_end",),
         regroup=True,
     )
-    waits_for_clock = True
-    # How far one partition of the topic may be read behind another.
-    partition_lag = MINUTE
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        delay = F.unix_seconds("arrived_at") - usable_second(F.col("event_ts"))
-        return (
-            read_messages(messages, "payload", keep=["arrived_at"])
-            .withWatermark("arrived_at", f"{self.partition_lag} seconds")
-            .groupBy(F.window("arrived_at", "1 minute"))
-            .agg(
-                F.count("*").alias("messages"),
-                *(F.count_if(rejection_reason() == why).alias(why) for why in REJECTION_REASONS),
-                F.count_if(is_valid() & ~is_timed()).alias("no_time"),
-                F.count_if(is_valid() & (delay > ALLOWANCE_SECONDS)).alias("behind"),
-                F.count_if(is_valid() & (delay < -ALLOWANCE_SECONDS)).alias("ahead"),
-            )
-            .withColumn("window_end", F.col("window.end"))
-            .drop("window")
+        return read_messages(messages, "payload", keep=["arrived_at"])
+
+    def results(self) -> DataFrame:
+        return self._totals.read().drop("event_date")
+
+    def _folds(self) -> list[Column]:
+        return [F.sum(name).alias(name) for name in _COUNTS]
+
+    def _count(self, events: DataFrame) -> DataFrame:
+        arrival = F.unix_seconds("arrived_at")
+        minute = F.timestamp_seconds(window_end(arrival, MINUTE)).alias("window_end")
+        delay = arrival - usable_second(F.col("event_ts"))
+        return events.groupBy(arrival_date(), minute).agg(
+            F.count("*").alias("messages"),
+            *(F.count_if(rejection_reason() == why).alias(why) for why in REJECTION_REASONS),
+            F.count_if(is_valid() & ~is_timed()).alias("no_time"),
+            F.count_if(is_valid() & (delay > ALLOWANCE_SECONDS)).alias("behind"),
+            F.count_if(is_valid() & (delay < -ALLOWANCE_SECONDS)).alias("ahead"),
         )

@@ -1,122 +1,121 @@
 """Figures of the day so far, by day of arrival, kept current as messages come in.
 
-The state holds running totals and each batch puts out the totals that changed. Writing totals
-rather than increments is what makes a repeated delivery harmless.
+These jobs keep no state but their tables and never close a day. A partition of the topic can be
+read any time behind the others, and they still end equal to the nightly run.
 """
 
-from typing import ClassVar
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.actions import SUMMARY_FIGURES, count_actions, did
+from clickloom.functions.actions import SUMMARY_FIGURES, add_counters, count_actions, did
 from clickloom.functions.messages import is_valid, read_messages
 from clickloom.functions.sketches import user_digest
-from clickloom.functions.times import DAY, date_text, floor_to
 from clickloom.plans import layers
-from clickloom.scratch import cached
-from clickloom.sinks.tables import Database, Layout, partitions_of
-from clickloom.streaming.combining import combine_in_task
-from clickloom.streaming.live_job import Delivery, LiveJob
+from clickloom.sinks.parts import Delivery, PartsTable
+from clickloom.sinks.tables import Database, Layout
+from clickloom.sources.topic import arrival_date
+from clickloom.streaming.live_job import TotallingJob
 
 _KEY = ("event_date", "video_id")
 
+DAILY_VISITS = Layout(
+    "dws_video_daily_visits",
+    "visit string, event_date string",
+    layers.BY_LOAD_DATE,
+    bucket_by="visit",
+)
 
-class RunningDayJob(LiveJob):
-    """A job that updates one row per day and video in a catalog table."""
 
-    output_mode = "update"
-    layout: ClassVar[Layout]
+class RunningDayJob(TotallingJob):
+    """A job that keeps one total per day of arrival and video."""
 
-    def __init__(self, database: Database, open_days: int = 7):
-        """A day's state is freed once messages of `open_days` days later have been read.
+    def transform(self, messages: DataFrame) -> DataFrame:
+        events = read_messages(messages, "payload", keep=[arrival_date()])
+        return events.where(is_valid()).drop("event_ts")
 
-        Days go by the broker's clock, so this only has to cover how far one partition of the topic
-        can be read behind another.
-        """
-        self._table = database.table(self.layout)
-        self._open_days = open_days
 
-    def store(self, rows: DataFrame, delivery: Delivery) -> None:
-        self._table.upsert(rows, _KEY)
+class VideoDaily(RunningDayJob):
+    """The daily summary, kept current during the day.
 
-    def results(self) -> DataFrame:
-        stored = self._table.read()
-        return stored.select(*_KEY, *stored.drop(*_KEY).columns)
+    A user adds to a video's `uv` in the first delivery of the day that has them on that video.
+    """
 
-    def _expiring(self, events: DataFrame) -> DataFrame:
-        return events.withWatermark("midnight", f"{self._open_days} days")
+    name = "video_daily"
+    layout = Layout(
+        "dws_video_daily_parts", layers.SUMMARY.columns, layers.BY_LOAD_DATE, regroup=True
+    )
 
+    def __init__(self, database: Database):
+        super().__init__(database)
+        self._visits = PartsTable(database, DAILY_VISITS)
 
-class VideoDaily(RunningDayJob):
-    """The daily summary, kept current during the day. It ends equal to the nightly run's."""
+    def results(self) -> DataFrame:
+        return self._totals.read().select(*_KEY, *SUMMARY_FIGURES)
 
-    name = "video_daily"
-    layout = layers.SUMMARY
+    def _folds(self) -> list[Column]:
+        return [*add_counters(), F.sum("uv").alias("uv")]
 
-    def transform(self, messages: DataFrame) -> DataFrame:
-        events = _events_by_day(messages)
-        visit = ["midnight", "video_id", "user_id"]
-        first_visits = self._expiring(combine_in_task(events, visit, {})).dropDuplicates(visit)
-        # First visits have no action, so they add to `uv` alone, and events to the other figures.
-        return (
-            self._expiring(events)
-            .unionByName(first_visits, allowMissingColumns=True)
-            .groupBy("midnight", "video_id")
-            .agg(*count_actions(), F.count_if(F.col("action").isNull()).alias("uv"))
-            .select(_event_date(), "video_id", *SUMMARY_FIGURES)
-        )
+    def _count(self, events: DataFrame) -> DataFrame:
+        # One column, so that its buckets serve the join. A null video has no colon before it.
+        visit = F.concat_ws(":", "event_date", "user_id", "video_id").alias("visit")
+        return events.groupBy(*_KEY, visit).agg(*count_actions())
+
+    def _add(self, counts: DataFrame, days: Collection[str], delivery: Delivery) -> None:
+        earlier = self._visits.parts_before(delivery, days).select("visit", F.lit(0).alias("uv"))
+        visits = counts.join(earlier, "visit", "left").fillna({"uv": 1})
+        self._totals.add(visits.groupBy(*_KEY).agg(*self._folds()), days, delivery)
+        self._visits.add(visits.where(F.col("uv") == 1), days, delivery)
 
 
 class DailyHotVideos(RunningDayJob):
-    """The ten most clicked videos of the day so far."""
+    """The ten most clicked videos of the day so far, in the warehouse's own hot list."""
 
     name = "daily_hot_videos"
-    layout = layers.HOT_LIST
+    layout = Layout(
+        "dws_video_daily_click_parts",
+        "video_id string, pv bigint, event_date string",
+        layers.BY_LOAD_DATE,
+        regroup=True,
+    )
 
-    def transform(self, messages: DataFrame) -> DataFrame:
-        return (
-            self._expiring(_events_by_day(messages))
-            .groupBy("midnight", "video_id")
-            .agg(F.count_if(did("click")).alias("pv"))
-            .select(_event_date(), "video_id", "pv")
-        )
-
-    def store(self, rows: DataFrame, delivery: Delivery) -> None:
-        """Counts only grow, so the new list lies within the old list and the changed videos."""
-        with cached(rows):
-            dates = partitions_of(rows)
-            if dates:
-                contenders = rows.unionByName(self._table.read_for_update(dates).drop("rank"))
-                latest = contenders.groupBy(*_KEY).agg(F.max("pv").alias("pv"))
-                self._table.rewrite(layers.hot_list(latest))
+    def __init__(self, database: Database):
+        super().__init__(database)
+        self._lists = database.table(layers.HOT_LIST)
+
+    def results(self) -> DataFrame:
+        return self._lists.read().select(*_KEY, "pv", "rank")
+
+    def _folds(self) -> list[Column]:
+        return [F.sum("pv").alias("pv")]
+
+    def _count(self, events: DataFrame) -> DataFrame:
+        return events.groupBy(*_KEY).agg(F.count_if(did("click")).alias("pv"))
+
+    def _add(self, counts: DataFrame, days: Collection[str], delivery: Delivery) -> None:
+        self._totals.add(counts, days, delivery)
+        self._lists.replace(layers.hot_list(self._totals.read(days)))
 
 
 class DailyReach(RunningDayJob):
-    """Exact clicks and estimated users per video for the day so far, in bounded state per video."""
+    """Exact clicks and estimated users per video for the day so far, in bounded space per video."""
 
     name = "daily_reach"
     layout = Layout(
-        "dws_video_daily_reach",
-        "video_id string, pv bigint, uv_estimate bigint, event_date string",
+        "dws_video_daily_reach_parts",
+        "video_id string, pv bigint, users binary, event_date string",
         layers.BY_LOAD_DATE,
         regroup=True,
     )
 
-    def transform(self, messages: DataFrame) -> DataFrame:
-        users = F.hll_sketch_estimate(user_digest()).alias("uv_estimate")
-        return (
-            self._expiring(_events_by_day(messages))
-            .groupBy("midnight", "video_id")
-            .agg(F.count_if(did("click")).alias("pv"), users)
-            .select(_event_date(), "video_id", "pv", "uv_estimate")
-        )
-
-
-def _events_by_day(messages: DataFrame) -> DataFrame:
-    midnight = F.timestamp_seconds(floor_to(F.unix_seconds("arrived_at"), DAY)).alias("midnight")
-    return read_messages(messages, "payload", keep=[midnight]).where(is_valid()).drop("event_ts")
+    def results(self) -> DataFrame:
+        estimate = F.hll_sketch_estimate("users").alias("uv_estimate")
+        return self._totals.read().select(*_KEY, "pv", estimate)
 
+    def _folds(self) -> list[Column]:
+        return [F.sum("pv").alias("pv"), F.hll_union_agg("users").alias("users")]
 
-def _event_date() -> Column:
-    return date_text(F.col("midnight")).alias("event_date")
+    def _count(self, events: DataFrame) -> DataFrame:
+        clicks = F.count_if(did("click")).alias("pv")
+        return events.groupBy(*_KEY).agg(clicks, user_digest().alias("users"))

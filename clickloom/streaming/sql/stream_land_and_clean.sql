@@ -1,5 +1,5 @@
 -- The valid messages with their positions.
 SELECT partition_id, msg_offset, user_id, video_id, action, event_ts,
-       CASE WHEN ts >= 0 THEN make_timestamp(ts * 1000000) END AS event_time, event_date
+       make_timestamp(ts * 1000000) AS event_time, event_date
 FROM topic_events
 WHERE is_valid

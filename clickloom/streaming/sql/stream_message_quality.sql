@@ -1,4 +1,4 @@
--- Rejected and mistimed messages of each minute that ended a minute before the last arrival.
+-- Rejected and mistimed messages of each minute of arrival.
 WITH delayed AS (
     SELECT *, epoch(date_trunc('second', arrived_at))::BIGINT - ts AS delay,
            user_id IS NULL AND video_id IS NULL AND action IS NULL AND event_ts IS NULL AS is_blank
@@ -14,4 +14,3 @@ SELECT date_trunc('minute', arrived_at) + INTERVAL 1 MINUTE AS window_end,
        count(*) FILTER (is_valid AND delay < -5) AS ahead
 FROM delayed
 GROUP BY window_end
-HAVING window_end <= (SELECT max(arrived_at) - INTERVAL 1 MINUTE FROM topic_messages)

@@ -7,6 +7,7 @@ import pytest
 
 from clickloom.session import build_session
 from clickloom.sinks.tables import Database
+from clickloom.streaming.live_job import LOCAL_DISK_SETTINGS
 from tests.odd_snapshot import write_odd_snapshot
 
 
@@ -25,6 +26,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         # Far from UTC, off the full hour and with daylight saving: no result may depend on it.
         "spark.sql.session.timeZone": "America/St_Johns",
+        **LOCAL_DISK_SETTINGS,
     }
     # As on a cluster, a task that fails gets a second attempt.
     return build_session("tests", "local[*,2]", settings=settings)

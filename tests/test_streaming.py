@@ -1,15 +1,21 @@
 """Live jobs across deliveries, stops and replays."""
 
+import time
 import uuid
 from datetime import UTC, datetime
+from pathlib import Path
 from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import DAY, HOUR
-from clickloom.sinks.targets import JdbcTarget, TableTarget
+from clickloom.plans.warehouse import Warehouse
+from clickloom.session import scoped_settings
+from clickloom.sinks.jdbc import JdbcTarget
+from clickloom.sinks.targets import TableTarget
 from clickloom.sources import snapshot
 from clickloom.sources.topic import KafkaTopic
 from clickloom.specs import spec_sql
@@ -22,6 +28,7 @@ from clickloom.streaming.behaviour import (
 from clickloom.streaming.combining import combine_in_task
 from clickloom.streaming.event_clock import EventClock
 from clickloom.streaming.landing import CorrectedTraffic, LandAndClean
+from clickloom.streaming.monitoring import MessageQuality
 from clickloom.streaming.running_day import DailyHotVideos, DailyReach, VideoDaily
 from clickloom.streaming.traffic import (
     HotVideos,
@@ -33,6 +40,8 @@ from clickloom.streaming.traffic import (
 from tests.building import NOON, Inbox, frame, message, rows_of, second_of
 from tests.comparing import assert_same_table, run_sql
 
+TODAY, A_MONTH_ON = "2026-03-30", "2026-04-29"
+
 
 @pytest.fixture
 def inbox(spark, tmp_path) -> Inbox:
@@ -56,6 +65,10 @@ def feed(job, inbox: Inbox, *payloads: str, **options) -> list[tuple]:
     return rows_of(job.results(), since=NOON)
 
 
+def files_of(database, table: str) -> set[Path]:
+    return set(Path(database.folder.uri.removeprefix("file:"), table).glob("*/part-*"))
+
+
 def test_a_window_is_written_once_when_a_click_five_seconds_past_it_comes(inbox, target):
     job = VideoTraffic(target)
     assert feed(job, inbox, at(0), at(9, user=2), at(14), at(99, action="like"), "broken {") == []
@@ -168,6 +181,7 @@ def test_state_survives_a_restart_and_a_replay_adds_nothing(
         (VideoDaily, "stream_video_daily_upsert"),
         (DailyHotVideos, "stream_daily_hot_videos"),
         (NewUsers, "stream_new_users"),
+        (MessageQuality, "stream_message_quality"),
     ],
 )
 def test_the_split_into_deliveries_does_not_matter(
@@ -185,6 +199,88 @@ def test_the_split_into_deliveries_does_not_matter(
     assert_same_table(job.results(), run_sql(spec_sql("clickloom.streaming", statement), odd_dir))
 
 
+@pytest.mark.parametrize(
+    ("kind", "expected"),
+    [
+        (VideoDaily, [(TODAY, "a", 2, 2, 1, 0, 0), (A_MONTH_ON, "a", 2, 1, 0, 0, 0)]),
+        (DailyHotVideos, [(TODAY, "a", 2, 1), (A_MONTH_ON, "a", 2, 1)]),
+        (DailyReach, [(TODAY, "a", 2, 2), (A_MONTH_ON, "a", 2, 1)]),
+        (MessageQuality, [(60, 4, 1, 0, 0, 0, 0, 0), (30 * DAY + 60, 2, 0, 0, 0, 0, 2, 0)]),
+    ],
+    ids=lambda value: getattr(value, "name", ""),
+)
+def test_a_partition_read_thirty_days_behind_loses_nothing(database, inbox, kind, expected):
+    lagging = [at(0), at(0, user=2, action="like"), "broken {"]
+    for days, payloads in ((0, [at(0)]), (30, [at(0)]), (30, [at(0)]), (0, lagging)):
+        inbox.deliver(*payloads, arrived=NOON + days * DAY)
+        kind(database).catch_up(inbox.topic, inbox.progress)
+    assert rows_of(kind(database).results(), since=NOON) == expected
+    inbox.forget_last_commit(kind.name)
+    assert feed(kind(database), inbox) == expected
+
+
+@pytest.mark.parametrize("kind", [VideoDaily, DailyReach])
+def test_a_batch_writes_only_the_videos_that_it_changes(database, inbox, kind):
+    feed(kind(database), inbox, *(at(0, video=video) for video in range(200)))
+    before = files_of(database, kind.layout.name)
+    feed(kind(database), inbox, at(0, video=7))
+    (added,) = files_of(database, kind.layout.name) ^ before
+    assert pq.read_metadata(added).num_rows == 1
+
+
+def test_a_sender_ten_years_ahead_costs_nobody_a_match(inbox, target):
+    job, ahead = ReactionsAfterClick(target), 3650 * DAY
+    feed(job, inbox, at(ahead), at(ahead, action="like"), at(0, user=2))
+    feed(job, inbox, at(5, user=3))
+    matches = feed(job, inbox, at(9, user=2, action="like"), at(9, user=3, action="share"))
+    assert [row[2:5] for row in matches] == [(1, "a", "like"), (2, "a", "like"), (3, "a", "share")]
+
+
+def test_events_of_a_lagging_partition_are_stored_once(inbox, target):
+    job = DistinctEvents(target, remember_seconds=1)
+    for days, payloads in ((0, [at(0)]), (30, [at(1)]), (30, [at(2)]), (0, [at(0), at(3), at(3)])):
+        inbox.deliver(*payloads, arrived=NOON + days * DAY)
+        stored = feed(job, inbox)
+    assert stored == [(1, "a", "click", NOON + second) for second in range(4)]
+
+
+def test_resends_are_looked_up_only_if_forgotten_and_only_in_their_days(database, inbox, target):
+    job, now = DistinctEvents(target), int(time.time())
+    feed(job, inbox, at(-DAY), message(second=now), message(second=-1))
+    spoilt = {file for file in files_of(database, job.layout.name) if "=1969" not in str(file)}
+    for file in spoilt:
+        file.write_text("corrupted on purpose: reading this file would fail")
+    query = job.start(inbox.topic, inbox.progress, every="100 milliseconds")
+    try:
+        fresh = [message(user, second=now) for user in (1, 2)]
+        for payloads in ([message(second=-1), at(0)], fresh):
+            inbox.deliver(*payloads, arrived=now)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    sound = database.spark.read.parquet(*map(str, files_of(database, job.layout.name) - spoilt))
+    assert rows_of(sound.select("user_id", "event_ts")) == [(1, -1), (1, NOON), (2, now)]
+
+
+def test_known_and_registered_users_are_not_shuffled(spark, database, inbox, capsys):
+    job = NewUsers(database, spark.range(1, 1000).toDF("user_id"))
+    assert feed(job, inbox, at(0), at(0, user=5000)) == [(5000, 0, "a", "click")]
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        job.news(job.transform(inbox.topic.read())).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Bucketed: true") == 2 and plan.count("Exchange") == 1
+
+
+def test_the_warehouse_publishes_a_streamed_day_without_the_topic(spark, database, inbox, odd_dir):
+    LandAndClean(database).catch_up(snapshot.topic(spark, odd_dir), inbox.progress)
+    warehouse = Warehouse(database)
+    warehouse.publish([TODAY])
+    nightly = run_sql(spec_sql("clickloom.plans", "daily_warehouse_run"), odd_dir)
+    assert_same_table(warehouse.hot_videos(), nightly)
+    warehouse.backfill(TODAY, TODAY)
+    assert_same_table(warehouse.hot_videos(), nightly)
+
+
 def test_every_payload_lands_unchanged_and_once(database, inbox):
     job = LandAndClean(database)
     payloads = [at(0), at(0), "", None, "cut {"]
@@ -235,6 +331,25 @@ def test_a_sql_database_gets_each_row_once(spark, inbox):
     assert feed(HotVideos(target), inbox) == expected
 
 
+def test_a_task_that_is_repeated_after_its_commit_adds_no_row(spark, monkeypatch):
+    table = embedded_database(spark).open(DistinctEvents.layout)
+    stage = table._stage
+    monkeypatch.setattr(table, "_stage", lambda rows: stage(rows.union(rows)))
+    rows = [(1, "a", "click", 5), (1, None, "like", 6)]
+    table.add(frame(spark, rows, DistinctEvents.layout.columns), may_repeat=False)
+    assert rows_of(table.read()) == rows
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        table.add(frame(spark, rows, DistinctEvents.layout.columns), may_repeat=False)
+
+
+def test_a_table_engine_is_ordered_by_the_key(spark):
+    def clause(url: str, **options: str) -> str:
+        return JdbcTarget(spark, url, options).options_for(HotVideos.layout)["createTableOptions"]
+
+    assert "MergeTree ORDER BY (window_end, rank)" in clause("jdbc:clickhouse://host/db")
+    assert clause("jdbc:other:db", createTableOptions="KEY ({key})") == "KEY (window_end, rank)"
+
+
 @pytest.mark.parametrize("in_catalog", [True, False])
 def test_a_half_inserted_delivery_is_completed(spark, target, in_catalog):
     table = (target if in_catalog else embedded_database(spark)).open(DistinctEvents.layout)
