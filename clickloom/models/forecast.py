@@ -12,20 +12,21 @@ from clickloom.scratch import materialize
 
 # The model sees a video's mean clicks over each of these numbers of preceding days.
 LOOK_BACKS = (1, 3, 7, 14)
-TRAINING_DAYS = 28
 
 
 def forecast_clicks(detail: DataFrame, first_target: date, last_target: date) -> DataFrame:
     """For each target day and each video clicked before it: previous, actual and predicted clicks.
 
-    One autoregression on the logarithm of clicks serves all videos. It is fitted to the four weeks
-    before `first_target`, and each forecast is made from the days before its own target alone.
+    One autoregression on the logarithm of clicks serves all videos. It is fitted to all days before
+    `first_target`, and each forecast is made from the days before its own target alone.
     """
     series = materialize(_daily_series(detail, first_target, last_target))
     target = F.col("target_date")
     features = [F.log1p(F.col(f"clicks_{days}d") / days) for days in LOOK_BACKS]
     earlier = series.where(target < first_target)
-    log_clicks = fit_linear(earlier, features, F.log1p("actual_pv"), otherwise=features[0])
+    log_clicks = fit_linear(
+        earlier, features, F.log1p("actual_pv"), weight=F.col("days"), otherwise=features[0]
+    )
     return series.where(target >= first_target).select(
         target,
         "video_id",
@@ -42,15 +43,24 @@ def forecast_next_day(detail: DataFrame, as_of: date) -> DataFrame:
 
 
 def _daily_series(detail: DataFrame, first_target: date, last_target: date) -> DataFrame:
-    """A row for every day after a video's first click, clicked or not, with its look-backs."""
-    first_example = F.date_sub(F.lit(first_target), TRAINING_DAYS)
-    first_needed = F.date_sub(first_example, max(LOOK_BACKS))
+    """The days after each video's first click, clicked or not, with their look-backs.
+
+    Once a video has been quiet for longer than the model looks back, its days are all alike. Before
+    `first_target`, one row then stands for that many `days`, so a dead video costs no more rows.
+    """
     clicked_days = Window.partitionBy("video_id").orderBy("day")
     quiet_until = F.coalesce(F.date_sub(F.lead("day").over(clicked_days), 1), F.lit(last_target))
-    all_days = Window.partitionBy("video_id").orderBy("target_date")
+    forgotten = F.date_add("day", max(LOOK_BACKS) + 1)
+    remembered_days = F.sequence("day", F.least("quiet_until", forgotten))
+    resumed = F.greatest(F.date_add(forgotten, 1), F.lit(first_target))
+    later_targets = F.when(resumed <= F.col("quiet_until"), F.sequence(resumed, "quiet_until"))
+    listed_days = F.coalesce(F.concat(remembered_days, later_targets), remembered_days)
+
     target = F.col("target_date")
+    alike = F.datediff(F.least(F.date_add("quiet_until", 1), F.lit(first_target)), target)
+    timeline = Window.partitionBy("video_id").orderBy(F.unix_date(target))
     look_backs = {
-        f"clicks_{days}d": F.zeroifnull(F.sum("actual_pv").over(all_days.rowsBetween(-days, -1)))
+        f"clicks_{days}d": F.zeroifnull(F.sum("actual_pv").over(timeline.rangeBetween(-days, -1)))
         for days in LOOK_BACKS
     }
     return (
@@ -59,12 +69,9 @@ def _daily_series(detail: DataFrame, first_target: date, last_target: date) -> D
         .groupBy("video_id", "day")
         .agg(F.count("*").alias("pv"))
         .withColumns({"first_day": F.min("day").over(clicked_days), "quiet_until": quiet_until})
-        .where(F.col("quiet_until") >= first_needed)
-        .withColumn(
-            "target_date", F.explode(F.sequence(F.greatest("day", first_needed), "quiet_until"))
-        )
+        .withColumn("target_date", F.explode(listed_days))
         .withColumn("actual_pv", F.when(target == F.col("day"), F.col("pv")).otherwise(0))
-        .withColumns(look_backs)
-        .where((target > F.col("first_day")) & (target >= first_example))
-        .select(target, "video_id", "actual_pv", *look_backs)
+        .withColumns({"days": F.when(target == forgotten, alike).otherwise(1), **look_backs})
+        .where(target > F.col("first_day"))
+        .select(target, "video_id", "actual_pv", "days", *look_backs)
     )

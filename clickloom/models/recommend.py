@@ -1,84 +1,108 @@
-"""Personal lists of unseen videos, by item-based collaborative filtering."""
+"""Personal lists of unseen videos, from groups of users with a common taste.
+
+The model is a mixture: each group has its own chance of picking each video. It learns from every
+pair of a user and a video, and costs a fixed multiple of their number.
+"""
 
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.analytics.journeys import companions
 from clickloom.functions.times import with_day
-from clickloom.operators.joins import lookup_join, with_group_total
+from clickloom.operators.joins import lookup_join
 from clickloom.operators.ranking import highest, top_n
 from clickloom.operators.repeating import repeat_rows
 from clickloom.operators.running import with_running
-from clickloom.scratch import materialize
+from clickloom.scratch import Step, materialize
 
-# The model describes a video by this many companions.
-NEIGHBOURS = 20
+TASTES = 16
+PASSES = 5
 # Interest in a video halves with this many days since the user last touched it.
 HALF_LIFE_DAYS = 7
-# The part of a score that is the video's recent popularity; the rest is personal.
+# The part of a score that is the video's recent popularity with everyone; the rest is the group's.
 POPULARITY_WEIGHT = 0.5
+# While groups form, each is blended with the whole site, as if by this part of an average group.
+SMOOTHING = 0.5
+# Sums are taken in whole multiples of one over this, so that they do not depend on their order.
+_RESOLUTION = 2**20
 
 
-def recommend(detail: DataFrame, trained_until: date, length: int = 10) -> DataFrame:
+def recommend(
+    detail: DataFrame, trained_until: date, length: int = 10, tastes: int = TASTES
+) -> DataFrame:
     """For every user known by `trained_until`, the best-scored videos that they have not touched.
 
-    A score estimates the chance that a video is the user's next: they either move on from one of
-    their own videos to a companion of it, or pick what is popular. Every unseen video has a score,
-    but those that are no companion are ordered by popularity alone. The exact top of the whole
-    catalogue is therefore found without pairing each user with each video.
+    A score estimates the chance that a video is the next one of a user of that taste. The whole
+    catalogue is ranked once per taste. A user who has seen n videos finds their list among its
+    first n + `length` places, so no user is paired with every video.
     """
     training = with_day(detail).where(
         F.col("video_id").isNotNull() & (F.col("day") <= trained_until)
     )
     age = F.datediff(F.lit(trained_until), F.max("day"))
-    # The floor keeps shares defined for users whose last visit is decades back.
-    interest = F.greatest(F.pow(0.5, age / HALF_LIFE_DAYS), F.lit(1e-12))
-    seen = materialize(training.groupBy("user_id", "video_id").agg(interest.alias("interest")))
-    catalogue = materialize(_by_popularity(seen))
-    places = catalogue.select("video_id", "place")
-
-    own = lookup_join(with_group_total(seen, ["user_id"], "interest"), places, ["video_id"])
-    personal = lookup_join(own.drop("place"), _neighbours(training, places), ["video_id"]).select(
-        "user_id", "place", (F.col("interest") / F.col("total") * F.col("chance")).alias("personal")
-    )
-    unseen = (
-        personal.unionByName(_leading_places(seen, length), allowMissingColumns=True)
-        .unionByName(own.select("user_id", "place", "interest"), allowMissingColumns=True)
-        .groupBy("user_id", "place")
-        .agg(F.zeroifnull(F.sum("personal")).alias("personal"), F.count("interest").alias("seen"))
-        .where(F.col("seen") == 0)
-    )
-    blend = (1 - POPULARITY_WEIGHT) * F.col("personal") + POPULARITY_WEIGHT * F.col("popularity")
-    scored = lookup_join(unseen, catalogue, ["place"]).withColumn("score", _settled(blend))
-    lists = top_n(scored, ["user_id"], highest("score", "place"), length)
+    interest = F.greatest(_in_units(F.pow(0.5, age / HALF_LIFE_DAYS)), F.lit(1))
+    links = training.groupBy("user_id", "video_id").agg(interest.alias("interest"))
+    seen = _with_taste(links, tastes)
+
+    needed = seen.groupBy("user_id", "taste").agg((F.count("*") + length).alias("places"))
+    leading = repeat_rows(needed, "places").withColumnRenamed("copy", "place")
+    offered = lookup_join(leading, _rankings(seen, tastes), ["taste", "place"])
+    unseen = offered.join(seen, ["user_id", "video_id"], "left_anti")
+    lists = top_n(unseen, ["user_id"], [F.asc("place")], length)
     return lists.select("user_id", "rank", "video_id", "score")
 
 
-def _by_popularity(seen: DataFrame) -> DataFrame:
-    """Each video's share of all interest, and its `place` in the order of that share."""
-    videos = seen.groupBy("video_id").agg(_settled(F.sum("interest")).alias("interest"))
-    (total,) = seen.agg(F.sum("interest")).first()
-    ranked = with_running(videos, highest("interest"), totals={"place": F.lit(1)})
-    popularity = F.col("interest") / F.lit(total)
-    return ranked.select("video_id", "place", popularity.alias("popularity"))
+def _with_taste(seen: DataFrame, tastes: int) -> DataFrame:
+    """Deal users into groups by chance, then let each move to where their videos are likeliest."""
+    grouped = Step(seen.withColumn("taste", F.pmod(F.xxhash64("user_id"), F.lit(tastes))))
+    for _ in range(PASSES):
+        best = _best_tastes(grouped.rows, tastes)
+        moved = lookup_join(grouped.rows.drop("taste"), best, ["user_id"])
+        superseded, grouped = grouped, Step(moved)
+        superseded.release()
+    return grouped.rows
 
 
-def _neighbours(training: DataFrame, places: DataFrame) -> DataFrame:
-    """For each video its closest companions by `place`, with the `chance` of moving to each."""
-    pairs = with_group_total(companions(training), ["video_id"], "weight")
-    closest = top_n(pairs, ["video_id"], highest("weight", "companion"), NEIGHBOURS)
-    placed = lookup_join(closest, places.withColumnRenamed("video_id", "companion"), ["companion"])
-    return placed.select("video_id", "place", (F.col("weight") / F.col("total")).alias("chance"))
+def _best_tastes(seen: DataFrame, tastes: int) -> DataFrame:
+    """Each user's likeliest group. Their own rows are left out, or nobody would ever move."""
+    (sizes,) = seen.agg(_by_taste(F.lit(1), tastes)).first()
+    prior = SMOOTHING / tastes
+    videos = seen.groupBy("video_id").agg(
+        _by_taste(F.lit(1), tastes).alias("users"), (prior * F.count("*")).alias("prior")
+    )
+
+    def log_likelihood(taste: int) -> Column:
+        own = (F.col("taste") == taste).cast("int")
+        picks = F.sum(_in_units(F.log(F.col("users")[taste] - own + F.col("prior"))))
+        all_picks = sizes[taste] - F.sum(own) + prior * sum(sizes)
+        return picks / _RESOLUTION - F.count("*") * F.log(all_picks)
+
+    likelihoods = F.array(*map(log_likelihood, range(tastes))).alias("likelihoods")
+    users = lookup_join(seen, videos, ["video_id"]).groupBy("user_id").agg(likelihoods)
+    best = F.array_position("likelihoods", F.array_max("likelihoods")) - 1
+    return users.select("user_id", best.alias("taste"))
+
+
+def _rankings(seen: DataFrame, tastes: int) -> DataFrame:
+    """The `score` and `place` of every video for every taste."""
+    interests = _by_taste(F.col("interest"), tastes)
+    (totals,) = seen.agg(interests).first()
+    videos = seen.groupBy("video_id").agg(
+        interests.alias("interests"), (F.sum("interest") / max(sum(totals), 1)).alias("popularity")
+    )
+    by_taste = materialize(videos).select("*", F.posexplode("interests").alias("taste", "interest"))
+    in_group = F.zeroifnull(F.try_divide("interest", F.lit(totals)[F.col("taste")]))
+    score = (1 - POPULARITY_WEIGHT) * in_group + POPULARITY_WEIGHT * F.col("popularity")
+    scored = by_taste.select("taste", "video_id", score.alias("score"))
+    return with_running(scored, highest("score"), ["taste"], totals={"place": F.lit(1)})
 
 
-def _leading_places(seen: DataFrame, length: int) -> DataFrame:
-    """Per user, enough of the most popular places to hold `length` videos they have not seen."""
-    needed = seen.groupBy("user_id").agg((F.count("*") + length).alias("places"))
-    return repeat_rows(needed, "places").withColumnRenamed("copy", "place")
+def _by_taste(value: Column, tastes: int) -> Column:
+    """Aggregate a value into one sum per taste."""
+    shares = (F.when(F.col("taste") == taste, value) for taste in range(tastes))
+    return F.array(*(F.zeroifnull(F.sum(share)) for share in shares))
 
 
-def _settled(value: Column) -> Column:
-    """Drop the last digits of a sum, which depend on the order of adding and would break ties."""
-    return value.cast("float").cast("double")
+def _in_units(value: Column) -> Column:
+    return F.floor(value * _RESOLUTION)

@@ -19,16 +19,21 @@ MAX_LOG_ODDS = 12.0
 
 
 def fit_linear(
-    examples: DataFrame, features: Sequence[Column], label: Column, otherwise: Column
+    examples: DataFrame,
+    features: Sequence[Column],
+    label: Column,
+    weight: Column,
+    otherwise: Column,
 ) -> Column:
-    """The least-squares prediction of `label`, or `otherwise` if there are no examples."""
-    estimator = LinearRegression(regParam=RIDGE, solver="normal")
-    return _fit(estimator, examples, features, label, otherwise)
+    """The weighted least-squares prediction of `label`, or `otherwise` without examples."""
+    estimator = LinearRegression(regParam=RIDGE, solver="normal", weightCol="weight")
+    return _fit(estimator, examples, features, label, weight, otherwise)
 
 
 def fit_logistic(examples: DataFrame, features: Sequence[Column], label: Column) -> Column:
     """The probability that the boolean `label` is true. Without examples it is one half."""
-    log_odds = _fit(LogisticRegression(regParam=RIDGE), examples, features, label, F.lit(0.0))
+    estimator = LogisticRegression(regParam=RIDGE)
+    log_odds = _fit(estimator, examples, features, label, weight=F.lit(1), otherwise=F.lit(0.0))
     bounded = F.greatest(F.lit(-MAX_LOG_ODDS), F.least(F.lit(MAX_LOG_ODDS), log_odds))
     return 1 / (1 + F.exp(-bounded))
 
@@ -38,10 +43,12 @@ def _fit(
     examples: DataFrame,
     features: Sequence[Column],
     label: Column,
+    weight: Column,
     otherwise: Column,
 ) -> Column:
     vector = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
-    table = materialize(examples.select(vector, label.cast("double")).toDF("features", "label"))
+    columns = {"features": vector, "label": label.cast("double"), "weight": weight}
+    table = materialize(examples.select(*columns.values()).toDF(*columns))
     if table.isEmpty():
         return otherwise
     model = estimator.fit(table)

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 from itertools import groupby
 
 import numpy as np
@@ -118,6 +118,30 @@ def test_forecasts_cover_every_video_clicked_before(spark, data_dir):
     assert all(0 <= row[4] < np.inf for row in rows)
 
 
+def test_the_forecast_is_fitted_to_every_earlier_day(spark, monkeypatch):
+    monkeypatch.setattr("clickloom.models.regression.RIDGE", 0.0)
+    chance, start, days = random.Random(1), date(2025, 1, 1), 400
+    clicks = np.zeros((3, days + 1))
+    clicks[:, :40] = [[1 + chance.randrange(9) for _ in range(40)] for _ in range(3)]
+    clicks[0, days - 2] = 4
+    events = [
+        event(video=str(video), date=str(start + timedelta(days=int(day))))
+        for video, day in np.argwhere(clicks)
+        for _ in range(int(clicks[video, day]))
+    ]
+
+    def features(video: int, day: int) -> list[float]:
+        means = (clicks[video, max(day - span, 0) : day].sum() / span for span in (1, 3, 7, 14))
+        return [1, *map(np.log1p, means)]
+
+    examples = [features(video, day) for video in range(3) for day in range(1, days)]
+    weights = np.linalg.lstsq(examples, np.log1p(clicks[:, 1:days]).ravel())[0]
+    expected = [max(np.expm1(weights @ features(video, days)), 0) for video in range(3)]
+    target = start + timedelta(days=days)
+    rows = rows_of(forecast_clicks(detail_frame(spark, events), target, target))
+    assert [row[-1] for row in rows] == pytest.approx(expected, abs=1e-9)
+
+
 def test_forecasts_beat_yesterdays_clicks_without_seeing_the_future(history):
     first = date(2026, 3, 15)
     rows = rows_of(forecast_clicks(history, first, date(2026, 3, 21)))
