@@ -7,47 +7,57 @@ forming them, and cut the remaining work into tiles of bounded size. Neither los
 
 from collections.abc import Sequence
 from fractions import Fraction
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.operators.joins import lookup_join
+from clickloom.operators.joins import lookup_join, with_group_total
 from clickloom.operators.ranking import highest, top_n
 from clickloom.operators.running import BEFORE_THIS_ROW
 from clickloom.scratch import materialize
 from clickloom.session import shuffle_width
 
-# Items per side of a tile. A member with more items than this is called broad.
+# Items per side of a tile.
 TILE_SIZE = 512
-# How many of the broadest members are counted through a bit mask instead of through tiles.
-MASK_BITS = 10
+_WORD_BITS = 64
 
 
 def top_partners(memberships: DataFrame, n: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """For each item the `n` others that share most members: (item, size, other, shared, rank).
 
-    The broadest members form no pairs. Each item carries a mask of those it has, so their part of
-    an overlap is a bit count, and `_mask_partners` finds the partners that only they provide.
+    A member is broad if it has more items than a tile and than the root of all rows, so there are
+    fewer broad members than that root. They form no pairs. Each item has them as bits of a mask,
+    which is read only for pairs that it could lift into the top `n`, and `_broad_partners` finds
+    the partners that they alone provide.
     """
     rows = materialize(_with_breadth(memberships))
-    bit = _mask_bit(rows, tile_size)
-    items = rows.groupBy("item").agg(F.count("*").alias("size"), F.bit_or(bit).alias("mask"))
-
-    narrow = lookup_join(rows.where(bit == 0), items.drop("size"), ["item"])
-    both_ways = F.stack(F.lit(2), "item", "other_item", "other_item", "item")
-    pairs = _count_shared(narrow, ["mask"], tile_size).select(
-        both_ways.alias("item", "other"), (F.col("shared") + _shared_bits()).alias("shared")
+    is_broad = F.col("breadth") > max(tile_size, isqrt(rows.count()))
+    digest = [F.bit_xor(F.when(is_broad, F.xxhash64(F.lit(half), "member"))) for half in range(2)]
+    items = materialize(
+        rows.groupBy("item").agg(
+            F.count("*").alias("size"),
+            F.count_if(is_broad).alias("broad"),
+            F.array(*digest).alias("kind"),
+        )
     )
-    order = highest("shared", "other")
-    # A pair that both sides propose has its full count on the side of the tiles.
-    contenders = (
-        top_n(pairs, ["item"], order, n)
-        .drop("rank")
-        .unionByName(_mask_partners(items, n))
-        .groupBy("item", "other")
-        .agg(F.max("shared").alias("shared"))
+    narrow = lookup_join(rows.where(~is_broad), items.select("item", "broad"), ["item"])
+    both_ways = F.stack(F.lit(2), "item", "other_item", "other_item", "item")
+    pairs = _count_shared(narrow, ["broad"], tile_size).select(
+        both_ways.alias("item", "other"), "shared", "broad", "other_broad"
     )
-    return top_n(contenders, ["item"], order, n).join(items.drop("mask"), "item")
+    broad_members = rows.where(is_broad).select("member").distinct().coalesce(1)
+    numbered = materialize(broad_members.withColumn("number", F.monotonically_increasing_id()))
+    if broad_count := numbered.count():
+        masks = materialize(_masks(lookup_join(rows.where(is_broad), numbered, ["member"])))
+        # A pair that is proposed more than once has its full count as the greatest.
+        pairs = (
+            _add_broad_shares(pairs, masks, broad_count, n)
+            .unionByName(_broad_partners(items, masks, n, tile_size))
+            .groupBy("item", "other")
+            .agg(F.max("shared").alias("shared"))
+        )
+    return _best(pairs, n).join(items.select("item", "size"), "item")
 
 
 def similar_pairs(
@@ -89,16 +99,25 @@ def similar_pairs(
             size,
             other_size,
             "shared",
+            of_lower("set_aside", "other_set_aside").alias("set_aside"),
         )
     )
+    # An item's members are dealt into stripes, so that a hot item's look-ups spread over tasks.
+    stripes, width = _stripes("set_aside", tile_size), shuffle_width(rows.sparkSession)
+    stripe = F.pmod(F.xxhash64("member"), stripes).alias("stripe")
+    set_aside = marked.where(~in_prefix).select("item", "member", stripe)
     shared_too = (
-        candidates.join(marked.where(~in_prefix).select("item", "member"), "item")
+        candidates.select("*", stripes)
+        .withColumn("stripe", _each_stripe())
+        .repartition(width, "item", "stripe")
+        .join(set_aside, ["item", "stripe"])
         .join(rows.select(F.col("item").alias("other"), "member"), ["other", "member"], "left_semi")
         .select("item", "other", size, other_size, F.lit(1).alias("shared"))
     )
     shared = F.col("shared")
     return (
-        candidates.unionByName(shared_too)
+        candidates.drop("set_aside")
+        .unionByName(shared_too)
         .groupBy("item", "other", size, other_size)
         .agg(F.sum("shared").alias("shared"))
         .where(qualifies(shared))
@@ -126,26 +145,10 @@ def _count_shared(
     a join key of their own. Pairs are counted where they are formed and only counts are shuffled.
     The `traits` of an item are carried along, those of the other item with the prefix `other_`.
     """
-    stripes = F.ceil(F.col("breadth") / tile_size)
-    dealt = rows.select(
-        "member",
-        "item",
-        *traits,
-        F.pmod(F.xxhash64("item"), stripes).alias("stripe"),
-        F.explode(F.sequence(F.lit(0), stripes - 1)).alias("facing"),
-    )
+    ours = rows.select("member", "item", *traits, _stripes("breadth", tile_size))
     others = {name: f"other_{name}" for name in ("item", *traits)}
-    opposite = dealt.select(
-        "member",
-        *(F.col(name).alias(other) for name, other in others.items()),
-        F.col("facing").alias("stripe"),
-        F.col("stripe").alias("facing"),
-    )
-    # The join puts out far more than it reads, so its tasks must not be merged by input size.
-    tile, width = ["member", "stripe", "facing"], shuffle_width(rows.sparkSession)
     return (
-        dealt.repartition(width, *tile)
-        .join(opposite.repartition(width, *tile).hint("merge"), tile)
+        _meet_in_tiles(ours, ours.withColumnsRenamed(others), "member")
         .where(F.col("item") < F.col("other_item"))
         .where(F.lit(True) if wanted is None else wanted)
         .groupBy(*others, *others.values())
@@ -153,42 +156,96 @@ def _count_shared(
     )
 
 
-def _mask_bit(rows: DataFrame, tile_size: int) -> Column:
-    """The bit of the row's member if it is among the broadest few, else 0."""
-    broad = rows.where(F.col("breadth") > tile_size).select("member", "breadth").distinct()
-    bit = F.lit(0)
-    for place, row in enumerate(broad.orderBy(*highest("breadth", "member")).take(MASK_BITS)):
-        bit = F.when(F.col("member") == row.member, 1 << place).otherwise(bit)
-    return bit
+def _meet_in_tiles(ours: DataFrame, theirs: DataFrame, key: str) -> DataFrame:
+    """Join rows of `item` with rows of `other_item` by `key`, whose `stripes` both sides state."""
+    # The join puts out far more than it reads, so its tasks must not be merged by input size.
+    tile, width = [key, "stripe", "facing"], shuffle_width(ours.sparkSession)
+
+    def dealt(rows: DataFrame, item: str, own: str, opposite: str) -> DataFrame:
+        placed = rows.withColumn(own, F.pmod(F.xxhash64(item), F.col("stripes")))
+        repeated = placed.withColumn(opposite, _each_stripe()).drop("stripes")
+        return repeated.repartition(width, *tile)
 
+    opposite = dealt(theirs, "other_item", "facing", "stripe")
+    return dealt(ours, "item", "stripe", "facing").join(opposite.hint("merge"), tile)
 
-def _shared_bits() -> Column:
-    return F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
 
+def _stripes(count: str, tile_size: int) -> Column:
+    return F.greatest(F.ceil(F.col(count) / tile_size), F.lit(1)).alias("stripes")
 
-def _mask_partners(items: DataFrame, n: int) -> DataFrame:
-    """Each item's best partners by masked members alone: (item, other, shared).
 
-    Items with equal masks rank all partners alike, and only the first n + 1 ids of a mask can be
-    ranked by anyone. Each broadcast is thus at most 2^MASK_BITS * MASK_BITS * (n + 1) rows.
-    """
+def _each_stripe() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col("stripes") - 1))
 
-    def by_bit(masks: DataFrame, mask: str) -> DataFrame:
-        places = masks.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(MASK_BITS - 1))))
-        return places.where(F.getbit(mask, "bit") == 1)
 
-    masked = items.where(F.col("mask") != 0)
-    leaders = top_n(masked, ["mask"], [F.asc("item")], n + 1).select(
-        F.col("item").alias("other"), F.col("mask").alias("other_mask")
+def _best(pairs: DataFrame, n: int) -> DataFrame:
+    return top_n(pairs.select("item", "other", "shared"), ["item"], highest("shared", "other"), n)
+
+
+def _masks(numbered: DataFrame) -> DataFrame:
+    """Per item, the `bits` of each `word` of 64 broad members of which it has any."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("number") % _WORD_BITS)
+    word = F.floor(F.col("number") / _WORD_BITS).alias("word")
+    return numbered.groupBy("item", word).agg(F.bit_or(bit).alias("bits"))
+
+
+def _shared_bits() -> Column:
+    return F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits")))
+
+
+def _add_broad_shares(pairs: DataFrame, masks: DataFrame, broad_count: int, n: int) -> DataFrame:
+    """The pairs that can be among an item's best `n`, with their broad members added."""
+    narrow = F.col("shared")
+    least = narrow + F.greatest(F.col("broad") + F.col("other_broad") - broad_count, F.lit(0))
+    most = narrow + F.least("broad", "other_broad")
+    bounds = {"narrow": narrow, "shared": least, "most": most}
+    bounded = materialize(pairs.withColumns(bounds).select("item", "other", *bounds))
+    surest = materialize(_best(bounded, n))
+    bars = surest.where(F.col("rank") == n).select("item", F.col("shared").alias("bar"))
+    unsure = lookup_join(bounded.where(F.col("most") > F.col("shared")), bars, ["item"], "left")
+    verified = (
+        unsure.where(F.col("most") >= F.zeroifnull("bar"))
+        .join(masks, "item")
+        .join(masks.toDF("other", "word", "other_bits"), ["other", "word"])
+        .groupBy("item", "other")
+        .agg((F.max("narrow") + F.sum(_shared_bits())).alias("shared"))
     )
-    scored = (
-        by_bit(masked.select("mask").distinct(), "mask")
-        .join(F.broadcast(by_bit(leaders, "other_mask")), "bit")
-        .groupBy("mask", "other")
-        .agg(F.count("*").alias("shared"))
+    return surest.drop("rank").unionByName(verified)
+
+
+def _broad_partners(items: DataFrame, masks: DataFrame, n: int, tile_size: int) -> DataFrame:
+    """Each item's best partners by broad members alone: (item, other, shared).
+
+    Items of one `kind` have the same broad members. They rank all partners alike, and only their
+    first n + 1 ids can be ranked by anyone, so accounts that have seen everything cost nothing.
+    Each kind first meets the fullest masks. Any other mask yields a row only if it lacks no more of
+    the kind's members than the worst of the best n + 1 of those.
+    """
+    masked = items.where(F.col("broad") > 0)
+    leaders = top_n(masked, ["kind"], [F.asc("item")], n + 1).join(masks, "item")
+    sized = with_group_total(leaders.withColumn("one", F.lit(1)), ["word"], "one")
+    leaders = materialize(sized.select("*", _stripes("total", tile_size)))
+    kinds = leaders.where(F.col("rank") == 1)
+    offers = leaders.select("word", "stripes", "item", "bits").withColumnsRenamed(
+        {"item": "other_item", "bits": "other_bits"}
     )
-    best = top_n(scored, ["mask"], highest("shared", "other"), n + 1)
-    partners = masked.join(F.broadcast(best), "mask").where(F.col("item") != F.col("other"))
+
+    def best_of(meetings: DataFrame) -> DataFrame:
+        sharing = meetings.where(_shared_bits() > 0)
+        pairs = sharing.groupBy("item", F.col("other_item").alias("other"))
+        return _best(pairs.agg(F.sum(_shared_bits()).alias("shared")), n + 1)
+
+    by_fullness = [F.bit_count("other_bits").desc(), F.asc("other_item")]
+    fullest = top_n(offers, ["word"], by_fullness, n + 1)
+    seeded = best_of(kinds.join(fullest.select("word", "other_item", "other_bits"), "word"))
+    bars = seeded.where(F.col("rank") == n + 1).select("item", F.col("shared").alias("bar"))
+    spare = (F.col("broad") - F.zeroifnull("bar")).alias("spare")
+    seekers = kinds.join(bars, "item", "left").select("word", "stripes", "item", "bits", spare)
+    close = F.bit_count("bits") - _shared_bits() <= F.col("spare")
+    best = best_of(_meet_in_tiles(seekers, offers, "word").where(close))
+
+    by_kind = best.join(masked, "item").select("kind", "other", "shared")
+    partners = masked.join(by_kind, "kind").where(F.col("item") != F.col("other"))
     return partners.select("item", "other", "shared")
 
 

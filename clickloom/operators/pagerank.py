@@ -1,5 +1,7 @@
 """Weighted PageRank on DataFrames."""
 
+from math import inf
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.vectors import weighted_sum
 from clickloom.operators.joins import lookup_join, with_group_total
 from clickloom.operators.moments import product_sums
-from clickloom.scratch import materialize
+from clickloom.scratch import Step, materialize
 
 STEPS_PER_CYCLE = 12
 
@@ -28,41 +30,33 @@ def pagerank(
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    routes = materialize(_routes(nodes, edges, damping))
-    state = routes.where("stays").select(
-        "node", F.lit(0.0).alias("estimate"), F.lit(1.0).alias("residual_0")
-    )
-    while True:
-        state, worst_residual = _best_combination(materialize(_propagate(state, routes)))
-        if worst_residual <= tolerance:
-            break
+    share = (damping * F.col("weight") / F.col("total")).alias("share")
+    weighted = with_group_total(edges, ["node"], "weight")
+    routes = materialize(weighted.select("node", "target", share))
+    stored = Step(nodes.withColumns({"estimate": F.lit(0.0), "residual_0": F.lit(1.0)}))
+    state, worst_residual = stored.rows, inf
+    while worst_residual > tolerance:
+        superseded, stored = stored, _propagate(state, routes)
+        superseded.release()
+        state, worst_residual = _best_combination(stored.rows)
     (total,) = state.agg(F.sum("estimate")).first()
     return state.select("node", (F.col("estimate") / F.lit(total)).alias("score"))
 
 
-def _routes(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    """The edges with the `share` that each passes on, and a loop per node that `stays`."""
-    moves = with_group_total(edges, ["node"], "weight").select(
-        "node",
-        "target",
-        (damping * F.col("weight") / F.col("total")).alias("share"),
-        F.lit(False).alias("stays"),
-    )
-    return moves.union(nodes.select("node", "node", F.lit(0.0), F.lit(True)))
-
-
-def _propagate(state: DataFrame, routes: DataFrame) -> DataFrame:
-    """Add the columns residual_k = M^k residual_0.
-
-    The earlier columns travel along each node's loop, so that each step uses the last only once
-    and the plan of a cycle stays a chain.
-    """
-    for step in range(STEPS_PER_CYCLE):
-        kept = [F.expr(f"sum(if(stays, {name}, null)) AS {name}") for name in state.columns[1:]]
-        received = F.sum(F.col("share") * F.col(f"residual_{step}")).alias(f"residual_{step + 1}")
-        sent = lookup_join(routes, state, ["node"])
-        state = sent.groupBy(F.col("target").alias("node")).agg(*kept, received)
-    return state
+def _propagate(state: DataFrame, routes: DataFrame) -> Step:
+    """Add the columns residual_k = M^k residual_0. Only the current one travels along the edges."""
+    passes, current = [], state.select("node", "residual_0")
+    for step in range(1, STEPS_PER_CYCLE + 1):
+        sent = lookup_join(routes, current.toDF("node", "residual"), ["node"])
+        received = F.sum(F.col("share") * F.col("residual")).alias(f"residual_{step}")
+        passes.append(Step(sent.groupBy(F.col("target").alias("node")).agg(received)))
+        current = passes[-1].rows
+        state = state.unionByName(current, allowMissingColumns=True)
+    columns = (F.zeroifnull(F.sum(name)).alias(name) for name in state.columns[1:])
+    gathered = Step(state.groupBy("node").agg(*columns))
+    for finished in passes:
+        finished.release()
+    return gathered
 
 
 def _best_combination(steps: DataFrame) -> tuple[DataFrame, float]:

@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from clickloom.operators import overlap
 from clickloom.operators.components import connected_components
-from clickloom.operators.overlap import MASK_BITS, similar_pairs, top_partners
+from clickloom.operators.overlap import similar_pairs, top_partners
 from clickloom.operators.pagerank import pagerank
 from clickloom.operators.running import with_running
 from clickloom.operators.sequences import (
@@ -110,9 +111,7 @@ def overlapping_sets(spark, broad_members: int):
     return sets, frame(spark, rows, "item string, member bigint")
 
 
-@pytest.mark.parametrize("broad_members", [0, 1, 4, MASK_BITS + 3])
-def test_top_partners_are_exact_with_broad_members(spark, broad_members):
-    sets, memberships = overlapping_sets(spark, broad_members)
+def assert_top_partners_are_exact(sets: dict, memberships) -> None:
     expected = []
     for item, members in sets.items():
         overlaps = sorted((-len(members & sets[other]), other) for other in sets if other != item)
@@ -125,6 +124,41 @@ def test_top_partners_are_exact_with_broad_members(spark, broad_members):
     assert rows_of(found.select("item", "size", "other", "shared", "rank")) == sorted(expected)
 
 
+@pytest.mark.parametrize("broad_members", [0, 1, 4, 13])
+def test_top_partners_are_exact_with_broad_members(spark, broad_members):
+    assert_top_partners_are_exact(*overlapping_sets(spark, broad_members))
+
+
+def crawled_catalogue(spark, items: int, crawlers: int, share: float):
+    """Narrow members with three neighbouring items each, and crawlers with a share of all items."""
+    chance = random.Random(crawlers)
+    sets = {
+        item: {item // 3, *(-n for n in range(1, crawlers + 1) if chance.random() < share)}
+        for item in range(items)
+    }
+    rows = [(item, member) for item, members in sets.items() for member in members]
+    return sets, frame(spark, rows, "item bigint, member bigint")
+
+
+@pytest.mark.parametrize(("crawlers", "share"), [(11, 1), (70, 0.8)])
+def test_top_partners_are_exact_with_many_crawlers(spark, crawlers, share):
+    assert_top_partners_are_exact(*crawled_catalogue(spark, 300, crawlers, share))
+
+
+def test_pairs_grow_with_a_crawled_catalogue_and_not_with_its_square(spark, monkeypatch):
+    formed, meet_in_tiles = [], overlap._meet_in_tiles
+
+    def counting(*arguments):
+        formed[-1] += meet_in_tiles(*arguments).count()
+        return meet_in_tiles(*arguments)
+
+    monkeypatch.setattr(overlap, "_meet_in_tiles", counting)
+    for items in (300, 600):
+        formed.append(0)
+        assert_top_partners_are_exact(*crawled_catalogue(spark, items, crawlers=50, share=1))
+    assert 0 < formed[1] <= 2 * formed[0] < 2000
+
+
 @pytest.mark.parametrize(
     ("broad_members", "threshold", "min_size", "min_shared"),
     [(0, Fraction(3, 10), 5, 1), (5, Fraction(3, 10), 1, 3), (9, Fraction(1, 2), 1, 1)],
