@@ -65,10 +65,12 @@ def without_floods(
         .select("event_date", "user_id", F.lit(True).alias("flooded"))
         .distinct()
     )
+    viewings = clicks.groupBy("event_date", "user_id", "video_id").agg(F.count("*").alias("clicks"))
+    honest = F.when(F.col("flooded").isNull(), F.col("clicks")).otherwise(0)
     counts = (
-        lookup_join(clicks, flooders, ["event_date", "user_id"], "left")
+        lookup_join(viewings, flooders, ["event_date", "user_id"], "left")
         .groupBy("event_date", "video_id")
-        .agg(F.count_if(F.col("flooded").isNull()).alias("pv"), F.count("*").alias("all_pv"))
+        .agg(F.sum(honest).alias("pv"), F.sum("clicks").alias("all_pv"))
     )
     lists = top_n(counts, ["event_date"], highest("pv"), length)
     return lists.select("event_date", "rank", "video_id", "pv", "all_pv")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickloom.analytics import (
     audiences,
     charts,
+    concurrency,
     dashboard,
     estimates,
     journeys,
@@ -67,6 +68,11 @@ def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.active_users(event_history(spark, data_dir))
 
 
+def concurrent_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's peak of users online at once, and their total time online."""
+    return concurrency.concurrent_users(event_history(spark, data_dir))
+
+
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity span, action counts, breadth and favourite video of every user."""
     return users.profiles(event_history(spark, data_dir))

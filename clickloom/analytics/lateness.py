@@ -18,7 +18,7 @@ from clickloom.functions.times import (
     with_day,
 )
 from clickloom.operators.running import with_running
-from clickloom.scratch import cached
+from clickloom.scratch import materialize
 from clickloom.sources.topic import POSITION, arrival_date
 from clickloom.streaming.event_clock import ALLOWANCE_SECONDS, WINDOW_SECONDS
 
@@ -46,8 +46,9 @@ def late_clicks(messages: DataFrame) -> DataFrame:
 def losses_by_allowance(
     messages: DataFrame, allowances: Sequence[int] = TRIED_ALLOWANCES
 ) -> DataFrame:
-    """Per day of arrival, the share of clicks that a live job drops with each of `allowances`.
+    """Per day of arrival, the most clicks that a live job can drop with each of `allowances`.
 
+    This is an upper bound: it judges message by message, while a job's clock moves once per batch.
     It shows what waiting longer would gain, at the price of windows that are written later.
     """
     late_counts = F.array(*(F.count_if(_is_late(allowance)) for allowance in allowances))
@@ -124,18 +125,25 @@ def date_drift(detail: DataFrame) -> DataFrame:
 def _clicks_with_clock(messages: DataFrame) -> DataFrame:
     """The clicks with `latest_ts`, the greatest usable timestamp that had arrived by then.
 
-    Clicks that arrive at the same instant must not make each other late. Ordering them by
-    timestamp sees to that: of those, a click is preceded only by ones that are not ahead of it.
+    Only one maximum per second of arrival is carried forward through time; clicks are put in order
+    within their second alone. Those that arrive at the same instant must not make each other late.
+    Ordering them by timestamp sees to that: a click is preceded only by ones not ahead of it.
     """
-    clicks = (
+    clicks = materialize(
         read_messages(messages, "payload", keep=[*POSITION, "arrived_at"])
         .where(is_valid() & is_video_click())
         .withColumn("event_ts", usable_second(F.col("event_ts")))
         .drop("action")
+    ).withColumn("second", F.unix_seconds("arrived_at"))
+    second, latest = F.col("second"), F.max("event_ts").alias("event_ts")
+    own_and_next = F.stack(F.lit(2), second, F.lit(None), second + 1, "event_ts")
+    handed_on = clicks.groupBy(second).agg(latest).select(own_and_next.alias("second", "event_ts"))
+    before = with_running(
+        handed_on.groupBy(second).agg(latest), [second], maxima={"before": F.col("event_ts")}
     )
-    with cached(clicks):
-        order = ["arrived_at", "event_ts", *POSITION]
-        return with_running(clicks, order, maxima={"latest_ts": F.col("event_ts")})
+    within = F.max("event_ts").over(Window.partitionBy(second).orderBy("arrived_at", "event_ts"))
+    timed = clicks.join(before.select(second, "before"), "second")
+    return timed.withColumn("latest_ts", F.greatest(within, "before")).drop("second", "before")
 
 
 def _window_end() -> Column:

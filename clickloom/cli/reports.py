@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickloom.analytics import (
     audiences,
     charts,
+    concurrency,
     dashboard,
     estimates,
     journeys,
@@ -51,6 +52,7 @@ WAREHOUSE_REPORTS = {
     "frequent_videos_approx": (estimates.frequent_videos, DETAIL),
     "video_uv_mergeable_approx": (estimates.users_per_period, estimates.USER_DIGESTS),
     "active_users": (users.active_users, DETAIL),
+    "concurrent_users": (concurrency.concurrent_users, DETAIL),
     "user_profiles": (users.profiles, DETAIL),
     "retention_cohorts": (users.retention_cohorts, DETAIL),
     "user_sessions": (users.sessions, DETAIL),

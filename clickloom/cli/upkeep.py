@@ -17,7 +17,7 @@ from clickloom.cli.options import (
     stored_days,
     topic_of,
 )
-from clickloom.plans import audits, exports, quality
+from clickloom.plans import audits, compaction, erasure, exports, gate, quality
 from clickloom.plans.layers import DETAIL, RAW
 from clickloom.plans.warehouse import Warehouse
 from clickloom.scratch import cached
@@ -27,7 +27,7 @@ from clickloom.streaming.live_job import AppendingJob
 
 _LIVE_RESULTS = [job.layout for job in LIVE_JOBS.values() if issubclass(job, AppendingJob)]
 APPENDED_TABLES = {
-    layout.name: layout for layout in (RAW, *map(by_day, (LIVE_RAW, LIVE_DETAIL, *_LIVE_RESULTS)))
+    layout.name: by_day(layout) for layout in (LIVE_RAW, LIVE_DETAIL, *_LIVE_RESULTS)
 }
 
 
@@ -36,10 +36,14 @@ def add_commands(commands) -> None:
     for command in (check, calendar, reconcile_detail, quarantine, remove_repeats):
         add_command(commands, command, add_range, add_database)
     add_command(commands, reconcile, add_range, add_topic, add_database)
-    add_command(commands, mend, add_range, add_database, add_day_folders)
-    add_command(commands, compact, add_range, add_database).add_argument(
-        "table", choices=APPENDED_TABLES
+    for command in (mend, publish_checked):
+        add_command(commands, command, add_range, add_database, add_day_folders)
+    add_command(commands, erase, add_database).add_argument(
+        "--users", required=True, metavar="PATH", help="Parquet with a column user_id"
     )
+    parser = add_command(commands, compact, add_range, add_database)
+    parser.add_argument("table", help="a table that is partitioned by date")
+    parser.add_argument("--file-mb", type=int, default=compaction.TARGET_FILE_BYTES >> 20)
 
 
 def check(spark: SparkSession, arguments: Namespace) -> int:
@@ -50,6 +54,13 @@ def check(spark: SparkSession, arguments: Namespace) -> int:
     return _show_days(report.read(dates), "event_date", is_fault=~F.col("passed"))
 
 
+def publish_checked(spark: SparkSession, arguments: Namespace) -> int:
+    """Check landed days, and publish and export only those that pass."""
+    database = database_of(spark, arguments)
+    verdicts = gate.publish_checked_days(database, dates_of(arguments), arguments.path)
+    return _show_days(verdicts, "event_date", is_fault=F.col("status") == "held")
+
+
 def calendar(spark: SparkSession, arguments: Namespace) -> int:
     """Print which days of the detail layer are missing, doubled or cut short."""
     days = audits.load_calendar(stored_days(spark, arguments, DETAIL), dates_of(arguments))
@@ -89,8 +100,17 @@ def remove_repeats(spark: SparkSession, arguments: Namespace) -> None:
 
 def compact(spark: SparkSession, arguments: Namespace) -> None:
     """Merge the small files that appends have left in a table. Its job must not be running."""
-    table = database_of(spark, arguments).table(APPENDED_TABLES[arguments.table])
-    table.compact(dates_of(arguments))
+    database, layout = database_of(spark, arguments), APPENDED_TABLES.get(arguments.table)
+    table = database.table(layout) if layout else database.existing_table(arguments.table)
+    for day in compaction.compact_days(table, dates_of(arguments), arguments.file_mb << 20):
+        print(day)
+
+
+def erase(spark: SparkSession, arguments: Namespace) -> None:
+    """Erase users from the raw and detail layers, and correct the summaries and hot lists."""
+    warehouse = Warehouse(database_of(spark, arguments))
+    removed = erasure.erase_users(warehouse, spark.read.parquet(arguments.users))
+    _show_days(removed, "event_date", is_fault=F.lit(False))
 
 
 def _differs() -> Column:

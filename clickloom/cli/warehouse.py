@@ -19,6 +19,7 @@ from clickloom.cli.options import (
 )
 from clickloom.plans import exports, layers, window_rebuild
 from clickloom.plans.incremental import OwnDaySummary, VideoTotals
+from clickloom.plans.user_status import UserStatusHistory
 from clickloom.plans.warehouse import Warehouse
 from clickloom.sources.day_folders import read_json_lines
 
@@ -31,6 +32,7 @@ def add_commands(commands) -> None:
     add_command(commands, land, add_date, add_topic, add_database)
     add_command(commands, merge, add_date, add_database)
     add_command(commands, backfill, add_range, add_database)
+    add_command(commands, publish, add_range, add_database)
     add_command(commands, load_files, add_database, add_day_folders)
     for command in (export_messages, export_report):
         add_command(commands, command, add_range, add_database, add_day_folders)
@@ -58,27 +60,37 @@ def backfill(spark: SparkSession, arguments: Namespace) -> None:
     Warehouse(database_of(spark, arguments)).backfill(arguments.first, arguments.last)
 
 
+def publish(spark: SparkSession, arguments: Namespace) -> None:
+    """Build the summaries and hot lists of days whose detail a live job has stored."""
+    Warehouse(database_of(spark, arguments)).publish(dates_of(arguments))
+
+
 def load_files(spark: SparkSession, arguments: Namespace) -> None:
     """Take day folders of JSON lines through all four layers."""
     Warehouse(database_of(spark, arguments)).load_raw(read_json_lines(spark, arguments.path))
 
 
 def merge(spark: SparkSession, arguments: Namespace) -> None:
-    """Merge one loaded day into the own-day summary, the lifetime totals and the user digests."""
+    """Merge a day into the own-day summary, the totals, and the users' digests and status."""
     database, dates = database_of(spark, arguments), [arguments.date]
     detail = database.table(layers.DETAIL).read(dates)
     OwnDaySummary(database).merge(detail, dates)
     database.table(estimates.USER_DIGESTS).replace(estimates.daily_digests(detail), dates)
     totals, summary = VideoTotals(database), database.table(layers.SUMMARY).read()
-    if not totals.merge(summary, dates):
+    if not totals.merge(summary, dates) and totals.is_outdated(summary, dates):
         totals.rebuild(summary)
+    statuses = UserStatusHistory(database)
+    if statuses.is_outdated(detail, dates):
+        statuses.rebuild(database.table(layers.DETAIL).read())
+    statuses.merge(detail, dates)
 
 
 def rebuild_windows(spark: SparkSession, arguments: Namespace) -> None:
-    """Rebuild the days' traffic and top-five windows from the detail layer."""
-    database = database_of(spark, arguments)
-    detail = database.table(layers.DETAIL).read()
-    window_rebuild.rebuild_days(database, detail, dates_of(arguments), arguments.widths)
+    """Rebuild the days' traffic and top-five windows from the loads that hold their events."""
+    database, days = database_of(spark, arguments), dates_of(arguments)
+    detail = database.table(layers.DETAIL)
+    loads = OwnDaySummary(database).loads_for(days, [load for (load,) in detail.partitions()])
+    window_rebuild.rebuild_days(database, detail.read(loads), days, arguments.widths)
 
 
 def export_messages(spark: SparkSession, arguments: Namespace) -> None:

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.messages import EVENT_COLUMNS
@@ -12,6 +12,13 @@ from clickloom.scratch import materialize
 from clickloom.sinks.tables import partitions_of
 from clickloom.sources.topic import arrival_date
 
+# The end of a day is too quiet if it usually sees a quarter of the users or more, and this time has
+# at most half of those, by a margin that chance gives one day in a hundred at any of its hours.
+_LEAST_USUAL_SHARE = 0.25
+_QUIET_RATIO = 0.5
+_SIGMAS = 3.3
+_HOURS = DAY // HOUR
+
 
 def raw_against_topic(messages: DataFrame, raw: DataFrame) -> DataFrame:
     """Per date, the rows of the topic and of the raw layer, and the copies missing or surplus."""
@@ -31,45 +38,73 @@ def detail_against_raw(raw: DataFrame, detail: DataFrame) -> DataFrame:
     return _compare(layers.clean(raw).drop("event_time"), landed)
 
 
-def load_calendar(
-    detail: DataFrame,
-    due_dates: Collection[str] = (),
-    max_repeated_percent: int = 25,
-    max_quiet_hours: int = 3,
-) -> DataFrame:
+def load_calendar(detail: DataFrame, due_dates: Collection[str] = ()) -> DataFrame:
     """The `status` of each of `due_dates`, by default of every day from the first load to the last.
 
-    A day is `missing` without rows, `doubled` if too many of its distinct events occur more than
-    once, `cut_short` if its last hours have no event, and otherwise `ok`. Counting events that
-    repeat, and not their copies, keeps a flood of one click from looking like a doubled load.
+    A day is `missing` without rows, `doubled` if most users have most of their events more than
+    once, `cut_short` if far fewer users than on other days are active from `quiet_from_hour` on,
+    and otherwise `ok`. Each user counts once, so neither a flood nor a few wrong clocks decide.
     """
+    loads = materialize(_users_by_day(detail))
+    status = (
+        F.when(F.col("row_count") == 0, "missing")
+        .when(2 * F.col("repeating_users") > F.col("users"), "doubled")
+        .when(F.col("quiet_from_hour").isNotNull(), "cut_short")
+        .otherwise("ok")
+    )
+    due = F.lit(list(due_dates)) if due_dates else F.sequence(F.min("day"), F.max("day"))
+    span = loads.agg(due.cast("array<date>").alias("days"))
+    calendar = span.select(F.explode("days").alias("day"))
+    counted = calendar.join(loads.drop("active_from"), "day", "left").fillna(0)
+    return counted.join(_quiet_hours(loads), "day", "left").withColumn("status", status)
+
+
+def _users_by_day(detail: DataFrame) -> DataFrame:
+    """Per day its rows and users, and for each hour the users who are `active_from` then on."""
     copies, second = F.col("copies"), F.col("event_ts")
-    second_of_day = F.when(utc_day(second) == F.col("day"), F.pmod(second, F.lit(DAY)))
-    loads = materialize(
+    hour = F.when(utc_day(second) == F.col("day"), F.floor(F.pmod(second, F.lit(DAY)) / HOUR))
+    still_active = (F.count_if(F.col("last_hour") >= since) for since in range(_HOURS))
+    return (
         with_day(detail)
         .groupBy("day", *EVENT_COLUMNS)
         .agg(F.count("*").alias("copies"))
-        .groupBy("day")
+        .groupBy("day", "user_id")
         .agg(
             F.sum(copies).alias("row_count"),
-            F.count("*").alias("distinct_events"),
-            F.count_if(copies > 1).alias("repeated_events"),
-            F.max(second_of_day + 1).alias("seconds_covered"),
+            (2 * F.count_if(copies > 1) > F.count("*")).alias("repeats"),
+            F.max(hour).alias("last_hour"),
         )
-    )
-    status = (
-        F.when(F.col("row_count") == 0, "missing")
-        .when(
-            F.col("repeated_events") * 100 > F.col("distinct_events") * max_repeated_percent,
-            "doubled",
+        .groupBy("day")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.count("*").alias("users"),
+            F.count_if("repeats").alias("repeating_users"),
+            F.array(*still_active).alias("active_from"),
         )
-        .when(F.col("seconds_covered") < DAY - max_quiet_hours * HOUR, "cut_short")
-        .otherwise("ok")
     )
-    due = F.lit(list(due_dates)) if due_dates else F.sequence(F.min("day"), F.max("day"))
-    span = loads.agg(due.cast("array<date>").alias("days"))
-    calendar = span.select(F.explode("days").alias("day"))
-    return calendar.join(loads, "day", "left").fillna(0).withColumn("status", status)
+
+
+def _quiet_hours(loads: DataFrame) -> DataFrame:
+    """The days that end too quietly, with the first hour from which they do."""
+    hours = loads.select(
+        "day",
+        F.col("active_from")[0].alias("timed"),
+        F.posexplode("active_from").alias("since", "late"),
+    )
+    late, timed, same_hour = F.col("late"), F.col("timed"), Window.partitionBy("since")
+    # One imagined user per hour makes the usual day an even one where there is no other day.
+    late_elsewhere = F.sum(late).over(same_hour) - late + _HOURS - F.col("since")
+    timed_elsewhere = F.sum(timed).over(same_hour) - timed + _HOURS
+    usual = F.col("usual")
+    expected = timed * usual
+    beyond_chance = expected - late >= _SIGMAS * F.sqrt(expected * (1 - usual))
+    return (
+        hours.withColumn("usual", late_elsewhere / timed_elsewhere)
+        .where((timed > 0) & (usual >= _LEAST_USUAL_SHARE))
+        .where((late <= _QUIET_RATIO * expected) & beyond_chance)
+        .groupBy("day")
+        .agg(F.min("since").alias("quiet_from_hour"))
+    )
 
 
 def _compare(expected: DataFrame, stored: DataFrame) -> DataFrame:

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from clickloom.functions.actions import COUNTERS, SUMMARY_FIGURES, add_counters, count_actions
 from clickloom.functions.times import date_text
 from clickloom.plans.layers import BY_LOAD_DATE
+from clickloom.scratch import cached
 from clickloom.sinks.ledger import LedgerSummary
+from clickloom.sinks.merge_log import MergedTable
 from clickloom.sinks.tables import Database, Layout
 
 OWN_DAY_LEDGER = Layout(
     "dws_video_user_own_day",
-    "own_date string, video_id string, user_id bigint, pv bigint, like_count bigint, "
-    "comment_count bigint, share_count bigint, event_date string",
-    BY_LOAD_DATE,
-    sort_by=("own_date",),
+    "video_id string, user_id bigint, pv bigint, like_count bigint, comment_count bigint, "
+    "share_count bigint, own_date string, event_date string",
+    ("own_date", *BY_LOAD_DATE),
     regroup=True,
 )
 OWN_DAY_SUMMARY = Layout(
@@ -29,7 +30,8 @@ OWN_DAY_SUMMARY = Layout(
 VIDEO_TOTALS = Layout(
     "dws_video_totals",
     "video_id string, first_date string, last_date string, active_days bigint, pv bigint, "
-    "like_count bigint, comment_count bigint, share_count bigint, peak_pv bigint, peak_date string",
+    "like_count bigint, comment_count bigint, share_count bigint, peak_pv bigint, "
+    "peak_date string, merge_number int",
 )
 
 
@@ -54,6 +56,13 @@ class OwnDaySummary:
         )
         return self._tables.merge(entries, load_dates)
 
+    def loads_for(self, days: Collection[str], loads: Collection[str]) -> list[str]:
+        """Those of `loads` that had events of `days` when last merged, or were never merged."""
+        entered = self._tables.ledger.partitions()
+        holding = {load for own_date, load in entered if own_date in days}
+        ruled_out = {load for _, load in entered} - holding
+        return [load for load in loads if load not in ruled_out]
+
     def read(self) -> DataFrame:
         """The stored summary."""
         stored = self._tables.summary.read()
@@ -69,29 +78,32 @@ class VideoTotals:
     """Lifetime totals per video, from rows of the daily summary."""
 
     def __init__(self, database: Database):
-        self._table = database.table(VIDEO_TOTALS)
+        self._stored = MergedTable(database, VIDEO_TOTALS)
 
     def merge(self, summary: DataFrame, load_dates: Collection[str]) -> list[str]:
-        """Add those of `load_dates` that lie after all stored ones, and return them.
-
-        Earlier dates count as merged, so a repeat changes nothing. After one of them has been
-        corrected or loaded belatedly, use `rebuild`.
-        """
-        stored = self._table.read_for_update()
-        (merged_until,) = stored.agg(F.max("last_date")).first()
-        new_dates = [date for date in load_dates if merged_until is None or date > merged_until]
+        """Add those of `load_dates` that are not merged yet, in any order, and return them."""
+        totals = self._stored.table.read_for_update()
+        merged = self._stored.merged_dates(totals)
+        new_dates = [date for date in load_dates if date not in merged]
         if new_dates:
-            new_days = _single_day_totals(summary.where(F.col("event_date").isin(new_dates)))
-            self._table.rewrite(_add_up(stored.unionByName(new_days)))
+            with cached(summary.where(F.col("event_date").isin(new_dates))) as new_days:
+                both = totals.drop("merge_number").unionByName(_single_day_totals(new_days))
+                self._stored.commit(totals, _add_up(both), new_days)
         return new_dates
 
+    def is_outdated(self, summary: DataFrame, load_dates: Collection[str]) -> bool:
+        """Whether one of the dates was corrected after its merge, which calls for a `rebuild`."""
+        totals = self._stored.table.read_for_update()
+        return self._stored.differs(totals, summary, load_dates)
+
     def rebuild(self, summary: DataFrame) -> None:
         """Replace the totals by those of all dates in `summary`."""
-        self._table.rewrite(_add_up(_single_day_totals(summary)))
+        totals = self._stored.table.read_for_update()
+        self._stored.commit(totals, _add_up(_single_day_totals(summary)), summary)
 
     def read(self) -> DataFrame:
         """The stored totals."""
-        return self._table.read()
+        return self._stored.table.read().drop("merge_number")
 
 
 def _single_day_totals(summary: DataFrame) -> DataFrame:

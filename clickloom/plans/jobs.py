@@ -3,15 +3,15 @@
 They show what a run would store without touching a real warehouse, and return the stored rows.
 """
 
-import dataclasses
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.operators.joins import lookup_join
-from clickloom.plans import audits, exports, layers, quality, window_rebuild
+from clickloom.plans import audits, exports, gate, layers, quality, window_rebuild
 from clickloom.plans.incremental import OwnDaySummary, VideoTotals
+from clickloom.plans.user_status import UserStatusHistory
 from clickloom.plans.warehouse import Warehouse, clean_into_detail, in_list_order
 from clickloom.scratch import scratch_folder
 from clickloom.sinks.tables import Database, Layout, partitions_of
@@ -101,16 +101,22 @@ def warehouse_backfill(
     last_date: str = "2026-03-29",
 ) -> DataFrame:
     """Rebuild a range of landed days in a warehouse with history, and return all hot lists."""
-    database = Database.scratch(spark, "backfill")
-    # The history has 64-bit user ids, so the detail table is created as wide as the history.
-    database.table(dataclasses.replace(layers.DETAIL, columns=snapshot.EVENT_HISTORY_SCHEMA))
-    warehouse = Warehouse(database)
-    warehouse.raw.append(snapshot.raw_events(spark, data_dir))
-    warehouse.load_detail(snapshot.event_history(spark, data_dir))
+    warehouse = _with_history(Database.scratch(spark, "backfill"), data_dir)
     warehouse.backfill(first_date, last_date)
     return warehouse.hot_videos()
 
 
+def warehouse_gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the landed days that pass their checks, and report on every date of the warehouse."""
+    database = Database.scratch(spark, "gate")
+    warehouse = _with_history(database, data_dir)
+    landed, export_path = partitions_of(warehouse.raw.read()), scratch_folder(spark, "report").uri
+    verdicts = gate.publish_checked_days(database, landed, export_path)
+    dates = warehouse.contents().join(verdicts, "event_date", "left")
+    status = F.coalesce("status", F.lit("untouched")).alias("status")
+    return dates.select("event_date", status, "detail_rows", "summary_rows", "hot_pv")
+
+
 def scheduled_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the recorded calls of the daily job, and report each one's rows per layer."""
     warehouse = Warehouse(Database.scratch(spark, "requests"))
@@ -217,6 +223,22 @@ def video_totals_upsert(
     return totals.read()
 
 
+def user_status_history(
+    spark: SparkSession, data_dir: str, merge_from: str = "2026-03-20"
+) -> DataFrame:
+    """Build each user's active, idle and lost spans, merging each date from `merge_from` singly."""
+    history = snapshot.event_history(spark, data_dir)
+    statuses = UserStatusHistory(Database.scratch(spark, "status"))
+    for load_dates in _merge_schedule(history, merge_from):
+        statuses.merge(history, load_dates)
+    return statuses.read()
+
+
+def _with_history(database: Database, data_dir: str) -> Warehouse:
+    raw = snapshot.raw_events(database.spark, data_dir)
+    return Warehouse.holding(database, raw, snapshot.event_history(database.spark, data_dir))
+
+
 def _merge_schedule(history: DataFrame, merge_from: str) -> list[list[str]]:
     """The earlier dates together, then each later one alone, and the last again as on a retry."""
     dates = partitions_of(history)

@@ -1,8 +1,10 @@
 """Checks and repairs of the raw layer."""
 
 import logging
+from string import whitespace
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.messages import (
@@ -16,7 +18,7 @@ from clickloom.functions.messages import (
     rejection_reason,
 )
 from clickloom.plans import layers
-from clickloom.scratch import cached, materialize
+from clickloom.scratch import cached
 from clickloom.sinks.tables import Database, Layout, Table, partitions_of
 
 log = logging.getLogger(__name__)
@@ -40,9 +42,22 @@ def distinct_texts(raw: DataFrame) -> DataFrame:
     return raw.groupBy("event_date", "raw_json").agg(F.count("*").alias("copies"))
 
 
-def quality_report(
-    raw: DataFrame, max_rejected_percent: int = 5, max_repeated_percent: int = 10
-) -> DataFrame:
+class Limits(NamedTuple):
+    """The percent of a day's rows that may be rejected, and that may repeat another."""
+
+    rejected_rows: int = 5
+    repeated_rows: int = 10
+
+    def exceeded(self) -> Column:
+        """The names of the limits that a row of the quality report is over."""
+        names = (
+            F.when(F.col(name) * 100 > F.col("raw_rows") * percent, name)
+            for name, percent in self._asdict().items()
+        )
+        return F.array_compact(F.array(*names))
+
+
+def quality_report(raw: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """One row per date: how many rows are rejected, incomplete or repeated, and if it `passed`.
 
     Many repeated texts are the sign of a load that ran twice. Each distinct text is parsed once.
@@ -51,9 +66,6 @@ def quality_report(
     def rows_where(condition):
         return F.sum(F.when(condition, F.col("copies")).otherwise(0))
 
-    def at_most(name: str, percent: int):
-        return F.col(name) * 100 <= F.col("raw_rows") * percent
-
     report = (
         read_messages(distinct_texts(raw), "raw_json", keep=["event_date", "copies"])
         .groupBy("event_date")
@@ -66,9 +78,7 @@ def quality_report(
             F.sum(F.col("copies") - 1).alias("repeated_rows"),
         )
     )
-    few_rejected = at_most("rejected_rows", max_rejected_percent)
-    few_repeated = at_most("repeated_rows", max_repeated_percent)
-    return report.withColumn("passed", few_rejected & few_repeated)
+    return report.withColumn("passed", F.size(limits.exceeded()) == 0)
 
 
 def clean_with_quarantine(database: Database, raw: DataFrame) -> Table:
@@ -95,7 +105,8 @@ def mend_rejected(raw: DataFrame) -> DataFrame:
     Mended are a quoted user id, the field name `userId`, and a padded or wrongly cased action.
     Exporting the result gives well-formed messages that can be sent again.
     """
-    mended = {"user_id": loose_user_id(F.col("raw_json")), "action": F.lower(F.trim("action"))}
+    action = F.lower(F.btrim("action", F.lit(whitespace)))
+    mended = {"user_id": loose_user_id(F.col("raw_json")), "action": action}
     return (
         read_messages(raw, "raw_json", keep=["event_date", "raw_json"])
         .where(~is_valid())
@@ -128,8 +139,7 @@ def remove_repeats(raw_layer: Table, dates: list[str] | None = None) -> DataFram
     Events have no id, so resent and truly equal events collapse too. Prefer running the day
     again as long as the topic still holds it.
     """
-    texts = materialize(distinct_texts(raw_layer.read_for_update(dates)))
-    raw_layer.rewrite(texts)
+    texts = raw_layer.rewrite_and_keep(distinct_texts(raw_layer.read_for_update(dates)))
     removed = texts.groupBy("event_date").agg(F.sum(F.col("copies") - 1))
     for event_date, rows in sorted(removed.collect()):
         log.info("removed %d repeated rows of %s", rows, event_date)

@@ -8,7 +8,9 @@ mended AS (
     SELECT event_date, raw_json,
            CASE WHEN regexp_full_match(user_text, '-?[0-9]+')
                 THEN TRY_CAST(user_text AS INTEGER) END AS user_id,
-           video_id, lower(trim(action, ' ')) AS action, event_ts
+           video_id,
+           lower(regexp_replace(action, '^[ \x09-\x0D]+|[ \x09-\x0D]+$', '', 'g')) AS action,
+           event_ts
     FROM loose
 )
 SELECT * FROM mended

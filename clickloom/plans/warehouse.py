@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -44,6 +44,16 @@ class Warehouse:
         self.hot_list = database.table(layers.HOT_LIST)
         self._after_layer = after_layer
 
+    @classmethod
+    def holding(cls, database: Database, raw: DataFrame, detail: DataFrame) -> "Warehouse":
+        """A new warehouse that takes over stored rows. Its detail is as wide as the given one."""
+        columns = ", ".join(f"{name} {kind}" for name, kind in detail.dtypes)
+        database.table(replace(layers.DETAIL, columns=columns))
+        warehouse = cls(database)
+        warehouse.raw.append(raw)
+        warehouse.load_detail(detail)
+        return warehouse
+
     def run_day(self, topic: Topic, run_date: str, append_raw: bool = False) -> LoadReport:
         """The daily job: take the messages that arrived on `run_date` through all four layers.
 
@@ -83,6 +93,10 @@ class Warehouse:
         landed = partitions_of(self.raw.read_for_update(dates_between(first_date, last_date)))
         return LoadReport(0, *self._rebuild(landed))
 
+    def publish(self, dates: Collection[str]) -> LoadReport:
+        """Build the summary and hot list of `dates` from their detail, loaded or streamed."""
+        return LoadReport(0, 0, *self._publish(dates))
+
     def serve(self, topic: Topic, requests: DataFrame) -> DataFrame:
         """Load the `run_date` of each request once, and report on every request.
 
@@ -114,6 +128,13 @@ class Warehouse:
         counts = (F.count_if(F.col("layer") == name).alias(name) for name in tables)
         return reduce(DataFrame.union, tagged).groupBy("event_date").agg(*counts)
 
+    def contents(self) -> DataFrame:
+        """The `row_counts`, with each date's users summed over videos and its hot list's clicks."""
+        users = self.summary.read().groupBy("event_date").agg(F.sum("uv").alias("uv_total"))
+        clicks = self.hot_list.read().groupBy("event_date").agg(F.sum("pv").alias("hot_pv"))
+        figures = users.join(clicks, "event_date")
+        return self.row_counts().join(figures, "event_date", "left").fillna(0)
+
     def hot_videos(self, dates: Collection[str] | None = None) -> DataFrame:
         """The stored hot lists in date and rank order."""
         return in_list_order(self.hot_list.read(dates))

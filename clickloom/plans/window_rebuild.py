@@ -1,12 +1,13 @@
 """The live tables rebuilt from stored detail, at several window widths. No click is late here."""
 
 from collections.abc import Collection, Sequence
+from math import gcd
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.actions import is_video_click
-from clickloom.functions.times import DAY, HOUR, on_days, utc_day, window_end
+from clickloom.functions.times import DAY, HOUR, floor_to, on_days, utc_day, window_end
 from clickloom.operators.ranking import highest, top_n
 from clickloom.sinks.tables import Database, Layout
 from clickloom.streaming.event_clock import WINDOW_SECONDS
@@ -49,14 +50,17 @@ def rebuild_days(
 
 def window_traffic(detail: DataFrame, widths: Sequence[int] = DASHBOARD_WIDTHS) -> DataFrame:
     """Clicks (`pv`) and distinct clickers (`uv`) per width, window and video."""
-    return _per_window_and_video(detail, widths, F.count_distinct("user_id").alias("uv"))
+    clicks = _timed_clicks(detail).withColumn("pv", F.lit(1))
+    return _per_window_and_video(clicks, widths, F.count_distinct("user_id").alias("uv"))
 
 
 def window_hot_lists(
     detail: DataFrame, widths: Sequence[int] = DASHBOARD_WIDTHS, length: int = LIVE_LIST_LENGTH
 ) -> DataFrame:
-    """The most clicked videos of each window at each width."""
-    return _most_clicked(_per_window_and_video(detail, widths), length)
+    """The most clicked videos of each window at each width, rolled up from the finest counts."""
+    tick = floor_to(F.col("second"), gcd(*widths)).alias("second")
+    counts = _timed_clicks(detail).groupBy("video_id", tick).agg(F.count("*").alias("pv"))
+    return _most_clicked(_per_window_and_video(counts, widths), length)
 
 
 def check_widths(widths: Sequence[int]) -> None:
@@ -70,15 +74,19 @@ def _most_clicked(counts: DataFrame, length: int) -> DataFrame:
     return top_n(counts, _WINDOW, highest("pv"), length)
 
 
-def _per_window_and_video(detail: DataFrame, widths: Sequence[int], *figures: Column) -> DataFrame:
-    """Each click is counted once per width, so that one scan of the detail serves all widths."""
+def _timed_clicks(detail: DataFrame) -> DataFrame:
+    clicks = detail.where(is_video_click() & F.col("event_time").isNotNull())
+    return clicks.select("video_id", "user_id", F.unix_seconds("event_time").alias("second"))
+
+
+def _per_window_and_video(clicks: DataFrame, widths: Sequence[int], *figures: Column) -> DataFrame:
+    """Each row is counted once per width, so that one scan of the detail serves all widths."""
     check_widths(widths)
-    end = window_end(F.unix_seconds("event_time"), F.col("width_seconds"))
+    end = window_end(F.col("second"), F.col("width_seconds"))
     return (
-        detail.where(is_video_click() & F.col("event_time").isNotNull())
-        .withColumn("width_seconds", F.explode(F.lit(sorted(set(widths)))))
+        clicks.withColumn("width_seconds", F.explode(F.lit(sorted(set(widths)))))
         .withColumn("window_end", F.timestamp_seconds(end))
         .groupBy(*_WINDOW, "video_id")
-        .agg(F.count("*").alias("pv"), *figures)
+        .agg(F.sum("pv").alias("pv"), *figures)
         .withColumn("own_date", utc_day(F.unix_seconds("window_end") - 1).cast("string"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.scratch import cached
-from clickloom.sinks.tables import Table, partitions_of
+from clickloom.sinks.tables import Table
 
 
 @dataclass(frozen=True)
@@ -15,8 +15,8 @@ class LedgerSummary:
     """A summary table, partitioned by `own_date`, and the ledger that it can be rebuilt from.
 
     Distinct users cannot be added up, so the ledger keeps what each load contributed per user. It
-    is partitioned by load, which makes merging a load again replace its entries, and sorted by
-    `own_date`, which lets a merge skip the row groups of the days that it does not touch.
+    is partitioned by `own_date` and then by load: a merge opens only the days that it touches, and
+    merging a load again replaces its entries.
     """
 
     ledger: Table
@@ -24,16 +24,15 @@ class LedgerSummary:
     summarize: Callable[[DataFrame], DataFrame]
 
     def merge(self, entries: DataFrame, loads: Collection[str]) -> list[str]:
-        """Make `entries` the contribution of `loads`, and return the days that were rewritten.
-
-        The ledger is written last. A merge that stops early thus still finds, when it is run
-        again, the days that an earlier version of the load touched.
-        """
-        load = F.col(self.ledger.layout.partition_by[0])
+        """Make `entries` the contribution of `loads`, and return the days that were rewritten."""
+        day, load = self.ledger.layout.partition_by
+        earlier = {partition for partition in self.ledger.partitions() if partition[1] in loads}
         with cached(entries):
-            days = partitions_of(entries.unionByName(self.ledger.read(loads)), "own_date")
+            filled = set(map(tuple, entries.select(day, load).distinct().collect()))
+            days = sorted({own_date for own_date, _ in filled | earlier})
             if days:
-                others = self.ledger.read().where(~load.isin(*loads) & F.col("own_date").isin(days))
+                others = self.ledger.read(days).where(~F.col(load).isin(*loads))
                 self.summary.replace(self.summarize(entries.unionByName(others)), days)
-                self.ledger.replace(entries, loads)
+                self.ledger.replace(entries)
+                self.ledger.clear(earlier - filled)
         return days

@@ -1,10 +1,14 @@
 """The command line, from arguments to stored tables."""
 
+from datetime import date
+
 import pytest
 
 from clickloom.analytics.jobs import active_users
 from clickloom.cli import build_parser, main
 from clickloom.plans import layers
+from clickloom.plans.incremental import VideoTotals
+from clickloom.plans.user_status import UserStatusHistory
 from clickloom.plans.warehouse import Warehouse
 from tests.building import NOON, Inbox, detail_frame, event, message, raw_frame, rows_of
 
@@ -69,6 +73,30 @@ def test_a_day_that_is_loaded_belatedly_still_reaches_the_totals(spark, database
         Warehouse(database).load_detail(detail_frame(spark, [event(date=day)]))
         run("merge", "--date", day)
     assert stored("dws_video_totals", "first_date", "last_date", "pv") == [("2026-03-29", DAY, 2)]
+    assert stored("dim_user_status", "status", "valid_from") == [("active", date(2026, 3, 29))]
+
+
+def test_only_a_corrected_day_causes_a_rebuild(spark, database, run, stored, monkeypatch):
+    for users in ([1], [1, 2]):
+        Warehouse(database).load_detail(detail_frame(spark, [event(user) for user in users]))
+        run("merge", "--date", DAY)
+    for table in (VideoTotals, UserStatusHistory):
+        monkeypatch.delattr(table, "rebuild")
+    run("merge", "--date", DAY)
+    assert stored("dws_video_totals", "pv") == [(2,)]
+    assert stored("dim_user_status", "user_id") == [(1,), (2,)]
+
+
+def test_a_streamed_day_is_published_and_a_user_erased_from_it(spark, run, stored, inbox, tmp_path):
+    source = ["--topic-files", inbox.folder, "--progress", inbox.progress, "--once"]
+    run("stream", "land_and_clean", *source, "--start", "oldest")
+    run("publish", *RANGE)
+    assert stored("ads_hot_videos", "video_id", "pv") == [("a", 2), ("b", 1)]
+    spark.range(2, 3).toDF("user_id").write.parquet(str(tmp_path / "users"))
+    run("erase", "--users", tmp_path / "users")
+    assert stored("ods_user_behavior", "msg_offset") == [(0,)]
+    assert run("publish-checked", *RANGE, "--path", tmp_path / "report") == 0
+    assert stored("ads_hot_videos", "video_id", "pv") == [("a", 1)]
 
 
 def test_a_doubled_load_is_found_and_repaired(run, stored, inbox, capsys):
@@ -131,7 +159,7 @@ def test_reports_and_models_read_the_warehouse_and_the_topic(
     assert saved("delays", "percentile", "delay_ms") == [(50, 0), (90, 0), (95, 0), (99, 0)]
 
     assert run("calendar", "--first", DAY, "--last", "2026-03-31") == 1
-    assert "|cut_short|\n|2026-03-31|0|0|0|0|missing|" in capsys.readouterr().out.replace(" ", "")
+    assert "|ok|\n|2026-03-31|0|0|0|NULL|missing|" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_a_live_job_is_run_by_name(run, stored, inbox):

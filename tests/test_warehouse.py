@@ -4,15 +4,18 @@ import csv
 import json
 import logging
 from datetime import date
+from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from clickloom.functions.times import DAY
 from clickloom.plans import audits, exports, jobs, layers, quality, window_rebuild
-from clickloom.plans.incremental import OwnDaySummary, VideoTotals
+from clickloom.plans.incremental import OWN_DAY_LEDGER, OwnDaySummary, VideoTotals
 from clickloom.plans.run_dates import InvalidRunDate
 from clickloom.plans.warehouse import LoadReport, Warehouse, clean_into_detail
-from clickloom.sinks.tables import Database
+from clickloom.sinks.tables import Database, Table
+from clickloom.sources import snapshot
 from clickloom.sources.day_folders import read_json_lines
 from tests.building import NOON, Inbox, detail_frame, event, message, raw_frame, rows_of, second_of
 from tests.comparing import assert_same_table, run_sql
@@ -122,6 +125,24 @@ def test_the_calendar_tells_a_doubled_load_from_a_flood(spark):
     assert [day.status for day in calendar] == ["ok", "missing", "doubled", "cut_short"]
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_the_calendar_finds_the_faulty_sample_days_despite_fast_clocks(spark, sample_dir, scale):
+    evening = second_of("2026-03-22 22:00")
+    fast_clocks = [event(-user, second=evening, date="2026-03-22") for user in (1, 2, 3)]
+    history = snapshot.event_history(spark, str(Path(sample_dir).with_name(scale)))
+    days = audits.load_calendar(history.union(detail_frame(spark, fast_clocks))).collect()
+    assert {str(day.day): day.status for day in days if day.status != "ok"} == {
+        "2026-02-18": "missing",
+        "2026-02-25": "doubled",
+        "2026-03-22": "cut_short",
+    }
+
+
+def test_actions_padded_with_any_white_space_are_mended(spark):
+    raw = raw_frame(spark, [(message(action=action), MONDAY) for action in ("\tlike", "Share\r\n")])
+    assert rows_of(quality.mend_rejected(raw).select("action")) == [("like",), ("share",)]
+
+
 def test_rebuilt_windows_take_late_loads_and_leave_other_days_alone(spark, database):
     last_second = second_of(TUESDAY) - 1
     on_time = [event(second=last_second), event(video="b", second=last_second + 1, date=TUESDAY)]
@@ -160,6 +181,31 @@ def test_a_late_load_rewrites_only_the_days_it_touches(spark, database):
     ]
 
 
+def test_a_merge_opens_only_the_ledger_files_of_its_own_days(spark, database):
+    summary = OwnDaySummary(database)
+    loads = {MONDAY: NOON, TUESDAY: NOON + DAY}
+    events = [event(second=second, date=load) for load in loads for second in (loads[load], -1)]
+    summary.merge(detail_frame(spark, events), [MONDAY])
+    ledger = Path(database.folder.uri.removeprefix("file:"), OWN_DAY_LEDGER.name)
+    (file,) = ledger.glob(f"own_date={MONDAY}/*/part-*")
+    file.write_text("corrupted on purpose: reading this file would fail")
+
+    assert summary.merge(detail_frame(spark, events), [TUESDAY]) == ["1969-12-31", TUESDAY]
+    assert (date(1969, 12, 31), "a", 2, 1, 0, 0, 0) in rows_of(summary.read())
+    assert summary.loads_for([TUESDAY], [MONDAY, TUESDAY, WEDNESDAY]) == [TUESDAY, WEDNESDAY]
+
+
+def test_totals_take_dates_in_any_order_and_after_a_stop(spark, database, monkeypatch):
+    totals = VideoTotals(database)
+    summary = layers.summarize(detail_frame(spark, [event(date=MONDAY), event(date=TUESDAY)]))
+    totals.merge(summary, [TUESDAY])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "rewrite", Mock(side_effect=InterruptedError))
+        totals.merge(summary, [MONDAY])
+    assert totals.merge(summary, [MONDAY, TUESDAY]) == [MONDAY]
+    assert rows_of(totals.read()) == [("a", MONDAY, TUESDAY, 2, 2, 0, 0, 0, 1, MONDAY)]
+
+
 def test_totals_take_each_date_once_and_keep_the_earliest_peak(spark, database):
     totals = VideoTotals(database)
     totals.merge(layers.summarize(detail_frame(spark, [event(date=MONDAY)])), [MONDAY])
