@@ -64,9 +64,9 @@ class VideoDaily(RunningDayJob):
 
     def _add(self, counts: DataFrame, days: Collection[str], delivery: Delivery) -> None:
         earlier = self._visits.parts_before(delivery, days).select("visit", F.lit(0).alias("uv"))
-        visits = counts.join(earlier, "visit", "left").fillna({"uv": 1})
-        self._totals.add(visits.groupBy(*_KEY).agg(*self._folds()), days, delivery)
-        self._visits.add(visits.where(F.col("uv") == 1), days, delivery)
+        with cached(counts.join(earlier, "visit", "left").fillna({"uv": 1})) as visits:
+            self._totals.add(visits.groupBy(*_KEY).agg(*self._folds()), days, delivery)
+            self._visits.add(visits.where(F.col("uv") == 1), days, delivery)
 
 
 class DailyHotVideos(RunningDayJob):
