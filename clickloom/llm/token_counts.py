@@ -14,10 +14,10 @@ from tokenizers import pre_tokenizers
 
 from clickloom.llm import arrays, workers
 from clickloom.llm.texts import Texts, text_of
-from clickloom.llm.vocabulary import Vocabulary, cut_into_chunks
+from clickloom.llm.vocabulary import Vocabulary, cut_into_chunks, spell
 
-# A worker remembers the counts of this many short chunks and pieces. Longer ones rarely recur.
-_REMEMBERED = 1 << 18
+# A worker remembers the counts of this many short chunks. Longer ones rarely recur.
+_REMEMBERED = 1 << 19
 _REMEMBERED_LENGTH = 64
 
 
@@ -75,21 +75,18 @@ class _Counter:
         specials = sorted(vocabulary.special_ids(), key=len, reverse=True)
         self._between_specials = re.compile("|".join(map(re.escape, specials)) or "(?!)").split
         self._spelled_pieces = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
-        self._short_chunk = lru_cache(_REMEMBERED)(self._count_chunk)
-        self._short_piece = lru_cache(_REMEMBERED)(self._count_piece)
+        self._remembered = lru_cache(_REMEMBERED)(self._count_chunk)
 
     def count(self, chunk: str) -> int:
         is_short = len(chunk) <= _REMEMBERED_LENGTH
-        return self._short_chunk(chunk) if is_short else self._count_chunk(chunk)
+        return self._remembered(chunk) if is_short else self._count_chunk(chunk)
 
     def _count_chunk(self, chunk: str) -> int:
-        count_piece = self._short_piece if len(chunk) <= _REMEMBERED_LENGTH else self._count_piece
+        if chunk.removeprefix(" ").isalpha():
+            return self._count_piece(spell(chunk.encode()))
         stretches = self._between_specials(chunk)
-        tokens = len(stretches) - 1
-        for stretch in stretches:
-            for piece, _ in self._spelled_pieces(stretch):
-                tokens += count_piece(piece)
-        return tokens
+        pieces = (piece for stretch in stretches for piece, _ in self._spelled_pieces(stretch))
+        return len(stretches) - 1 + sum(map(self._count_piece, pieces))
 
     def _count_piece(self, piece: str) -> int:
         return 1 if piece in self._whole_pieces else len(piece) - count_merges(piece, self._ranks)

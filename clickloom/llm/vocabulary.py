@@ -106,6 +106,8 @@ class _TokenizerFile(Vocabulary):
         alters_text = settings.get("normalizer") or splitter.get("add_prefix_space")
         if not is_plain or alters_text or settings["model"].get("ignore_merges"):
             raise ValueError("only plain byte-level BPE that leaves the text as it is can be read")
+        if any(set(token["content"]) & set(" ,.") for token in settings["added_tokens"]):
+            raise ValueError("a special token must not hold a space, comma or full stop")
         return settings
 
 
@@ -118,7 +120,7 @@ class Chunks(NamedTuple):
 
 
 def cut_into_chunks(texts: Texts) -> Chunks:
-    """Cut texts before each space that follows a visible character of one or two bytes.
+    """Cut texts before a space after a visible character, and before `,` or `.` after a to z.
 
     No match of the split pattern spans such a place or looks across it. Chunks are mostly single
     words, which repeat, so encoding each distinct one once saves most of the work.
@@ -127,7 +129,9 @@ def cut_into_chunks(texts: Texts) -> Chunks:
     ends_visible = (data > 0x20) & (data < 0x7F)
     ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ends_visible[:-1] & (data[1:] == 0x20)
+    is_cut[1:-1] = ends_visible[:-1] & (data[1:] == ord(" "))
+    is_small_letter = (data >= ord("a")) & (data <= ord("z"))
+    is_cut[1:-1] |= is_small_letter[:-1] & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
     is_cut[texts.bounds] = True
     cuts = np.flatnonzero(is_cut)
     encoded = arrays.as_binary(data, cuts).dictionary_encode()
