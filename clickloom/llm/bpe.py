@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from clickloom.llm import arrays, workers
-from clickloom.llm.texts import Texts, text_of
+from clickloom.llm.texts import Texts, valid_text_of
 from clickloom.llm.vocabulary import SPLIT_PATTERN, Vocabulary, cut_into_chunks, unspell
 
 _ENCODED = "token_ids array<int>, n_tokens long"
@@ -33,7 +33,8 @@ def encode(
     """
     compute = partial(_encode, Vocabulary.read(vocabulary_path), offsets)
     fields = f"{_ENCODED}, {_OFFSETS}" if offsets else _ENCODED
-    return workers.add_columns(docs, fields, compute, [text_of(text_column)], 4 * workers.MEGABYTE)
+    texts = [valid_text_of(text_column)]
+    return workers.add_columns(docs, fields, compute, texts, 4 * workers.MEGABYTE)
 
 
 def decode(
@@ -47,7 +48,7 @@ def decode(
     """
     compute = partial(_decode, Vocabulary.read(vocabulary_path))
     decoded = workers.add_columns(docs, "decoded_bytes binary", compute, [F.col(ids_column)])
-    return decoded.withColumn("decoded_text", text_of("decoded_bytes"))
+    return decoded.withColumn("decoded_text", valid_text_of("decoded_bytes"))
 
 
 def _encode(vocabulary: Vocabulary, offsets: bool, text: pa.Array) -> workers.Columns:

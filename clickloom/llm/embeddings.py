@@ -112,8 +112,8 @@ class _Search:
         dealt = with_tiles(placed, self.settings.tile_size)
         facing = dealt.withColumn("faces", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         ends = {"low": F.least("tile", "faces"), "high": F.greatest("tile", "faces")}
-        tile_pairs = facing.withColumns(ends).drop("tiles", "faces").groupBy("cell", *ends)
-        return tile_pairs.applyInArrow(lambda rows: self._compare(rows), _FOUND)
+        tile_pairs = facing.withColumns(ends).drop("tiles", "faces")
+        return workers.map_groups(tile_pairs, ["cell", *ends], _FOUND, self._compare)
 
     def _encode(self, vector: pa.Array, *others: pa.Array) -> Iterator[workers.Columns]:
         lengths = arrays.lengths_of(vector)
@@ -136,7 +136,7 @@ class _Search:
         tables = np.arange(self.tables) << _TABLE_SHIFT
         return dimensions << _DIMENSION_SHIFT | tables | sides @ (1 << np.arange(self.planes))
 
-    def _compare(self, rows: pa.Table) -> pa.Table:
+    def _compare(self, rows: pa.Table) -> Iterator[workers.Columns]:
         """The links between two tiles of a cell, or within one, that no earlier table found."""
         nodes, copies, tiles = (rows[name].to_numpy() for name in ("node", "copies", "tile"))
         low, high = rows["low"][0].as_py(), rows["high"][0].as_py()
@@ -149,12 +149,8 @@ class _Search:
             np.add.at(links, right[other_at], copies[left[at]])
 
         counted, forest = np.flatnonzero(links), spanning_links(nodes[left], nodes[right], linked)
-        parts = [
-            (nodes[counted], links[counted], pa.nulls(len(counted))),
-            (forest[:, 0], pa.nulls(len(forest)), forest[:, 1]),
-        ]
-        layout = pa.schema([(name, pa.int64()) for name in ("node", "links", "neighbour")])
-        return pa.Table.from_batches([workers.record_batch(part, layout) for part in parts])
+        yield nodes[counted], links[counted], pa.nulls(len(counted))
+        yield forest[:, 0], pa.nulls(len(forest)), forest[:, 1]
 
     def _close_pairs(
         self, rows: pa.Table, left: np.ndarray, right: np.ndarray, same_tile: bool

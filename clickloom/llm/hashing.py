@@ -1,7 +1,9 @@
-"""Hashes of word sequences. All arithmetic is on unsigned 64-bit arrays and wraps around."""
+"""Hashes of words and their sequences. All arithmetic wraps around at 64 unsigned bits."""
 
 import numpy as np
 
+from clickloom.llm import arrays
+
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 
@@ -15,6 +17,23 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int) -> np.ndarray:
+    """A hash of each non-empty span of bytes, read eight at a time.
+
+    Each eight are salted with their distance from the span's end, so order and length both count.
+    """
+    eights = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=1)
+    pieces = (ends - starts + 7) >> 3
+    bounds = arrays.bounds_of(pieces)
+    positions = 8 * np.arange(bounds[-1]) + np.repeat(starts - 8 * bounds[:-1], pieces)
+    remaining = (np.repeat(ends, pieces) - positions).view(np.uint64)
+    own_bytes = eights[positions] << 64 - 8 * np.minimum(remaining, 8)
+    salt = pow(_BASE, seed + 2, 2**64)
+    sums = np.zeros(bounds[-1] + 1, np.uint64)
+    np.cumsum(scramble(own_bytes ^ remaining * salt), out=sums[1:])
+    return np.diff(sums[bounds])
+
+
 class RollingHash:
     """Polynomial hashes of any stretch of a sequence of word hashes, each in constant time."""
 

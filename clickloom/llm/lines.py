@@ -7,7 +7,6 @@ variants that have met another become rows.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -40,9 +39,9 @@ class Neighbourhood(NamedTuple):
     max_edits: int
     min_words: int
 
-    def matches(self, line: str, other: str) -> bool:
-        """Whether two single-spaced lines are within the bound."""
-        ours, theirs = line.split(" "), other.split(" ")
+    def matches(self, line: bytes, other: bytes) -> bool:
+        """Whether two lines are within the bound."""
+        ours, theirs = line.split(), other.split()
         long_enough = min(len(ours), len(theirs)) >= self.min_words
         return within_edits(ours, theirs, self.max_edits if long_enough else 0)
 
@@ -191,7 +190,7 @@ def _verified(pairs: DataFrame, originals: DataFrame, neighbourhood: Neighbourho
         close = map(neighbourhood.matches, text.to_pylist(), other.to_pylist())
         yield [row.filter(pa.array(close))]
 
-    texts = originals.select("row", "text")
+    texts = originals.select("row", F.col("text").cast("binary"))
     both = lookup_join(pairs.join(texts, "row"), texts.toDF("earlier", "other"), ["earlier"])
     return workers.map_portions(both.select("text", "other", "row"), "row long", verify).distinct()
 

@@ -8,6 +8,7 @@ is settled on the spot and sent only once, so a passage that many documents shar
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -17,13 +18,20 @@ from pyspark.sql import functions as F
 
 from clickloom.llm import arrays, workers
 from clickloom.llm.hashing import scramble
+from clickloom.llm.rows import per_document
 from clickloom.scratch import materialize
+from clickloom.session import shuffle_width
 
 BUCKET_BYTES = 8 * workers.MEGABYTE
-_PORTION_BYTES = 4 * workers.MEGABYTE
-_PROBE, _INDEXED, _SETTLED = _ROLES = range(3)
-_HITS = "bucket int, rows binary, marks binary"
-_PROBES = f"{_HITS}, keys binary, checks binary, role int"
+# Over more buckets than this, a portion would leave only a few hashes in each packet. They are then
+# packed per range of buckets, and sorted into their own buckets after a first shuffle.
+DIRECT_BUCKETS = 1 << 13
+_PORTION_BYTES = 2 * workers.MEGABYTE
+
+# A packet's address is its bucket times the number of roles, plus the role of its hashes.
+_PROBE, _INDEXED, _SETTLED, _ROLES = range(4)
+_CONTENTS = {"rows": "i8", "marks": "i4", "keys": "u4", "checks": "u8", "addresses": "i8"}
+_PACKETS = ", ".join(["address long", *(f"{name} binary" for name in _CONTENTS)])
 _RUNS = "row long, starts array<int>, ends array<int>"
 
 
@@ -55,16 +63,22 @@ def recurring_marks(
     `make_probes` gets the columns of `texts`, text first, a portion at a time. The result has one
     row per `row` with hits; their marks are the ascending half-open runs from `starts` to `ends`.
     """
+    per_range = isqrt(buckets) if buckets > DIRECT_BUCKETS else 1
 
     def send(*columns: pa.Array) -> Iterator[workers.Columns]:
-        return (_pack_probes(probes, buckets) for probes in make_probes(*columns))
+        for probes in make_probes(*columns):
+            addresses, contents = _addressed(probes, buckets)
+            if per_range == 1:
+                yield _pack(addresses, contents)
+            else:
+                yield _pack(addresses // (_ROLES * per_range), contents | {"addresses": addresses})
 
-    def in_buckets(packets: DataFrame) -> DataFrame:
-        return packets.repartitionById(buckets, F.col("bucket"))
-
-    probes = workers.map_portions(texts, _PROBES, send, _PORTION_BYTES)
-    hits = workers.map_partitions(in_buckets(probes), _HITS, partial(_look_up, buckets))
-    return materialize(workers.map_partitions(in_buckets(hits), _RUNS, _runs_by_row))
+    packets = workers.map_portions(texts, _PACKETS, send, _PORTION_BYTES)
+    if per_range > 1:
+        senders = packets.withColumn("senders", F.spark_partition_id() % per_range)
+        packets = workers.map_groups(senders, ["address", "senders"], _PACKETS, _pass_on)
+    hits = _map_buckets(packets, buckets, _PACKETS, partial(_look_up, buckets))
+    return per_document(materialize(_map_buckets(hits, buckets, _RUNS, _runs_by_row)))
 
 
 def unpack_runs(starts: pa.Array, ends: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -73,110 +87,112 @@ def unpack_runs(starts: pa.Array, ends: pa.Array) -> tuple[np.ndarray, np.ndarra
     return owners, starts.flatten().to_numpy(), ends.flatten().to_numpy()
 
 
-def _pack_probes(probes: Probes, buckets: int) -> workers.Columns:
-    order, groups = _group_equal(probes.hashes, probes.checks)
-    sizes = np.diff(groups)
-    indexed = np.broadcast_to(probes.indexed, len(order))[order]
-    roles = np.full(len(order), _SETTLED, np.int8)
-    roles[order[groups[:-1]]] = np.where(
-        arrays.count_each(np.flatnonzero(indexed), groups), _INDEXED, _PROBE
-    )
-    sent = np.flatnonzero(roles != _SETTLED)
-    repeated = order[np.repeat(sizes > 1, sizes)]
-    settled_rows, settled_marks = _distinct_places(probes.rows[repeated], probes.marks[repeated])
-
-    hashes = probes.hashes[sent]
+def _map_buckets(packets: DataFrame, buckets: int, fields: str, compute: Callable) -> DataFrame:
+    """Deal the buckets out in turn; hashing would give some tasks several and others none."""
+    tasks = min(buckets, max(DIRECT_BUCKETS, shuffle_width(packets.sparkSession)))
+    numbered = packets.withColumn("bucket", (F.col("address") / _ROLES).cast("int"))
+    dealt = numbered.repartitionById(tasks, "bucket")
+    return workers.map_groups(dealt, ["bucket"], fields, compute)
+
+
+def _addressed(probes: Probes, buckets: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """Each distinct hash for its own bucket, and each place that is settled for that of its row."""
+    keys = probes.hashes.astype(np.uint32)
+    checks = {} if probes.checks is None else {"checks": probes.checks}
+    repeated, groups = _repeats(keys, probes.hashes, *checks.values())
+    roles = np.where(np.broadcast_to(probes.indexed, len(keys)), _INDEXED, _PROBE)
+    group_roles = arrays.reduce_each(np.maximum, roles[repeated], groups)
+    roles[repeated] = _SETTLED
+    roles[repeated[groups[:-1]]] = group_roles
+    is_sent = roles != _SETTLED
+
+    rows, marks = _distinct_places(probes.rows[repeated], probes.marks[repeated])
+    settled, blank = {"rows": rows, "marks": marks}, np.zeros(len(rows), np.uint32)
+    sent = {"rows": probes.rows, "marks": probes.marks, "keys": keys, **checks}
     addresses = np.r_[
-        _bucket_of(hashes, buckets) * len(_ROLES) + roles[sent],
-        _bucket_of(scramble(settled_rows), buckets) * len(_ROLES) + _SETTLED,
+        (_bucket_of(probes.hashes, buckets) * _ROLES + roles)[is_sent],
+        _home_of(rows, buckets),
     ]
-    blank = np.zeros(len(settled_rows), np.uint32)
-    columns = [
-        np.r_[probes.rows[sent], settled_rows],
-        np.r_[probes.marks[sent].astype(np.int32), settled_marks],
-        np.r_[hashes.astype(np.uint32), blank],
-    ]
-    if probes.checks is not None:
-        columns.append(np.r_[probes.checks[sent], blank])
-    addresses, *packed = _pack(addresses, *columns)
-    if probes.checks is None:
-        packed.append(pa.nulls(len(addresses)))
-    return addresses // len(_ROLES), *packed, addresses % len(_ROLES)
+    return addresses, {name: np.r_[sent[name][is_sent], settled.get(name, blank)] for name in sent}
+
 
+def _pass_on(packets: pa.Table) -> Iterator[workers.Columns]:
+    contents = _unpack(packets)
+    yield _pack(contents.pop("addresses"), contents)
 
-def _look_up(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[workers.Columns]:
+
+def _look_up(buckets: int, packets: pa.Table) -> Iterator[workers.Columns]:
     """Match the hashes of one bucket and address each hit to the bucket of its row."""
-    packets = list(batches)
-    if not packets:
-        return
-    keys, checks = _unpack(packets, "keys", np.uint32), _unpack(packets, "checks", np.uint64)
-    counts = np.concatenate([arrays.lengths_of(batch["keys"]) for batch in packets]) // 4
-    roles = np.repeat(np.concatenate([batch["role"] for batch in packets]).astype(np.int8), counts)
-
-    hit = roles == _SETTLED
-    pending = np.flatnonzero(~hit)
-    order, groups = _group_equal(
-        keys[pending].astype(np.uint64) << 32, checks[pending] if len(checks) else None
-    )
-    pending, sizes = pending[order], np.diff(groups)
-    indexed = arrays.count_each(np.flatnonzero(roles[pending] == _INDEXED), groups) > 0
-    hit[pending[np.repeat(indexed & (sizes > 1), sizes)]] = True
-
-    rows, marks = _unpack(packets, "rows", np.int64)[hit], _unpack(packets, "marks", np.int32)[hit]
-    yield _pack(_bucket_of(scramble(rows), buckets), rows, marks)
-
-
-def _runs_by_row(batches: Iterator[pa.RecordBatch]) -> Iterator[workers.Columns]:
-    packets = list(batches)
-    if not packets:
-        return
-    rows, marks = _distinct_places(
-        _unpack(packets, "rows", np.int64), _unpack(packets, "marks", np.int32)
-    )
+    contents = _unpack(packets)
+    counts = arrays.lengths_of(packets["keys"]) // contents["keys"].itemsize
+    roles = np.repeat((packets["address"].to_numpy() % _ROLES).astype(np.int8), counts)
+
+    is_hit = roles == _SETTLED
+    hashes = (contents[name][~is_hit] for name in ("keys", "checks") if name in contents)
+    repeated, groups = _repeats(*hashes)
+    repeated = np.flatnonzero(~is_hit)[repeated]
+    indexed = arrays.reduce_each(np.maximum, roles[repeated], groups) == _INDEXED
+    is_hit[repeated[np.repeat(indexed, np.diff(groups))]] = True
+
+    rows, marks = _distinct_places(contents["rows"][is_hit], contents["marks"][is_hit])
+    yield _pack(_home_of(rows, buckets), {"rows": rows, "marks": marks})
+
+
+def _runs_by_row(packets: pa.Table) -> Iterator[workers.Columns]:
+    rows, marks = _distinct_places(**_unpack(packets))
     runs = arrays.run_bounds(rows, marks - np.arange(len(marks)))
     rows, starts, ends = rows[runs[:-1]], marks[runs[:-1]], marks[runs[1:] - 1] + 1
     bounds = arrays.run_bounds(rows)
     yield rows[bounds[:-1]], arrays.as_lists(starts, bounds), arrays.as_lists(ends, bounds)
 
 
-def _group_equal(hashes: np.ndarray, checks: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """An order that groups equal hashes, and the bounds of the groups.
+def _repeats(keys: np.ndarray, *others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions that equal another in their 32-bit key and all `others`, and their groups.
 
-    Unchecked hashes that differ only in their low half may break each other's groups apart.
+    Sorting keys that carry their own position is much faster than an indirect sort.
     """
-    if checks is None:
-        order = _order_by_high_half(hashes)
-        return order, arrays.run_bounds(hashes[order])
-    order = np.lexsort((checks, hashes))
-    return order, arrays.run_bounds(hashes[order], checks[order])
-
-
-def _order_by_high_half(values: np.ndarray) -> np.ndarray:
-    """A stable order. Sorting values that carry their index is much faster than argsort."""
-    numbered = (values >> 32 << 32) | np.arange(len(values), dtype=values.dtype)
+    numbered = keys.astype(np.int64) << 32 | np.arange(len(keys))
     numbered.sort()
-    return (numbered & 0xFFFFFFFF).astype(np.int64)
+    follows_equal = np.zeros(len(keys) + 1, bool)
+    follows_equal[1:-1] = (numbered[1:] ^ numbered[:-1]) >> 32 == 0
+    positions = numbered[follows_equal[:-1] | follows_equal[1:]] & 0xFFFFFFFF
+    if others:
+        positions = positions[np.lexsort([column[positions] for column in others])]
+    sizes = np.diff(arrays.run_bounds(*(column[positions] for column in (keys, *others))))
+    return positions[np.repeat(sizes > 1, sizes)], arrays.bounds_of(sizes[sizes > 1])
 
 
 def _distinct_places(rows: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each place once, grouped by row and with ascending marks."""
+    """Each place once and in order, so that a repeated task puts out the very same packets."""
     encoded = pa.array(rows).dictionary_encode()
-    places = np.sort(encoded.indices.to_numpy().astype(np.int64) << 32 | marks)
+    distinct_rows, ranks = np.unique(encoded.dictionary, return_inverse=True)
+    places = np.sort(ranks[encoded.indices.to_numpy()] << 32 | marks)
     places = places[arrays.run_bounds(places)[:-1]]
-    return encoded.dictionary.to_numpy()[places >> 32], places.astype(np.int32)
+    return distinct_rows[places >> 32], places.astype(np.int32)
 
 
 def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    return ((hashes >> 32) * buckets >> 32).astype(np.int64)
+    return ((hashes >> 32) * buckets >> 32).view(np.int64)
 
 
-def _pack(addresses: np.ndarray, *columns: np.ndarray) -> workers.Columns:
-    """One row per address, with the bytes of each column's values for that address."""
-    order = _order_by_high_half(addresses << 32)
+def _home_of(rows: np.ndarray, buckets: int) -> np.ndarray:
+    return _bucket_of(scramble(rows), buckets) * _ROLES + _SETTLED
+
+
+def _pack(addresses: np.ndarray, contents: dict[str, np.ndarray]) -> workers.Columns:
+    """One packet per address, with the bytes of each of the contents for that address."""
+    order = addresses.astype(np.min_scalar_type(addresses.max(initial=0))).argsort(kind="stable")
     addresses = addresses[order]
     bounds = arrays.run_bounds(addresses)
-    return addresses[bounds[:-1]], *(arrays.as_binary(column[order], bounds) for column in columns)
+    packed = dict.fromkeys(_CONTENTS, pa.nulls(len(bounds) - 1))
+    for name, values in contents.items():
+        packed[name] = arrays.as_binary(np.asarray(values, _CONTENTS[name])[order], bounds)
+    return addresses[bounds[:-1]], *packed.values()
+
 
+def _unpack(packets: pa.Table) -> dict[str, np.ndarray]:
+    def joined(name: str) -> np.ndarray:
+        return np.concatenate([arrays.from_binary(chunk)[0] for chunk in packets[name].chunks])
 
-def _unpack(packets: list[pa.RecordBatch], name: str, dtype: type) -> np.ndarray:
-    return np.concatenate([arrays.from_binary(batch[name])[0] for batch in packets]).view(dtype)
+    present = (name for name in _CONTENTS if not packets[name].null_count)
+    return {name: joined(name).view(_CONTENTS[name]) for name in present}

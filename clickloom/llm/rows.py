@@ -14,6 +14,14 @@ def free_name(rows: DataFrame, wish: str) -> str:
     return wish
 
 
+def per_document(results: DataFrame) -> DataFrame:
+    """Prepare results for a join with the texts.
+
+    They grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
+    """
+    return results.hint("shuffle_hash")
+
+
 class KeyedDocuments:
     """Documents with a long `key` that only rows equal in both id and text share.
 
@@ -35,4 +43,4 @@ class KeyedDocuments:
         """The documents with their `row` of `results`, if any, as a struct; and its name."""
         name = free_name(self.rows, "attached")
         packed = results.select(F.col("row").alias(self.key), F.struct("*").alias(name))
-        return self.rows.join(packed, self.key, "left").drop(self.key), name
+        return self.rows.join(per_document(packed), self.key, "left").drop(self.key), name

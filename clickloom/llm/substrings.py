@@ -21,7 +21,7 @@ from clickloom.llm import arrays, workers
 from clickloom.llm.hashing import RollingHash
 from clickloom.llm.recurrence import Probes, bucket_count, recurring_marks, unpack_runs
 from clickloom.llm.rows import KeyedDocuments
-from clickloom.llm.texts import Texts, Words, text_of
+from clickloom.llm.texts import Texts, Words, text_of, valid_text_of
 
 _RESULT = "n_words long, n_removed long, repeats array<struct<start:int,end:int>>, kept_text string"
 
@@ -50,7 +50,7 @@ def remove_repeated_passages(
     windows = recurring_marks(hit_texts, partial(_extend_hits, block, window), buckets)
 
     marked, runs = keyed.attach(windows)
-    inputs = [text_of(text_column), F.col(runs)["starts"], F.col(runs)["ends"]]
+    inputs = [valid_text_of(text_column), F.col(runs)["starts"], F.col(runs)["ends"]]
     return workers.add_columns(marked, _RESULT, partial(_cut_repeats, window), inputs).drop(runs)
 
 
@@ -76,7 +76,7 @@ def _extend_hits(
     is_start = arrays.covered(len(words), origins + leftmost, origins + past_rightmost)
     starts = np.flatnonzero(is_start)
 
-    hashes, checks = (RollingHash(words.hashes(lane)).of(starts, window) for lane in (0, 1))
+    hashes, checks = (RollingHash(words.hashes(seed)).of(starts, window) for seed in (0, 1))
     owners = words.owners[starts]
     yield Probes(row.to_numpy()[owners], starts - words.bounds[owners], hashes, checks=checks)
 

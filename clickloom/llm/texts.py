@@ -5,16 +5,21 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clickloom.llm import arrays
+from clickloom.llm.hashing import hash_spans
 
 
 def text_of(column: str) -> Column:
-    """A column as valid text: null is empty, and bytes that are no UTF-8 read as U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
+    """A column as text, in which null is empty."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
+def valid_text_of(column: str) -> Column:
+    """Like `text_of`, for code that decodes the text: bytes that are no UTF-8 read as U+FFFD."""
+    return F.make_valid_utf8(text_of(column))
 
 
 def has_word(text: Column) -> Column:
@@ -75,11 +80,13 @@ class Words:
 
     def codes(self) -> np.ndarray:
         """For each word, a small number that equal words of this batch share."""
-        return self._encoded.indices.to_numpy()
+        bounds = arrays.bounds_of(self.ends - self.starts)
+        words = arrays.as_binary(self._data[self._inside], bounds)
+        return words.dictionary_encode().indices.to_numpy()
 
-    def hashes(self, lane: int = 0) -> np.ndarray:
-        """For each word, one of two independent 64-bit hashes that are the same in every batch."""
-        return self._digests[lane::2][self.codes()]
+    def hashes(self, seed: int = 0) -> np.ndarray:
+        """For each word, a 64-bit hash that is the same in every batch."""
+        return hash_spans(self._data, self.starts, self.ends, seed)
 
     def spaced(self) -> tuple[np.ndarray, np.ndarray]:
         """The bytes and bounds of all words, each followed by one space."""
@@ -89,13 +96,3 @@ class Words:
         data = np.full(bounds[-1], 0x20, np.uint8)
         data[is_letter] = self._data[self._inside]
         return data, bounds
-
-    @cached_property
-    def _encoded(self) -> pa.DictionaryArray:
-        bounds = arrays.bounds_of(self.ends - self.starts)
-        return arrays.as_binary(self._data[self._inside], bounds).dictionary_encode()
-
-    @cached_property
-    def _digests(self) -> np.ndarray:
-        distinct = self._encoded.dictionary.to_numpy(zero_copy_only=False)
-        return np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, distinct)), "<u8")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
 from clickloom.llm import arrays, workers
-from clickloom.llm.texts import Texts, text_of
+from clickloom.llm.texts import Texts, valid_text_of
 from clickloom.llm.vocabulary import Vocabulary, cut_into_chunks, spell
 
 # A worker remembers the counts of this many short chunks. Longer ones rarely recur.
@@ -30,9 +30,8 @@ def count_tokens(
     has no tokens, nothing is truncated, and each row is counted on its own, repeated or not.
     """
     compute = partial(_count, Vocabulary.read(vocabulary_path))
-    counted = workers.add_columns(
-        docs, "n_bytes long, n_tokens long", compute, [text_of(text_column)], 8 * workers.MEGABYTE
-    )
+    fields, texts = "n_bytes long, n_tokens long", [valid_text_of(text_column)]
+    counted = workers.add_columns(docs, fields, compute, texts, 8 * workers.MEGABYTE)
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 

@@ -44,7 +44,7 @@ def add_columns(
     layout = to_arrow_schema(schema)
 
     def compute_batch(*columns: pa.Array) -> pa.Array:
-        parts = [record_batch(compute(*part), layout) for part in _in_portions(columns, portion)]
+        parts = [_record_batch(compute(*part), layout) for part in _in_portions(columns, portion)]
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
     result = free_name(rows, "result")
@@ -59,26 +59,32 @@ def map_portions(
     portion: int = MEGABYTE,
 ) -> DataFrame:
     """Replace the rows by those that `compute` yields for each portion of all their columns."""
+    prepare(rows.sparkSession)
+    layout = arrow_schema(fields)
 
-    def compute_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def compute_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _in_portions(batch.columns, portion):
-                yield from compute(*part)
+                yield from (_record_batch(columns, layout) for columns in compute(*part))
 
-    return map_partitions(rows, fields, compute_partition)
+    return rows.mapInArrow(compute_partition, fields)
 
 
-def map_partitions(
-    rows: DataFrame, fields: str, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
+def map_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    fields: str,
+    compute: Callable[[pa.Table], Iterable[Columns]],
 ) -> DataFrame:
-    """Replace the rows by those that `compute` yields for the batches of each partition."""
+    """Replace the rows by those that `compute` yields for each group, which must be bounded."""
     prepare(rows.sparkSession)
     layout = arrow_schema(fields)
 
-    def as_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (record_batch(columns, layout) for columns in compute(batches))
+    def compute_group(group: pa.Table) -> pa.Table:
+        batches = [_record_batch(columns, layout) for columns in compute(group)]
+        return pa.Table.from_batches(batches, layout)
 
-    return rows.mapInArrow(as_batches, fields)
+    return rows.groupBy(*keys).applyInArrow(compute_group, fields)
 
 
 def arrow_schema(fields: str) -> pa.Schema:
@@ -86,15 +92,6 @@ def arrow_schema(fields: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(fields))
 
 
-def record_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
-    """The columns with the names and types of `layout`."""
-    typed = [
-        column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)
-        for column, kind in zip(columns, layout.types, strict=True)
-    ]
-    return pa.RecordBatch.from_arrays(typed, schema=layout)
-
-
 def prepare(spark: SparkSession) -> None:
     """Send this library to the executors, and limit Arrow batches unless the session does."""
     for key, value in where_unset(spark, _BATCH_LIMIT).items():
@@ -117,6 +114,14 @@ def _pack(archive: zipfile.ZipFile, entry: Traversable, path: str) -> None:
         archive.writestr(path, entry.read_bytes())
 
 
+def _record_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
+    typed = [
+        column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)
+        for column, kind in zip(columns, layout.types, strict=True)
+    ]
+    return pa.RecordBatch.from_arrays(typed, schema=layout)
+
+
 def _in_portions(columns: Sequence[pa.Array], portion: int) -> Iterator[list[pa.Array]]:
     for part in arrays.portions(arrays.lengths_of(columns[0]), portion):
         yield [column[part] for column in columns]

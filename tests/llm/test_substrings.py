@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from clickloom.llm import jobs
+from clickloom.llm import jobs, recurrence
 from clickloom.llm.substrings import remove_repeated_passages
 from clickloom.specs import read_sql
 from tests.comparing import assert_same_table, run_sql
@@ -63,6 +63,13 @@ def test_a_passage_in_a_third_of_all_texts_and_a_very_long_text(spark):
     assert_cut_like_brute_force(spark, list(enumerate(texts)), 35)
 
 
+def test_hashes_reach_their_bucket_also_when_there_are_very_many(spark, monkeypatch):
+    monkeypatch.setattr(recurrence, "BUCKET_BYTES", 100)
+    monkeypatch.setattr(recurrence, "DIRECT_BUCKETS", 10)
+    rng = random.Random(3)
+    assert_cut_like_brute_force(spark, [(n, prose(rng, 30, 3)) for n in range(100)], 8)
+
+
 def test_what_stays_keeps_its_spacing(spark):
     docs = documents(spark, ["x  y\ta b\nc  z\n", " a b c d ", "b c d"])
     assert in_id_order(remove_repeated_passages(docs, 3), "kept_text", "repeats") == [
