@@ -78,7 +78,8 @@ def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
 
 def as_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The bytes of each sequence as an Arrow column, without copying them."""
-    buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)]
+    offsets = bounds.astype(np.int64) * values.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 

@@ -14,8 +14,10 @@ from clickloom.llm import arrays, workers
 from clickloom.llm.texts import Texts, valid_text_of
 from clickloom.llm.vocabulary import SPLIT_PATTERN, Vocabulary, cut_into_chunks, unspell
 
-_ENCODED = "token_ids array<int>, n_tokens long"
-_OFFSETS = "token_starts array<int>, token_ends array<int>"
+_ENCODED = "token_ids array<int>, packed_ids binary, n_tokens long"
+_WITH_OFFSETS = f"{_ENCODED}, token_starts array<int>, token_ends array<int>"
+_DECODED = "decoded_bytes binary"
+_PORTION_BYTES = 4 * workers.MEGABYTE
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 # The library needs some hundred bytes per byte of the text that it is working on.
 _BYTES_PER_CALL = 1 << 13
@@ -24,17 +26,17 @@ _BYTES_PER_CALL = 1 << 13
 def encode(
     docs: DataFrame, vocabulary_path: str | Path, text_column: str = "text", offsets: bool = True
 ) -> DataFrame:
-    """Add the `token_ids` of each whole text and their number, `n_tokens`.
+    """Add the `token_ids` of each whole text, the same as `packed_ids`, and `n_tokens`.
 
-    With `offsets`, `token_starts` and `token_ends` give the characters that each token touches, end
-    exclusive; tokens that share the bytes of one character all span it. No special token is added,
-    and the text of one is ordinary text. A null or empty text has no tokens, nothing is truncated,
-    and each row is encoded on its own, repeated or not.
+    Packed ids are little-endian 32-bit integers, as training shards hold them. With `offsets`,
+    `token_starts` and `token_ends` give the characters that each token touches, end exclusive;
+    tokens that share the bytes of one character all span it. No special token is added, and the
+    text of one is ordinary text. A null or empty text has no tokens, nothing is truncated, and each
+    row is encoded on its own, repeated or not.
     """
     compute = partial(_encode, Vocabulary.read(vocabulary_path), offsets)
-    fields = f"{_ENCODED}, {_OFFSETS}" if offsets else _ENCODED
-    texts = [valid_text_of(text_column)]
-    return workers.add_columns(docs, fields, compute, texts, 4 * workers.MEGABYTE)
+    fields = _WITH_OFFSETS if offsets else _ENCODED
+    return workers.add_columns(docs, fields, compute, [valid_text_of(text_column)], _PORTION_BYTES)
 
 
 def decode(
@@ -51,6 +53,21 @@ def decode(
     return decoded.withColumn("decoded_text", valid_text_of("decoded_bytes"))
 
 
+def round_trip(
+    docs: DataFrame, vocabulary_path: str | Path, text_column: str = "text", offsets: bool = True
+) -> DataFrame:
+    """Add the columns of `encode` and then of `decode`, with one Python process per task."""
+    compute = partial(_round_trip, Vocabulary.read(vocabulary_path), offsets)
+    fields = f"{_WITH_OFFSETS if offsets else _ENCODED}, {_DECODED}"
+    both = workers.add_columns(docs, fields, compute, [valid_text_of(text_column)], _PORTION_BYTES)
+    return both.withColumn("decoded_text", valid_text_of("decoded_bytes"))
+
+
+def _round_trip(vocabulary: Vocabulary, offsets: bool, text: pa.Array) -> workers.Columns:
+    token_ids, *others = _encode(vocabulary, offsets, text)
+    return token_ids, *others, *_decode(vocabulary, token_ids)
+
+
 def _encode(vocabulary: Vocabulary, offsets: bool, text: pa.Array) -> workers.Columns:
     texts = Texts(text)
     chunks = cut_into_chunks(texts)
@@ -59,8 +76,9 @@ def _encode(vocabulary: Vocabulary, offsets: bool, text: pa.Array) -> workers.Co
     in_order = by_chunk.take(chunks.numbers)
     ids, bounds = in_order.values.to_numpy(), in_order.offsets.to_numpy()[chunks.bounds]
     spans = _character_spans(texts, token_sizes[ids], bounds) if offsets else ()
+    packed = arrays.as_binary(ids.astype("<i4", copy=False), bounds)
     lists = [arrays.as_lists(positions, bounds) for positions in spans]
-    return arrays.as_lists(ids, bounds), np.diff(bounds), *lists
+    return arrays.as_lists(ids, bounds), packed, np.diff(bounds), *lists
 
 
 def _encode_chunks(tokenizer: Tokenizer, token_sizes: np.ndarray, chunks: list[str]) -> pa.Array:

@@ -4,13 +4,10 @@ Where an operator's output is as large as the corpus, the job reports a digest o
 two runs or two implementations are compared by.
 """
 
-from hashlib import sha256
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.llm import bpe, embeddings, lines, mixing, quality, secret_scan, simhash, workers
+from clickloom.llm import bpe, embeddings, lines, mixing, quality, secret_scan, simhash
 from clickloom.llm.substrings import remove_repeated_passages
 from clickloom.llm.texts import single_spaced
 from clickloom.llm.token_counts import count_tokens
@@ -32,14 +29,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the bytes they decode to."""
-    vocabulary = tokenizer_path(ENCODING_VOCABULARY)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    decoded = bpe.decode(encoded, vocabulary)
-    digested = workers.add_columns(decoded, "ids_sha256 string", _id_digests, [F.col("token_ids")])
-    return digested.select(
+    docs = read_table(spark, data_dir, "documents")
+    return bpe.round_trip(docs, tokenizer_path(ENCODING_VOCABULARY)).select(
         "doc_id",
         "n_tokens",
-        "ids_sha256",
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
         F.coalesce(F.try_element_at("token_ends", F.lit(-1)), F.lit(0)).alias("chars_covered"),
     )
@@ -114,7 +108,3 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
-
-
-def _id_digests(id_lists: pa.Array) -> workers.Columns:
-    return [[sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in id_lists]]

@@ -31,7 +31,7 @@ def count_tokens(
     """
     compute = partial(_count, Vocabulary.read(vocabulary_path))
     fields, texts = "n_bytes long, n_tokens long", [valid_text_of(text_column)]
-    counted = workers.add_columns(docs, fields, compute, texts, 8 * workers.MEGABYTE)
+    counted = workers.add_columns(docs, fields, compute, texts, 4 * workers.MEGABYTE)
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 

@@ -21,7 +21,7 @@ from clickloom.scratch import scratch_folder
 from clickloom.session import where_unset
 
 MEGABYTE = 1 << 20
-_BATCH_LIMIT = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 * MEGABYTE)}
+_BATCH_LIMIT = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * MEGABYTE)}
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 Columns = Sequence[np.ndarray | pa.Array | list]
