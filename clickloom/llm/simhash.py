@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.llm import arrays, workers
-from clickloom.llm.rows import free_name
+from clickloom.llm.rows import free_name, per_document
 from clickloom.llm.texts import Texts, Words, text_of
 from clickloom.llm.tiles import spanning_links, with_groups, with_tiles
 from clickloom.scratch import materialize
@@ -70,7 +70,7 @@ def drop_near_duplicates(
     copies = Window.partitionBy(key).orderBy(F.to_json(F.struct(*others)))
     keyed = docs.withColumn(key, F.struct(*_identity(id_column, text_column)))
     distinct = keyed.withColumn(copy, F.row_number().over(copies)).where(F.col(copy) == 1)
-    return distinct.join(chosen.select(key), key, "semi").drop(key, copy)
+    return distinct.join(per_document(chosen.select(key)), key, "semi").drop(key, copy)
 
 
 def with_fingerprint(
