@@ -55,8 +55,7 @@ def source_mixing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace each row's text by its token ids, and note whether they decode to that text."""
-    vocabulary = tokenizer_path(jobs.ENCODING_VOCABULARY)
-    decoded = bpe.decode(bpe.encode(docs, vocabulary, offsets=False), vocabulary)
+    decoded = bpe.round_trip(docs, tokenizer_path(jobs.ENCODING_VOCABULARY), offsets=False)
     round_trip = (F.col("decoded_text") == text_of("text")).alias("round_trip")
     return decoded.select("doc_id", "lang", "source", "token_ids", "n_tokens", round_trip)
 
