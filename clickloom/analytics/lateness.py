@@ -17,7 +17,7 @@ from clickloom.functions.times import (
     window_end,
     with_day,
 )
-from clickloom.operators.running import with_running
+from clickloom.operators.running import BEFORE_THIS_ROW
 from clickloom.scratch import materialize
 from clickloom.sources.topic import POSITION, arrival_date
 from clickloom.streaming.event_clock import ALLOWANCE_SECONDS, WINDOW_SECONDS
@@ -135,15 +135,21 @@ def _clicks_with_clock(messages: DataFrame) -> DataFrame:
         .withColumn("event_ts", usable_second(F.col("event_ts")))
         .drop("action")
     ).withColumn("second", F.unix_seconds("arrived_at"))
-    second, latest = F.col("second"), F.max("event_ts").alias("event_ts")
-    own_and_next = F.stack(F.lit(2), second, F.lit(None), second + 1, "event_ts")
-    handed_on = clicks.groupBy(second).agg(latest).select(own_and_next.alias("second", "event_ts"))
-    before = with_running(
-        handed_on.groupBy(second).agg(latest), [second], maxima={"before": F.col("event_ts")}
-    )
-    within = F.max("event_ts").over(Window.partitionBy(second).orderBy("arrived_at", "event_ts"))
-    timed = clicks.join(before.select(second, "before"), "second")
-    return timed.withColumn("latest_ts", F.greatest(within, "before")).drop("second", "before")
+    in_second = Window.partitionBy("second").orderBy("arrived_at", "event_ts")
+    latest = F.greatest(F.max("event_ts").over(in_second), "before")
+    timed = clicks.join(_latest_before_each_second(clicks), "second")
+    return timed.withColumn("latest_ts", latest).drop("second", "before")
+
+
+def _latest_before_each_second(clicks: DataFrame) -> DataFrame:
+    """One window runs over the seconds of a day and one over the days, so both are short."""
+    latest, day = F.max("event_ts"), floor_to(F.col("second"), DAY).alias("day")
+    seconds = clicks.groupBy(day, "second").agg(latest.alias("event_ts"))
+    earlier_days = Window.orderBy("day").rowsBetween(*BEFORE_THIS_ROW)
+    days = seconds.groupBy("day").agg(F.max(latest).over(earlier_days).alias("overnight"))
+    earlier_today = Window.partitionBy("day").orderBy("second").rowsBetween(*BEFORE_THIS_ROW)
+    before = F.greatest(latest.over(earlier_today), "overnight")
+    return seconds.join(days, "day").select("second", before.alias("before"))
 
 
 def _window_end() -> Column:

@@ -4,30 +4,17 @@ import shutil
 from pathlib import Path
 
 import pytest
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
 
 from clickloom.plans.warehouse import LoadReport, Warehouse
 from clickloom.sinks.tables import Database, Layout
 from clickloom.sinks.targets import TableTarget
 from clickloom.streaming.traffic import VideoTraffic
-from tests.building import NOON, Inbox, frame, message, raw_frame, rows_of
+from tests.building import NOON, Inbox, frame, losing_first_attempts, message, raw_frame, rows_of
 
 RESULTS = Layout("results", "second bigint, name string", sort_by=("second", "name"))
 ROWS = [(5, "a"), (6, "b")]
 
 
-def losing_first_attempts(rows: DataFrame) -> DataFrame:
-    """The same rows, from tasks that each fail once after they have put out all of theirs."""
-
-    def pass_on(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise ConnectionError("a failure that is made up for the test")
-
-    return rows.mapInArrow(pass_on, rows.schema)
-
-
 def folder_of(database: Database) -> Path:
     return Path(database.folder.uri.removeprefix("file:"), RESULTS.name)
 

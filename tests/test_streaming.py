@@ -2,7 +2,7 @@
 
 import time
 import uuid
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -236,6 +236,20 @@ def test_a_sender_ten_years_ahead_costs_nobody_a_match(inbox, target):
     assert [row[2:5] for row in matches] == [(1, "a", "like"), (2, "a", "like"), (3, "a", "share")]
 
 
+@pytest.mark.parametrize("kind", [DistinctEvents, ReactionsAfterClick])
+def test_what_a_job_remembers_is_freed_by_its_own_time(inbox, target, monkeypatch, kind):
+    monkeypatch.setattr(ReactionsAfterClick, "_CLOCK_SKEW", timedelta(0))
+    query = kind(target, remember_seconds=0).start(inbox.topic, inbox.progress, every="1 second")
+    try:
+        for user in range(3):
+            inbox.deliver(at(0, user), at(0, user, "b", "like"))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    states = [state for batch in query.recentProgress for state in batch.stateOperators]
+    assert sum(state.numRowsRemoved for state in states) >= 2
+
+
 def test_events_of_a_lagging_partition_are_stored_once(inbox, target):
     job = DistinctEvents(target, remember_seconds=1)
     for days, payloads in ((0, [at(0)]), (30, [at(1)]), (30, [at(2)]), (0, [at(0), at(3), at(3)])):
