@@ -11,13 +11,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm import arrays, workers
 from clickloom.llm.hashing import RollingHash, scramble
 from clickloom.llm.recurrence import Probes, bucket_count, recurring_marks, unpack_runs
-from clickloom.llm.rows import KeyedDocuments, free_name
+from clickloom.llm.rows import KeyedDocuments, with_fields
 from clickloom.llm.texts import Texts, Words, single_spaced, text_of
 from clickloom.operators.joins import lookup_join
 from clickloom.scratch import materialize
@@ -196,16 +196,19 @@ def _verified(pairs: DataFrame, originals: DataFrame, neighbourhood: Neighbourho
 
 
 def _without_lines(docs: DataFrame, removal: str, text_column: str) -> DataFrame:
-    lines = free_name(docs, "lines")
+    """The results come out of a generator, or a later filter on them would split the text again."""
     removed = F.coalesce(F.col(removal)["numbers"], F.array().cast("array<int>"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-    results = {
-        "n_lines": F.size(lines).cast("long"),
-        "removed_lines": removed,
-        "kept_text": F.array_join(F.transform(kept, lambda at: F.col(lines)[at]), "\n"),
-    }
-    split = docs.withColumn(lines, F.split(text_of(text_column), "\n"))
-    return split.withColumns(results).drop(lines, removal)
+
+    def results(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+        return F.struct(
+            F.size(lines).cast("long").alias("n_lines"),
+            removed.alias("removed_lines"),
+            F.array_join(F.transform(kept, lambda at: lines[at]), "\n").alias("kept_text"),
+        )
+
+    cut = F.explode(F.transform(F.array(F.split(text_of(text_column), "\n")), results))
+    return with_fields(docs, cut).drop(removal)
 
 
 def _without_stutter(variants: Variants) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,6 @@
 """Telling a caller's rows apart, and attaching results to them without disturbing their columns."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.scratch import materialize
@@ -14,6 +14,14 @@ def free_name(rows: DataFrame, wish: str) -> str:
     return wish
 
 
+def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add each field of a struct as a column, in place of any that has its name."""
+    result = free_name(rows, "result")
+    computed = rows.withColumn(result, struct)
+    names = computed.schema[result].dataType.names
+    return computed.withColumns({name: F.col(result)[name] for name in names}).drop(result)
+
+
 def per_document(results: DataFrame) -> DataFrame:
     """Prepare results for a join with the texts.
 

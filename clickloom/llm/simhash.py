@@ -64,11 +64,11 @@ def drop_near_duplicates(
     grouped = _grouped(docs, shingle_words, radius, id_column, text_column)
     leading = grouped.where(F.col("id").eqNullSafe(F.col("component_id")))
     key, copy = free_name(docs, "document_key"), free_name(docs, "copy")
-    chosen = leading.groupBy("group").agg(F.min(F.struct("id", "text_hash")).alias(key))
+    chosen = leading.groupBy("group").agg(F.min("identity").alias(key))
 
     others = [F.col("`" + name.replace("`", "``") + "`") for name in docs.drop(text_column).columns]
     copies = Window.partitionBy(key).orderBy(F.to_json(F.struct(*others)))
-    keyed = docs.withColumn(key, F.struct(*_identity(id_column, text_column)))
+    keyed = docs.withColumn(key, _identity(id_column, text_column))
     distinct = keyed.withColumn(copy, F.row_number().over(copies)).where(F.col(copy) == 1)
     return distinct.join(per_document(chosen.select(key)), key, "semi").drop(key, copy)
 
@@ -114,16 +114,16 @@ def _grouped(
 ) -> DataFrame:
     if radius < 0:
         raise ValueError(f"the radius must not be negative: {radius}")
-    texts = docs.select(*_identity(id_column, text_column), F.col(text_column).alias("text"))
-    prints = with_fingerprint(texts, shingle_words)
-    members = materialize(prints.select("id", "text_hash", F.col("fingerprint").alias("node")))
+    texts = docs.select(id_column, _identity(id_column, text_column), text_column)
+    prints = with_fingerprint(texts.toDF("id", "identity", "text"), shingle_words)
+    members = materialize(prints.select("id", "identity", F.col("fingerprint").alias("node")))
     nodes = materialize(members.select("node").distinct())
     return with_groups(members, fingerprint_links(nodes, radius))
 
 
-def _identity(id_column: str, text_column: str) -> list[Column]:
-    text_hash = F.xxhash64(F.col(text_column).cast("string"))
-    return [F.col(id_column).alias("id"), text_hash.alias("text_hash")]
+def _identity(id_column: str, text_column: str) -> Column:
+    """One plain key, so that removing repeated rows and picking the chosen share a shuffle."""
+    return F.concat_ws(":", id_column, F.xxhash64(F.col(text_column).cast("string")))
 
 
 def _fingerprints(shingle_words: int, text: pa.Array) -> workers.Columns:

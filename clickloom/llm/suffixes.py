@@ -21,7 +21,7 @@ def repeat_lengths(symbols: np.ndarray) -> np.ndarray:
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in sorted order.
 
-    Prefix doubling: each round sorts by twice as many symbols, but only the suffixes still tied.
+    Prefix doubling: each pass sorts by twice as many symbols, but only the suffixes still tied.
     """
     size = len(symbols)
     order, ranks = np.arange(size), np.zeros(size + 1, np.int64)

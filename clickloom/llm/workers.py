@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clickloom.llm import arrays
-from clickloom.llm.rows import free_name
+from clickloom.llm.rows import with_fields
 from clickloom.scratch import scratch_folder
 from clickloom.session import where_unset
 
@@ -40,16 +40,13 @@ def add_columns(
     `portion` bytes or elements in all.
     """
     prepare(rows.sparkSession)
-    schema = StructType.fromDDL(fields)
-    layout = to_arrow_schema(schema)
+    layout = arrow_schema(fields)
 
     def compute_batch(*columns: pa.Array) -> pa.Array:
         parts = [_record_batch(compute(*part), layout) for part in _in_portions(columns, portion)]
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
-    result = free_name(rows, "result")
-    computed = rows.withColumn(result, F.arrow_udf(compute_batch, schema)(*inputs))
-    return computed.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
+    return with_fields(rows, F.arrow_udf(compute_batch, StructType.fromDDL(fields))(*inputs))
 
 
 def map_portions(

@@ -67,6 +67,14 @@ def test_null_and_reused_ids_and_very_long_lines(spark):
     assert kept == Counter([*once, (1, long[:3]), *[(7, "a"), (7, "c")] * 2])
 
 
+def test_a_text_of_very_many_lines_is_split_once_even_under_a_filter(spark, capsys):
+    text = "\n".join(f"line {n % 50_000}" for n in range(100_000))
+    cut = remove_repeated_lines(documents(spark, [text])).where("kept_text <> ''")
+    cut.explain()
+    assert capsys.readouterr().out.count("split(") == 1
+    assert in_id_order(cut, "removed_lines") == [(list(range(50_000, 100_000)),)]
+
+
 def test_a_template_filled_in_many_ways_makes_one_pair_per_line(spark, monkeypatch):
     pair_counts, verified = [], lines._verified
 

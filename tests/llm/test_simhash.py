@@ -63,6 +63,12 @@ def test_spanning_links_connect_what_all_links_do(density):
     assert len(forest) < 130
 
 
+def test_dropping_shuffles_the_texts_once(spark, sample_dir, capsys):
+    simhash.drop_near_duplicates(spark.read.parquet(f"{sample_dir}/documents.parquet")).explain()
+    text_side = capsys.readouterr().out.split("documents.parquet")[0]
+    assert text_side.count("Exchange") == 1
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     rows = [(n, "the same text again", "a") for n in range(10, 2000)]
     rows += [(None, "The Same Text again", "b"), (10, "the same text again", "c")]

@@ -8,6 +8,7 @@ import pytest
 from clickloom.llm import jobs, recurrence
 from clickloom.llm.substrings import remove_repeated_passages
 from clickloom.specs import read_sql
+from tests.building import losing_first_attempts
 from tests.comparing import assert_same_table, run_sql
 from tests.llm.corpora import ODD_TEXTS, documents, in_id_order, prose, table, words_of
 
@@ -70,6 +71,11 @@ def test_hashes_reach_their_bucket_also_when_there_are_very_many(spark, monkeypa
     assert_cut_like_brute_force(spark, [(n, prose(rng, 30, 3)) for n in range(100)], 8)
 
 
+def test_tasks_that_run_twice_make_no_text_a_repeat_of_itself(spark):
+    docs = losing_first_attempts(documents(spark, ["a b c d", "x a b c", "p q r s"]))
+    assert in_id_order(remove_repeated_passages(docs, 3), "n_removed") == [(3,), (3,), (0,)]
+
+
 def test_what_stays_keeps_its_spacing(spark):
     docs = documents(spark, ["x  y\ta b\nc  z\n", " a b c d ", "b c d"])
     assert in_id_order(remove_repeated_passages(docs, 3), "kept_text", "repeats") == [
