@@ -1,14 +1,15 @@
 """Near-duplicate embeddings: binary codes decide which pairs are worth an exact cosine.
 
-Equal vectors are handled once. The others are sorted into cells by the sides of random hyperplanes
-on which they lie, in several independent tables, and only those in one cell meet. Their codes give
-an estimate of the cosine, and a pair whose confidence bound reaches the threshold is recomputed in
-double precision. Tasks return link counts and a spanning forest, never the pairs.
+Equal vectors, told by a 128-bit digest, are handled once. The others are sorted into cells by the
+sides of random hyperplanes on which they lie, in several independent tables, and only those in one
+cell meet. Their codes give an estimate of the cosine, and a pair whose confidence bound reaches the
+threshold is recomputed in double precision. Tasks return link counts and a spanning forest, never
+the pairs.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
 from math import acos, ceil, log, log2, pi
 
 import numpy as np
@@ -20,14 +21,16 @@ from clickloom.llm import arrays, workers
 from clickloom.llm.binary_codes import Codes, rotate, unit_vectors
 from clickloom.llm.tiles import spanning_links, with_groups, with_tiles
 from clickloom.operators.joins import lookup_join
-from clickloom.scratch import materialize
+from clickloom.scratch import Step, materialize
 
 _FOUND = "node long, links long, neighbour long"
 _TABLE_SHIFT = 32
 _DIMENSION_SHIFT = 44
 _MAX_TABLES = 1 << _DIMENSION_SHIFT - _TABLE_SHIFT
-# How many estimates, or components of vectors to recompute, a task holds at a time.
-_NUMBERS_AT_ONCE = 1 << 20
+# Each table shuffles all vectors. Searching a few at a time bounds the disk that this takes.
+_TABLES_AT_ONCE = 2
+# How many estimates a task holds at a time.
+_ESTIMATES_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -64,12 +67,19 @@ def link_embeddings(
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     rows = embeddings.select(F.col(id_column).alias("id"), F.col(vector_column).alias("vector"))
-    usable = rows.where(_has_direction("vector"))
-    distinct = usable.groupBy("vector").agg(F.count("*").alias("copies"))
-    nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
-    members = materialize(lookup_join(usable, nodes, ["vector"]).drop("vector"))
-
-    found = materialize(_Search.planned(nodes.count(), threshold, settings).run(nodes))
+    digest = F.struct(*(F.xxhash64(F.lit(half), "vector") for half in range(2)))
+    usable = rows.where(_has_direction("vector")).withColumn("digest", digest)
+    distinct = usable.groupBy("digest").agg(
+        F.first("vector").alias("vector"), F.count("*").alias("copies")
+    )
+    nodes = Step(distinct.withColumn("node", F.monotonically_increasing_id()))
+    numbered = lookup_join(usable, nodes.rows, ["digest"])
+    members = materialize(numbered.select("id", "node", "copies"))
+    search = _Search.planned(nodes.rows.count(), threshold, settings)
+    coded = materialize(search.with_codes(nodes.rows))
+    nodes.release()
+
+    found = search.run(coded)
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     grouped = with_groups(members, found.select("node", "neighbour").dropna())
     n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
@@ -102,18 +112,27 @@ class _Search:
                 return cls(threshold, settings, tables, planes)
             planes -= 1
 
-    def run(self, nodes: DataFrame) -> DataFrame:
-        """Rows with some of a node's `links`, and rows with a `neighbour` connected to it."""
+    def with_codes(self, nodes: DataFrame) -> DataFrame:
+        """Each vector with its binary `code`, its correction `factor` and its `cells`."""
         vectors = nodes.select("vector", "node", "copies")
         own_fields = ", ".join(f"{name} {kind}" for name, kind in vectors.dtypes)
         fields = f"{own_fields}, code binary, factor float, cells array<long>"
-        coded = workers.map_portions(vectors, fields, self._encode)
-        placed = materialize(coded).withColumn("cell", F.explode("cells")).drop("cells")
+        return workers.map_portions(vectors, fields, self._encode)
+
+    def run(self, coded: DataFrame) -> DataFrame:
+        """Rows with some of a node's `links`, and rows with a `neighbour` connected to it."""
+        placed = coded.withColumn("cell", F.explode("cells")).drop("cells")
         dealt = with_tiles(placed, self.settings.tile_size)
         facing = dealt.withColumn("faces", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         ends = {"low": F.least("tile", "faces"), "high": F.greatest("tile", "faces")}
         tile_pairs = facing.withColumns(ends).drop("tiles", "faces")
-        return workers.map_groups(tile_pairs, ["cell", *ends], _FOUND, self._compare)
+        table = F.shiftright("cell", _TABLE_SHIFT) % _MAX_TABLES
+
+        def search_from(first: int) -> DataFrame:
+            some = tile_pairs.where(table.between(first, first + _TABLES_AT_ONCE - 1))
+            return materialize(workers.map_groups(some, ["cell", *ends], _FOUND, self._compare))
+
+        return reduce(DataFrame.union, map(search_from, range(0, self.tables, _TABLES_AT_ONCE)))
 
     def _encode(self, vector: pa.Array, *others: pa.Array) -> Iterator[workers.Columns]:
         lengths = arrays.lengths_of(vector)
@@ -143,10 +162,10 @@ class _Search:
         left, right = np.flatnonzero(tiles == low), np.flatnonzero(tiles == high)
         linked = np.zeros((len(left), len(right)), bool)
         links = np.zeros(len(nodes), np.int64)
-        for at, other_at in self._close_pairs(rows, left, right, low == high):
-            linked[at, other_at] = True
-            np.add.at(links, left[at], copies[right[other_at]])
-            np.add.at(links, right[other_at], copies[left[at]])
+        for at, other_at, close in self._close_pairs(rows, left, right, low == high):
+            linked[np.ix_(at, other_at)] = close
+            links[left[at]] += close @ copies[right[other_at]]
+            links[right[other_at]] += copies[left[at]] @ close
 
         counted, forest = np.flatnonzero(links), spanning_links(nodes[left], nodes[right], linked)
         yield nodes[counted], links[counted], pa.nulls(len(counted))
@@ -154,8 +173,8 @@ class _Search:
 
     def _close_pairs(
         self, rows: pa.Table, left: np.ndarray, right: np.ndarray, same_tile: bool
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Positions in `left` and `right` of the new pairs that reach the threshold, each once."""
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Positions in `left` and in `right`, and which of their pairs are new links, each once."""
         units = _units_of(rows["vector"].combine_chunks())
         bits = arrays.from_binary(rows["code"].combine_chunks())[0].reshape(len(units), -1)
         factors, nodes = rows["factor"].to_numpy(), rows["node"].to_numpy()
@@ -163,21 +182,19 @@ class _Search:
         earlier_cells = self._cells(units).T[:table].copy()
         rotated = rotate(units[right], self.settings.seed)
 
-        for strip in arrays.portions(np.full(len(left), len(right)), _NUMBERS_AT_ONCE):
+        for strip in arrays.portions(np.full(len(left), len(right)), _ESTIMATES_AT_ONCE):
             codes = Codes(bits[left[strip]], factors[left[strip]])
             least = self.threshold - codes.margins(self.threshold, self.settings.sigmas)
-            possible = np.flatnonzero(codes.estimates(rotated) >= least[:, None])
-            at, other_at = np.divmod(possible + strip.start * len(right), len(right))
-            for cells in earlier_cells:
-                new = cells[left[at]] != cells[right[other_at]]
-                at, other_at = at[new], other_at[new]
+            possible = codes.estimates(rotated) >= least[:, None]
             if same_tile:
-                ordered = nodes[left[at]] < nodes[right[other_at]]
-                at, other_at = at[ordered], other_at[ordered]
-            for part in arrays.portions(np.full(len(at), units.shape[1]), _NUMBERS_AT_ONCE):
-                cosines = np.vecdot(units[left[at[part]]], units[right[other_at[part]]])
-                close = cosines >= self.threshold
-                yield at[part][close], other_at[part][close]
+                possible &= nodes[left[strip], None] < nodes[right]
+            at, other_at = (np.flatnonzero(possible.any(axis)) for axis in (1, 0))
+            close, at = possible[np.ix_(at, other_at)], at + strip.start
+            ours, theirs = left[at], right[other_at]
+            for cells in earlier_cells:
+                close &= cells[ours, None] != cells[theirs]
+            if close.any():
+                yield at, other_at, close & (units[ours] @ units[theirs].T >= self.threshold)
 
 
 def _units_of(vectors: pa.Array) -> np.ndarray:
