@@ -13,9 +13,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of undirected (node, neighbour) links with one node of their `component`.
 
     In each pass every node joins whichever of itself and its neighbours has the least hash, and
-    links inside a merged node vanish. The graph shrinks by a constant factor per pass whatever its
-    shape, so a long chain takes logarithmically many passes. Only aggregations and lookups touch
-    the links, so a hub needs no task of its own size.
+    links inside a merged node vanish. The graph shrinks by a constant factor whatever its shape, so
+    a long chain takes logarithmically many passes. Every other pass goes by the nodes' own order
+    instead, which collapses a star around its least node at once. Only aggregations and lookups
+    touch the links, so a hub needs no task of its own size.
     """
     graph = Step(_without_loops(links))
     merges = []
@@ -42,7 +43,8 @@ def _without_loops(links: DataFrame) -> DataFrame:
 
 def _pick_leaders(links: DataFrame, seed: int) -> DataFrame:
     def ticket(end: str):
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id"))
+        draw = F.xxhash64(F.lit(seed), end) if seed % 2 else F.lit(0)
+        return F.struct(draw.alias("draw"), F.col(end).alias("id"))
 
     winner = F.least(ticket("node"), ticket("neighbour")).alias("winner")
     offers = links.select(F.explode(F.array("node", "neighbour")).alias("node"), winner)
