@@ -21,7 +21,7 @@ def with_tiles(nodes: DataFrame, tile_size: int) -> DataFrame:
 
 
 def spanning_links(left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> np.ndarray:
-    """Fewer links than nodes that connect all that a matrix of links between two tiles does."""
+    """A link from each node to the least that a matrix of links between two tiles leads to."""
     rows, columns = linked.any(axis=1), linked.any(axis=0)
     if not rows.any():
         return np.empty((0, 2), np.int64)
@@ -34,8 +34,9 @@ def spanning_links(left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> n
             break
         np.minimum.at(reached, leaders, reached.copy())
         leaders = reached[reached]
-    links = np.c_[np.r_[left, right], left[np.r_[leaders, right_leaders]]]
-    return links[links[:, 0] != links[:, 1]]
+    nodes, groups, centres = np.r_[left, right], np.r_[leaders, right_leaders], left.copy()
+    np.minimum.at(centres, groups, nodes)
+    return np.c_[nodes, centres[groups]][nodes != centres[groups]]
 
 
 def with_groups(members: DataFrame, links: DataFrame) -> DataFrame:
