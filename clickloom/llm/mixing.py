@@ -1,57 +1,27 @@
 """Sampling a corpus so that its tokens have wanted shares by source, language and topic at once.
 
 Tokens are summed per combination of categories. Iterative proportional fitting then scales the
-sampling probabilities of that small table, one dimension after the other, until all marginals hold.
+sampling probabilities of that table, one dimension after the other, until all marginals hold.
 """
 
 from collections.abc import Mapping, Sequence
 from functools import partial
-from math import prod
-from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm import workers
+from clickloom.llm.raking import Target, fit_probabilities
 from clickloom.llm.rows import free_name
 from clickloom.llm.texts import Texts, Words, text_of
 from clickloom.scratch import materialize
 
-# The fitted table is collected and broadcast. Its size follows from the targets, not from the data.
-MAX_CELLS = 1_000_000
-_MAX_SWEEPS = 1000
-_TOLERANCE = 1e-9
-# Keeps the factors of a target that cannot be reached from growing without end.
-_MAX_FACTOR = 1e12
 # Shorter words are mostly function words, which tell the language rather than the topic.
 _CONTENT_WORD_BYTES = 5
 
 
-class Target(NamedTuple):
-    """The relative `weights` of a column's values, None included, and that of all `others`."""
-
-    weights: Mapping[Any, float]
-    others: float = 0.0
-
-    def shares(self) -> np.ndarray:
-        """The share of the others and then of each named value."""
-        weights = np.array([self.others, *self.weights.values()], np.float64)
-        if not np.isfinite(weights).all() or (weights < 0).any():
-            raise ValueError(f"weights must be finite and not negative: {self}")
-        return weights / (weights.sum() or 1)
-
-    def category(self, column: str) -> Column:
-        """The position of a row's value in `shares`."""
-        numbers = {value: number for number, value in enumerate(self.weights, 1)}
-        of_null = F.when(F.col(column).isNull(), numbers.pop(None, 0))
-        if not numbers:
-            return of_null.otherwise(0)
-        named = F.map_from_arrays(F.lit(list(numbers)), F.lit(list(numbers.values())))
-        return F.coalesce(of_null, F.try_element_at(named, F.col(column)), F.lit(0))
-
-
 class Mixer:
     """Documents with their token totals by the `dimensions`, counted once for any number of mixes.
 
@@ -64,25 +34,24 @@ class Mixer:
         dimensions: Sequence[str] = ("source", "lang", "topic"),
         tokens_column: str = "n_tokens",
     ):
-        self._docs = docs
-        self._tokens = free_name(docs, "tokens")
-        tokens = F.sum(F.greatest(F.col(tokens_column).cast("long"), F.lit(0)))
-        self._totals = materialize(docs.groupBy(*dimensions).agg(tokens.alias(self._tokens)))
+        self._docs, self._combination = docs, F.struct(*dimensions)
+        name = free_name(docs, "tokens")
+        tokens = F.sum(F.greatest(F.col(tokens_column).cast("long"), F.lit(0))).alias(name)
+        totals = docs.groupBy(*dimensions).agg(tokens).select(self._combination, name)
+        self._totals = materialize(totals.toDF("combination", "tokens"))
 
-    def tempered_target(self, dimension: str, exponent: float, named: int = 100) -> Target:
+    def tempered_target(self, dimension: str, exponent: float, named: int = 64) -> Target:
         """Weights of tokens ** `exponent`: 1 keeps the corpus's shares, and 0 makes them equal.
 
-        The `named` largest values get a weight each. The rest get the sum of theirs, together.
+        Every value gets its own weight, however many there are. The `named` largest are fitted in
+        memory and the others by Spark, which changes the time of a fit but not its result.
         """
-        by_value = self._totals.groupBy(F.col(dimension).alias("value"))
-        sizes = by_value.agg(F.sum(self._tokens).alias("size")).where(F.col("size") > 0)
+        by_value = self._totals.groupBy(F.col("combination")[dimension].alias("value"))
+        sizes = by_value.agg(F.sum("tokens").alias("size")).where(F.col("size") > 0)
         weights = sizes.withColumn("weight", F.pow("size", F.lit(exponent)))
-        largest = weights.orderBy(F.desc("size"), "value").limit(named).collect()
-        chosen = {row.value: row.weight for row in largest}
-        if len(largest) < named:
-            return Target(chosen)
-        total = weights.agg(F.sum("weight")).first()[0] or 0
-        return Target(chosen, max(total - sum(chosen.values()), 0))
+        largest = weights.orderBy(F.desc("size"), "value").limit(named + 1).collect()
+        chosen = {row.value: row.weight for row in largest[:named]}
+        return Target(chosen, weights) if len(largest) > named else Target(chosen)
 
     def sample(
         self,
@@ -95,57 +64,26 @@ class Mixer:
 
         The selected documents are expected to hold `token_share` of all tokens, in the shares of
         the targets. None is taken twice: a category with too few tokens is taken whole and the
-        others make up the rest. Where targets still conflict, the later one holds. Documents
-        without tokens share the probability of their categories.
+        others make up the rest. Where targets still conflict, the later one holds, and listed
+        values hold before named ones. Documents without tokens share the probability of their
+        categories, and an empty table stays empty.
 
         The draw is a hash of `seed` and the `identity` columns, null or not. It is the same on
         every run and partitioning, and repeated rows count each time and are selected together.
         """
         if not 0 <= token_share <= 1:
             raise ValueError(f"the token share must be from 0 to 1, not {token_share}")
-        shares = [target.shares() for target in targets.values()]
-        shape = [len(marginal) for marginal in shares]
-        if not shape or prod(shape) > MAX_CELLS:
-            raise ValueError(f"targets must span 1 to {MAX_CELLS} combinations, not {shape}")
-        cell = F.lit(0)
-        for size, (dimension, target) in zip(shape, targets.items()):
-            cell = cell * size + target.category(dimension)
-
-        filled = self._totals.groupBy(cell).agg(F.sum(self._tokens)).collect()
-        cells, tokens = np.array(sorted(filled), np.int64).reshape(-1, 2).T
-        fitted = rake(tokens, np.unravel_index(cells, shape), shares, token_share * tokens.sum())
-        key, value = free_name(self._docs, "cell"), free_name(self._docs, "fitted")
-        table = self._docs.sparkSession.createDataFrame(pa.table({key: cells, value: fitted}))
+        key, value = free_name(self._docs, "combination"), free_name(self._docs, "fitted")
+        fitted = fit_probabilities(self._totals, targets, token_share).toDF(key, value)
 
         texts = [F.col(name).cast("string") for name in identity]
         draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *texts), 11) / 2**53
         results = {"probability": F.col(value), "selected": draw < F.col(value)}
-        joined = self._docs.join(F.broadcast(table), cell == F.col(key), "left")
+        # Spark broadcasts the stored table only if it is small, and otherwise splits hot keys.
+        joined = self._docs.join(fitted, self._combination == F.col(key), "left")
         return joined.withColumns(results).drop(key, value)
 
 
-def rake(
-    tokens: np.ndarray, categories: Sequence[np.ndarray], shares: Sequence[np.ndarray], total: float
-) -> np.ndarray:
-    """Probabilities for cells of `tokens`: the product of one factor per category, capped at 1."""
-    allowed = np.all([share[of_cell] > 0 for of_cell, share in zip(categories, shares)], axis=0)
-    goals = [
-        _fill(share, np.bincount(of_cell, tokens * allowed, len(share)), total)
-        for of_cell, share in zip(categories, shares)
-    ]
-    factors = allowed * (total / max(tokens.sum(), 1))
-    for _ in range(_MAX_SWEEPS):
-        worst = 0.0
-        for of_cell, goal in zip(categories, goals):
-            reached = np.bincount(of_cell, tokens * np.minimum(factors, 1), len(goal))
-            corrections = np.divide(goal, reached, out=np.ones(len(goal)), where=reached > 0)
-            factors = np.minimum(factors * corrections[of_cell], _MAX_FACTOR)
-            worst = max(worst, np.abs(reached - goal).max())
-        if worst <= _TOLERANCE * total:
-            break
-    return np.minimum(factors, 1)
-
-
 def with_word_topics(docs: DataFrame, topics: int = 8, text_column: str = "text") -> DataFrame:
     """Add `n_words` and a rough `topic`, for a corpus that has neither token counts nor labels.
 
@@ -156,18 +94,6 @@ def with_word_topics(docs: DataFrame, topics: int = 8, text_column: str = "text"
     return workers.add_columns(docs, "n_words long, topic int", compute, [text_of(text_column)])
 
 
-def _fill(shares: np.ndarray, available: np.ndarray, total: float) -> np.ndarray:
-    """Divide `total` by the shares, passing on what a category cannot supply to the others."""
-    exhausted = available == 0
-    while True:
-        open_share = shares[~exhausted].sum() or 1
-        goals = shares * (total - available[exhausted].sum()) / open_share
-        short = ~exhausted & (goals > available)
-        if not short.any():
-            return np.where(exhausted, available, goals)
-        exhausted |= short
-
-
 def _word_topics(topics: int, text: pa.Array) -> workers.Columns:
     words = Words(Texts(text))
     is_content = words.ends - words.starts >= _CONTENT_WORD_BYTES

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from clickloom.llm import jobs
-from clickloom.llm.mixing import Mixer, Target, rake, with_word_topics
+from clickloom.llm.mixing import Mixer, with_word_topics
+from clickloom.llm.raking import Target, rake
 from tests.llm.corpora import documents, in_id_order, table
 
 LABELLED = "doc_id long, text string, source string, lang string, topic int, n_tokens long"
@@ -25,27 +26,32 @@ def labelled(spark):
     return table(spark, rows, LABELLED)
 
 
+def raked(tokens, weights, total, categories=(ROWS, COLUMNS)):
+    factors = rake(tokens, np.full(len(tokens), total / tokens.sum()), categories, weights, total)
+    return tokens * np.minimum(factors, 1)
+
+
 def test_raking_meets_the_marginals_and_keeps_the_odds_ratio():
     tokens = np.array([4000, 1000, 1000, 1000])
-    fitted = tokens * rake(tokens, [ROWS, COLUMNS], [HALVES, HALVES], 600)
+    fitted = raked(tokens, [HALVES, HALVES], 600)
     assert fitted == pytest.approx([200, 100, 100, 200])
 
 
 def test_a_full_cell_is_made_up_by_the_others():
     tokens = np.array([9000, 9000, 10, 90])
-    fitted = tokens * rake(tokens, [ROWS, COLUMNS], [np.array([0.9, 0.1])] * 2, 900)
+    fitted = raked(tokens, [np.array([0.9, 0.1])] * 2, 900)
     assert fitted == pytest.approx([800, 10, 10, 80])
 
 
 def test_a_category_with_too_few_tokens_is_taken_whole():
     tokens = np.array([1000, 1000, 10, 20])
-    fitted = tokens * rake(tokens, [ROWS, COLUMNS], [HALVES, HALVES], 400)
+    fitted = raked(tokens, [HALVES, HALVES], 400)
     assert fitted == pytest.approx([190, 180, 10, 20])
 
 
 def test_of_conflicting_targets_the_later_holds():
     tokens = np.array([1000, 0, 0, 1000])
-    fitted = tokens * rake(tokens, [ROWS, COLUMNS], [HALVES, np.array([0.9, 0.1])], 100)
+    fitted = raked(tokens, [HALVES, np.array([0.9, 0.1])], 100)
     assert fitted == pytest.approx([90, 0, 0, 10])
 
 
@@ -77,10 +83,40 @@ def test_the_draw_depends_on_the_seed_and_not_on_the_partitioning(labelled):
     assert drawn(labelled.repartition(7), 1) == drawn(labelled, 1) != drawn(labelled, 2)
 
 
-def test_tempered_targets_pool_the_values_that_they_do_not_name(spark):
-    sizes = {"a": 400, None: 100, "b": 9, "c": 9, "d": 4, "e": 0}
+def test_values_beyond_the_named_ones_get_their_own_share(spark):
+    sizes = {"a": 400, "b": 100, None: 36, "c": 36, "d": 4, "e": 0}
     mixer = Mixer(table(spark, list(sizes.items()), "source string, n_tokens long"), ["source"])
-    assert mixer.tempered_target("source", 0.5, named=3) == ({"a": 20, None: 10, "b": 3}, 5)
+    target = mixer.tempered_target("source", 0.5, named=2)
+    assert target.weights == {"a": 20, "b": 10}
+    mixed = mixer.sample({"source": target}, 130 / 576, identity=["source"]).collect()
+    taken = {row.source: row.n_tokens * row.probability for row in mixed}
+    assert taken == pytest.approx({"a": 60, "b": 30, None: 18, "c": 18, "d": 4, "e": 0})
+
+
+def test_listed_values_without_a_usable_weight_are_not_sampled(spark):
+    docs = table(spark, [(source, 100) for source in "abcdefg"], "source string, n_tokens long")
+    weights = zip("abcdef", [1.0, 3.0, -1.0, None, float("nan"), float("inf")])
+    target = Target({}, table(spark, list(weights), "value string, weight double"))
+    mixed = Mixer(docs, ["source"]).sample({"source": target}, 80 / 700, identity=["source"])
+    probabilities = [row.probability for row in sorted(mixed.collect())]
+    assert probabilities == pytest.approx([0.2, 0.6, 0, 0, 0, 0, 0])
+
+
+def test_thousands_of_sources_are_fitted_as_one_table_in_memory_would_be(spark):
+    rng = np.random.default_rng(1)
+    sources, langs = np.divmod(np.arange(3000 * 5), 5)
+    sizes = 1e7 / (sources + 1) / (langs + 1) * rng.lognormal(0, 0.5, len(sources))
+    tokens = sizes.astype(np.int64)
+    rows = list(zip(range(len(tokens)), sources.tolist(), langs.tolist(), tokens.tolist()))
+    docs = table(spark, rows, "doc_id long, source int, lang int, n_tokens long")
+
+    mixer = Mixer(docs, ["lang", "source"])
+    targets = {name: mixer.tempered_target(name, 0.7, named=3) for name in ("lang", "source")}
+    taken = tokens * np.ravel(in_id_order(mixer.sample(targets, 0.4, 0, ["doc_id"]), "probability"))
+    weights = [np.bincount(values, tokens) ** 0.7 for values in (langs, sources)]
+    expected = raked(tokens, weights, 0.4 * tokens.sum(), [langs, sources])
+    assert (expected == tokens).any() and np.abs(taken - expected).sum() < 1e-3 * expected.sum()
+    assert np.bincount(sources, taken) == pytest.approx(np.bincount(sources, expected), rel=0.01)
 
 
 @pytest.mark.parametrize("weight, token_share", [(-1, 0.5), (float("nan"), 0.5), (1, 1.5)])
