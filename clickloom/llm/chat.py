@@ -9,6 +9,8 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.session import shuffle_width
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -68,6 +70,7 @@ def expand_replies(
     template: ChatTemplate = ChatTemplate(),
     trained_role: str = "assistant",
     keep_unanswered: bool = False,
+    turns_per_task: int = 512,
 ) -> DataFrame:
     """Make rows of (conv_id, turn, role, text) into one example per turn of `trained_role`.
 
@@ -75,7 +78,10 @@ def expand_replies(
     including the reply, and the loss mask: the characters from `loss_start` to before `loss_end`,
     counted from 0, which are the reply's text alone. With `keep_unanswered`, a conversation that
     does not end in a reply is also given whole, with `has_reply` false and an empty mask, so that
-    no turn is lost.
+    no turn is lost. A conversation's longest example `is_last`.
+
+    Examples grow with the square of a conversation's length, so those of one with more than
+    `turns_per_task` turns are made by several tasks. That does not change them.
 
     A null role or text is empty. Null turn numbers come last, ties are ordered by role and text,
     and a repeated row is another turn. Rows with a null `conv_id` form one conversation. Other
@@ -88,17 +94,24 @@ def expand_replies(
     replies = F.transform("turns", lambda turn: turn["role"] == trained_role)
     conversations = gathered.select("conv_id", rendered.alias("rendered"), replies.alias("replies"))
 
-    n_turns = F.col("position") + 1
-    is_wanted = F.col("has_reply") | (F.lit(keep_unanswered) & (n_turns == F.size("rendered")))
+    unanswered = F.lit(0) if keep_unanswered else F.array_position(F.reverse("replies"), True) - 1
+    ends = {"first": F.lit(0), "final": F.size("replies") - 1 - unanswered}
+    stretches = conversations.withColumns(ends)
+    if not turns.groupBy("conv_id").count().where(F.col("count") > turns_per_task).isEmpty():
+        stretches = _spread_long(stretches, turns_per_task)
+
+    position = F.col("first") + F.col("offset")
+    is_last = position == F.col("final")
     examples = (
-        conversations.select("*", F.posexplode("replies").alias("position", "has_reply"))
-        .where(is_wanted)
+        stretches.select("*", F.posexplode("replies").alias("offset", "has_reply"))
+        .where(F.col("has_reply") | is_last)
         .select(
             "conv_id",
-            n_turns.cast("long").alias("n_turns"),
+            (position + 1).cast("long").alias("n_turns"),
             "has_reply",
-            F.concat_ws("", F.slice("rendered", 1, F.col("position"))).alias("context"),
-            F.col("rendered")[F.col("position")].alias("last"),
+            is_last.alias("is_last"),
+            F.concat_ws("", F.slice("rendered", 1, position)).alias("context"),
+            F.col("rendered")[position].alias("last"),
         )
     )
     context_chars = F.length("context").cast("long")
@@ -111,6 +124,7 @@ def expand_replies(
         "has_reply",
         F.when(F.col("has_reply"), reply_start).otherwise(0).alias("loss_start"),
         F.when(F.col("has_reply"), reply_end).otherwise(0).alias("loss_end"),
+        "is_last",
     )
 
 
@@ -127,12 +141,17 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
     text, line feed. `loss_chars` and `loss_sha256` describe the text under all its masks in order,
     and `formatted_chars` is the size of all its examples.
     """
-    reply = F.struct("n_turns", trained_text(template).alias("text"))
-    replies = F.sort_array(F.collect_list(reply))
-    conversations = examples.groupBy("conv_id").agg(
-        template.parse(F.max_by("formatted", "n_turns")).alias("turns"),
-        F.concat_ws("", replies["text"]).alias("trained"),
-        F.sum(F.length("formatted")).alias("formatted_chars"),
+    # Contexts are left behind here, so that what is grouped grows with the turns, not their square.
+    slim = examples.select(
+        "conv_id",
+        F.when(F.col("is_last"), F.col("formatted")).alias("whole"),
+        F.struct("n_turns", trained_text(template).alias("text")).alias("reply"),
+        F.length("formatted").alias("chars"),
+    )
+    conversations = slim.groupBy("conv_id").agg(
+        template.parse(F.max("whole")).alias("turns"),
+        F.concat_ws("", F.sort_array(F.collect_list("reply"))["text"]).alias("trained"),
+        F.sum("chars").alias("formatted_chars"),
     )
     line_feed = F.lit("\n")
     lines = F.transform("turns", lambda t: F.concat(t["role"], line_feed, t["text"], line_feed))
@@ -144,3 +163,16 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
         F.sha2("trained", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def _spread_long(conversations: DataFrame, length: int) -> DataFrame:
+    """Deal longer conversations out in stretches of `length` turns, each with all turns before."""
+    is_long, first = F.size("replies") > length, F.col("first")
+    firsts = F.explode(F.sequence(F.lit(0), F.size("replies") - 1, F.lit(length)))
+    cuts = {
+        "rendered": F.slice("rendered", 1, first + length),
+        "replies": F.slice("replies", first + 1, length),
+    }
+    stretches = conversations.where(is_long).withColumn("first", firsts).withColumns(cuts)
+    dealt = stretches.repartition(shuffle_width(conversations.sparkSession), "conv_id", "first")
+    return conversations.where(~is_long).union(dealt)

@@ -4,6 +4,7 @@ import random
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickloom.llm.chat import ChatTemplate, audit_examples, expand_replies, trained_text
 from tests.llm.corpora import table
@@ -17,11 +18,28 @@ def test_each_reply_is_one_example_with_all_earlier_turns_as_context(spark):
     first = "<turn>system<text>s</turn>\n<turn>user<text>é?</turn>\n<turn>assistant<text>"
     second = f"{first}😀</turn>\n<turn>assistant<text>"
     assert sorted(expand_replies(turns).collect()) == [
-        (1, 3, f"{first}😀</turn>\n", True, len(first), len(first) + 1),
-        (1, 4, f"{second}</turn>\n", True, len(second), len(second)),
+        (1, 3, f"{first}😀</turn>\n", True, len(first), len(first) + 1, False),
+        (1, 4, f"{second}</turn>\n", True, len(second), len(second), True),
     ]
     whole = f"{second}</turn>\n<turn>user<text>bye</turn>\n"
-    assert max(expand_replies(turns, keep_unanswered=True).collect()) == (1, 5, whole, False, 0, 0)
+    longest = max(expand_replies(turns, keep_unanswered=True).collect())
+    assert longest == (1, 5, whole, False, 0, 0, True)
+
+
+@pytest.mark.parametrize("keep_unanswered", [False, True])
+def test_several_tasks_make_the_same_examples_of_a_long_conversation(spark, keep_unanswered):
+    rng = random.Random(1)
+    rows = [
+        (length, n, rng.choice(["user", "assistant"]), f"turn {n}")
+        for length in (1, 9, 10, 11, 20, 205)
+        for n in range(length)
+    ]
+    turns = table(spark, rows + [(0, n, "user", "no reply") for n in range(15)], TURN)
+    spread = expand_replies(turns, keep_unanswered=keep_unanswered, turns_per_task=10)
+    examples = sorted(spread.withColumn("task", F.spark_partition_id()).collect())
+    together = expand_replies(turns, keep_unanswered=keep_unanswered).collect()
+    assert [example[:-1] for example in examples] == sorted(together)
+    assert len({example.task for example in examples if example.conv_id == 205}) > 4
 
 
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<|a|>", "<[b]>", "<\\e.>")])
