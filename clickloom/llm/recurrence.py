@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clickloom.llm import arrays, workers
 from clickloom.llm.hashing import scramble
-from clickloom.llm.rows import per_document
+from clickloom.llm.rows import in_repeatable_order, per_document
 from clickloom.scratch import materialize
 from clickloom.session import shuffle_width
 
@@ -73,7 +73,10 @@ def recurring_marks(
             else:
                 yield _pack(addresses // (_ROLES * per_range), contents | {"addresses": addresses})
 
-    packets = workers.map_portions(texts, _PACKETS, send, _PORTION_BYTES)
+    # Where a place is sent depends on the rest of its portion. After the loss of an executor, some
+    # buckets hold a task's first attempt and others its second, so both must cut equal portions.
+    ordered = in_repeatable_order(texts, "row")
+    packets = workers.map_portions(ordered, _PACKETS, send, _PORTION_BYTES)
     if per_range > 1:
         senders = packets.withColumn("senders", F.spark_partition_id() % per_range)
         packets = workers.map_groups(senders, ["address", "senders"], _PACKETS, _pass_on)

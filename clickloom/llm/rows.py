@@ -1,5 +1,7 @@
 """Telling a caller's rows apart, and attaching results to them without disturbing their columns."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,15 @@ def per_document(results: DataFrame) -> DataFrame:
     return results.hint("shuffle_hash")
 
 
+def in_repeatable_order(rows: DataFrame, key: str) -> DataFrame:
+    """Rows that a task reads in the same order when it is run again.
+
+    Files give that by themselves. A shuffle delivers its blocks as they come, so it takes a sort.
+    """
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return rows.sortWithinPartitions(key) if re.search(r"\bExchange\b", plan) else rows
+
+
 class KeyedDocuments:
     """Documents with a long `key` that only rows equal in both id and text share.
 
