@@ -46,7 +46,7 @@ class DistinctEvents(RememberingJob):
     """Each event once, however often it is resent and however its text is spelled.
 
     An event that happened or arrived longer ago than the job remembers is looked up in the stored
-    table, under its own day.
+    table, under its own day. So is one stamped over a day ahead, whose age the job cannot tell.
     """
 
     name = "distinct_events"
@@ -65,7 +65,8 @@ class DistinctEvents(RememberingJob):
 
     def store(self, rows: DataFrame, delivery: Delivery) -> None:
         born = F.least("arrived_at", F.timestamp_seconds("event_ts"))
-        maybe_forgotten = born <= F.col("read_at") - F.lit(self._memory)
+        is_ahead = F.col("event_ts") > F.unix_seconds("read_at") + DAY
+        maybe_forgotten = is_ahead | (born <= F.col("read_at") - F.lit(self._memory))
         self._table.add(rows, delivery.may_repeat or maybe_forgotten)
 
 

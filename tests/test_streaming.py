@@ -15,6 +15,7 @@ from clickloom.functions.times import DAY, HOUR
 from clickloom.plans.warehouse import Warehouse
 from clickloom.session import scoped_settings
 from clickloom.sinks.jdbc import JdbcTarget
+from clickloom.sinks.parts import Delivery
 from clickloom.sinks.targets import TableTarget
 from clickloom.sources import snapshot
 from clickloom.sources.topic import KafkaTopic
@@ -258,6 +259,15 @@ def test_events_of_a_lagging_partition_are_stored_once(inbox, target):
     assert stored == [(1, "a", "click", NOON + second) for second in range(4)]
 
 
+def test_a_forgotten_event_from_a_clock_far_ahead_is_stored_once(spark, target):
+    job, event = DistinctEvents(target), (1, "a", "click", int(time.time()) + 3650 * DAY)
+    just_read = dict.fromkeys(("arrived_at", "read_at"), F.current_timestamp())
+    passed_on = frame(spark, [event], job.layout.columns).withColumns(just_read)
+    for number in range(2):
+        job.store(passed_on, Delivery("query", number, may_repeat=False))
+    assert rows_of(job.results()) == [event]
+
+
 def test_resends_are_looked_up_only_if_forgotten_and_only_in_their_days(database, inbox, target):
     job, now = DistinctEvents(target), int(time.time())
     feed(job, inbox, at(-DAY), message(second=now), message(second=-1))
