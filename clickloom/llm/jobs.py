@@ -87,7 +87,9 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures of length and repetition, and whether it passes the rules."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return quality.apply_quality_rules(docs).drop("text")
+    judged = quality.apply_quality_rules(docs)
+    n_spans = F.size("repeat_spans").cast("long")
+    return judged.withColumn("n_repeat_spans", n_spans).drop("text", "repeat_spans")
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from clickloom.llm import arrays, workers
 from clickloom.llm.suffixes import repeat_lengths
-from clickloom.llm.texts import Texts, Words, text_of
+from clickloom.llm.texts import WORD_SPANS, Texts, Words, text_of
 
 # Characters that mark markup and code rather than prose.
 SYMBOLS = b"#*$%&|<>"
 
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "repeat_chars long, longest_repeat long"
+    f"repeat_chars long, longest_repeat long, repeat_spans {WORD_SPANS}"
 )
 
 
@@ -45,6 +45,7 @@ def apply_quality_rules(
     The measures are `n_words`, `word_chars` (characters in words), `n_symbols`, `n_dup_lines`
     (lines with a word that equal an earlier one), `n_repeat_words` and `repeat_chars` (words in any
     occurrence of a repeat, overlapping or not, and their characters) and `longest_repeat` in words.
+    `repeat_spans` is the union of all occurrences, as ranges of word numbers, end exclusive.
 
     A null or empty text measures zero throughout and is too short. Each row is judged on its own,
     so repeated rows get the same verdict.
@@ -79,6 +80,7 @@ def _measure(repeat_words: int, text: pa.Array) -> workers.Columns:
         arrays.reduce_each(np.add, in_repeat, words.bounds),
         arrays.reduce_each(np.add, characters * in_repeat, words.bounds),
         arrays.reduce_each(np.maximum, lengths, words.bounds),
+        words.spans(*words.runs(in_repeat)),
     )
 
 

@@ -21,9 +21,9 @@ from clickloom.llm import arrays, workers
 from clickloom.llm.hashing import RollingHash
 from clickloom.llm.recurrence import Probes, bucket_count, recurring_marks, unpack_runs
 from clickloom.llm.rows import KeyedDocuments
-from clickloom.llm.texts import Texts, Words, text_of, valid_text_of
+from clickloom.llm.texts import WORD_SPANS, Texts, Words, text_of, valid_text_of
 
-_RESULT = "n_words long, n_removed long, repeats array<struct<start:int,end:int>>, kept_text string"
+_RESULT = f"n_words long, n_removed long, repeats {WORD_SPANS}, kept_text string"
 
 
 def remove_repeated_passages(
@@ -87,22 +87,16 @@ def _cut_repeats(window: int, text: pa.Array, *window_runs: pa.Array) -> workers
     owners, starts, ends = unpack_runs(*window_runs)
     origins = words.bounds[owners]
     is_removed = arrays.covered(len(words), origins + starts, origins + ends - 1 + window)
-    removed = np.flatnonzero(is_removed)
-
-    repeats = arrays.run_bounds(words.owners[removed], removed - np.arange(len(removed)))
-    first, past_last = removed[repeats[:-1]], removed[repeats[1:] - 1] + 1
-    owners = words.owners[first]
-    numbers = [first - words.bounds[owners], past_last - words.bounds[owners]]
-    spans = pa.StructArray.from_arrays(numbers, ["start", "end"])
-    span_bounds = np.searchsorted(first, words.bounds)
+    first, past_last = words.runs(is_removed)
 
     # The space after a repeat goes with it; the space before it keeps its neighbours apart.
     next_word = np.r_[words.starts, len(texts.data)][past_last]
-    cut = arrays.ranges(words.starts[first], np.minimum(next_word, texts.bounds[owners + 1]))
+    text_end = texts.bounds[words.owners[first] + 1]
+    cut = arrays.ranges(words.starts[first], np.minimum(next_word, text_end))
     kept_bounds = texts.bounds - np.searchsorted(cut, texts.bounds)
     return (
         words.counts,
-        arrays.count_each(removed, words.bounds),
-        arrays.as_lists(spans, span_bounds),
+        arrays.count_each(np.flatnonzero(is_removed), words.bounds),
+        words.spans(first, past_last),
         arrays.as_binary(np.delete(texts.data, cut), kept_bounds),
     )

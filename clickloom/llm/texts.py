@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from clickloom.llm import arrays
 from clickloom.llm.hashing import hash_spans
 
+# Ranges of a text's words, numbered from 0, end exclusive.
+WORD_SPANS = "array<struct<start:int,end:int>>"
+
 
 def text_of(column: str) -> Column:
     """A column as text, in which null is empty."""
@@ -88,6 +91,18 @@ class Words:
         """For each word, a 64-bit hash that is the same in every batch."""
         return hash_spans(self._data, self.starts, self.ends, seed)
 
+    def runs(self, is_chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first word of each maximal run of chosen words in a text, and the one after it."""
+        chosen = np.flatnonzero(is_chosen)
+        runs = arrays.run_bounds(self.owners[chosen], chosen - np.arange(len(chosen)))
+        return chosen[runs[:-1]], chosen[runs[1:] - 1] + 1
+
+    def spans(self, first: np.ndarray, past_last: np.ndarray) -> pa.Array:
+        """The `runs` of each text, as `WORD_SPANS`."""
+        origins = self.bounds[self.owners[first]]
+        spans = pa.StructArray.from_arrays([first - origins, past_last - origins], ["start", "end"])
+        return arrays.as_lists(spans, np.searchsorted(first, self.bounds))
+
     def spaced(self) -> tuple[np.ndarray, np.ndarray]:
         """The bytes and bounds of all words, each followed by one space."""
         bounds = arrays.bounds_of(self.ends - self.starts + 1)

@@ -54,6 +54,13 @@ def test_base_measures_equal_those_of_brute_force(spark):
     assert in_id_order(measured, *BASE) == [base_measures(text) for text in texts]
 
 
+def test_repeats_that_touch_or_overlap_are_one_span_within_their_own_text(spark):
+    passage = "a b c d e f g h"
+    texts = [f"x {passage} y {passage}", f"{passage} {passage}", "la " * 9 + "end", passage, None]
+    spans = in_id_order(apply_quality_rules(documents(spark, texts)), "repeat_spans")
+    assert spans == [([(1, 9), (10, 18)],), ([(0, 16)],), ([(0, 9)],), ([],), ([],)]
+
+
 def test_each_limit_rejects_on_its_own(spark):
     rng = random.Random(2)
 
