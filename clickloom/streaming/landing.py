@@ -1,21 +1,18 @@
 """Live jobs that take every message however late it is, and keep no state but their tables."""
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.actions import is_video_click
 from clickloom.functions.messages import is_timed, is_valid, read_messages
 from clickloom.functions.times import time_of, utc_day, window_end
-from clickloom.operators.joins import lookup_join
 from clickloom.plans import layers
 from clickloom.sinks.parts import Delivery
 from clickloom.sinks.tables import Database, Layout
 from clickloom.sinks.targets import TableTarget
 from clickloom.sources.topic import TOPIC_ORDER
 from clickloom.streaming.event_clock import WINDOW_SECONDS
-from clickloom.streaming.live_job import LiveJob, TotallingJob
+from clickloom.streaming.live_job import LiveJob, VisitCountingJob
 
 # The warehouse's own layers, with each message's place in the topic to recognise a replay by.
 LIVE_RAW = Layout(
@@ -30,15 +27,6 @@ LIVE_DETAIL = Layout(
     sort_by=TOPIC_ORDER,
 )
 
-_WINDOW_OF_VIDEO = ("own_date", "window_end", "video_id")
-CORRECTED_TRAFFIC = Layout(
-    "video_pv_corrected",
-    "video_id string, pv bigint, uv bigint, window_end timestamp, own_date string",
-    ("own_date",),
-    sort_by=("window_end",),
-    regroup=True,
-)
-
 
 class LandAndClean(LiveJob):
     """The warehouse's raw and detail layers, fed continuously instead of once a night.
@@ -66,54 +54,47 @@ class LandAndClean(LiveJob):
         return self.detail.read().drop("arrived_at")
 
 
-class CorrectedTraffic(TotallingJob):
+class CorrectedTraffic(VisitCountingJob):
     """The 10-second traffic table with no click dropped: late clicks correct stored windows.
 
-    Clicks are kept per user, and a batch recounts only the windows and videos that it touches. It
-    rewrites their days, so this job is meant to run a few times a day and not every few seconds.
+    A batch stores its clicks and first-time users for the windows and videos that it touches, under
+    the windows' own days. One late click thus costs one row, however large its day is.
     """
 
     name = "corrected_traffic"
-    usual_interval = "6 hours"
+    key = ("own_date", "window_end", "video_id")
     layout = Layout(
-        "video_user_pv",
-        "window_end timestamp, video_id string, user_id int, pv bigint, own_date string",
+        "video_pv_corrected_parts",
+        "window_end timestamp, video_id string, pv bigint, uv bigint, own_date string",
         ("own_date",),
         sort_by=("window_end",),
         regroup=True,
     )
-
-    def __init__(self, database: Database):
-        super().__init__(database)
-        self._traffic = database.table(CORRECTED_TRAFFIC)
+    visits_layout = Layout(
+        "video_pv_corrected_visits",
+        "visit string, own_date string",
+        ("own_date",),
+        bucket_by="visit",
+    )
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        second = F.col("event_ts")
+        end = window_end(F.col("event_ts"), WINDOW_SECONDS)
         return (
             read_messages(messages, "payload")
             .where(is_valid() & is_video_click() & is_timed())
             .select(
-                utc_day(second).cast("string").alias("own_date"),
-                F.timestamp_seconds(window_end(second, WINDOW_SECONDS)).alias("window_end"),
+                utc_day(F.col("event_ts")).cast("string").alias("own_date"),
+                F.timestamp_seconds(end).alias("window_end"),
                 "video_id",
-                "user_id",
+                F.concat_ws(":", end, "user_id", "video_id").alias("visit"),
             )
         )
 
     def results(self) -> DataFrame:
-        return self._traffic.read().drop("own_date")
+        return self._totals.read().select("video_id", "pv", "uv", "window_end")
 
     def _count(self, events: DataFrame) -> DataFrame:
-        return events.groupBy(*events.columns).agg(F.count("*").alias("pv"))
+        return events.groupBy(*self.key, "visit").agg(F.count("*").alias("pv"))
 
     def _folds(self) -> list[Column]:
-        return [F.sum("pv").alias("pv")]
-
-    def _add(self, counts: DataFrame, days: Collection[str], delivery: Delivery) -> None:
-        touched = counts.select(*_WINDOW_OF_VIDEO).distinct()
-        stored = self._totals.parts_before(delivery, days)
-        clicks = counts.unionByName(lookup_join(stored, touched, _WINDOW_OF_VIDEO, "left_semi"))
-        users = F.count_distinct("user_id").alias("uv")
-        recounted = clicks.groupBy(*_WINDOW_OF_VIDEO).agg(*self._folds(), users)
-        self._traffic.upsert(recounted, _WINDOW_OF_VIDEO)
-        self._totals.add(counts, days, delivery)
+        return [F.sum("pv").alias("pv"), F.sum("uv").alias("uv")]

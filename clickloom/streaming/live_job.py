@@ -6,6 +6,7 @@ from threading import Lock
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.folders import Folder
@@ -137,6 +138,27 @@ class TotallingJob(LiveJob):
         self._totals.add(counts, days, delivery)
 
 
+class VisitCountingJob(TotallingJob):
+    """A totalling job with an exact `uv`, to which a user adds in the first delivery that has them.
+
+    Its batches are counted per `key` and `visit`, a text made of the key and the user. The visits
+    of earlier deliveries are stored in buckets by that one column, so they are never shuffled.
+    """
+
+    key: ClassVar[tuple[str, ...]]
+    visits_layout: ClassVar[Layout]
+
+    def __init__(self, database: Database):
+        super().__init__(database)
+        self._visits = PartsTable(database, self.visits_layout)
+
+    def _add(self, counts: DataFrame, days: Collection[str], delivery: Delivery) -> None:
+        earlier = self._visits.parts_before(delivery, days).select("visit", F.lit(0).alias("uv"))
+        with cached(counts.join(earlier, "visit", "left").fillna({"uv": 1})) as visits:
+            self._totals.add(visits.groupBy(*self.key).agg(*self._folds()), days, delivery)
+            self._visits.add(visits.where(F.col("uv") == 1), days, delivery)
+
+
 class AppendingJob(LiveJob):
     """A live job whose rows are final once they are put out, and go to one table of a target."""
 

@@ -13,21 +13,13 @@ from clickloom.functions.actions import SUMMARY_FIGURES, add_counters, count_act
 from clickloom.functions.messages import is_valid, read_messages
 from clickloom.functions.sketches import user_digest
 from clickloom.plans import layers
-from clickloom.scratch import cached
-from clickloom.sinks.parts import Delivery, PartsTable
+from clickloom.sinks.parts import Delivery
 from clickloom.sinks.tables import Database, Layout
 from clickloom.sources.topic import arrival_date
-from clickloom.streaming.live_job import TotallingJob
+from clickloom.streaming.live_job import TotallingJob, VisitCountingJob
 
 _KEY = ("event_date", "video_id")
 
-DAILY_VISITS = Layout(
-    "dws_video_daily_visits",
-    "visit string, event_date string",
-    layers.BY_LOAD_DATE,
-    bucket_by="visit",
-)
-
 
 class RunningDayJob(TotallingJob):
     """A job that keeps one total per day of arrival and video."""
@@ -37,20 +29,20 @@ class RunningDayJob(TotallingJob):
         return events.where(is_valid()).drop("event_ts")
 
 
-class VideoDaily(RunningDayJob):
-    """The daily summary, kept current during the day.
-
-    A user adds to a video's `uv` in the first delivery of the day that has them on that video.
-    """
+class VideoDaily(RunningDayJob, VisitCountingJob):
+    """The daily summary, kept current during the day."""
 
     name = "video_daily"
+    key = _KEY
     layout = Layout(
         "dws_video_daily_parts", layers.SUMMARY.columns, layers.BY_LOAD_DATE, regroup=True
     )
-
-    def __init__(self, database: Database):
-        super().__init__(database)
-        self._visits = PartsTable(database, DAILY_VISITS)
+    visits_layout = Layout(
+        "dws_video_daily_visits",
+        "visit string, event_date string",
+        layers.BY_LOAD_DATE,
+        bucket_by="visit",
+    )
 
     def results(self) -> DataFrame:
         return self._totals.read().select(*_KEY, *SUMMARY_FIGURES)
@@ -59,16 +51,10 @@ class VideoDaily(RunningDayJob):
         return [*add_counters(), F.sum("uv").alias("uv")]
 
     def _count(self, events: DataFrame) -> DataFrame:
-        # One column, so that its buckets serve the join. A null video has no colon before it.
+        # A null video has no colon before it, which tells it from an empty one.
         visit = F.concat_ws(":", "event_date", "user_id", "video_id").alias("visit")
         return events.groupBy(*_KEY, visit).agg(*count_actions())
 
-    def _add(self, counts: DataFrame, days: Collection[str], delivery: Delivery) -> None:
-        earlier = self._visits.parts_before(delivery, days).select("visit", F.lit(0).alias("uv"))
-        with cached(counts.join(earlier, "visit", "left").fillna({"uv": 1})) as visits:
-            self._totals.add(visits.groupBy(*_KEY).agg(*self._folds()), days, delivery)
-            self._visits.add(visits.where(F.col("uv") == 1), days, delivery)
-
 
 class DailyHotVideos(RunningDayJob):
     """The ten most clicked videos of the day so far, in the warehouse's own hot list."""

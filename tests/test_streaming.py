@@ -323,6 +323,25 @@ def test_late_clicks_correct_stored_windows(database, inbox):
     assert feed(job, inbox) == corrected
 
 
+def test_a_late_click_adds_one_row_and_rewrites_none(database, inbox):
+    job = CorrectedTraffic(database)
+    feed(job, inbox, *(at(10 * window) for window in range(200)))
+    before = files_of(database, job.layout.name)
+    assert ("a", 2, 1, 80) in feed(job, inbox, at(71))
+    (added,) = files_of(database, job.layout.name) ^ before
+    assert pq.read_metadata(added).num_rows == 1
+
+
+def test_corrections_survive_being_folded_and_replayed(database, inbox, monkeypatch):
+    monkeypatch.setattr("clickloom.sinks.parts.FOLD_EVERY", 3)
+    job, corrected = CorrectedTraffic(database), [("a", 1, 1, 20), ("a", 5, 3, 10)]
+    feed(job, inbox, at(0), at(10))
+    feed(job, inbox, at(1), at(2, user=2))
+    assert feed(job, inbox, at(3, user=2), at(4, user=3)) == corrected
+    inbox.forget_last_commit(job.name)
+    assert feed(job, inbox) == corrected
+
+
 def test_estimated_users_count_once_across_deliveries(database, inbox):
     job = DailyReach(database)
     feed(job, inbox, *(at(0, user) for user in range(3000)))
