@@ -1,7 +1,8 @@
 """Byte-level BPE encoding with the tokenizers library, and decoding back to bytes and text."""
 
+from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
-from itertools import chain
+from itertools import accumulate, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from clickloom.llm import arrays, workers
+from clickloom.llm.pieces import WINDOW, merge_in_windows, spelled_pieces
 from clickloom.llm.texts import Texts, valid_text_of
 from clickloom.llm.vocabulary import SPLIT_PATTERN, Vocabulary, cut_into_chunks, unspell
 
@@ -49,7 +51,7 @@ def decode(
     unknown id decodes to U+FFFD, and a null list to nothing.
     """
     compute = partial(_decode, Vocabulary.read(vocabulary_path))
-    decoded = workers.add_columns(docs, "decoded_bytes binary", compute, [F.col(ids_column)])
+    decoded = workers.add_columns(docs, _DECODED, compute, [F.col(ids_column)])
     return decoded.withColumn("decoded_text", valid_text_of("decoded_bytes"))
 
 
@@ -84,16 +86,29 @@ def _encode(vocabulary: Vocabulary, offsets: bool, text: pa.Array) -> workers.Co
 def _encode_chunks(tokenizer: Tokenizer, token_sizes: np.ndarray, chunks: list[str]) -> pa.Array:
     """The list of ids of each chunk. Tokens cover every byte, so sizes tell whose they are."""
     sizes = arrays.lengths_of(pa.array(chunks, pa.large_string()))
-    encode_batch = partial(
-        tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False
-    )
     parts = arrays.portions(sizes, _BYTES_PER_CALL)
-    calls = (encode_batch([chunks[part]])[0].ids for part in parts)
+    calls = (_encode_portion(tokenizer, chunks[part]) for part in parts)
     ids = np.fromiter(chain.from_iterable(calls), np.int32)
     bounds = np.searchsorted(arrays.bounds_of(token_sizes[ids]), arrays.bounds_of(sizes))
     return arrays.as_lists(ids, bounds)
 
 
+def _encode_portion(tokenizer: Tokenizer, chunks: list[str]) -> Iterable[int]:
+    """The ids of chunks of which only the last can be long."""
+    long = chunks.pop() if len(chunks[-1]) > WINDOW else ""
+    (short,) = tokenizer.encode_batch_fast([chunks], is_pretokenized=True, add_special_tokens=False)
+    return chain(short.ids, _encode_long(tokenizer.model, long)) if long else short.ids
+
+
+def _encode_long(model: models.Model, chunk: str) -> Iterator[int]:
+    def merge(symbols: str) -> list[int]:
+        return [len(token.value) for token in model.tokenize(symbols)]
+
+    for piece in spelled_pieces(chunk):
+        for start, end in pairwise(accumulate(merge_in_windows(piece, merge), initial=0)):
+            yield model.token_to_id(piece[start:end])
+
+
 def _character_spans(
     texts: Texts, sizes: np.ndarray, bounds: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -10,9 +10,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import pre_tokenizers
 
 from clickloom.llm import arrays, workers
+from clickloom.llm.pieces import WINDOW, merge_in_windows, spelled_pieces
 from clickloom.llm.texts import Texts, valid_text_of
 from clickloom.llm.vocabulary import Vocabulary, cut_into_chunks, spell
 
@@ -36,16 +36,28 @@ def count_tokens(
 
 
 def count_merges(piece: str, ranks: dict[tuple[str, str], int]) -> int:
-    """How often neighbouring symbols merge, when the pair of lowest rank always goes first.
+    """How often neighbouring symbols merge, when the pair of lowest rank always goes first."""
+    if len(piece) <= WINDOW:
+        return _merge([*piece, None], ranks)
+    return len(piece) - len(merge_in_windows(piece, partial(_merged_lengths, ranks)))
+
+
+def _merged_lengths(ranks: dict[tuple[str, str], int], piece: str) -> list[int]:
+    symbols = [*piece, None]
+    _merge(symbols, ranks)
+    return [len(symbol) for symbol in symbols if symbol]
+
+
+def _merge(symbols: list[str | None], ranks: dict[tuple[str, str], int]) -> int:
+    """Merge the symbols before a closing None in place, and return the number of merges.
 
     Symbols form a doubly linked list and their pairs wait in a heap, leftmost first among equals,
-    so a piece of n bytes takes n log n steps. A pair that a merge has broken up is skipped.
+    so n symbols take n log n steps. A pair that a merge has broken up is skipped.
     """
-    symbols = [*piece, None]
     following = list(range(1, len(symbols) + 1))
-    preceding = list(range(-1, len(piece)))
+    preceding = list(range(-1, len(symbols) - 1))
     rank_of = ranks.get
-    initial = enumerate(map(rank_of, pairwise(piece)))
+    initial = enumerate(map(rank_of, pairwise(symbols)))
     heap = [(rank, left) for left, rank in initial if rank is not None]
     heapify(heap)
 
@@ -73,7 +85,6 @@ class _Counter:
         self._whole_pieces = set(vocabulary.ids() if vocabulary.takes_whole_pieces else ())
         specials = sorted(vocabulary.special_ids(), key=len, reverse=True)
         self._between_specials = re.compile("|".join(map(re.escape, specials)) or "(?!)").split
-        self._spelled_pieces = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
         self._remembered = lru_cache(_REMEMBERED)(self._count_chunk)
 
     def count(self, chunk: str) -> int:
@@ -84,7 +95,7 @@ class _Counter:
         if chunk.removeprefix(" ").isalpha():
             return self._count_piece(spell(chunk.encode()))
         stretches = self._between_specials(chunk)
-        pieces = (piece for stretch in stretches for piece, _ in self._spelled_pieces(stretch))
+        pieces = (piece for stretch in stretches for piece in spelled_pieces(stretch))
         return len(stretches) - 1 + sum(map(self._count_piece, pieces))
 
     def _count_piece(self, piece: str) -> int:

@@ -3,6 +3,7 @@
 import base64
 import random
 import struct
+import sys
 from hashlib import sha256
 
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clickloom.llm import bpe, jobs
+from clickloom.llm.pieces import WINDOW, merge_in_windows, spelled_pieces
 from clickloom.llm.token_counts import count_merges, count_tokens
 from clickloom.llm.vocabulary import SPLIT_PATTERN, Vocabulary, spell, tokenizer_path, unspell
 from tests.llm.corpora import ODD_TEXTS, documents, in_id_order, prose, table
@@ -36,7 +38,11 @@ def texts() -> list[str | None]:
     rng = random.Random(1)
     parts = [*"   \n\t\xa0\x85 ae1.'é漢😀", "'s", "'ll", "the", "<|endoftext|>"]
     jumbles = ["".join(rng.choices(parts, k=40)) for _ in range(500)]
-    return [*ODD_TEXTS, *jumbles, "a" * 20_001, "ab" * 9000, " " * 5000, prose(rng, 150_000)]
+    long = ["a" * 20_001, "ab" * 9000, " " * 5000, prose(rng, 150_000)]
+    # Longer than a window, with no place at which a chunk could end.
+    alphabets = ["a", "etaoin", "漢字かな", [part for part in parts if part not in " ."]]
+    unbroken = ["".join(rng.choices(alphabet, k=WINDOW + 1001)) for alphabet in alphabets]
+    return [*ODD_TEXTS, *jumbles, *long, *unbroken, f"before {unbroken[1]} and after"]
 
 
 def test_the_byte_table_is_one_to_one_and_visible():
@@ -90,6 +96,28 @@ def test_counts_by_ranks_equal_the_number_of_ids(spark, by_ranks, texts):
     assert in_id_order(counted, "n_tokens") == expected
 
 
+def test_pieces_equal_those_of_the_library_for_every_kind_of_character(library, texts):
+    codes = [*range(0xD800), *range(0xE000, sys.maxunicode, 17)]
+    for text in [*filter(None, texts), "".join(f"a{chr(code)}1{chr(code)}!" for code in codes)]:
+        expected = [piece for piece, _ in library.pre_tokenizer.pre_tokenize_str(text)]
+        assert list(spelled_pieces(text)) == expected
+
+
+@pytest.mark.parametrize("alphabet", ["a", "ab", "etaoin", "=-", "01", "漢字é"])
+@pytest.mark.parametrize("window", [1, 7, 100])
+def test_merging_in_windows_is_exact_and_sees_little_at_once(library, alphabet, window):
+    seen = []
+
+    def merge(symbols: str) -> list[int]:
+        seen.append(len(symbols))
+        return [len(token.value) for token in library.model.tokenize(symbols)]
+
+    piece = spell("".join(random.Random(window).choices(alphabet, k=5001)).encode())
+    in_windows = merge_in_windows(piece, merge, window, overlap=1)
+    assert max(seen) < 300
+    assert in_windows == merge(piece)
+
+
 def test_the_lowest_rank_merges_first_and_the_leftmost_among_equals():
     assert count_merges("abcd", {("b", "c"): 0, ("a", "b"): 1, ("c", "d"): 2}) == 1
     assert count_merges("aaab", {("a", "a"): 0, ("a", "b"): 1}) == 2
