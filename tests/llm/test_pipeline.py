@@ -1,6 +1,7 @@
 """The corpus pipeline, stage by stage on planted cases and as a whole on the sample."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,6 +43,27 @@ def test_a_stage_takes_rows_of_nulls(spark, name, stage):
     assert len(result) == expected.get(name, 0)
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_a_stage_takes_empty_long_and_repeated_texts_and_clashing_columns(spark, name, stage):
+    rng = random.Random(2)
+    texts = ["", prose(rng, 120_000), *(prose(rng, 30) for _ in range(20))]
+    rows = [(n, text, "en", "web", len(text)) for n, text in enumerate(texts)]
+    clashing = "kept kept_text removed_lines fingerprint topic selected n_tokens round_trip".split()
+    docs = table(spark, rows * 2, FULL_DOCUMENT).withColumns(dict.fromkeys(clashing, F.lit("?")))
+    result = stage(spark, docs, "")
+    if name == "bpe_encoding":
+        assert in_id_order(result, "round_trip") == [(True,)] * 2 * len(rows)
+        return
+    kept = Counter(map(tuple, result.collect()))
+    expected = {
+        "quality_rules": rows[1:] * 2,
+        "line_dedup": rows * 2,
+        "simhash_near_dedup": rows,
+        "source_mixing": [row for row in rows if row in kept] * 2,
+    }
+    assert kept and kept == Counter(expected[name])
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     table(spark, [], FULL_DOCUMENT).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
