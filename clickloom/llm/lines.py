@@ -23,11 +23,14 @@ from clickloom.operators.joins import lookup_join
 from clickloom.scratch import materialize
 
 _VARIANTS_AT_ONCE = 1 << 20
+# In place of particular gaps: all that leave a deletion to spare, and all whatsoever.
+_SPARING, _ANY = 0, -1
 
 
 class Variants(NamedTuple):
-    """Deletion variants: for each, its line's number, its hash and a hash of its gaps' places."""
+    """Variants that lack `deleted` words: each one's line, hash and hash of its gaps' places."""
 
+    deleted: int
     lines: np.ndarray
     hashes: np.ndarray
     gaps: np.ndarray
@@ -53,7 +56,7 @@ class Neighbourhood(NamedTuple):
         def delete_more(deleted, line, resume, head, gaps) -> Iterator[Variants]:
             """`head` sums the words kept before `resume`, the word after the last one deleted."""
             end, origin = words.bounds[line + 1], words.bounds[line] + deleted
-            yield Variants(line, scramble(head + rolling.term(resume, end, origin)), gaps)
+            yield Variants(deleted, line, scramble(head + rolling.term(resume, end, origin)), gaps)
             if deleted == self.max_edits:
                 return
             choices = np.where(words.counts[line] >= self.min_words, end - resume, 0)
@@ -103,7 +106,8 @@ def remove_repeated_lines(
         .agg(F.min("place").alias("first"), F.first("text").alias("text"))
         .withColumn("row", F.monotonically_increasing_id())
     )
-    echoes = _verified(_candidate_pairs(originals, neighbourhood), originals, neighbourhood)
+    pairs = _candidate_pairs(materialize(_shared_variants(originals, neighbourhood)))
+    echoes = _verified(pairs, originals, neighbourhood)
     staying = originals.join(echoes, "row", "anti").select(F.col("first").alias("place"))
     removed = suspects.join(staying, "place", "anti").groupBy(F.col("place.row").alias("row"))
     numbers = removed.agg(F.sort_array(F.collect_set("place.number")).alias("numbers"))
@@ -148,37 +152,47 @@ def _lines_with_partners(corpus: DataFrame, neighbourhood: Neighbourhood) -> Dat
     )
 
 
-def _candidate_pairs(originals: DataFrame, neighbourhood: Neighbourhood) -> DataFrame:
-    """Pairs of a distinct line's `row` and an `earlier` one with which it shares a variant.
-
-    Lines that reach a variant through the same gaps are equally far from any other line by way of
-    that variant. The earliest can stand for them all, so a template that is filled in a million
-    ways makes a million pairs and not their square.
-    """
+def _shared_variants(originals: DataFrame, neighbourhood: Neighbourhood) -> DataFrame:
+    """Each `variant` that a distinct `line` may share, its `gaps`, and if all edits are `spent`."""
 
     def probe_by_variant(text: pa.Array, row: pa.Array) -> Iterator[Probes]:
         for line, hashes in map(_without_stutter, neighbourhood.variants(text)):
             yield Probes(row.to_numpy()[line], _mark_of(hashes), hashes)
 
-    def shared_variants(text: pa.Array, line: pa.Array, *runs: pa.Array) -> Iterator[tuple]:
+    def marked_variants(text: pa.Array, line: pa.Array, *runs: pa.Array) -> Iterator[tuple]:
         marks = arrays.ranges(*unpack_runs(*runs)[1:])
         for variants in neighbourhood.variants(text):
             shared = np.isin(_mark_of(variants.hashes), marks)
-            yield line.take(variants.lines[shared]), *(
-                hashes[shared].view(np.int64) for hashes in (variants.hashes, variants.gaps)
-            )
+            hashes = [each[shared].view(np.int64) for each in (variants.hashes, variants.gaps)]
+            spent = np.full(shared.sum(), variants.deleted == neighbourhood.max_edits)
+            yield line.take(variants.lines[shared]), *hashes, spent
 
     texts = originals.select("text", "row")
     hits = recurring_marks(texts, probe_by_variant, bucket_count(texts))
     hit_lines = originals.join(hits, "row").select(
         "text", F.struct("first", "row").alias("line"), "starts", "ends"
     )
-    fields = f"line {hit_lines.schema['line'].dataType.simpleString()}, variant long, gaps long"
-    variants = materialize(workers.map_portions(hit_lines, fields, shared_variants))
+    line_type = hit_lines.schema["line"].dataType.simpleString()
+    fields = f"line {line_type}, variant long, gaps long, spent boolean"
+    return workers.map_portions(hit_lines, fields, marked_variants)
+
 
-    earliest = variants.groupBy("variant", "gaps").agg(F.min("line").alias("leader"))
-    leaders = earliest.select("variant", "leader").distinct()
-    pairs = variants.select("variant", "line").distinct().join(leaders, "variant")
+def _candidate_pairs(variants: DataFrame) -> DataFrame:
+    """Pairs of a line's `row` and an `earlier` one that a shared variant may put within the bound.
+
+    Lines that reach a variant through the same gaps are equally far from any other line by way of
+    that variant, so the earliest can stand for them all. Two lines that have both spent all their
+    edits, on different gaps, are too far apart that way and do not meet. A template that is filled
+    in a million ways, at one place or at many, thus makes about as many pairs as lines.
+    """
+    spent, gaps, sparing, anything = F.col("spent"), F.col("gaps"), F.lit(_SPARING), F.lit(_ANY)
+    offered = F.array(F.when(spent, gaps).otherwise(sparing), anything)
+    sought = F.when(spent, F.array(gaps, sparing)).otherwise(F.array(anything))
+
+    earliest = variants.groupBy("variant", "gaps", "spent").agg(F.min("line").alias("leader"))
+    leaders = earliest.select("variant", F.explode(offered).alias("through"), "leader").distinct()
+    lines = variants.select("variant", F.explode(sought).alias("through"), "line").distinct()
+    pairs = lines.join(leaders, ["variant", "through"])
     ordered = pairs.where(F.col("leader") < F.col("line"))
     return ordered.select("line.row", F.col("leader.row").alias("earlier")).distinct()
 

@@ -75,14 +75,30 @@ def test_a_text_of_very_many_lines_is_split_once_even_under_a_filter(spark, caps
     assert in_id_order(cut, "removed_lines") == [(list(range(50_000, 100_000)),)]
 
 
-def test_a_template_filled_in_many_ways_makes_one_pair_per_line(spark, monkeypatch):
-    pair_counts, verified = [], lines._verified
+@pytest.fixture
+def pair_counts(monkeypatch) -> list[int]:
+    """How many pairs each removal has verified."""
+    counts, verified = [], lines._verified
 
     def counting(pairs, *others):
-        pair_counts.append(pairs.count())
+        counts.append(pairs.count())
         return verified(pairs, *others)
 
     monkeypatch.setattr(lines, "_verified", counting)
+    return counts
+
+
+@pytest.mark.parametrize("template_at", [0, 3000])
+def test_a_word_added_anywhere_in_a_template_makes_few_pairs(spark, pair_counts, template_at):
+    words = prose(random.Random(1), 99).split()
+    texts = [" ".join([*words[: n % 100], f"user{n}", *words[n % 100 :]]) for n in range(3000)]
+    texts.insert(template_at, " ".join(words))
+    kept = in_id_order(remove_repeated_lines(documents(spark, texts)), "kept_text")
+    assert [text for (text,) in kept if text] == texts[: 100 if template_at else 1]
+    assert pair_counts[0] <= 2 * len(texts)
+
+
+def test_a_template_filled_in_many_ways_makes_one_pair_per_line(spark, pair_counts):
     texts = [f"this page was last changed by user{n} on a Monday\nbody{n}" for n in range(3000)]
     kept = in_id_order(remove_repeated_lines(documents(spark, texts)), "kept_text")
     assert kept == [(texts[0],), *((f"body{n}",) for n in range(1, 3000))]
