@@ -89,12 +89,13 @@ def companions(detail: DataFrame, depth: int = 3) -> DataFrame:
 
     Each such meeting adds to the weight: 1 for neighbours, and half as much for each step between.
     """
-    both_ways = F.stack(F.lit(2), "video_id", "next_video_id", "next_video_id", "video_id")
+    ends = ("video_id", "next_video_id")
+    both_ways = F.stack(F.lit(2), "lesser", "greater", "greater", "lesser")
     return (
         moves(detail, depth)
-        .select(both_ways.alias("video_id", "companion"), "distance")
-        .groupBy("video_id", "companion")
+        .groupBy(F.least(*ends).alias("lesser"), F.greatest(*ends).alias("greater"))
         .agg(F.sum(F.pow(0.5, F.col("distance") - 1)).alias("weight"))
+        .select(both_ways.alias("video_id", "companion"), "weight")
     )
 
 

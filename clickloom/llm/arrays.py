@@ -10,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_VARINT_LIMITS = np.array([1 << bits for bits in range(7, 64, 7)], np.uint64)
+
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """The bounds of sequences with the given lengths."""
@@ -89,3 +91,33 @@ def from_binary(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, data = column.buffers()
     bounds = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def as_varints(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each sequence of 64-bit integers as bytes of seven bits; the eighth says that more follow."""
+    values = values.astype(np.uint64)
+    lengths = np.ones(len(values), np.int64)
+    longer = np.flatnonzero(values > 0x7F)
+    lengths[longer] += np.searchsorted(_VARINT_LIMITS, values[longer], "right")
+    places = bounds_of(lengths)
+    data, at = np.empty(places[-1], np.uint8), places[:-1]
+    while len(values):
+        data[at] = values.astype(np.uint8)
+        longer = np.flatnonzero(values > 0x7F)
+        data[at[longer]] |= 0x80
+        values, at = values[longer] >> 7, at[longer] + 1
+    return as_binary(data, places[bounds])
+
+
+def from_varints(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The integers and bounds of a column made by `as_varints`."""
+    data, bounds = from_binary(column)
+    last = np.flatnonzero(data <= 0x7F)
+    values = data[last].astype(np.int64)
+    longer = np.flatnonzero(data[last - 1] > 0x7F)
+    at = last[longer] - 1
+    while len(longer):
+        values[longer] = values[longer] << 7 | data[at] & 0x7F
+        goes_on = data[at - 1] > 0x7F
+        longer, at = longer[goes_on], at[goes_on] - 1
+    return values, np.searchsorted(last, bounds)

@@ -20,7 +20,7 @@ from clickloom.llm.recurrence import Probes, bucket_count, recurring_marks, unpa
 from clickloom.llm.rows import KeyedDocuments, with_fields
 from clickloom.llm.texts import Texts, Words, single_spaced, text_of
 from clickloom.operators.joins import lookup_join
-from clickloom.scratch import materialize
+from clickloom.scratch import Step, materialize
 
 _VARIANTS_AT_ONCE = 1 << 20
 # In place of particular gaps: all that leave a deletion to spare, and all whatsoever.
@@ -52,25 +52,30 @@ class Neighbourhood(NamedTuple):
         """Each line that has a word, and all that deletions within the bound leave of it."""
         words = Words(Texts(lines))
         rolling = RollingHash(words.hashes())
-
-        def delete_more(deleted, line, resume, head, gaps) -> Iterator[Variants]:
-            """`head` sums the words kept before `resume`, the word after the last one deleted."""
-            end, origin = words.bounds[line + 1], words.bounds[line] + deleted
-            yield Variants(deleted, line, scramble(head + rolling.term(resume, end, origin)), gaps)
-            if deleted == self.max_edits:
-                return
-            choices = np.where(words.counts[line] >= self.min_words, end - resume, 0)
-            for part in arrays.portions(choices, _VARIANTS_AT_ONCE):
-                word = arrays.ranges(resume[part], resume[part] + choices[part])
-                parent = np.repeat(np.arange(part.start, part.stop), choices[part])
-                kept = head[parent] + rolling.term(resume[parent], word, origin[parent])
-                gap = (word - origin[parent] + 1).astype(np.uint64)
-                more_gaps = np.repeat(scramble(gaps[part]), choices[part]) + gap
-                yield from delete_more(deleted + 1, line[parent], word + 1, kept, more_gaps)
-
         worded = np.flatnonzero(words.counts)
         nothing = np.zeros(len(worded), np.uint64)
-        return delete_more(0, worded, words.bounds[worded], nothing, nothing)
+        return self._delete_more(words, rolling, 0, worded, words.bounds[worded], nothing, nothing)
+
+    def _delete_more(self, words, rolling, deleted, line, resume, head, gaps) -> Iterator[Variants]:
+        """`head` sums the words kept before `resume`, the word after the last one deleted.
+
+        A nested function that calls itself would be a reference cycle, and keep the arrays of
+        every portion in the worker until Python's next full garbage collection.
+        """
+        end, origin = words.bounds[line + 1], words.bounds[line] + deleted
+        yield Variants(deleted, line, scramble(head + rolling.term(resume, end, origin)), gaps)
+        if deleted == self.max_edits:
+            return
+        choices = np.where(words.counts[line] >= self.min_words, end - resume, 0)
+        for part in arrays.portions(choices, _VARIANTS_AT_ONCE):
+            word = arrays.ranges(resume[part], resume[part] + choices[part])
+            parent = np.repeat(np.arange(part.start, part.stop), choices[part])
+            kept = head[parent] + rolling.term(resume[parent], word, origin[parent])
+            gap = (word - origin[parent] + 1).astype(np.uint64)
+            more_gaps = np.repeat(scramble(gaps[part]), choices[part]) + gap
+            yield from self._delete_more(
+                words, rolling, deleted + 1, line[parent], word + 1, kept, more_gaps
+            )
 
 
 def remove_repeated_lines(
@@ -100,18 +105,20 @@ def remove_repeated_lines(
         F.col(keyed.key).alias("row"),
         F.col(id_column).cast("long").alias("id"),
     )
-    suspects = materialize(_lines_with_partners(corpus, neighbourhood))
-    originals = materialize(
-        suspects.groupBy("digest")
+    suspects = Step(_lines_with_partners(corpus, neighbourhood))
+    originals = Step(
+        suspects.rows.groupBy("digest")
         .agg(F.min("place").alias("first"), F.first("text").alias("text"))
         .withColumn("row", F.monotonically_increasing_id())
     )
-    pairs = _candidate_pairs(materialize(_shared_variants(originals, neighbourhood)))
-    echoes = _verified(pairs, originals, neighbourhood)
-    staying = originals.join(echoes, "row", "anti").select(F.col("first").alias("place"))
-    removed = suspects.join(staying, "place", "anti").groupBy(F.col("place.row").alias("row"))
-    numbers = removed.agg(F.sort_array(F.collect_set("place.number")).alias("numbers"))
-    return _without_lines(*keyed.attach(materialize(numbers)), text_column)
+    variants = Step(_shared_variants(originals.rows, neighbourhood))
+    echoes = _verified(_candidate_pairs(variants.rows), originals.rows, neighbourhood)
+    staying = originals.rows.join(echoes, "row", "anti").select(F.col("first").alias("place"))
+    removed = suspects.rows.join(staying, "place", "anti").groupBy(F.col("place.row").alias("row"))
+    numbers = materialize(removed.agg(F.sort_array(F.collect_set("place.number")).alias("numbers")))
+    for finished in (suspects, originals, variants):
+        finished.release()
+    return _without_lines(*keyed.attach(numbers), text_column)
 
 
 def within_edits(left: Sequence, right: Sequence, bound: int) -> bool:

@@ -4,15 +4,20 @@ There is about one hash per word. As rows they would outweigh the corpus ten tim
 packs those bound for one bucket into a single row. The number of buckets grows with the corpus,
 which keeps a bucket at the hashes of `BUCKET_BYTES` of text. A hash that occurs twice in a portion
 is settled on the spot and sent only once, so a passage that many documents share floods no bucket.
+
+The more buckets there are, the less a packet compresses. Rows therefore travel as steps between
+running numbers, of about one byte whatever their keys are, and each key is sent only once.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import chain
 from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,14 +34,16 @@ DIRECT_BUCKETS = 1 << 13
 _PORTION_BYTES = 2 * workers.MEGABYTE
 
 # A packet's address is its bucket times the number of roles, plus the role of its hashes.
-_PROBE, _INDEXED, _SETTLED, _ROLES = range(4)
-_CONTENTS = {"rows": "i8", "marks": "i4", "keys": "u4", "checks": "u8", "addresses": "i8"}
+# A `_NAMED` entry is no place: its mark is the key of the row that has its number.
+_PROBE, _INDEXED, _SETTLED, _NAMED, _ROLES = range(5)
+_HASHES = {"keys": "u4", "checks": "u8"}
+_CONTENTS = ("rows", "marks", *_HASHES, "addresses")
 _PACKETS = ", ".join(["address long", *(f"{name} binary" for name in _CONTENTS)])
 _RUNS = "row long, starts array<int>, ends array<int>"
 
 
 class Probes(NamedTuple):
-    """Hashes to look up, each from a place: the key of a row and a non-negative mark within it.
+    """Hashes to look up, each from a place: a text's `row` and a non-negative mark within it.
 
     Every hash is looked up among those that are `indexed`. Without `checks`, a few places in ten
     thousand are hit by chance; with this second hash, equal means 96 equal bits within a bucket.
@@ -60,14 +67,18 @@ def recurring_marks(
 ) -> DataFrame:
     """The places that hit an indexed hash other than their own, and the places that were hit.
 
-    `make_probes` gets the columns of `texts`, text first, a portion at a time. The result has one
+    `make_probes` gets the columns of `texts`, text first, a portion at a time, with a running
+    number in place of the key `row`. Texts that share a key must be equal. The result has one
     row per `row` with hits; their marks are the ascending half-open runs from `starts` to `ends`.
     """
     per_range = isqrt(buckets) if buckets > DIRECT_BUCKETS else 1
+    row_at = texts.columns.index("row")
 
     def send(*columns: pa.Array) -> Iterator[workers.Columns]:
-        for probes in make_probes(*columns):
-            addresses, contents = _addressed(probes, buckets)
+        numbers, keys = columns[row_at].to_numpy(), columns[-1].to_numpy()
+        names = _home_of(numbers, buckets, _NAMED), {"rows": numbers, "marks": keys}
+        hashes = (_addressed(probes, buckets) for probes in make_probes(*columns[:-1]))
+        for addresses, contents in chain([names], hashes):
             if per_range == 1:
                 yield _pack(addresses, contents)
             else:
@@ -76,12 +87,14 @@ def recurring_marks(
     # Where a place is sent depends on the rest of its portion. After the loss of an executor, some
     # buckets hold a task's first attempt and others its second, so both must cut equal portions.
     ordered = in_repeatable_order(texts, "row")
-    packets = workers.map_portions(ordered, _PACKETS, send, _PORTION_BYTES)
+    numbered = ordered.withColumns({"key": F.col("row"), "row": F.monotonically_increasing_id()})
+    packets = workers.map_portions(numbered, _PACKETS, send, _PORTION_BYTES)
     if per_range > 1:
         senders = packets.withColumn("senders", F.spark_partition_id() % per_range)
         packets = workers.map_groups(senders, ["address", "senders"], _PACKETS, _pass_on)
     hits = _map_buckets(packets, buckets, _PACKETS, partial(_look_up, buckets))
-    return per_document(materialize(_map_buckets(hits, buckets, _RUNS, _runs_by_row)))
+    runs = _map_buckets(hits, buckets, _RUNS, _runs_by_row)
+    return per_document(materialize(runs.dropDuplicates(["row"])))
 
 
 def unpack_runs(starts: pa.Array, ends: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -120,12 +133,20 @@ def _addressed(probes: Probes, buckets: int) -> tuple[np.ndarray, dict[str, np.n
 
 
 def _pass_on(packets: pa.Table) -> Iterator[workers.Columns]:
-    contents = _unpack(packets)
-    yield _pack(contents.pop("addresses"), contents)
+    has_keys = pc.is_valid(packets["keys"])
+    for alike in filter(len, (packets.filter(has_keys), packets.filter(pc.invert(has_keys)))):
+        contents = _unpack(alike)
+        yield _pack(contents.pop("addresses"), contents)
 
 
 def _look_up(buckets: int, packets: pa.Table) -> Iterator[workers.Columns]:
     """Match the hashes of one bucket and address each hit to the bucket of its row."""
+    names, packets = _names_and_places(packets)
+    if len(names):
+        named = _unpack(names)
+        yield _pack(_home_of(named["rows"], buckets, _NAMED), named)
+    if not len(packets):
+        return
     contents = _unpack(packets)
     counts = arrays.lengths_of(packets["keys"]) // contents["keys"].itemsize
     roles = np.repeat((packets["address"].to_numpy() % _ROLES).astype(np.int8), counts)
@@ -142,11 +163,21 @@ def _look_up(buckets: int, packets: pa.Table) -> Iterator[workers.Columns]:
 
 
 def _runs_by_row(packets: pa.Table) -> Iterator[workers.Columns]:
+    names, packets = _names_and_places(packets)
+    if not len(packets):
+        return
     rows, marks = _distinct_places(**_unpack(packets))
     runs = arrays.run_bounds(rows, marks - np.arange(len(marks)))
     rows, starts, ends = rows[runs[:-1]], marks[runs[:-1]], marks[runs[1:] - 1] + 1
     bounds = arrays.run_bounds(rows)
-    yield rows[bounds[:-1]], arrays.as_lists(starts, bounds), arrays.as_lists(ends, bounds)
+    named = _unpack(names)
+    keys = named["marks"][pc.index_in(rows[bounds[:-1]], pa.array(named["rows"])).to_numpy()]
+    yield keys, arrays.as_lists(starts, bounds), arrays.as_lists(ends, bounds)
+
+
+def _names_and_places(packets: pa.Table) -> tuple[pa.Table, pa.Table]:
+    is_named = packets["address"].to_numpy() % _ROLES == _NAMED
+    return packets.filter(is_named), packets.filter(~is_named)
 
 
 def _repeats(keys: np.ndarray, *others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -178,8 +209,8 @@ def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> 32) * buckets >> 32).view(np.int64)
 
 
-def _home_of(rows: np.ndarray, buckets: int) -> np.ndarray:
-    return _bucket_of(scramble(rows), buckets) * _ROLES + _SETTLED
+def _home_of(rows: np.ndarray, buckets: int, role: int = _SETTLED) -> np.ndarray:
+    return _bucket_of(scramble(rows), buckets) * _ROLES + role
 
 
 def _pack(addresses: np.ndarray, contents: dict[str, np.ndarray]) -> workers.Columns:
@@ -189,13 +220,30 @@ def _pack(addresses: np.ndarray, contents: dict[str, np.ndarray]) -> workers.Col
     bounds = arrays.run_bounds(addresses)
     packed = dict.fromkeys(_CONTENTS, pa.nulls(len(bounds) - 1))
     for name, values in contents.items():
-        packed[name] = arrays.as_binary(np.asarray(values, _CONTENTS[name])[order], bounds)
+        packed[name] = _encode(name, values[order], bounds)
     return addresses[bounds[:-1]], *packed.values()
 
 
 def _unpack(packets: pa.Table) -> dict[str, np.ndarray]:
-    def joined(name: str) -> np.ndarray:
-        return np.concatenate([arrays.from_binary(chunk)[0] for chunk in packets[name].chunks])
-
     present = (name for name in _CONTENTS if not packets[name].null_count)
-    return {name: joined(name).view(_CONTENTS[name]) for name in present}
+    return {name: _decode(name, packets[name].combine_chunks()) for name in present}
+
+
+def _encode(name: str, values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    if name in _HASHES:
+        return arrays.as_binary(np.asarray(values, _HASHES[name]), bounds)
+    if name != "rows":
+        return arrays.as_varints(values, bounds)
+    steps = np.diff(values, prepend=0)
+    steps[bounds[:-1]] = values[bounds[:-1]]
+    return arrays.as_varints(steps, bounds)
+
+
+def _decode(name: str, column: pa.Array) -> np.ndarray:
+    if name in _HASHES:
+        return arrays.from_binary(column)[0].view(_HASHES[name])
+    values, bounds = arrays.from_varints(column)
+    if name != "rows":
+        return values
+    sums = arrays.bounds_of(values)
+    return sums[1:] - np.repeat(sums[bounds[:-1]], np.diff(bounds))

@@ -9,6 +9,7 @@ from clickloom.functions.times import MINUTE, floor_to
 from clickloom.functions.vectors import weighted_sum
 from clickloom.operators.moments import product_sums
 from clickloom.scratch import materialize
+from clickloom.session import small_tasks
 
 SIGNALS = (
     "clicks_per_video",
@@ -32,7 +33,8 @@ def score_users(detail: DataFrame, abnormal_from: float = 8.0) -> DataFrame:
     clicks on one video. The most distant users are left out of the fit, as in the concentration
     steps of Rousseeuw and Van Driessen (1999), so that inflated accounts cannot pass for normal.
     """
-    users = materialize(_signals(detail))
+    with small_tasks(detail):
+        users = materialize(_signals(detail))
     values = [F.log1p(signal) for signal in SIGNALS]
     distance, deviations = _fit_normal(users, values)
     for _ in range(REFITS):

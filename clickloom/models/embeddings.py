@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from clickloom.analytics.journeys import companions
 from clickloom.functions.actions import is_video_click
 from clickloom.functions.vectors import dot
-from clickloom.operators.joins import lookup_join
+from clickloom.operators.matrix import TiledMatrix, tiled_matrix
 from clickloom.operators.moments import product_sums
-from clickloom.scratch import materialize
+from clickloom.scratch import Step, materialize
 
 # The part of its own vector that a video keeps in each pass. Without it, two videos that are only
 # ever watched with each other would swap vectors instead of meeting.
@@ -26,19 +26,23 @@ def embed_videos(detail: DataFrame, dimensions: int = 48, passes: int = 4) -> Da
     2011). Unlike MLlib's Word2Vec, this never holds the vectors of the catalogue in one process.
     `companion_count` tells how many other videos a vector was learned from; with 0 it is random.
     """
-    links = materialize(_normalized_links(detail))
+    clicked = detail.where(is_video_click()).select(F.col("video_id").alias("node"))
+    videos = materialize(clicked.distinct())
+    links = companions(detail).toDF("node", "target", "weight")
     axes = [f"axis_{index}" for index in range(dimensions)]
-    random_start = (f"xxhash64(video_id, '{axis}') / pow(2, 63) AS {axis}" for axis in axes)
-    vectors = links.where("video_id = companion").selectExpr("video_id", *random_start)
-    for _ in range(passes):
-        offered = vectors.select(F.col("video_id").alias("companion"), *axes)
-        sums = (F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes)
-        vectors = (
-            lookup_join(links, offered, ["companion"])
-            .groupBy("video_id")
-            .agg((F.count("*") - 1).alias("companion_count"), *sums)
+    random_start = (f"xxhash64(node, '{axis}') / pow(2, 63) AS {axis}" for axis in axes)
+    with tiled_matrix(links, videos.count()) as matrix:
+        totals = matrix.entries.groupBy("node").agg(
+            F.count("*").alias("companion_count"), (1 / F.sqrt(F.sum("weight"))).alias("scale")
         )
-    vectors = materialize(vectors)
+        scales = materialize(videos.join(totals, "node", "left").fillna(0))
+        vectors, superseded = scales.selectExpr("*", *random_start), None
+        for _ in range(passes):
+            stored = Step(_drawn_together(vectors, matrix, axes))
+            if superseded:
+                superseded.release()
+            vectors, superseded = stored.rows, stored
+    vectors = vectors.withColumnRenamed("node", "video_id")
     whitened = _times(_whitening(product_sums(vectors, axes)), F.col("embedding"))
     return (
         vectors.select("video_id", "companion_count", F.array(*axes).alias("embedding"))
@@ -49,17 +53,16 @@ def embed_videos(detail: DataFrame, dimensions: int = 48, passes: int = 4) -> Da
     )
 
 
-def _normalized_links(detail: DataFrame) -> DataFrame:
-    """Companion weights divided by the root of both videos' totals, and each video's own link."""
-    pairs = companions(detail)
-    totals = pairs.groupBy("video_id").agg(F.sum("weight").alias("total"))
-    both = lookup_join(
-        lookup_join(pairs, totals, ["video_id"]), totals.toDF("companion", "other"), ["companion"]
-    )
-    weight = (F.col("weight") / F.sqrt(F.col("total") * F.col("other"))).alias("weight")
-    videos = detail.where(is_video_click()).select("video_id").distinct()
-    own_links = videos.select("video_id", "video_id", F.lit(SELF_WEIGHT))
-    return both.select("video_id", "companion", weight).union(own_links)
+def _drawn_together(vectors: DataFrame, matrix: TiledMatrix, axes: list[str]) -> DataFrame:
+    """One pass: a part of each video's own vector plus the weighted vectors of its companions.
+
+    A weight is divided by the root of both videos' totals. Applying that `scale` to the vectors,
+    before and after the product, spares the far more numerous links two joins.
+    """
+    offered = vectors.selectExpr("node", *(f"scale * {axis} AS sent_{axis}" for axis in axes))
+    sums = (f"{SELF_WEIGHT}D * {axis} + scale * ifnull(sent_{axis}, 0) AS {axis}" for axis in axes)
+    both = vectors.join(matrix.times(offered).hint("shuffle_hash"), "node", "left")
+    return both.selectExpr("node", "companion_count", "scale", *sums)
 
 
 def _whitening(products: np.ndarray) -> np.ndarray:

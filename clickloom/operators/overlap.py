@@ -5,13 +5,13 @@ the square of the catalogue. Both operators here prove most of those pairs irrel
 forming them, and cut the remaining work into tiles of bounded size. Neither loses a result.
 """
 
-from collections.abc import Sequence
 from fractions import Fraction
 from math import isqrt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from clickloom.operators import set_tiles
 from clickloom.operators.joins import lookup_join, with_group_total
 from clickloom.operators.ranking import highest, top_n
 from clickloom.operators.running import BEFORE_THIS_ROW
@@ -21,6 +21,7 @@ from clickloom.session import shuffle_width
 # Items per side of a tile.
 TILE_SIZE = 512
 _WORD_BITS = 64
+_GATHERED_ROWS = 1 << 20
 
 
 def top_partners(memberships: DataFrame, n: int, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -32,7 +33,8 @@ def top_partners(memberships: DataFrame, n: int, tile_size: int = TILE_SIZE) ->
     the partners that they alone provide.
     """
     rows = materialize(_with_breadth(memberships))
-    is_broad = F.col("breadth") > max(tile_size, isqrt(rows.count()))
+    row_count = rows.count()
+    is_broad = F.col("breadth") > max(tile_size, isqrt(row_count))
     digest = [F.bit_xor(F.when(is_broad, F.xxhash64(F.lit(half), "member"))) for half in range(2)]
     items = materialize(
         rows.groupBy("item").agg(
@@ -41,14 +43,13 @@ def top_partners(memberships: DataFrame, n: int, tile_size: int = TILE_SIZE) ->
             F.array(*digest).alias("kind"),
         )
     )
-    narrow = lookup_join(rows.where(~is_broad), items.select("item", "broad"), ["item"])
-    both_ways = F.stack(F.lit(2), "item", "other_item", "other_item", "item")
-    pairs = _count_shared(narrow, ["broad"], tile_size).select(
-        both_ways.alias("item", "other"), "shared", "broad", "other_broad"
-    )
+    narrow = _by_item(rows.where(~is_broad), items.select("item", "broad"), row_count)
+    sets = narrow.agg(_members(F.col("breadth") > 1).alias("members"))
     broad_members = rows.where(is_broad).select("member").distinct().coalesce(1)
     numbered = materialize(broad_members.withColumn("number", F.monotonically_increasing_id()))
-    if broad_count := numbered.count():
+    broad_count = numbered.count()
+    pairs = set_tiles.contenders(sets, row_count, n, broad_count, tile_size**2)
+    if broad_count:
         masks = materialize(_masks(lookup_join(rows.where(is_broad), numbered, ["member"])))
         # A pair that is proposed more than once has its full count as the greatest.
         pairs = (
@@ -75,58 +76,16 @@ def similar_pairs(
     """
     rows = materialize(_with_breadth(memberships))
     items = materialize(_prefix_bounds(rows, threshold, min_size, min_shared))
-    marked = lookup_join(rows, items, ["item"])
-    in_prefix = F.col("breadth") <= F.col("cutoff")
-    size, other_size = F.col("size"), F.col("other_size")
-
-    def qualifies(shared: Column) -> Column:
-        return (shared >= min_shared) & _reaches(shared, size + other_size - shared, threshold)
-
-    sizes_fit = _reaches(F.least(size, other_size), F.greatest(size, other_size), threshold)
-    counted = _count_shared(
-        marked.where(in_prefix), ["size", "cutoff", "set_aside"], tile_size, sizes_fit
-    )
-    # Up to the lower cutoff every shared member is counted. The rest were set aside by that item.
-    is_lower = F.col("cutoff") <= F.col("other_cutoff")
-
-    def of_lower(mine: str, others: str) -> Column:
-        return F.when(is_lower, F.col(mine)).otherwise(F.col(others))
-
-    candidates = materialize(
-        counted.where(qualifies(F.col("shared") + of_lower("set_aside", "other_set_aside"))).select(
-            of_lower("item", "other_item").alias("item"),
-            of_lower("other_item", "item").alias("other"),
-            size,
-            other_size,
-            "shared",
-            of_lower("set_aside", "other_set_aside").alias("set_aside"),
-        )
-    )
-    # An item's members are dealt into stripes, so that a hot item's look-ups spread over tasks.
-    stripes, width = _stripes("set_aside", tile_size), shuffle_width(rows.sparkSession)
-    stripe = F.pmod(F.xxhash64("member"), stripes).alias("stripe")
-    set_aside = marked.where(~in_prefix).select("item", "member", stripe)
-    shared_too = (
-        candidates.select("*", stripes)
-        .withColumn("stripe", _each_stripe())
-        .repartition(width, "item", "stripe")
-        .join(set_aside, ["item", "stripe"])
-        .join(rows.select(F.col("item").alias("other"), "member"), ["other", "member"], "left_semi")
-        .select("item", "other", size, other_size, F.lit(1).alias("shared"))
+    in_prefix, row_count = F.col("breadth") <= F.col("cutoff"), rows.count()
+    sets = _by_item(rows, items, row_count).agg(
+        _members(in_prefix).alias("members"), _members(~in_prefix).alias("set_aside")
     )
     shared = F.col("shared")
-    return (
-        candidates.drop("set_aside")
-        .unionByName(shared_too)
-        .groupBy("item", "other", size, other_size)
-        .agg(F.sum("shared").alias("shared"))
-        .where(qualifies(shared))
-        .select(
-            F.least("item", "other").alias("item"),
-            F.greatest("item", "other").alias("other"),
-            shared,
-            (shared / (size + other_size - shared)).alias("similarity"),
-        )
+    return set_tiles.similar(sets, row_count, threshold, min_shared, tile_size**2).select(
+        F.least("item", "other").alias("item"),
+        F.greatest("item", "other").alias("other"),
+        shared,
+        (shared / (F.col("size") + F.col("other_size") - shared)).alias("similarity"),
     )
 
 
@@ -136,24 +95,16 @@ def _with_breadth(memberships: DataFrame) -> DataFrame:
     return lookup_join(memberships, breadths, ["member"])
 
 
-def _count_shared(
-    rows: DataFrame, traits: Sequence[str], tile_size: int, wanted: Column | None = None
-) -> DataFrame:
-    """Count the `shared` members of each wanted pair with item < other_item.
+def _by_item(rows: DataFrame, traits: DataFrame, row_count: int) -> GroupedData:
+    """The rows grouped by item and its `traits`, in tasks of about `_GATHERED_ROWS` at most."""
+    tasks = max(shuffle_width(rows.sparkSession), row_count // _GATHERED_ROWS)
+    dealt = rows.repartition(tasks, "item")
+    return dealt.join(traits.hint("shuffle_hash"), "item").groupBy(*traits.columns)
 
-    A member's items are dealt into stripes of about `tile_size`, and each two stripes meet under
-    a join key of their own. Pairs are counted where they are formed and only counts are shuffled.
-    The `traits` of an item are carried along, those of the other item with the prefix `other_`.
-    """
-    ours = rows.select("member", "item", *traits, _stripes("breadth", tile_size))
-    others = {name: f"other_{name}" for name in ("item", *traits)}
-    return (
-        _meet_in_tiles(ours, ours.withColumnsRenamed(others), "member")
-        .where(F.col("item") < F.col("other_item"))
-        .where(F.lit(True) if wanted is None else wanted)
-        .groupBy(*others, *others.values())
-        .agg(F.count("*").alias("shared"))
-    )
+
+def _members(wanted: Column) -> Column:
+    """An item's wanted members, in order because they compress better so."""
+    return F.sort_array(F.collect_list(F.when(wanted, F.col("member"))))
 
 
 def _meet_in_tiles(ours: DataFrame, theirs: DataFrame, key: str) -> DataFrame:
@@ -252,7 +203,7 @@ def _broad_partners(items: DataFrame, masks: DataFrame, n: int, tile_size: int)
 def _prefix_bounds(
     rows: DataFrame, threshold: Fraction, min_size: int, min_shared: int
 ) -> DataFrame:
-    """Per item its `size`, the `cutoff` breadth of its prefix, and the members `set_aside`.
+    """Per item its `size` and the `cutoff` breadth of its prefix; broader members are set aside.
 
     The window runs over an item's distinct breadths, of which there are few even for a hot item.
     """
@@ -269,7 +220,7 @@ def _prefix_bounds(
         .where(size >= max(min_size, min_shared))
         .where((set_aside < min_shared) | ~_reaches(set_aside, least_union, threshold))
         .groupBy("item", "size")
-        .agg(F.min("breadth").alias("cutoff"), F.max("set_aside").alias("set_aside"))
+        .agg(F.min("breadth").alias("cutoff"))
     )
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.vectors import weighted_sum
-from clickloom.operators.joins import lookup_join, with_group_total
+from clickloom.operators.joins import with_group_total
+from clickloom.operators.matrix import TiledMatrix, tiled_matrix
 from clickloom.operators.moments import product_sums
-from clickloom.scratch import Step, materialize
+from clickloom.scratch import Step
 
 STEPS_PER_CYCLE = 12
 
@@ -30,26 +31,24 @@ def pagerank(
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    share = (damping * F.col("weight") / F.col("total")).alias("share")
-    weighted = with_group_total(edges, ["node"], "weight")
-    routes = materialize(weighted.select("node", "target", share))
+    share = (damping * F.col("weight") / F.col("total")).alias("weight")
+    routes = with_group_total(edges, ["node"], "weight").select("node", "target", share)
     stored = Step(nodes.withColumns({"estimate": F.lit(0.0), "residual_0": F.lit(1.0)}))
     state, worst_residual = stored.rows, inf
-    while worst_residual > tolerance:
-        superseded, stored = stored, _propagate(state, routes)
-        superseded.release()
-        state, worst_residual = _best_combination(stored.rows)
+    with tiled_matrix(routes, state.count()) as matrix:
+        while worst_residual > tolerance:
+            superseded, stored = stored, _propagate(state, matrix)
+            superseded.release()
+            state, worst_residual = _best_combination(stored.rows)
     (total,) = state.agg(F.sum("estimate")).first()
     return state.select("node", (F.col("estimate") / F.lit(total)).alias("score"))
 
 
-def _propagate(state: DataFrame, routes: DataFrame) -> Step:
+def _propagate(state: DataFrame, matrix: TiledMatrix) -> Step:
     """Add the columns residual_k = M^k residual_0. Only the current one travels along the edges."""
     passes, current = [], state.select("node", "residual_0")
     for step in range(1, STEPS_PER_CYCLE + 1):
-        sent = lookup_join(routes, current.toDF("node", "residual"), ["node"])
-        received = F.sum(F.col("share") * F.col("residual")).alias(f"residual_{step}")
-        passes.append(Step(sent.groupBy(F.col("target").alias("node")).agg(received)))
+        passes.append(Step(matrix.times(current).toDF("node", f"residual_{step}")))
         current = passes[-1].rows
         state = state.unionByName(current, allowMissingColumns=True)
     columns = (F.zeroifnull(F.sum(name)).alias(name) for name in state.columns[1:])

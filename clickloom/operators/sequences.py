@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.times import MICROS_PER_SECOND, floor_to
 from clickloom.operators.repeating import repeat_rows
+from clickloom.scratch import materialize
+from clickloom.session import small_tasks
 
 # A block is this many look-back spans long, so one row in this many is sent to two blocks.
 SPANS_PER_BLOCK = 4
@@ -69,7 +71,9 @@ def with_latest_mark(
         .withColumn("latest_mark", F.when(at - mark <= reach, F.timestamp_micros(mark)))
         .where(is_wanted & (at.isNull() | (at >= F.col("_block"))))
     )
-    return repeat_rows(matched.drop("_at", "_block"), "_copies").drop("copy")
+    with small_tasks(events):
+        stored = materialize(matched.drop("_at", "_block"))
+    return repeat_rows(stored, "_copies").drop("copy")
 
 
 def session_block(time: str, gap_seconds: int) -> Column:

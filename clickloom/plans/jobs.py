@@ -14,6 +14,7 @@ from clickloom.plans.incremental import OwnDaySummary, VideoTotals
 from clickloom.plans.user_status import UserStatusHistory
 from clickloom.plans.warehouse import Warehouse, clean_into_detail, in_list_order
 from clickloom.scratch import scratch_folder
+from clickloom.session import small_tasks
 from clickloom.sinks.tables import Database, Layout, partitions_of
 from clickloom.sources import snapshot
 from clickloom.sources.day_folders import read_json_lines
@@ -131,8 +132,10 @@ def video_pv_window_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_videos_window_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the live top-five table from the detail layer, by 10 seconds, hour and day."""
-    lists = window_rebuild.window_hot_lists(snapshot.event_history(spark, data_dir))
-    return _stored(lists, window_rebuild.WINDOW_HOT_LISTS).drop("own_date")
+    detail = snapshot.event_history(spark, data_dir)
+    with small_tasks(detail):
+        lists = window_rebuild.window_hot_lists(detail)
+        return _stored(lists, window_rebuild.WINDOW_HOT_LISTS).drop("own_date")
 
 
 def export_events_json(spark: SparkSession, data_dir: str) -> DataFrame:

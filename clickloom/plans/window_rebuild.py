@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.actions import is_video_click
 from clickloom.functions.times import DAY, HOUR, on_days, utc_day, window_end
 from clickloom.operators.ranking import highest, top_n
+from clickloom.session import small_tasks
 from clickloom.sinks.tables import Database, Layout
 from clickloom.streaming.event_clock import WINDOW_SECONDS
 from clickloom.streaming.traffic import LIVE_LIST_LENGTH
@@ -42,9 +43,10 @@ def rebuild_days(
 ) -> None:
     """Replace the windows of `days` in both tables, whichever loads their clicks came with."""
     clicks = detail.where(on_days(F.col("event_time"), days))
-    database.table(WINDOW_TRAFFIC).replace(window_traffic(clicks, widths), days)
-    traffic = database.table(WINDOW_TRAFFIC).read(days)
-    database.table(WINDOW_HOT_LISTS).replace(_most_clicked(traffic, LIVE_LIST_LENGTH), days)
+    with small_tasks(clicks):
+        database.table(WINDOW_TRAFFIC).replace(window_traffic(clicks, widths), days)
+        traffic = database.table(WINDOW_TRAFFIC).read(days)
+        database.table(WINDOW_HOT_LISTS).replace(_most_clicked(traffic, LIVE_LIST_LENGTH), days)
 
 
 def window_traffic(detail: DataFrame, widths: Sequence[int] = DASHBOARD_WIDTHS) -> DataFrame:

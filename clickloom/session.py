@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from threading import Lock
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Each stream runs in a session of its own. Isolated, they would all compile their code anew.
 SHARED_CLASS_LOADER = {"spark.sql.artifact.isolation.enabled": "false"}
@@ -25,6 +25,15 @@ SINGLE_MACHINE_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 
+# Compressed events take ten to twenty times their bytes in a task's hash tables and sorts.
+TASK_BYTES = 16 << 20
+TASK_ROWS = 500_000
+_TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+_FIRST_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 # Per session and setting: the values of the open scopes, newest first, and then the original one.
 _scoped_values: WeakKeyDictionary[SparkSession, dict[str, list[str | None]]] = WeakKeyDictionary()
 _scopes_lock = Lock()
@@ -98,6 +107,23 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                     del values[key]
 
 
+@contextmanager
+def small_tasks(source: DataFrame) -> Iterator[None]:
+    """Inside a `with` block, more rows of `source` make more tasks and not larger ones.
+
+    It is for steps that hold nearly all of a task's rows at once, and counts `source` first.
+    Tasks that the session makes smaller still stay so.
+    """
+    spark = source.sparkSession
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    sizes = {key: as_bytes(spark.conf.get(key, str(TASK_BYTES))) for key in _TASK_SIZES}
+    width = int(spark.conf.get(_FIRST_WIDTH, None) or shuffle_width(spark))
+    settings = {key: str(min(size, TASK_BYTES)) for key, size in sizes.items()}
+    settings[_FIRST_WIDTH] = str(max(width, source.count() // TASK_ROWS))
+    with scoped_settings(spark, settings):
+        yield
+
+
 def _assign(spark: SparkSession, key: str, value: str | None) -> None:
     if value is None:
         spark.conf.unset(key)

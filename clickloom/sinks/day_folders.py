@@ -9,10 +9,17 @@ from clickloom.session import scoped_settings
 from clickloom.sinks.tables import PARTITIONED_WRITE_SETTINGS
 from clickloom.sources.day_folders import CSV_DIALECT
 
+# An open text file costs only a buffer. Spark sorts by day just the rows that come after so many.
+_OPEN_DAYS = {"spark.sql.maxConcurrentOutputFileWriters": "128"}
+
 
 def write_json_lines(raw: DataFrame, path: str) -> None:
-    """Write the one-line texts in `raw_json` as UTF-8 files. No row is shuffled."""
-    _write_day_folders(raw.select("raw_json", "event_date"), path, "text", {})
+    """Write the one-line texts in `raw_json` as UTF-8 files.
+
+    No row is shuffled. A task keeps a file open per day, and so need not hold its lines for a sort.
+    """
+    with scoped_settings(raw.sparkSession, _OPEN_DAYS):
+        _write_day_folders(raw.select("raw_json", "event_date"), path, "text", {})
 
 
 def write_csv(report: DataFrame, path: str, order_by: str) -> None:

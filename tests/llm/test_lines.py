@@ -1,8 +1,11 @@
 """Removal of repeated lines, against the edit distance of every pair of lines."""
 
+import gc
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -103,3 +106,21 @@ def test_a_template_filled_in_many_ways_makes_one_pair_per_line(spark, pair_coun
     kept = in_id_order(remove_repeated_lines(documents(spark, texts)), "kept_text")
     assert kept == [(texts[0],), *((f"body{n}",) for n in range(1, 3000))]
     assert pair_counts == [2999]
+
+
+def test_a_worker_holds_nothing_of_the_portions_that_it_has_finished():
+    portion = pa.array([prose(random.Random(n), 50) for n in range(400)])
+
+    def bytes_held_after(portions: int) -> int:
+        for _ in range(portions):
+            assert len(list(lines.Neighbourhood(1, 8).variants(portion))) == 2
+        return tracemalloc.get_traced_memory()[0]
+
+    bytes_held_after(1)
+    gc.disable()
+    tracemalloc.start()
+    try:
+        assert bytes_held_after(20) < portion.nbytes
+    finally:
+        tracemalloc.stop()
+        gc.enable()

@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from clickloom.llm import recurrence
 from clickloom.llm.hashing import scramble
 from clickloom.llm.recurrence import Probes, recurring_marks
 from clickloom.llm.rows import in_repeatable_order
@@ -25,3 +26,25 @@ def test_portions_do_not_depend_on_the_order_in_which_a_shuffle_delivers(spark):
 def test_stored_texts_are_not_sorted(spark):
     stored = materialize(spark.range(10).repartition(2))
     assert in_repeatable_order(stored, "id") is stored
+
+
+def test_a_hash_takes_under_seven_bytes_whatever_the_keys_of_the_rows(spark, monkeypatch):
+    sizes, map_buckets = [], recurrence._map_buckets
+
+    def weighing(packets, *others):
+        contents = (F.zeroifnull(F.octet_length(name)) for name in packets.columns[1:])
+        sizes.append(packets.agg(F.sum(sum(contents))).first()[0])
+        return map_buckets(packets, *others)
+
+    def probe(text, row):
+        """500 hashes of a text's own, except that mark 300 is shared with one other text."""
+        ids = np.repeat(text.cast("int64").to_numpy(), 500)
+        marks = np.tile(np.arange(500), len(row))
+        hashes = scramble(np.where(marks == 300, ids % 100, ids) * 500 + marks)
+        yield Probes(np.repeat(row.to_numpy(), 500), marks, hashes)
+
+    monkeypatch.setattr(recurrence, "_map_buckets", weighing)
+    texts = spark.range(0, 200, 1, 2).selectExpr("string(id) AS text", "xxhash64(id) AS row")
+    found = sorted(map(tuple, recurring_marks(texts, probe, buckets=16).collect()))
+    assert found == sorted((row, [300], [301]) for _, row in texts.collect())
+    assert sizes[0] < 7 * 200 * 500
