@@ -2,11 +2,13 @@
 
 Two lines within k edits become equal when at most k words are deleted from each, so they are found
 by joining the hashes of those deletion variants. A corpus has about as many variants as words, and
-almost none has a partner. They are therefore matched in packed form first, and only lines and
-variants that have met another become rows.
+almost none has a partner. Lines are therefore screened by a few coarse variants, which lose no
+match. The variants of those that pass are matched in packed form, and only those that have met
+another become rows.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +25,7 @@ from clickloom.operators.joins import lookup_join
 from clickloom.scratch import Step, materialize
 
 _VARIANTS_AT_ONCE = 1 << 20
+_BLOCKS_PER_LINE = 4
 # In place of particular gaps: all that leave a deletion to spare, and all whatsoever.
 _SPARING, _ANY = 0, -1
 
@@ -56,6 +59,37 @@ class Neighbourhood(NamedTuple):
         nothing = np.zeros(len(worded), np.uint64)
         return self._delete_more(words, rolling, 0, worded, words.bounds[worded], nothing, nothing)
 
+    def coarse_variants(self, lines: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Lines and hashes, such that any two lines within the bound have a hash in common.
+
+        One edit lies in one block of the shorter line, and both lines agree before and after that
+        block. A line thus needs a hash per block for its own length and for one word less, however
+        long it is. Several edits can lie anywhere, so other bounds take all variants.
+        """
+        if self.max_edits != 1:
+            yield from map(_without_stutter, self.variants(lines))
+            return
+        words = Words(Texts(lines))
+        rolling = RollingHash(words.hashes())
+        shortest = max(self.min_words, 1)
+
+        def hash_ends(line, head, tail) -> np.ndarray:
+            start, end = words.bounds[line], words.bounds[line + 1]
+            before = scramble(rolling.term(start, start + head, start))
+            return scramble(before + rolling.term(end - tail, end, end - tail))
+
+        short = np.flatnonzero((words.counts > 0) & (words.counts < shortest))
+        found = [(short, hash_ends(short, words.counts[short], 0))]
+        for lengths in (words.counts, words.counts - 1):
+            line = np.flatnonzero(lengths >= shortest)
+            cuts = np.outer(np.arange(_BLOCKS_PER_LINE + 1), lengths[line]) // _BLOCKS_PER_LINE
+            for block, (first, past) in enumerate(pairwise(cuts)):
+                hashes = hash_ends(line, first, lengths[line] - past)
+                found.append((line, hashes ^ scramble(lengths[line] * _BLOCKS_PER_LINE + block)))
+        line, hashes = map(np.concatenate, zip(*found))
+        order = line.argsort(kind="stable")
+        yield line[order], hashes[order]
+
     def _delete_more(self, words, rolling, deleted, line, resume, head, gaps) -> Iterator[Variants]:
         """`head` sums the words kept before `resume`, the word after the last one deleted.
 
@@ -142,7 +176,7 @@ def _lines_with_partners(corpus: DataFrame, neighbourhood: Neighbourhood) -> Dat
         lines, bounds = Texts(text).lines()
         owners = arrays.owners(bounds)
         rows, numbers = row.to_numpy()[owners], np.arange(len(lines)) - bounds[owners]
-        for line, hashes in map(_without_stutter, neighbourhood.variants(lines)):
+        for line, hashes in neighbourhood.coarse_variants(lines):
             yield Probes(rows[line], numbers[line], hashes)
 
     hits = recurring_marks(corpus.select("text", "row"), probe_by_line, bucket_count(corpus))
