@@ -31,6 +31,7 @@ TASK_ROWS = 500_000
 _TASK_SIZES = (
     "spark.sql.files.maxPartitionBytes",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize",
 )
 _FIRST_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
@@ -116,7 +117,7 @@ def small_tasks(source: DataFrame) -> Iterator[None]:
     """
     spark = source.sparkSession
     as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
-    sizes = {key: as_bytes(spark.conf.get(key, str(TASK_BYTES))) for key in _TASK_SIZES}
+    sizes = {key: as_bytes(spark.conf.get(key)) for key in _TASK_SIZES}
     width = int(spark.conf.get(_FIRST_WIDTH, None) or shuffle_width(spark))
     settings = {key: str(min(size, TASK_BYTES)) for key, size in sizes.items()}
     settings[_FIRST_WIDTH] = str(max(width, source.count() // TASK_ROWS))
