@@ -126,8 +126,10 @@ def scheduled_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def video_pv_window_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the live traffic table from the detail layer, by 10 seconds, hour and day."""
-    traffic = window_rebuild.window_traffic(snapshot.event_history(spark, data_dir))
-    return _stored(traffic, window_rebuild.WINDOW_TRAFFIC).drop("own_date")
+    detail = snapshot.event_history(spark, data_dir)
+    with small_tasks(detail):
+        traffic = window_rebuild.window_traffic(detail)
+        return _stored(traffic, window_rebuild.WINDOW_TRAFFIC).drop("own_date")
 
 
 def hot_videos_window_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
