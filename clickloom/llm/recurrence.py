@@ -108,7 +108,7 @@ def _map_buckets(packets: DataFrame, buckets: int, fields: str, compute: Callabl
     tasks = min(buckets, max(DIRECT_BUCKETS, shuffle_width(packets.sparkSession)))
     numbered = packets.withColumn("bucket", (F.col("address") / _ROLES).cast("int"))
     dealt = numbered.repartitionById(tasks, "bucket")
-    return workers.map_groups(dealt, ["bucket"], fields, compute)
+    return workers.map_dealt_groups(dealt, ["bucket"], fields, compute)
 
 
 def _addressed(probes: Probes, buckets: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:

@@ -5,6 +5,8 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from importlib.resources import files
 from importlib.resources.abc import Traversable
+from itertools import groupby, pairwise
+from operator import itemgetter
 from weakref import WeakSet
 
 import numpy as np
@@ -74,14 +76,30 @@ def map_groups(
     compute: Callable[[pa.Table], Iterable[Columns]],
 ) -> DataFrame:
     """Replace the rows by those that `compute` yields for each group, which must be bounded."""
+    return map_dealt_groups(rows.repartition(*keys), keys, fields, compute)
+
+
+def map_dealt_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    fields: str,
+    compute: Callable[[pa.Table], Iterable[Columns]],
+) -> DataFrame:
+    """Like `map_groups`, for rows whose groups already lie in one partition each.
+
+    In Spark 4.1, every task of `applyInArrow` leaves some 40 KB per input column outside the heap
+    until its executor ends, so memory would grow with the corpus. `mapInArrow` frees its buffers.
+    """
     prepare(rows.sparkSession)
     layout = arrow_schema(fields)
 
-    def compute_group(group: pa.Table) -> pa.Table:
-        batches = [_record_batch(columns, layout) for columns in compute(group)]
-        return pa.Table.from_batches(batches, layout)
+    def compute_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = (run for batch in batches for run in _runs_of_keys(batch, keys))
+        for _, parts in groupby(runs, itemgetter(0)):
+            group = pa.Table.from_batches([part for _, part in parts])
+            yield from (_record_batch(columns, layout) for columns in compute(group))
 
-    return rows.groupBy(*keys).applyInArrow(compute_group, fields)
+    return rows.sortWithinPartitions(*keys).mapInArrow(compute_partition, fields)
 
 
 def arrow_schema(fields: str) -> pa.Schema:
@@ -119,6 +137,14 @@ def _record_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(typed, schema=layout)
 
 
+def _runs_of_keys(
+    batch: pa.RecordBatch, keys: Sequence[str]
+) -> Iterator[tuple[list, pa.RecordBatch]]:
+    codes = (batch[key].dictionary_encode("encode").indices.to_numpy() for key in keys)
+    for first, past in pairwise(arrays.run_bounds(*codes).tolist()):
+        yield [batch[key][first].as_py() for key in keys], batch[first:past]
+
+
 def _in_portions(columns: Sequence[pa.Array], portion: int) -> Iterator[list[pa.Array]]:
     for part in arrays.portions(arrays.lengths_of(columns[0]), portion):
         yield [column[part] for column in columns]
