@@ -1,9 +1,10 @@
 """Counting the members that sets share, without shuffling a row per pair.
 
-Whole sets are dealt into stripes, and each two stripes meet in a task of their own. That task sees
-every member of its pairs, so it has their final counts and puts out only the few that matter. Each
-set is sent once per stripe, and must fit into a task's memory. `row_count` is the number of members
-of all sets together, and `at_once` about the number of pairs that a task holds at a time.
+Whole sets are dealt into stripes, and each two stripes meet as a tile. A tile has every member of
+its pairs, so it knows their final counts and puts out only the few that matter. Each stripe is
+stored once and read by all its tiles, so more stripes take no more disk per set. Two stripes must
+fit into a task's memory. `row_count` is the number of members of all sets together, and `at_once`
+about the number of pairs that a task holds at a time.
 """
 
 import sys
@@ -19,6 +20,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.scratch import materialize
+
 # The members of all sets of a stripe.
 STRIPE_ROWS = 1 << 23
 
@@ -48,7 +51,11 @@ def contenders(
             kept = np.flatnonzero(is_best | (most > least) & (most >= bar))
             yield own[kept], other[kept], shared[kept]
 
-    return _map_tiles(sets, row_count, at_once, "broad", choose)
+    # However many tiles a stripe has, a few tasks take them in turn. A ranking that follows then
+    # cuts a set's contenders from all tiles of a task down to `n` before it shuffles them.
+    stripes = _stored_stripes(sets, row_count)
+    tiles = _tiles(stripes, stripes.coalesce(_least_stripes(sets)))
+    return _map_tiles(tiles, sets, at_once, "broad", choose)
 
 
 def similar(
@@ -81,7 +88,9 @@ def similar(
             kept = qualifying(lower, higher, shared)
             yield lower[kept], higher[kept], shared[kept]
 
-    return _map_tiles(sets, row_count, at_once, "size", choose)
+    stripes = _stored_stripes(sets, row_count)
+    tiles = _tiles(stripes, stripes).where(F.col("stripe") <= F.col("facing"))
+    return _map_tiles(tiles, sets, at_once, "size", choose)
 
 
 class _Lists:
@@ -100,9 +109,10 @@ class _Lists:
 
 
 class _Tile:
-    """The sets of one or two stripes, with numbers for the members in their `lists`."""
+    """The sets of a stripe and of any that it faces, with numbers for the members in `lists`."""
 
-    def __init__(self, sets: pa.Table, at_once: int):
+    def __init__(self, stripes: list[pa.Table], at_once: int):
+        sets, self._own_count = pa.concat_tables(stripes), len(stripes[0])
         names = [field.name for field in sets.schema if pa.types.is_list(field.type)]
         chunks = [chunk.flatten() for name in names for chunk in sets[name].chunks]
         members = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
@@ -120,15 +130,16 @@ class _Tile:
         return held
 
     def shared_counts(self, both_ways: bool) -> Iterator[Counts]:
-        """The tile's pairs that share `members`. A set's pairs come together, ordered by item."""
+        """The pairs that share `members`. An own set's pairs come together, ordered by item.
+
+        Where a stripe faces itself, a pair comes either `both_ways` or once.
+        """
         by_item = pc.sort_indices(self.sets["item"]).to_numpy().astype(np.int64)
-        stripe, facing = (self.sets[name].to_numpy()[by_item] for name in ("stripe", "facing"))
-        first, second = by_item[stripe <= facing], by_item[stripe >= facing]
-        if stripe[0] != facing[0]:
-            yield from self._between(first, second)
-            yield from self._between(second, first) if both_ways else ()
+        is_own = by_item < self._own_count
+        if not is_own.all():
+            yield from self._between(by_item[is_own], by_item[~is_own])
             return
-        for own, other, shared in self._between(first, second):
+        for own, other, shared in self._between(by_item, by_item):
             kept = own != other if both_ways else own < other
             yield own[kept], other[kept], shared[kept]
 
@@ -152,34 +163,56 @@ class _Tile:
         return _Lists(places.astype(np.int32), np.bincount(members, minlength=self._member_count))
 
 
+def _least_stripes(sets: DataFrame) -> int:
+    """Enough stripes to give every core a tile."""
+    return isqrt(2 * sets.sparkSession.sparkContext.defaultParallelism) + 1
+
+
+def _stored_stripes(sets: DataFrame, row_count: int) -> DataFrame:
+    """One row per `stripe`, with its `sets` as a compressed Arrow stream."""
+    stripes = max(_least_stripes(sets), ceil(row_count / STRIPE_ROWS))
+
+    def pack(stripe: pa.Table) -> pa.Table:
+        content, stream = stripe.drop_columns("stripe").combine_chunks(), pa.BufferOutputStream()
+        options = pa.ipc.IpcWriteOptions(compression="zstd")
+        with pa.ipc.new_stream(stream, content.schema, options=options) as writer:
+            writer.write_table(content)
+        return pa.table({"stripe": stripe["stripe"][:1], "sets": [stream.getvalue().to_pybytes()]})
+
+    return materialize(
+        sets.withColumn("stripe", F.pmod(F.xxhash64("item"), F.lit(stripes)).cast("int"))
+        .repartitionById(stripes, "stripe")
+        .groupBy("stripe")
+        .applyInArrow(pack, "stripe int, sets binary")
+    )
+
+
+def _tiles(own: DataFrame, facing: DataFrame) -> DataFrame:
+    """Each two stripes. Tasks read them from their files, without a shuffle or a broadcast."""
+    return facing.toDF("facing", "facing_sets").crossJoin(own.hint("shuffle_replicate_nl"))
+
+
 def _map_tiles(
+    tiles: DataFrame,
     sets: DataFrame,
-    row_count: int,
     at_once: int,
     trait: str,
     choose: Callable[[_Tile], Iterable[Counts]],
 ) -> DataFrame:
     """The chosen (item, other, shared) of all tiles, with the `trait` of the item and the other."""
-    cores = sets.sparkSession.sparkContext.defaultParallelism
-    stripes = max(isqrt(2 * cores) + 1, ceil(row_count / STRIPE_ROWS))
     names = ["item", "other", trait, f"other_{trait}", "shared"]
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = _Tile(pa.Table.from_batches(batches), at_once)
-        for own, other, shared in choose(tile):
-            both = [tile.sets[name].take(side) for name in ("item", trait) for side in (own, other)]
-            yield from filter(len, pa.table([*both, shared], names).to_batches())
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            packed = {row["stripe"]: row["sets"], row["facing"]: row["facing_sets"]}
+            tile = _Tile([pa.ipc.open_stream(each).read_all() for each in packed.values()], at_once)
+            columns = [tile.sets[name] for name in ("item", trait)]
+            for own, other, shared in choose(tile):
+                both = [column.take(side) for column in columns for side in (own, other)]
+                yield from filter(len, pa.table([*both, shared], names).to_batches())
 
-    low, high = F.least("stripe", "facing"), F.greatest("stripe", "facing")
     layout = sets.select("item", "item", trait, trait, F.lit(0).cast("long")).toDF(*names).schema
-    return (
-        sets.withColumn("stripe", F.pmod(F.xxhash64("item"), F.lit(stripes)).cast("int"))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.lit(stripes - 1))))
-        .withColumn("tile", F.shiftright(high * (high + 1), 1) + low)
-        .repartitionById(stripes * (stripes + 1) // 2, "tile")
-        .groupBy("tile")
-        .applyInArrow(compute, layout.toNullable())
-    )
+    return tiles.mapInArrow(compute, layout.toNullable())
 
 
 def _best_of_each(owners: np.ndarray, scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:

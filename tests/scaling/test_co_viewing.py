@@ -14,3 +14,12 @@ def test_pairs_of_videos_are_not_shuffled(spark, audiences, clicks):
     with measured(spark) as usage:
         assert rows_of(co_viewed(clicks, length=3)) == sorted(expected)
     assert max(usage.shuffled_rows_by_stage.values()) <= clicks.count()
+
+
+def test_more_stripes_shuffle_no_more_rows_per_video(spark, audiences, clicks, monkeypatch):
+    with measured(spark) as few:
+        expected = rows_of(co_viewed(clicks, length=3))
+    monkeypatch.setattr("clickloom.operators.set_tiles.STRIPE_ROWS", 2000)
+    with measured(spark) as many:
+        assert rows_of(co_viewed(clicks, length=3)) == expected
+    assert many.shuffled_rows_by_stage.total() < few.shuffled_rows_by_stage.total() + len(audiences)
