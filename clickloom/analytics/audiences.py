@@ -41,7 +41,7 @@ def video_groups(
     Videos with the very same audience are all linked to each other. Only one of them is compared
     with the other videos, and the rest are linked to that one.
     """
-    audiences = _audiences(detail)
+    audiences = materialize(_audiences(detail))
     videos = materialize(_with_first_twin(audiences))
     compared = videos.where(F.col("item") == F.col("twin")).select("item")
     similar = similar_pairs(

@@ -11,3 +11,15 @@ def test_candidate_links_are_not_shuffled(spark, audiences, clicks):
     with measured(spark) as usage:
         assert rows_of(video_groups(clicks)) == sorted(expected)
     assert max(usage.shuffled_rows_by_stage.values()) <= clicks.count()
+
+
+def test_the_audiences_are_gathered_from_the_events_once(spark, audiences, clicks):
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    assert len(video_groups(clicks.mapInArrow(counting, clicks.schema)).collect()) == len(audiences)
+    assert read.value == clicks.count()
