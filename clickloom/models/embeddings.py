@@ -28,21 +28,25 @@ def embed_videos(detail: DataFrame, dimensions: int = 48, passes: int = 4) -> Da
     """
     clicked = detail.where(is_video_click()).select(F.col("video_id").alias("node"))
     videos = materialize(clicked.distinct())
-    links = companions(detail).toDF("node", "target", "weight")
+    loops = videos.select("node", F.col("node").alias("target"), F.lit(0.0).alias("weight"))
+    links = loops.union(companions(detail))
     axes = [f"axis_{index}" for index in range(dimensions)]
-    random_start = (f"xxhash64(node, '{axis}') / pow(2, 63) AS {axis}" for axis in axes)
+    random_start = [f"xxhash64(node, '{axis}') / pow(2, 63) AS {axis}" for axis in axes]
     with tiled_matrix(links, videos.count()) as matrix:
-        totals = matrix.entries.groupBy("node").agg(
-            F.count("*").alias("companion_count"), (1 / F.sqrt(F.sum("weight"))).alias("scale")
+        scales = materialize(
+            matrix.entries.groupBy("node").agg(
+                (F.count("*") - 1).alias("companion_count"),
+                F.expr("ifnull(try_divide(1, sqrt(sum(weight))), 1)").alias("scale"),
+                F.collect_set("stripe").alias("stripes"),
+            )
         )
-        scales = materialize(videos.join(totals, "node", "left").fillna(0))
-        vectors, superseded = scales.selectExpr("*", *random_start), None
+        vectors, values, superseded = scales, random_start, None
         for _ in range(passes):
-            stored = Step(_drawn_together(vectors, matrix, axes))
+            stored = Step(_drawn_together(vectors, values, matrix, scales))
             if superseded:
                 superseded.release()
-            vectors, superseded = stored.rows, stored
-    vectors = vectors.withColumnRenamed("node", "video_id")
+            vectors, values, superseded = stored.rows, axes, stored
+    vectors = vectors.selectExpr("node AS video_id", "companion_count", *values)
     whitened = _times(_whitening(product_sums(vectors, axes)), F.col("embedding"))
     return (
         vectors.select("video_id", "companion_count", F.array(*axes).alias("embedding"))
@@ -53,16 +57,19 @@ def embed_videos(detail: DataFrame, dimensions: int = 48, passes: int = 4) -> Da
     )
 
 
-def _drawn_together(vectors: DataFrame, matrix: TiledMatrix, axes: list[str]) -> DataFrame:
+def _drawn_together(
+    vectors: DataFrame, values: list[str], matrix: TiledMatrix, scales: DataFrame
+) -> DataFrame:
     """One pass: a part of each video's own vector plus the weighted vectors of its companions.
 
     A weight is divided by the root of both videos' totals. Applying that `scale` to the vectors,
-    before and after the product, spares the far more numerous links two joins.
+    before and after the product, spares the far more numerous links two joins. A video's own part
+    comes along its loop, so the old vectors need not be shuffled again to meet the sums.
     """
-    offered = vectors.selectExpr("node", *(f"scale * {axis} AS sent_{axis}" for axis in axes))
-    sums = (f"{SELF_WEIGHT}D * {axis} + scale * ifnull(sent_{axis}, 0) AS {axis}" for axis in axes)
-    both = vectors.join(matrix.times(offered).hint("shuffle_hash"), "node", "left")
-    return both.selectExpr("node", "companion_count", "scale", *sums)
+    weight = f"if(node = target, {SELF_WEIGHT}D / scale, weight * scale)"
+    sums = matrix.times(vectors, values, weight)
+    scaled = (f"scale * {axis} AS {axis}" for axis in sums.drop("node").columns)
+    return sums.join(scales.hint("shuffle_hash"), "node").selectExpr(*scales.columns, *scaled)
 
 
 def _whitening(products: np.ndarray) -> np.ndarray:

@@ -1,11 +1,11 @@
 """A sparse matrix that stays on the executors while vectors are multiplied by it again and again.
 
 Sources and targets are each dealt into stripes, and the entries between two stripes are a tile.
-A product shuffles no entry and broadcasts nothing. It moves one row per node and stripe, where
-adding up the entries in any order would move up to one row per node and task.
+A product shuffles no entry and broadcasts nothing. It moves at most one row per node and stripe,
+where adding up the entries in any order would move up to one row per node and task.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from math import ceil, isqrt
 from typing import NamedTuple
@@ -20,14 +20,19 @@ STRIPE_NODES = 1 << 19
 
 
 class TiledMatrix(NamedTuple):
-    """The (node, target, weight) `entries` of a matrix, and its product with vectors.
+    """The (node, target, weight, stripe) `entries` of a matrix, and its product with vectors.
 
     `times` takes one row of values per `node`. For each target of those nodes it returns a row
     with the same columns: the weighted sums of its sources' values.
+
+    A row that lists the `stripes` of its node's entries goes only to those, so that no more rows
+    move than there are entries. Two optional arguments take SQL that is evaluated in the tile and
+    whose results thus need not travel: the `values` to sum, made from the row's columns, and the
+    `weight`, made from the entry and those of the row's columns that are no values.
     """
 
     entries: DataFrame
-    times: Callable[[DataFrame], DataFrame]
+    times: Callable[..., DataFrame]
 
 
 @contextmanager
@@ -42,19 +47,23 @@ def tiled_matrix(entries: DataFrame, node_count: int) -> Iterator[TiledMatrix]:
 
     def dealt(rows: DataFrame, target_stripe: Column) -> DataFrame:
         tile = F.col("tile") * source_stripes + stripe("node", source_stripes)
-        placed = rows.withColumn("tile", target_stripe).withColumn("tile", tile)
+        placed = rows.withColumn("tile", target_stripe).withColumn("tile", tile).drop("stripes")
         return placed.repartitionById(target_stripes * source_stripes, "tile")
 
-    def product(vectors: DataFrame) -> DataFrame:
-        offered = dealt(vectors, F.explode(F.sequence(F.lit(0), F.lit(target_stripes - 1))))
-        names = vectors.drop("node").columns
+    def product(rows: DataFrame, values: Sequence[str] = (), weight: str = "weight") -> DataFrame:
+        everywhere = F.sequence(F.lit(0), F.lit(target_stripes - 1))
+        offered = dealt(rows, F.explode("stripes" if "stripes" in rows.columns else everywhere))
+        values = values or offered.drop("node", "tile").columns
+        names = offered.selectExpr(*values).columns
+        offered = offered.selectExpr(*offered.drop(*names).columns, *values)
         sums = (F.sum(F.col("weight") * F.col(name)).alias(name) for name in names)
         sources = offered.withColumnsRenamed({"tile": "offered_to", "node": "source"})
         meet = [F.col("tile") == F.col("offered_to"), F.col("node").eqNullSafe(F.col("source"))]
-        sent = tiles.join(sources.hint("shuffle_hash"), meet)
+        sent = tiles.join(sources.hint("shuffle_hash"), meet).withColumn("weight", F.expr(weight))
         return sent.groupBy(F.col("target").alias("node")).agg(*sums)
 
     with cached(dealt(entries, stripe("target", target_stripes))) as tiles:
         # The planner knows how cached rows are partitioned only once they have been computed.
         tiles.count()
-        yield TiledMatrix(tiles.drop("tile"), product)
+        striped = tiles.drop("tile").withColumn("stripe", stripe("target", target_stripes))
+        yield TiledMatrix(striped, product)

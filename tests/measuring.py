@@ -18,6 +18,7 @@ class Usage:
     task_bytes: int = 0
     task_rows: int = 0
     broadcasts: int = 0
+    shuffled_bytes: int = 0
     shuffled_rows_by_stage: Counter = field(default_factory=Counter)
 
     def add(self, event: dict) -> None:
@@ -28,6 +29,7 @@ class Usage:
         if task := event.get("Task Metrics"):
             sent = task["Shuffle Write Metrics"]["Shuffle Records Written"]
             self.shuffled_rows_by_stage[event["Stage ID"]] += sent
+            self.shuffled_bytes += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
             if held := task["Peak Execution Memory"]:
                 self.task_bytes = max(self.task_bytes, held)
                 self.task_rows = max(self.task_rows, sent)

@@ -17,3 +17,14 @@ def test_another_pass_shuffles_a_few_rows_per_video(spark, audiences, clicks):
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "24"}
     with scoped_settings(spark, settings):
         assert shuffled_rows(2) - shuffled_rows(1) <= rows_per_video * len(audiences)
+
+
+def test_the_first_pass_shuffles_only_its_partial_sums(spark, audiences, clicks):
+    def shuffled_bytes(dimensions: int) -> int:
+        with measured(spark) as usage:
+            assert len(embed_videos(clicks, dimensions, passes=1).collect()) == len(audiences)
+        return usage.shuffled_bytes
+
+    cores = spark.sparkContext.defaultParallelism
+    vectors_per_video = (shuffled_bytes(24) - shuffled_bytes(4)) / (20 * 8 * len(audiences))
+    assert vectors_per_video < cores // isqrt(cores) + 1
