@@ -78,7 +78,8 @@ def similar(
         for own, other, shared in tile.shared_counts(both_ways=False):
             # Up to the lower cutoff every shared member is counted. That set put the rest aside.
             lower = np.where(cutoff[own] <= cutoff[other], own, other)
-            hopeful = qualifying(own, other, shared + set_aside.lengths[lower])
+            smaller = np.minimum(size[own], size[other])
+            hopeful = qualifying(own, other, np.minimum(shared + set_aside.lengths[lower], smaller))
             lower, higher, shared = lower[hopeful], (own + other - lower)[hopeful], shared[hopeful]
             for part in _portions(set_aside.lengths[lower], at_once):
                 pair, members = set_aside.of(lower[part])

@@ -3,7 +3,8 @@
 import pytest
 
 from clickloom.analytics.audiences import similar_audiences
-from tests.building import rows_of
+from clickloom.operators import set_tiles
+from tests.building import detail_frame, event, rows_of
 from tests.measuring import measured
 
 
@@ -12,3 +13,30 @@ def test_candidate_pairs_are_not_shuffled(spark, clicks):
         found = rows_of(similar_audiences(clicks))
     assert found == [("v0", "v0-sequel", 40, pytest.approx(40 / 41))]
     assert max(usage.shuffled_rows_by_stage.values()) <= clicks.count()
+
+
+def test_more_stripes_shuffle_no_more_audiences(spark, audiences, clicks, monkeypatch):
+    with measured(spark) as few:
+        expected = rows_of(similar_audiences(clicks))
+    monkeypatch.setattr(set_tiles, "STRIPE_ROWS", 2000)
+    with measured(spark) as many:
+        assert rows_of(similar_audiences(clicks)) == expected
+    assert many.shuffled_rows_by_stage.total() < few.shuffled_rows_by_stage.total() + len(audiences)
+
+
+def test_a_hot_audience_is_not_looked_up_for_every_niche_video(spark, monkeypatch):
+    handled, portions = spark.sparkContext.accumulator(0), set_tiles._portions
+
+    def counting(sizes, limit):
+        handled.add(int(sizes.sum()))
+        return portions(sizes, limit)
+
+    # Users of the niches have seen least, so they are the ones through whom videos are paired.
+    events = [event(user, "hot") for user in range(2000)]
+    events += [event(user, f"niche{user}") for user in range(1500)]
+    events += [event(user, f"{kind}{user}") for user in range(1500, 2000) for kind in "ab"]
+    events += [event(-user, f"niche{n}") for n in range(1500) for user in range(n + 1, n + 5)]
+    monkeypatch.setattr(set_tiles, "_portions", counting)
+    found = rows_of(similar_audiences(detail_frame(spark, events)).select("shared_users"))
+    assert found == [(3,)] * 1499
+    assert 0 < handled.value < 20 * len(events)
