@@ -108,6 +108,12 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                     del values[key]
 
 
+def small_inputs(spark: SparkSession) -> dict[str, str]:
+    """Settings under which a task reads about `TASK_BYTES`, or less if the session says so."""
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    return {key: str(min(as_bytes(spark.conf.get(key)), TASK_BYTES)) for key in _TASK_SIZES}
+
+
 @contextmanager
 def small_tasks(source: DataFrame) -> Iterator[None]:
     """Inside a `with` block, more rows of `source` make more tasks and not larger ones.
@@ -116,10 +122,8 @@ def small_tasks(source: DataFrame) -> Iterator[None]:
     Tasks that the session makes smaller still stay so.
     """
     spark = source.sparkSession
-    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
-    sizes = {key: as_bytes(spark.conf.get(key)) for key in _TASK_SIZES}
     width = int(spark.conf.get(_FIRST_WIDTH, None) or shuffle_width(spark))
-    settings = {key: str(min(size, TASK_BYTES)) for key, size in sizes.items()}
+    settings = small_inputs(spark)
     settings[_FIRST_WIDTH] = str(max(width, source.count() // TASK_ROWS))
     with scoped_settings(spark, settings):
         yield

@@ -5,7 +5,7 @@ An export replaces the folders of the days that it holds and touches nothing els
 
 from pyspark.sql import DataFrame
 
-from clickloom.session import scoped_settings
+from clickloom.session import scoped_settings, small_inputs
 from clickloom.sinks.tables import PARTITIONED_WRITE_SETTINGS
 from clickloom.sources.day_folders import CSV_DIALECT
 
@@ -17,8 +17,9 @@ def write_json_lines(raw: DataFrame, path: str) -> None:
     """Write the one-line texts in `raw_json` as UTF-8 files.
 
     No row is shuffled. A task keeps a file open per day, and so need not hold its lines for a sort.
+    One that meets too many days does sort, so tasks are kept small however long the history is.
     """
-    with scoped_settings(raw.sparkSession, _OPEN_DAYS):
+    with scoped_settings(raw.sparkSession, _OPEN_DAYS | small_inputs(raw.sparkSession)):
         _write_day_folders(raw.select("raw_json", "event_date"), path, "text", {})
 
 

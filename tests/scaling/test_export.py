@@ -1,8 +1,12 @@
 """An export streams its lines into the files of their days."""
 
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
 from clickloom.plans.exports import export_messages
 from clickloom.sources.day_folders import read_json_lines
-from tests.building import detail_frame, event, rows_of
+from clickloom.sources.snapshot import event_history
+from tests.building import arrow_table, detail_frame, event, rows_of
 from tests.measuring import measured
 
 
@@ -14,3 +18,17 @@ def test_no_task_holds_the_lines_of_interleaved_days(spark, tmp_path):
     lines = read_json_lines(spark, str(tmp_path)).groupBy("event_date").count()
     assert rows_of(lines) == [(day, 50) for day in days]
     assert usage.task_bytes == 0
+
+
+def test_more_days_than_open_files_are_sorted_in_small_tasks(spark, tmp_path, monkeypatch):
+    days = [f"2025-{month:02}-{day:02}" for month in range(1, 6) for day in range(1, 27)]
+    events = [event(user, date=day) for user in range(20) for day in days]
+    history, path = tmp_path / "event_history.parquet", str(tmp_path / "lines")
+    pq.write_table(arrow_table("event_history", events), history, row_group_size=len(days))
+    monkeypatch.setattr("clickloom.session.TASK_BYTES", history.stat().st_size // 4)
+
+    export_messages(event_history(spark, str(tmp_path)), path)
+    lines = read_json_lines(spark, path)
+    by_task = lines.select(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).alias("task"))
+    assert rows_of(lines.groupBy("event_date").count()) == [(day, 20) for day in days]
+    assert max(count for _, count in rows_of(by_task.groupBy("task").count())) <= len(events) / 2
