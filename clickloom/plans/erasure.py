@@ -1,6 +1,6 @@
 """Erasing users from the warehouse, as a request under data protection law demands."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.messages import read_messages
@@ -8,6 +8,7 @@ from clickloom.operators.joins import lookup_join
 from clickloom.plans import layers
 from clickloom.plans.warehouse import Warehouse
 from clickloom.scratch import materialize
+from clickloom.session import scoped_settings, small_inputs, small_tasks
 from clickloom.sinks.tables import partitions_of
 
 
@@ -29,18 +30,30 @@ def erase_users(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     def detail_rows(dates: list[str] | None, how: str) -> DataFrame:
         return lookup_join(warehouse.detail.read_for_update(dates), users, ["user_id"], how)
 
-    from_raw = _count_by_date(raw_rows(None, "left_semi"), "raw_removed")
-    if dates := partitions_of(from_raw):
-        warehouse.raw.rewrite(raw_rows(dates, "left_anti"), dates)
-
-    from_detail = _count_by_date(detail_rows(None, "left_semi"), "detail_removed")
-    if dates := partitions_of(from_detail):
-        remaining = detail_rows(dates, "left_anti")
-        warehouse.summary.replace(layers.summarize(remaining), dates)
-        warehouse.hot_list.replace(layers.hot_list(warehouse.summary.read(dates)), dates)
-        warehouse.detail.rewrite(remaining, dates)
+    with scoped_settings(requests.sparkSession, _hash_join_settings(requests.sparkSession)):
+        from_raw = _count_by_date(raw_rows(None, "left_semi"), "raw_removed")
+        if dates := partitions_of(from_raw):
+            warehouse.raw.rewrite(raw_rows(dates, "left_anti"), dates)
+
+        from_detail = _count_by_date(detail_rows(None, "left_semi"), "detail_removed")
+        if dates := partitions_of(from_detail):
+            remaining = detail_rows(dates, "left_anti")
+            with small_tasks(warehouse.detail.read(dates)):
+                warehouse.summary.replace(layers.summarize(remaining), dates)
+                warehouse.hot_list.replace(layers.hot_list(warehouse.summary.read(dates)), dates)
+            warehouse.detail.rewrite(remaining, dates)
     return from_raw.join(from_detail, "event_date", "full").fillna(0)
 
 
+def _hash_join_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings under which users who are too many to broadcast cause no sort of a layer's rows.
+
+    A task hashes its share of the users instead, as long as every share is measured to be small.
+    """
+    settings = small_inputs(spark)
+    share = settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+    return settings | {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": share}
+
+
 def _count_by_date(rows: DataFrame, name: str) -> DataFrame:
     return materialize(rows.groupBy("event_date").agg(F.count("*").alias(name)))

@@ -20,12 +20,15 @@ from clickloom.sinks.tables import Layout
 HOT_LIST_LENGTH = 10
 BY_LOAD_DATE = ("event_date",)
 
-RAW = Layout("ods_user_behavior", "raw_json string, event_date string", BY_LOAD_DATE)
+RAW = Layout(
+    "ods_user_behavior", "raw_json string, event_date string", BY_LOAD_DATE, direct_write=True
+)
 DETAIL = Layout(
     "dwd_event_detail",
     "user_id int, video_id string, action string, event_ts bigint, event_time timestamp, "
     "event_date string",
     BY_LOAD_DATE,
+    direct_write=True,
 )
 SUMMARY = Layout(
     "dws_video_daily",

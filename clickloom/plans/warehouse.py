@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.times import calendar_day
 from clickloom.plans import layers
 from clickloom.plans.run_dates import dates_between, parse_run_date
+from clickloom.session import small_tasks
 from clickloom.sinks.tables import Database, Layout, Table, partitions_of
 from clickloom.sources.topic import Topic
 
@@ -86,7 +87,8 @@ class Warehouse:
     def load_detail(self, detail: DataFrame, dates: Collection[str] | None = None) -> LoadReport:
         """Like `load_raw`, for cleaned events whose raw text is gone."""
         dates = partitions_of(detail) if dates is None else dates
-        return LoadReport(0, self._replace(self.detail, detail, dates), *self._publish(dates))
+        detail_rows = self._replace(self.detail, detail, dates)
+        return LoadReport(0, detail_rows, *self._publish(dates, detail_rows))
 
     def backfill(self, first_date: str, last_date: str) -> LoadReport:
         """Rebuild the dates of a range that have raw rows. Dates without any keep their detail."""
@@ -141,12 +143,14 @@ class Warehouse:
 
     def _rebuild(self, dates: Collection[str]) -> tuple[int, int, int]:
         detail_rows = self._replace(self.detail, layers.clean(self.raw.read(dates)), dates)
-        return detail_rows, *self._publish(dates)
-
-    def _publish(self, dates: Collection[str]) -> tuple[int, int]:
-        summary_rows = self._replace(self.summary, layers.summarize(self.detail.read(dates)), dates)
-        hot_rows = self._replace(self.hot_list, layers.hot_list(self.summary.read(dates)), dates)
-        return summary_rows, hot_rows
+        return detail_rows, *self._publish(dates, detail_rows)
+
+    def _publish(self, dates: Collection[str], detail_rows: int | None = None) -> tuple[int, int]:
+        detail = self.detail.read(dates)
+        with small_tasks(detail, detail_rows):
+            summary_rows = self._replace(self.summary, layers.summarize(detail), dates)
+            hot_list = layers.hot_list(self.summary.read(dates))
+            return summary_rows, self._replace(self.hot_list, hot_list, dates)
 
     def _replace(self, table: Table, rows: DataFrame, dates: Collection[str]) -> int:
         return self._stored(table, table.replace(rows, dates))

@@ -115,16 +115,17 @@ def small_inputs(spark: SparkSession) -> dict[str, str]:
 
 
 @contextmanager
-def small_tasks(source: DataFrame) -> Iterator[None]:
+def small_tasks(source: DataFrame, rows: int | None = None) -> Iterator[None]:
     """Inside a `with` block, more rows of `source` make more tasks and not larger ones.
 
-    It is for steps that hold nearly all of a task's rows at once, and counts `source` first.
-    Tasks that the session makes smaller still stay so.
+    It is for steps that hold nearly all of a task's rows at once, and counts `source` first unless
+    its number of `rows` is given. Tasks that the session makes smaller still stay so.
     """
     spark = source.sparkSession
     width = int(spark.conf.get(_FIRST_WIDTH, None) or shuffle_width(spark))
     settings = small_inputs(spark)
-    settings[_FIRST_WIDTH] = str(max(width, source.count() // TASK_ROWS))
+    rows = source.count() if rows is None else rows
+    settings[_FIRST_WIDTH] = str(max(width, rows // TASK_ROWS))
     with scoped_settings(spark, settings):
         yield
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from clickloom.folders import Folder, OwnFolder
 from clickloom.operators.joins import lookup_join
 from clickloom.scratch import cached, scratch_folder
-from clickloom.session import scoped_settings, shuffle_width
+from clickloom.session import scoped_settings, shuffle_width, small_inputs
 
 PARTITIONED_WRITE_SETTINGS = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
@@ -22,6 +22,9 @@ PARTITIONED_WRITE_SETTINGS = {
     # A write costs per file more than per byte, so small partitions should not share one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
 }
+# An open Parquet file holds its rows compressed, where a sort holds them in full. Each file has
+# buffers of its own, so Spark is left to sort the rows that come after so many partitions.
+OPEN_PARTITIONS = 16
 # Spark files an empty text under its null partition. No key is null, so that stands for empty.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -35,7 +38,8 @@ class Layout:
     `columns` is DDL and ends with the `partition_by` columns. `regroup` shuffles rows by partition
     before a write, so that each partition gets few, evenly sized files. Tables whose rows reach
     the write already grouped by partition do without that shuffle. A table that is stored in
-    buckets by the column `bucket_by` can be joined on it without being shuffled.
+    buckets by the column `bucket_by` can be joined on it without being shuffled. With
+    `direct_write`, a task keeps a file open per partition instead of sorting its rows by partition.
     """
 
     name: str
@@ -44,6 +48,7 @@ class Layout:
     sort_by: tuple[str, ...] = ()
     regroup: bool = False
     bucket_by: str | None = None
+    direct_write: bool = False
 
 
 class Database:
@@ -218,7 +223,7 @@ class Table:
         if partitions:
             figures.append(F.collect_set(layout.partition_by[0]).alias("partitions"))
         # Spark drops the hint unless adaptive execution is on at the moment it is given.
-        with scoped_settings(rows.sparkSession, self._write_settings()):
+        with scoped_settings(rows.sparkSession, self._write_settings(partitions)):
             rows = self._in_stored_columns((arrange or self._arrange)(rows))
             rows = rows.observe(written, *figures)
             if layout.sort_by:
@@ -238,8 +243,13 @@ class Table:
             return rows.repartition(_buckets(self._folder), self.layout.bucket_by)
         return rows.hint("rebalance", *self.layout.partition_by) if self.layout.regroup else rows
 
-    def _write_settings(self) -> dict[str, str]:
+    def _write_settings(self, partitions: Collection) -> dict[str, str]:
         settings = dict(PARTITIONED_WRITE_SETTINGS)
+        if self.layout.direct_write:
+            settings["spark.sql.maxConcurrentOutputFileWriters"] = str(OPEN_PARTITIONS)
+            # A task may then meet too many partitions and sort after all, so it is kept small.
+            if not partitions or len(partitions) >= OPEN_PARTITIONS:
+                settings |= small_inputs(self._spark)
         # Under Hadoop's fixed attempt number, a commit would also publish a killed write's files.
         settings["mapreduce.job.application.attempt.id"] = str(secrets.randbits(31))
         if self._spark.conf.get("spark.sql.catalogImplementation") == "hive":

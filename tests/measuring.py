@@ -18,6 +18,7 @@ class Usage:
     task_bytes: int = 0
     task_rows: int = 0
     broadcasts: int = 0
+    hashed_joins: int = 0
     shuffled_bytes: int = 0
     shuffled_rows_by_stage: Counter = field(default_factory=Counter)
 
@@ -26,6 +27,8 @@ class Usage:
         if event["Event"] == "SparkListenerStageCompleted":
             scopes = (rdd.get("Scope", "") for rdd in event["Stage Info"]["RDD Info"])
             self.broadcasts += any("BroadcastExchange" in scope for scope in scopes)
+            figures = (figure.get("Name") for figure in event["Stage Info"]["Accumulables"])
+            self.hashed_joins += "data size of build side" in figures
         if task := event.get("Task Metrics"):
             sent = task["Shuffle Write Metrics"]["Shuffle Records Written"]
             self.shuffled_rows_by_stage[event["Stage ID"]] += sent
