@@ -30,6 +30,14 @@ def read_messages(texts: DataFrame, column: str, keep: Sequence[str | Column] =
     return texts.select(*keep, F.inline_outer(F.array(message)).alias(*EVENT_COLUMNS))
 
 
+def may_spell(text: Column, *words: str) -> Column:
+    """Whether a JSON text can hold one of `words`, plainly or in escapes. Nothing is parsed."""
+    found = text.contains("\\")
+    for word in words:
+        found |= text.contains(word)
+    return found
+
+
 def is_valid() -> Column:
     """Whether an event has a user and a known action. Video and time may be missing."""
     return F.col("user_id").isNotNull() & F.col("action").isNotNull() & did(*ACTIONS)

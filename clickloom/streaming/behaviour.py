@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.actions import REACTIONS, did
-from clickloom.functions.messages import EVENT_COLUMNS, is_timed, is_valid, read_messages
+from clickloom.functions.messages import EVENT_COLUMNS, is_timed, is_valid, may_spell, read_messages
 from clickloom.functions.times import DAY, VISIT_GAP, floor_to
 from clickloom.scratch import cached
 from clickloom.sinks.parts import Delivery
@@ -119,6 +119,8 @@ class ReactionsAfterClick(RememberingJob):
     )
     # The machines that run the job before and after a restart may differ by this much in time.
     _CLOCK_SKEW = timedelta(hours=1)
+    # Longer spans store fewer clicks twice, but compare a reaction with more of its user's clicks.
+    _BLOCKS_PER_SPAN = 4
 
     def __init__(
         self, target: Target, remember_seconds: int = UPLOAD_HORIZON, within: int = VISIT_GAP
@@ -127,36 +129,47 @@ class ReactionsAfterClick(RememberingJob):
         self._within = within
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        events = self._timed_events(messages).where(F.col("video_id").isNotNull())
-        events = events.withColumn("block", floor_to(F.col("event_ts"), self._within))
-        reaction = self._with_read_time(self._reactions(events), self._CLOCK_SKEW).alias("reaction")
-        click = self._with_read_time(self._clicks(events), self._CLOCK_SKEW).alias("click")
-        same_block = [
+        reactions = self._reactions(self._video_events(messages, *REACTIONS))
+        clicks = self._clicks(self._video_events(messages, "click"))
+        reaction = self._with_read_time(reactions, self._CLOCK_SKEW).alias("reaction")
+        click = self._with_read_time(clicks, self._CLOCK_SKEW).alias("click")
+        same_span = [
             F.col(f"reaction.{key}") == F.col(f"click.{key}")
-            for key in ("user_id", "video_id", "block")
+            for key in ("user_id", "video_id", "span")
         ]
-        follows = (F.col("reaction.event_ts") - F.col("click.event_ts")).between(0, self._within)
+        follows = F.col("reaction.event_ts").between(F.col("click.first"), F.col("click.until"))
         click_read, memory = F.col("click.read_at"), F.lit(self._memory)
         remembered = F.col("reaction.read_at").between(click_read - memory, click_read + memory)
-        matched = reaction.join(click, [*same_block, follows, remembered], "left_semi")
+        matched = reaction.join(click, [*same_span, follows, remembered], "left_semi")
         return matched.select(F.inline(F.arrays_zip(*POSITION)), *EVENT_COLUMNS)
 
+    def _video_events(self, messages: DataFrame, *actions: str) -> DataFrame:
+        """One side's events. Each side reads the whole topic, but parses only what may be its."""
+        events = self._timed_events(messages.where(may_spell(F.col("payload"), *actions)))
+        return events.where(did(*actions) & F.col("video_id").isNotNull())
+
     def _reactions(self, events: DataFrame) -> DataFrame:
         """Reactions, with the copies that a task reads folded into lists of their positions."""
         positions = {column: (column, "list") for column in POSITION}
-        return combine_in_task(events.where(did(*REACTIONS)), [*EVENT_COLUMNS, "block"], positions)
+        reactions = combine_in_task(events, EVENT_COLUMNS, positions)
+        return reactions.withColumn("span", self._span("event_ts"))
 
     def _clicks(self, events: DataFrame) -> DataFrame:
-        """Of each block's clicks, the first for that block and the last for the next.
+        """The seconds from `first` to `until` that each block's clicks serve, per span they touch.
 
-        Blocks are as long as the look-back, so no other click can serve a reaction that these two
-        do not. The join thus stays small even for an account that floods one video.
+        Blocks are as long as the look-back, so their clicks leave no gap in that stretch. The join
+        thus stays small even for an account that floods one video. Most stretches lie within one
+        span, and so take one row of the join's state.
         """
         ends = {"first": ("event_ts", "min"), "last": ("event_ts", "max")}
-        blocks = combine_in_task(events.where(did("click")), ["user_id", "video_id", "block"], ends)
-        next_block = F.col("block") + self._within
-        offers = F.stack(F.lit(2), "block", "first", next_block, "last")
-        return blocks.select("user_id", "video_id", offers.alias("block", "event_ts"))
+        clicks = events.withColumn("block", floor_to(F.col("event_ts"), self._within))
+        blocks = combine_in_task(clicks, ["user_id", "video_id", "block"], ends)
+        served = blocks.withColumn("until", F.col("last") + self._within)
+        span = F.explode(F.array_distinct(F.array(self._span("first"), self._span("until"))))
+        return served.select("user_id", "video_id", span.alias("span"), "first", "until")
+
+    def _span(self, second: str) -> Column:
+        return floor_to(F.col(second), self._BLOCKS_PER_SPAN * self._within)
 
 
 class NewUsers(LiveJob):
