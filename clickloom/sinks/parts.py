stream_pv_uv_corrected: look up stored visits once per delivery

Symptom: The first delivery after every restart read the stored visits twice and ran its join with them twice.
Evidence: Each resumed delivery was taken for a repeat. That refreshed the visits table, which dropped the cached join, and added two anti-joins against no rows: over 1.82 million messages, 3.92 million stored visits were read.
Fix: Ask the totals table once whether it holds any row of the delivery, and handle the delivery as a repeat only if it does. The other live jobs that keep totals do the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1041 -> 1014 s, shuffle 1.56 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 4.08 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2939 -> 2121 s, shuffle 9.36 -> 6.70 GB, spill 0.00 -> 0.00 GB, read 28.93 -> 24.65 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1079 -> 845 s, shuffle 1.56 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 4.08 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -53,6 +53,10 @@ class PartsTable:
         """What earlier deliveries have stored for the days, whether or not this one is a repeat."""
         return self._table.read_for_update(days).where(~_is_from(delivery)).drop("delivery")
 
+    def holds(self, delivery: Delivery, days: Collection[str]) -> bool:
+        """Whether an earlier attempt has stored any row of the delivery within `days`."""
+        return not self._parts_of(delivery, days).isEmpty()
+
     def add(self, parts: DataFrame, days: Collection[str], delivery: Delivery) -> None:
         """Store a delivery's one row per key, all within `days`. A repeat adds what is missing."""
         if not days:
@@ -60,11 +64,14 @@ class PartsTable:
         if (delivery.number + 1) % FOLD_EVERY == 0:
             self._fold_earlier_parts(delivery, days)
         if delivery.may_repeat:
-            self._table.register_partitions()
-            stored = self._table.read_for_update(days).where(_is_from(delivery))
+            stored = self._parts_of(delivery, days)
             parts = lookup_join(parts, stored.select(*self._keys), self._keys, "left_anti")
         self._table.append(parts.withColumn("delivery", F.lit(delivery.name)))
 
+    def _parts_of(self, delivery: Delivery, days: Collection[str]) -> DataFrame:
+        self._table.register_partitions()
+        return self._table.read_for_update(days).where(_is_from(delivery))
+
     def _fold_earlier_parts(self, delivery: Delivery, days: Collection[str]) -> None:
         """Only the newest delivery can be repeated, so the others need not be told apart."""
         own_name = F.when(_is_from(delivery), F.col("delivery"))

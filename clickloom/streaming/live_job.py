@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection
+from dataclasses import replace
 from threading import Lock
 from typing import ClassVar
 
@@ -122,9 +123,14 @@ class TotallingJob(LiveJob):
         self._totals = PartsTable(database, self.layout, self._folds())
 
     def store(self, rows: DataFrame, delivery: Delivery) -> None:
+        """The totals are written before any other table, so a delivery that they lack is new.
+
+        Taking it for a repeat would refresh each table, which drops the rows cached from it.
+        """
         with cached(self._count(rows)) as counts:
             if days := partitions_of(counts, self.layout.partition_by[0]):
-                self._add(counts, days, delivery)
+                repeats = delivery.may_repeat and self._totals.holds(delivery, days)
+                self._add(counts, days, replace(delivery, may_repeat=repeats))
 
     @abstractmethod
     def _count(self, events: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ class Usage:
     task_rows: int = 0
     broadcasts: int = 0
     hashed_joins: int = 0
+    rows_read: int = 0
     shuffled_bytes: int = 0
     shuffled_rows_by_stage: Counter = field(default_factory=Counter)
 
@@ -30,6 +31,7 @@ class Usage:
             figures = (figure.get("Name") for figure in event["Stage Info"]["Accumulables"])
             self.hashed_joins += "data size of build side" in figures
         if task := event.get("Task Metrics"):
+            self.rows_read += task["Input Metrics"]["Records Read"]
             sent = task["Shuffle Write Metrics"]["Shuffle Records Written"]
             self.shuffled_rows_by_stage[event["Stage ID"]] += sent
             self.shuffled_bytes += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
